@@ -145,8 +145,8 @@ def _parse_object(value: Column, shape: DataType, use: Callable[[Column], Column
     schema = StructType([StructField("items", ArrayType(shape)), StructField("damage", StringType())])
 
     def unseal(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.when(parsed["damage"].isNull() & F.get(items, 1)[_SEAL].isNotNull(), use(F.get(items, 0)))
+        first, second = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        return F.when(parsed["damage"].isNull() & first.isNotNull() & second[_SEAL].isNotNull(), use(first))
 
     return _bind(F.from_json(sealed, schema, _STRICT), unseal)
 

@@ -148,5 +148,7 @@ class CallLog:
 
 
 def _with_outcomes(records: DataFrame, failures: DataFrame) -> DataFrame:
+    """The log needs only positions, so records may come without their values."""
+    value = F.col("record_value") if "record_value" in records.columns else F.lit(None).cast("string")
     called = records.join(failures, list(POSITION), "left").fillna({"outcome": OK})
-    return called.withColumn("result_value", F.when(F.col("outcome") == OK, F.col("record_value")))
+    return called.withColumn("result_value", F.when(F.col("outcome") == OK, value))

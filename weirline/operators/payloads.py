@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions import payload
 from weirline.plans.shapes import cut_lineage, with_once
-from weirline.records import CATEGORY_FIELD, ORIGINAL_KEY_FIELD
+from weirline.records import CATEGORY_FIELD, MESSAGE_FIELD, ORIGINAL_KEY_FIELD
 from weirline.stops import stop_here
 
 
@@ -27,6 +27,13 @@ def with_category(records: DataFrame) -> DataFrame:
     return parsed.withColumns({"category": category, "malformed": malformed}).drop("fields")
 
 
+def with_message(records: DataFrame) -> DataFrame:
+    """Add the payload's ``category`` and ``message``, each null unless it is a JSON string."""
+    fields = F.col("fields")
+    texts = {"category": payload.as_string(fields[CATEGORY_FIELD]), "message": payload.as_string(fields[MESSAGE_FIELD])}
+    return with_fields(records, CATEGORY_FIELD, MESSAGE_FIELD).withColumns(texts).drop("fields")
+
+
 def categorized(records: DataFrame, *columns: str) -> DataFrame:
     """``category`` and the given columns of the records that have one. Payloads go no further."""
     return with_category(records).where(F.col("category").isNotNull()).select("category", *columns)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.text import prefixed
-from weirline.operators.calls import FATAL, OK, RECOVERABLE
+from weirline.operators.calls import OK, RECOVERABLE
+from weirline.operators.routing import stop_on_fatal
 from weirline.operators.stores import STORE_KEY, puts
 from weirline.plans.ordering import offset_order
 from weirline.plans.scans import running
 from weirline.plans.shapes import plus
 from weirline.records import POSITION
-from weirline.stops import stop_here
 
 # Prefixes that mark the key and value of a recovered failure and of one that was rolled back.
 RECOVERED_PREFIX = "n"
@@ -22,13 +22,13 @@ def with_recovered_results(called: DataFrame, prefix: str = RECOVERED_PREFIX) ->
 
     Their outcome becomes ``recovered``. A fatal outcome fails the write.
     """
-    succeeded, fatal = F.col("outcome") == OK, F.col("outcome") == FATAL
+    succeeded = F.col("outcome") == OK
     recovered = {
         "result_key": F.when(succeeded, F.col("record_key")).otherwise(prefixed(prefix, "record_key")),
         "result_value": F.when(succeeded, F.col("result_value")).otherwise(prefixed(prefix, "record_value")),
-        "outcome": F.when(succeeded, OK).when(fatal, stop_here(F.col("error_class"))).otherwise("recovered"),
+        "outcome": F.when(succeeded, OK).otherwise("recovered"),
     }
-    return called.withColumns(recovered)
+    return stop_on_fatal(called).withColumns(recovered)
 
 
 def recovered_entries(called: DataFrame, prefix: str = RECOVERED_PREFIX) -> DataFrame:

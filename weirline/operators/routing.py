@@ -20,19 +20,24 @@ class Routes:
     dead_letter_fatal: bool = False
 
 
+def stop_on_fatal(called: DataFrame) -> DataFrame:
+    """The same records, except that using the outcome of a fatal call fails the write."""
+    outcome = F.col("outcome")
+    return called.withColumn("outcome", F.when(outcome == FATAL, stop_here(F.col("error_class"))).otherwise(outcome))
+
+
 def route(called: DataFrame, routes: Routes = Routes()) -> DataFrame:
     """Give each called record its ``topic``, so that a single write serves all routes from one call.
 
     A success carries the call's result. A dead letter keeps its original value and gains a
     last header with the failure's message.
     """
-    succeeded = F.col("outcome") == OK
-    topic = F.when(succeeded, routes.success_topic)
     if not routes.dead_letter_fatal:
-        topic = topic.when(F.col("outcome") == FATAL, stop_here(F.col("error_class")))
+        called = stop_on_fatal(called)
+    succeeded = F.col("outcome") == OK
     with_cause = append_header("headers", CAUSE_HEADER, F.col("error_message"))
     routed = {
-        "topic": topic.otherwise(routes.dead_letter_topic),
+        "topic": F.when(succeeded, routes.success_topic).otherwise(routes.dead_letter_topic),
         "record_value": F.when(succeeded, F.col("result_value")).otherwise(F.col("record_value")),
         "headers": F.when(succeeded, F.col("headers")).otherwise(with_cause),
     }
@@ -46,11 +51,11 @@ def fatal_stops(called: DataFrame) -> DataFrame:
     return fatal.groupBy("partition_id").agg(F.min(stop).alias("stop")).select("partition_id", "stop.*")
 
 
-def before_stops(records: DataFrame, stops: DataFrame) -> DataFrame:
-    """The records that their partition handles before it stops."""
+def with_reached(records: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add ``reached``: whether a record's partition gets to it before stopping."""
     stop = F.col("stop_offset")
     bounded = records.join(stops.select("partition_id", "stop_offset"), "partition_id", "left")
-    return bounded.where(stop.isNull() | (F.col("record_offset") < stop)).drop("stop_offset")
+    return bounded.withColumn("reached", stop.isNull() | (F.col("record_offset") < stop)).drop("stop_offset")
 
 
 def raise_if_stopped(stops: DataFrame) -> None:

@@ -121,6 +121,12 @@ def timely_counts(timed: DataFrame, windows: Windows, earlier: DataFrame | None
     )
 
 
+def timely_and_late_counts(timed: DataFrame, windows: Windows) -> DataFrame:
+    """Per category and window, ``cnt`` of the records in time and ``late_cnt`` of the others."""
+    late = windows.is_closed()
+    return timed.groupBy(*WINDOW_KEY).agg(F.count_if(~late).alias("cnt"), F.count_if(late).alias("late_cnt"))
+
+
 def with_time_reached(rows: DataFrame, timed: DataFrame, windows: Windows, due: Column, name: str) -> DataFrame:
     """Add the first stream time in ``timed`` at or after ``due``; null if it was never reached."""
     scope = windows.clock_scope

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.sources.folders import shared_folder
 
+BROADCAST_ROWS = 100_000
 RANGE_CHUNK = 65_536
 
 
@@ -27,6 +28,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows, marked for broadcast if a count proves them few. More rows get a shuffled join."""
+    rows = cut_lineage(rows)
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row per integer from ``first`` to ``last``. A long range is spread over many tasks."""
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK).cast("bigint"))))

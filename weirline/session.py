@@ -24,16 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block. A stream started in the block keeps them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, fill in SQL settings that are unset. A stream started in it keeps them."""
+    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     try:
-        for key, value in settings.items():
+        for key, value in missing.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in missing:
+            spark.conf.unset(key)

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.sources.folders import Folder
@@ -41,6 +42,15 @@ class Store:
     compact_after: int = 16
 
 
+def summing(name: str, keys: Sequence[str]) -> Store:
+    """A store whose changes are amounts to add, in every column but the keys."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
+
+    return Store(name, add_up)
+
+
 class Journal:
     """The committed tables in a folder."""
 
@@ -98,9 +108,8 @@ class Journal:
         commit = Commit(self, self.next_number() if number is None else number)
         try:
             yield commit
-            attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
-            commit.write_into(attempt)
-            attempt.move_to(self.folder / f"commit={commit.number}")
+            commit.flush()
+            commit.attempt.move_to(self.folder / f"commit={commit.number}")
         finally:
             commit.release()
 
@@ -111,6 +120,7 @@ class Commit:
     def __init__(self, journal: Journal, number: int):
         self.journal = journal
         self.number = number
+        self.attempt = journal.folder / f"_attempt-{uuid.uuid4().hex}"
         self._writes: dict[str, tuple[DataFrame, Sequence[str]]] = {}
         self._shared: list[DataFrame] = []
 
@@ -133,18 +143,18 @@ class Commit:
         else:
             self.replace(store.name, store.merge(changes.unionByName(self.journal.read(store.name))))
 
-    def write_into(self, attempt: Folder) -> None:
-        """Run the writes side by side, so that small tables do not wait for large ones."""
+    def flush(self) -> None:
+        """Run the pending writes side by side, so that small tables do not wait for large ones."""
 
         def write(name: str) -> None:
-            rows, partition_by = self._writes[name]
-            part = attempt / f"table={name}"
+            rows, partition_by = self._writes.pop(name)
+            part = self.attempt / f"table={name}"
             rows.write.partitionBy(*partition_by).parquet(part.uri)
             part.write_text(_SCHEMA_FILE, rows.schema.json())
 
-        attempt.create()
+        spark = self.attempt.create().spark
         with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(attempt.spark)(write), name) for name in self._writes]
+            writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in list(self._writes)]
         for finished in writes:
             finished.result()
 

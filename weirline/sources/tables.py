@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.records import HEADERS_TYPE, RECORD_SCHEMA
+from weirline.records import HEADERS_TYPE, POSITION, RECORD_SCHEMA
 from weirline.sources.folders import Folder
+from weirline.stops import reporting_stops
 
 SCHEMAS = {
     "input_records": RECORD_SCHEMA,
@@ -48,6 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_records(spark: SparkSession, data_dir: str, *columns: str, table: str = "input_records") -> DataFrame:
+    """Each record of a topic's table once: its position and ``columns``, or all of it if none is named."""
+    records = read_table(spark, data_dir, table)
+    return (records.select(*dict.fromkeys((*POSITION, *columns))) if columns else records).distinct()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_one_batch: bool = False) -> DataFrame:
     """The same table as a stream, in micro-batches of bounded size.
 
@@ -63,5 +70,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_one_batch:
 
 def write_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored. Fails if the folder exists."""
-    rows.write.partitionBy(*partition_by).parquet(folder.uri)
+    with reporting_stops():
+        rows.write.partitionBy(*partition_by).parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri).select(*rows.columns)
