@@ -3,18 +3,19 @@
 import json
 from collections import Counter, defaultdict, namedtuple
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from weirline.records import RECORD_COLUMNS
 
 Record = namedtuple("Record", RECORD_COLUMNS)
+Fractional = namedtuple("Fractional", "as_written")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def load_records(data_dir: str) -> list[Record]:
-    return [Record(**row) for row in pq.read_table(f"{data_dir}/input_records.parquet").to_pylist()]
+def load_records(data_dir: str, table: str = "input_records") -> list[Record]:
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(RECORD_COLUMNS))
+    return [Record(**row) for row in rows.to_pylist()]
 
 
 def ms(moment: datetime) -> int:
@@ -29,7 +30,7 @@ def in_arrival_order(records) -> list[Record]:
 def json_object(text: str | None) -> dict | None:
     """The object that a text holds, with exact numbers, or None."""
     try:
-        document = json.loads(text, parse_float=Decimal, parse_constant=int)
+        document = json.loads(text, parse_float=Fractional, parse_constant=int)
     except (TypeError, ValueError):
         return None
     return document if isinstance(document, dict) else None

@@ -30,16 +30,18 @@ class KafkaTopics:
     connector has no transactions: a batch that is retried is sent again.
     """
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
 
     def subscribe(self, names: Sequence[str], group: str, start: Start = "latest") -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options)
+        reader = self.spark.readStream.format(self.connector).options(**self.options)
         return from_broker(reader.load(subscribe=",".join(names), startingOffsets=start, groupIdPrefix=group))
 
     def send(self, records: DataFrame) -> None:
-        to_broker(records).write.format("kafka").options(**self.options).mode("append").save()
+        to_broker(records).write.format(self.connector).options(**self.options).mode("append").save()
 
 
 def from_broker(rows: DataFrame) -> DataFrame:
