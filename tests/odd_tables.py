@@ -55,7 +55,8 @@ ODD_PAYLOADS = [
     '{"category":"b","huge":123456789012345678901234567890123456789012345,"fine":0.12345678901234567890123}',
 ]
 
-ODD_BYTES = [None, b"", b"ok 12", b" two\t\r\n 34  words ", b"caf\xe9", b"\xe2\x82", b"\xed\xa0\x80", b"\xef\xbb\xbf\x00x"]
+NOT_UTF8 = [b"caf\xe9", b"\xe2\x82", b"\xed\xa0\x80"]
+ODD_BYTES = [None, b"", b"ok 12", b" two\t\r\n 34  words ", b"\xef\xbb\xbf\x00x", *NOT_UTF8]
 HEADER_NAMES = ["exception cause", "exception cause", "Exception Cause", "exception cause ", "origin", "", None]
 KEYS = [None, "", "null", "hot", "hot", "hot", "hot", "Hot", "unit-1", "～", "\U0001f600", *"abcdefghijkl"]
 CATEGORIES = ["a", "a", "a", "a", "b", "A", "", "café", "café"]
@@ -184,7 +185,8 @@ def odd_records(rng: random.Random, count: int) -> list[tuple]:
         partition = rng.choice([0, 0, 0, 1, 2, 3])
         next_offsets[partition] += rng.choices([1, 2, 70_000], [20, 4, 1])[0]
         burst_ms = rng.choice([0, 0, 0, 0, 0, 72_000, 200_000, 2_100_000, 2_100_000])
-        arrived = START + timedelta(milliseconds=burst_ms + 250 * rng.randrange(49), microseconds=rng.choice([0, 0, 999]))
+        arrived = START + timedelta(milliseconds=burst_ms + 250 * rng.randrange(49))
+        arrived += timedelta(microseconds=rng.choice([0, 0, 999]))
         delay_ms = rng.choice([0, 0, 1, 250, 250, 750, 1_000, 1_500, -250, 4_000, 90_000_000])
         created = arrived - timedelta(milliseconds=delay_ms)
         key, value = rng.choice(KEYS), _payload(rng)
@@ -218,8 +220,8 @@ def _failures(rng: random.Random, records: list[tuple]) -> list[tuple]:
     for place, (partition, offset, *_) in enumerate(records):
         for attempt in rng.choice([[], [], [1], [1], [2], [1, 2], [1, 2, 3, 4], [1, 3], [0, 1]]):
             may_be_fatal = attempt != 1 or (partition != 2 and place > len(records) // 2)
-            fatal = may_be_fatal and rng.random() < 0.3
-            failures.setdefault((partition, offset, attempt), rng.choice(FATAL_CLASSES if fatal else RECOVERABLE_CLASSES))
+            classes = FATAL_CLASSES if may_be_fatal and rng.random() < 0.3 else RECOVERABLE_CLASSES
+            failures.setdefault((partition, offset, attempt), rng.choice(classes))
     return [(*call, START, name, rng.choice([None, "", "busy 5", "Zähler"])) for call, name in failures.items()]
 
 
@@ -235,7 +237,7 @@ def _letters(rng: random.Random) -> list[tuple]:
 
 def _wire_records(rng: random.Random) -> list[tuple]:
     return [
-        (topic, n % 2, n, None if topic == "007" else START, rng.choice(ODD_BYTES), rng.choice(ODD_BYTES), _headers(rng))
+        (topic, n % 2, n, None if topic == "007" else START, *rng.choices(ODD_BYTES, k=2), _headers(rng))
         for topic in ("audit", "Audit", "007", "a/b=c %", "")
         for n in range(12)
     ]

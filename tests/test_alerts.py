@@ -42,7 +42,8 @@ def test_wall_clock_tickets_cover_every_record_once(spark, odd_dir):
     expected = Counter(map(category_of, in_arrival_order(load_records(odd_dir))))
     del expected[None]
     assert Counter(ticket.category for ticket in tickets for _ in range(ticket.cnt)) == expected
-    assert all(started_ms < ticket.fired_ms <= time.time() * 1_000 and ticket.fired_ms % 5_000 == 0 for ticket in tickets)
+    assert all(started_ms < ticket.fired_ms <= time.time() * 1_000 for ticket in tickets)
+    assert all(ticket.fired_ms % 5_000 == 0 for ticket in tickets)
 
 
 def test_a_count_exactly_on_the_limit_is_no_spike(spark):

@@ -54,7 +54,8 @@ def test_a_cluster_continues_in_the_next_micro_batch(folder, odd_dir):
 def test_live_clusters_hold_every_record_once_and_in_arrival_order(spark, odd_dir):
     found, records = members(live_buffer_clusters(spark, odd_dir).collect()), in_arrival_order(load_records(odd_dir))
     replayed = cluster_members(records)
-    assert {at: (one[1], *one[4:]) for at, one in found.items()} == {at: (one[1], *one[4:]) for at, one in replayed.items()}
+    assert found.keys() == replayed.keys()
+    assert all(found[at][1] == one[1] and found[at][4:] == one[4:] for at, one in replayed.items())
     assert len({member[0] for member in found.values()}) == 2
 
     sizes, so_far = Counter(member[:2] for member in found.values()), Counter()
@@ -74,4 +75,5 @@ def test_every_polled_element_is_clustered_or_quarantined(spark, folder, odd_dir
 def test_limited_polls_match_a_queue(spark, period_ms, limit):
     traffic = odd_records(random.Random(4), 400)
     records = frame(spark, traffic)
-    assert rows(limited_polls(records, time_order(records), period_ms, limit)) == Counter(polls(traffic, period_ms, limit))
+    found = limited_polls(records, time_order(records), period_ms, limit)
+    assert rows(found) == Counter(polls(traffic, period_ms, limit))

@@ -38,13 +38,16 @@ STATED_JOBS = {
     topics.topic_listing: topics_sql.TOPIC_LISTING,
     topics.partition_load: topics_sql.PARTITION_LOAD,
     topics.group_by_key: topics_sql.GROUP_BY_KEY,
+    topics.header_profile: topics_sql.HEADER_PROFILE,
     payloads.payload_validation: payloads_sql.PAYLOAD_VALIDATION,
     payloads.typed_payload_table: payloads_sql.TYPED_PAYLOAD_TABLE,
     payloads.payload_field_profile: payloads_sql.PAYLOAD_FIELD_PROFILE,
     payloads.flat_map_values: payloads_sql.FLAT_MAP_VALUES,
+    payloads.unwrap_messages: payloads_sql.UNWRAP_MESSAGES,
     payloads.branch_first_match: payloads_sql.BRANCH_FIRST_MATCH,
     windows.suppressed_window_counts: windows_sql.SUPPRESSED_WINDOW_COUNTS,
     windows.closed_window_counts: windows_sql.CLOSED_WINDOW_COUNTS,
+    windows.graced_window_counts: windows_sql.GRACED_WINDOW_COUNTS,
     windows.count_changelog: windows_sql.COUNT_CHANGELOG,
     windows.late_records: windows_sql.LATE_RECORDS,
     windows.resume_counts: windows_sql.RESUME_COUNTS,
@@ -57,6 +60,7 @@ STATED_JOBS = {
     routing.poison_record_resume: routing_sql.POISON_RECORD_RESUME,
     routing.fail_fast_stop: routing_sql.FAIL_FAST_STOP,
     routing.retry_until_settled: routing_sql.RETRY_UNTIL_SETTLED,
+    routing.retry_costs: routing_sql.RETRY_COSTS,
     routing.publish_route_monitor: routing_sql.PUBLISH_ROUTE_MONITOR,
     routing.broker_topic_routing: routing_sql.ERROR_ROUTING,
     routing.failure_rate_windows: routing_sql.FAILURE_RATE_WINDOWS,
@@ -82,10 +86,12 @@ STATED_JOBS = {
     alerts.silent_categories: alerts_sql.SILENT_CATEGORIES,
     alerts.count_spikes: alerts_sql.COUNT_SPIKES,
     consumers.group_offsets: consumers_sql.GROUP_OFFSETS,
+    consumers.commit_rewinds: consumers_sql.COMMIT_REWINDS,
     consumers.consumer_lag: consumers_sql.CONSUMER_LAG,
     consumers.start_positions: consumers_sql.START_POSITIONS,
     consumers.offset_gaps: consumers_sql.OFFSET_GAPS,
     user_code.try_map_outcomes: user_code_sql.TRY_MAP_OUTCOMES,
+    user_code.custom_call_routing: user_code_sql.CUSTOM_CALL_ROUTING,
     user_code.custom_transformer: user_code_sql.CUSTOM_TRANSFORMER,
     user_code.custom_value_transformer: user_code_sql.CUSTOM_VALUE_TRANSFORMER,
     user_code.custom_processor: user_code_sql.CUSTOM_PROCESSOR,

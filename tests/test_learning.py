@@ -29,7 +29,8 @@ def message_of(one) -> str | None:
 def pairwise_auc(scores: list) -> float:
     passed = sorted(row.risk for row in scores if not row.failed)
     failed = [row.risk for row in scores if row.failed]
-    return sum(bisect_left(passed, risk) + bisect_right(passed, risk) for risk in failed) / 2 / len(failed) / len(passed)
+    wins = sum(bisect_left(passed, risk) + bisect_right(passed, risk) for risk in failed) / 2
+    return wins / (len(failed) * len(passed))
 
 
 def test_categories_are_suggested_for_exactly_the_records_not_trained_on(spark, data_dir):
@@ -53,7 +54,8 @@ def test_held_out_category_accuracy(spark, request, tables, least_accuracy):
 def test_every_record_after_the_cutoff_gets_its_label_and_a_probability(spark, data_dir):
     failed = set(sql_rows("SELECT partition_id, record_offset FROM call_failures WHERE attempt = 1", data_dir))
     scores = learn_failure_risk(spark, data_dir).collect()
-    assert Counter(row[:3] for row in scores) == Counter((*one[:2], one[:2] in failed) for one in at_cutoff(data_dir)[1])
+    _, later = at_cutoff(data_dir)
+    assert Counter(row[:3] for row in scores) == Counter((*one[:2], one[:2] in failed) for one in later)
     assert all(0 < row.risk < 1 for row in scores)
 
 

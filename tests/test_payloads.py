@@ -81,11 +81,9 @@ def test_long_texts_are_read_and_edited_whole(spark):
     value = F.col(VALUE)
     fields = payload.read_fields(value, "category", "value")
     long_texts = spark.createDataFrame([(text,), (text[:200_000],)], "value string")
-    [(category, read, edited)] = (
-        long_texts.where(fields.isNotNull())
-        .select(*(payload.as_string(fields[n]) for n in ("category", "value")), payload.put_field(value, "origKey", F.lit("k")))
-        .collect()
-    )
+    strings = [payload.as_string(fields[name]) for name in ("category", "value")]
+    whole = long_texts.where(fields.isNotNull())
+    [(category, read, edited)] = whole.select(*strings, payload.put_field(value, "origKey", F.lit("k"))).collect()
     assert (category, read, json.loads(edited)) == ("last", message, {**json.loads(text), "origKey": "k"})
 
 

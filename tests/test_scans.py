@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import frame, rows
+from tests.helpers import arrow_table, frame, rows
 from tests.odd_tables import odd_records
-from weirline.plans.groups import map_sorted_groups
-from weirline.plans.ordering import BLOCK_BITS, bucket_of, offset_order, time_order
+from weirline.plans.groups import map_sorted_groups, to_list
+from weirline.plans.ordering import BLOCK_BITS, offset_order, time_order, with_bucket
 from weirline.plans.scans import numbered, running
 from weirline.plans.shapes import RANGE_CHUNK, broadcast_if_small, explode_range
 
@@ -43,13 +43,13 @@ def test_a_flood_in_one_instant_and_partition_is_split(spark):
     offset = F.col("record_offset")
     flooded = F.timestamp_millis(F.when(offset < 400_000, 450_000).otherwise(offset))
     records = spark.range(500_000).toDF("record_offset").withColumns({"partition_id": F.lit(0), "arrived_at": flooded})
-    largest = records.groupBy(time_order(records).block).count().agg(F.max("count")).first()[0]
+    largest = time_order(records).with_block(records).groupBy("block").count().agg(F.max("count")).first()[0]
     assert largest <= 2**BLOCK_BITS
 
 
 @pytest.mark.parametrize("edges", [[], [3], [1, 1, 2, 5], list(range(0, 33, 2))])
 def test_buckets_are_found_by_binary_search(spark, edges):
-    found = spark.range(-2, 36).select("id", bucket_of(F.col("id"), edges)).collect()
+    found = with_bucket(spark.range(-2, 36), "bucket", F.col("id"), edges).collect()
     assert all(bucket == bisect_right(edges, number) for number, bucket in found)
 
 
@@ -77,3 +77,10 @@ def test_a_group_larger_than_an_arrow_batch_arrives_whole_and_in_order(spark):
         ("few", 4),
         (None, 29_994),
     }
+
+
+def test_fast_conversion_equals_arrow_s_own_also_on_slices():
+    table = arrow_table(odd_records(random.Random(6), 200))
+    for column in [*table.columns, table.to_struct_array()]:
+        for part in (column.chunk(0), column.chunk(0)[7:90], column.chunk(0)[:0]):
+            assert to_list(part) == part.to_pylist()

@@ -11,10 +11,13 @@ from tests.comparison import sql_rows
 from tests.helpers import Feed, frame, record, rows
 from weirline.jobs.topics import publish_records
 from weirline.operators.calls import python_call
+from weirline.records import POSITION
+from weirline.sources.tables import read_table
 from weirline.sources.topics import FolderTopics
 from weirline.stops import StoppedAtRecord
+from weirline.streaming.deployment import Publisher
 from weirline.streaming.routing import BrokerRoutingJob
-from weirline.streaming.topics import MergeTopicsJob, PeekJob, ResendFilterJob
+from weirline.streaming.topics import ForEachJob, MergeTopicsJob, PeekJob, ResendFilterJob
 
 
 def send(topics: FolderTopics, topic: str, *records) -> None:
@@ -68,6 +71,31 @@ def test_resends_are_remembered_across_restarts_and_nulls_stay_distinct_from_tex
 
 def test_peeking_measures_each_batch_and_changes_no_row(spark, folder):
     records = [record(0), record(0), record(1, None, None)]
-    job = Feed(folder).run(PeekJob(folder, {"rows": F.count("*"), "key": F.max("record_key")}), records[:2], records[2:])
+    job = PeekJob(folder, {"rows": F.count("*"), "key": F.max("record_key")})
+    Feed(folder).run(job, records[:2], records[2:])
     assert rows(job.metrics()) == Counter([(2, "k"), (1, None)])
     assert rows(job.results()) == rows(frame(spark, records))
+
+
+def test_an_action_runs_once_per_record(spark, folder):
+    total = spark.sparkContext.accumulator(0)
+    job = ForEachJob(folder, lambda row: total.add(row.record_offset))
+    Feed(folder).run(job, [record(1), record(1), record(10)], [record(10), record(100)])
+    assert total.value == 111
+
+
+def test_receipts_hold_the_error_of_a_failed_try_and_the_position_of_the_next(spark, folder, odd_dir, monkeypatch):
+    def refuse(records):
+        raise OSError("topic is full")
+
+    publisher, outbox = Publisher(folder), read_table(spark, odd_dir, "outbox_messages")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(publisher.topics, "send", refuse)
+        publisher.publish(outbox)
+    publisher.publish(outbox.where("message_id < 1000000"))
+    publisher.publish(outbox)
+
+    positions = rows(publisher.published(), "message_id", *POSITION)
+    assert len({position[1:] for position in positions}) == positions.total() == outbox.count()
+    expected = [receipt for one in positions for receipt in [(*one, None), (one[0], None, None, "topic is full")]]
+    assert rows(publisher.receipts()) == Counter(expected)

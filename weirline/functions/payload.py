@@ -111,12 +111,17 @@ def put_field(value: Column, name: str, content: Column) -> Column:
     new_member = F.substr(_object_text(content.alias(name)), F.lit(2))
     name_pattern = _name_pattern(name)
 
-    def put(compact: Column) -> Column:
-        members = F.substr(compact, F.lit(2), F.length(compact) - 2)
-        others = F.when(compact.rlike(name_pattern), _without_member(members, name_pattern))
-        return F.concat(F.lit("{"), F.concat_ws(",", others.when(compact != "{}", members), new_member))
+    def inside_braces(compact: Column) -> Column:
+        return F.substring(compact.cast("binary"), 2, F.octet_length(compact) - 2).cast("string")
 
-    return _bind(F.regexp_replace(value, rf"({_STRING})|[ \t\r\n]++", "$1"), put)
+    def other_members(compact: Column) -> Column:
+        without_old = _without_member(inside_braces(compact), name_pattern)
+        return F.when(compact.rlike(name_pattern), without_old).when(compact != "{}", inside_braces(compact))
+
+    others = _bind(F.regexp_replace(value, rf"({_STRING})|[ \t\r\n]++", "$1"), other_members)
+    if name not in _PLAIN_CLOSING_QUOTE:
+        others = F.when(value.rlike(_PLAIN_PAYLOAD), inside_braces(value)).otherwise(others)
+    return F.when(value.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", others, new_member)))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from weirline.operators.alerts import spikes
 from weirline.operators.payloads import categorized
-from weirline.records import ARRIVAL_ORDER, POSITION
+from weirline.records import ARRIVAL_ORDER, POSITION, TIMED_VALUES
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay
+from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table, stream_table
 from weirline.streaming.timers import SilenceJob, TicketJob, WallClockTicketJob
 from weirline.streaming.topics import TransformJob
@@ -16,8 +16,7 @@ from weirline.streaming.topics import TransformJob
 def timer_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each category's count into a ticket every 5 s of recorded arrival time, across a restart."""
     job = TicketJob(run_folder(spark, "tickets"))
-    for topic in replay(read_table(spark, sf_dir, "input_records").drop("record_key", "headers")):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
     return job.results()
 
 
@@ -38,7 +37,7 @@ def live_timer_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silent_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert once whenever a category has sent nothing for more than a minute."""
     job = SilenceJob(run_folder(spark, "silences"))
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
     return job.results()
 
 

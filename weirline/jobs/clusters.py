@@ -11,7 +11,7 @@ from weirline.operators.transforms import unbatch
 from weirline.plans.ordering import time_order
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay
+from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_records, read_table, stream_table
 from weirline.streaming.clusters import BufferedClusterJob, ClusterSizeJob, LiveClusterJob, PolledClusterJob
 
@@ -19,14 +19,14 @@ from weirline.streaming.clusters import BufferedClusterJob, ClusterSizeJob, Live
 def buffered_error_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Collect each category's payloads per 5 s of arrival time, in arrival order and tagged with their keys."""
     job = BufferedClusterJob(run_folder(spark, "buffered-clusters"))
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", (*ARRIVAL_ORDER, *KEY_AND_VALUE)))
     return _member_report(job.results())
 
 
 def live_buffer_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same clusters in batches that the wall clock cuts every 5 s, while the topic is being filled."""
     job = LiveClusterJob(run_folder(spark, "live-clusters"))
-    job.follow(replay(read_table(spark, sf_dir, "input_records").select(*ARRIVAL_ORDER, *KEY_AND_VALUE)), BATCH_MS)
+    job.follow(replay_table(spark, sf_dir, "input_records", (*ARRIVAL_ORDER, *KEY_AND_VALUE), restarts=1), BATCH_MS)
     return _member_report(job.results())
 
 

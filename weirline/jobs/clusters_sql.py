@@ -35,7 +35,9 @@ SELECT batch_start_ms, category, count(*) AS cluster_size FROM batched WHERE NOT
 
 BATCH_SIZES = f"""
 WITH {_BATCHED},
-batches AS (SELECT unnest(generate_series(min(batch_start_ms), max(batch_start_ms), 5000)) AS batch_start_ms FROM batched)
+batches AS (
+    SELECT unnest(generate_series(min(batch_start_ms), max(batch_start_ms), 5000)) AS batch_start_ms FROM batched
+)
 SELECT batch_start_ms, count(record_offset) AS batch_size
 FROM batches LEFT JOIN batched USING (batch_start_ms) GROUP BY ALL
 """

@@ -15,6 +15,11 @@ def group_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offsets.current_commits(read_table(spark, sf_dir, "offset_commits"))
 
 
+def commit_rewinds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the commits that moved a group back, which is where its output may hold records twice."""
+    return offsets.rewinds(read_table(spark, sf_dir, "offset_commits"))
+
+
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the records that each group has yet to read, and how long the oldest has waited."""
 

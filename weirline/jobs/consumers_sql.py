@@ -8,6 +8,13 @@ SELECT group_name, topic, partition_id, last(next_offset ORDER BY committed_at,
 FROM offset_commits GROUP BY ALL
 """
 
+COMMIT_REWINDS = f"""
+SELECT commit_id, group_name, topic, partition_id, {ms("committed_at")} AS committed_ms, next_offset,
+    lag(next_offset) OVER (PARTITION BY group_name, topic, partition_id ORDER BY committed_at, commit_id)
+        - next_offset AS rewound_offsets
+FROM offset_commits QUALIFY rewound_offsets > 0
+"""
+
 CONSUMER_LAG = f"""
 WITH records AS (
     SELECT 'input_records' AS topic, partition_id, record_offset, arrived_at FROM input_records

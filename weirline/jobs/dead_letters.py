@@ -7,7 +7,7 @@ from weirline.operators.chains import trace_chains
 from weirline.operators.dead_letters import cause_lines, cluster_letters
 from weirline.records import KEY_AND_VALUE, POSITION
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay
+from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table
 from weirline.sources.topics import FolderTopics
 from weirline.streaming.deployment import redrive
@@ -17,8 +17,7 @@ from weirline.streaming.topics import TransformJob
 def dead_letter_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow the dead-letter topic and write one log line per cause that a letter carries, across a restart."""
     job = TransformJob(run_folder(spark, "cause-log"), cause_lines)
-    for topic in replay(read_table(spark, sf_dir, "dead_letters").drop("created_at", "prior_offset")):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "dead_letters", restarts=1))
     return job.results().select(*POSITION, "cause_no", *KEY_AND_VALUE, "cause", "log_line")
 
 

@@ -25,8 +25,8 @@ def payload_validation(spark: SparkSession, sf_dir: str, *, strict: bool = False
 
 def typed_payload_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read named fields of every JSON object into a typed table. A field of another type is null."""
-    records = read_records(spark, sf_dir, "record_value")
-    parsed = payloads.with_fields(records, CATEGORY_FIELD, MESSAGE_FIELD, ORIGINAL_KEY_FIELD, "ctx", "severity", "serial")
+    names = (CATEGORY_FIELD, MESSAGE_FIELD, ORIGINAL_KEY_FIELD, "ctx", "severity", "serial")
+    parsed = payloads.with_fields(read_records(spark, sf_dir, "record_value"), *names)
     fields = F.col("fields")
     typed = parsed.where(fields.isNotNull()).select(
         *POSITION,
@@ -49,12 +49,12 @@ def rekey_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each well-formed record again under its category, keeping its old key inside the payload."""
     job = RekeyJob(run_folder(spark, "rekeyed"))
     job.run(stream_table(spark, sf_dir, "input_records"))
-    written = job.results().withColumn("fields", payload.all_fields(F.col("record_value")))
+    written = job.results()
     return written.select(
         *POSITION,
         F.col("record_key").alias("new_key"),
-        payload.as_string(F.map_from_entries("fields")[ORIGINAL_KEY_FIELD]).alias("orig_key"),
-        F.array_size("fields").alias("field_count"),
+        F.json_tuple("record_value", ORIGINAL_KEY_FIELD).alias("orig_key"),
+        F.array_size(F.array_distinct(F.json_object_keys("record_value"))).alias("field_count"),
         F.col("record_value").alias("payload"),
     )
 
@@ -63,13 +63,22 @@ def flat_map_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expand each record into one record per string in its payload's ``tags``, under the same key."""
 
     def tags(key: Column, value: Column) -> Column:
-        return F.transform(payload.as_elements(F.col("fields")["tags"]), payload.as_string)
+        return F.transform(payload.as_elements(payload.read_fields(value, "tags")["tags"]), payload.as_string)
 
-    records = payloads.with_fields(read_table(spark, sf_dir, "input_records"), "tags")
-    expanded = transforms.flat_map_values(records, tags)
+    expanded = transforms.flat_map_values(read_table(spark, sf_dir, "input_records"), tags)
     return expanded.select(*POSITION, "element_no", "record_key", F.col("record_value").alias("new_value")).distinct()
 
 
+def unwrap_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite each record to its bare message under its category, and drop those that lack either."""
+
+    def unwrapped(key: Column, value: Column) -> Column:
+        return F.when(F.col("category").isNotNull() & F.col("message").isNotNull(), F.struct("category", "message"))
+
+    records = payloads.with_message(read_table(spark, sf_dir, "input_records"))
+    return transforms.map_or_drop(records, unwrapped).select(*POSITION, *KEY_AND_VALUE).distinct()
+
+
 def branch_first_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the input into topics of tombstones, large values, replayed failures and units. The first match wins."""
     conditions = [

@@ -53,6 +53,13 @@ SELECT partition_id, record_offset, element_no, record_key, {text("tag")} AS new
 FROM elements WHERE json_type(tag) = 'VARCHAR'
 """
 
+UNWRAP_MESSAGES = f"""
+WITH {RECORDS}
+SELECT partition_id, record_offset, category AS record_key, message AS record_value
+FROM (SELECT *, {text(field("object", "value"))} AS message FROM records)
+WHERE category IS NOT NULL AND message IS NOT NULL
+"""
+
 BRANCH_FIRST_MATCH = f"""
 SELECT DISTINCT partition_id, record_offset, CASE
     WHEN record_value IS NULL THEN 0

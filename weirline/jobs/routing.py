@@ -1,6 +1,7 @@
 """Calling an application per record and routing by the outcome. Calls are replayed from the failure log."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from weirline.functions.headers import header_count, last_cause
 from weirline.operators import hierarchy
 from weirline.operators.calls import OK, RECOVERABLE, CallLog
-from weirline.operators.payloads import with_message
+from weirline.operators.payloads import with_category, with_message
 from weirline.operators.routing import Routes, fatal_stops, raise_if_stopped, route, with_reached
 from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, SUCCESS_TOPIC
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay
+from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_records, read_table, stream_table, write_table
 from weirline.sources.topics import FolderTopics
 from weirline.stops import StoppedAtRecord
@@ -40,7 +41,7 @@ def error_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route successes and dead letters exactly once. A fatal call stops the job; the restart calls again."""
     calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "routing")
     routed = _route_with_restart(
-        read_table(spark, sf_dir, "input_records"),
+        replay_table(spark, sf_dir, "input_records", restarts=1),
         RoutingJob(folder, calls.first_call),
         RoutingJob(folder, calls.first_non_fatal_call),
     )
@@ -51,7 +52,7 @@ def poison_record_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Get past records that are fatal on every replay by dead-lettering them, and account for every input."""
     calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "poison-resume")
     routed = _route_with_restart(
-        read_table(spark, sf_dir, "input_records"),
+        replay_table(spark, sf_dir, "input_records", restarts=1),
         RoutingJob(folder, calls.first_call),
         RoutingJob(folder, calls.first_call, Routes(dead_letter_fatal=True)),
     )
@@ -97,6 +98,24 @@ def retry_until_settled(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.select(*POSITION, F.col("topic").alias("outcome"), "calls", "last_error_class")
 
 
+def retry_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per category, what unlimited retrying costs in calls and how many records it saves, to set a retry budget."""
+    records = with_category(read_table(spark, sf_dir, "input_records")).select(*POSITION, "category").distinct()
+    succeeded = F.col("outcome") == OK
+    return (
+        recorded_calls(spark, sf_dir)
+        .first_settled_call(records)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.sum("calls").alias("call_count"),
+            F.max("calls").alias("most_calls"),
+            F.count_if(succeeded & (F.col("calls") > 1)).alias("saved_count"),
+            F.count_if(~succeeded).alias("parked_count"),
+        )
+    )
+
+
 def publish_route_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the outbox, route it, read the dead letters back, and report where each message ended.
 
@@ -154,10 +173,10 @@ def stand_in_call(records: DataFrame) -> DataFrame:
     )
 
 
-def _route_with_restart(records: DataFrame, first: RoutingJob, restarted: RoutingJob) -> DataFrame:
+def _route_with_restart(deliveries: Iterable[DataFrame], first: RoutingJob, restarted: RoutingJob) -> DataFrame:
     """Run ``first`` until a fatal call stops it, and ``restarted`` from its saved position on."""
     job = first
-    for topic in replay(records):
+    for topic in deliveries:
         try:
             job.run(topic)
         except StoppedAtRecord as stop:

@@ -45,6 +45,14 @@ SELECT partition_id, record_offset, if(bool_or(outcome = 'ok'), 'success', 'park
 FROM calls GROUP BY partition_id, record_offset
 """
 
+RETRY_COSTS = f"""
+WITH RECURSIVE {calls_repeated_on("recoverable")}, {RECORDS}
+SELECT category, count(*) AS record_count, sum(attempt)::BIGINT AS call_count, max(attempt) AS most_calls,
+    count(*) FILTER (WHERE outcome = 'ok' AND attempt > 1) AS saved_count,
+    count(*) FILTER (WHERE outcome = 'fatal') AS parked_count
+FROM last_calls JOIN records USING (partition_id, record_offset) GROUP BY category
+"""
+
 PUBLISH_ROUTE_MONITOR = """
 SELECT message_id, if(fails, 'myErrorTopic', 'success') AS topic, message_key AS record_key, category, message_text,
     if(fails, 'tr exc ' || message_id, NULL) AS cause

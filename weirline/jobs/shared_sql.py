@@ -29,7 +29,7 @@ def header_values(name: str) -> str:
 
 def field(document: str, name: str) -> str:
     """The last field of that name."""
-    return f"list_reverse(json_extract({document}, '$.*'))[list_position(list_reverse(json_keys({document})), '{name}')]"
+    return f"json_extract({document}, '$.*')[-list_position(list_reverse(json_keys({document})), '{name}')]"
 
 
 def text(json: str) -> str:

@@ -1,5 +1,7 @@
 """Keyed stores per partition: latest values, recovered failures, drains, rollbacks and the counter."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from weirline.operators.calls import FATAL
 from weirline.operators.stores import saved_store
 from weirline.records import KEY_AND_VALUE, POSITION
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import by_offset, replay
+from weirline.sources.replay import by_offset, replay_table
 from weirline.sources.tables import read_records, read_table, stream_table, write_table
 from weirline.streaming.drills import crash_in_next_batch
 from weirline.streaming.stores import CounterJob, ErrorStoreJob, LatestValueJob, RecoveryJob, StoreSizeJob
@@ -22,15 +24,14 @@ def state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the input's inserts, updates and deletes into the saved latest-value store, across a restart."""
     job = LatestValueJob(run_folder(spark, "latest-values"))
     job.load(saved_store(read_table(spark, sf_dir, "stored_entries"), LATEST_STORE))
-    for topic in replay(_keys_and_values(spark, sf_dir), by_offset):
-        job.run(topic)
+    job.run_after_each(_in_offset_order(spark, sf_dir, restarts=1))
     return job.results()
 
 
 def state_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show exactly how many keys a partition's store holds after each record."""
     job = StoreSizeJob(run_folder(spark, "store-sizes"))
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True))
+    job.run_after_each(_in_offset_order(spark, sf_dir))
     return job.results()
 
 
@@ -40,7 +41,7 @@ def stateful_counter(spark: SparkSession, sf_dir: str) -> DataFrame:
     The job is crashed in its second batch and carries on from the restored key sets.
     """
     job = CounterJob(run_folder(spark, "counter"))
-    for instalment, topic in enumerate(replay(_keys_and_values(spark, sf_dir), by_offset)):
+    for instalment, topic in enumerate(_in_offset_order(spark, sf_dir, restarts=1)):
         if instalment == 1:
             crash_in_next_batch(job, topic)
         job.run(topic)
@@ -58,14 +59,15 @@ def recovery_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover known failures into the error stores. Any other failure rolls back and ends its partition's run."""
     job = RecoveryJob(run_folder(spark, "recovery"), recorded_calls(spark, sf_dir).first_call)
     job.load(saved_store(read_table(spark, sf_dir, "stored_entries"), ERROR_STORE))
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True).select(*POSITION, *KEY_AND_VALUE))
+    job.run_after_each(_in_offset_order(spark, sf_dir))
     return job.results()
 
 
 def recovered_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every call's result to a topic, with a marked fallback in place of each recoverable failure."""
     called = recorded_calls(spark, sf_dir).first_non_fatal_call(read_records(spark, sf_dir, *KEY_AND_VALUE))
-    results = recovery.with_recovered_results(called).select(*POSITION, "outcome", "calls", "result_key", "result_value")
+    recovered = recovery.with_recovered_results(called)
+    results = recovered.select(*POSITION, "outcome", "calls", "result_key", "result_value")
     return write_table(results, run_folder(spark, "recovered-results"))
 
 
@@ -85,5 +87,5 @@ def restart_drains(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.where(F.col("fate") == "drained").drop("fate")
 
 
-def _keys_and_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "input_records").select(*POSITION, *KEY_AND_VALUE)
+def _in_offset_order(spark: SparkSession, sf_dir: str, restarts: int = 0) -> Iterator[DataFrame]:
+    return replay_table(spark, sf_dir, "input_records", (*POSITION, *KEY_AND_VALUE), by_offset, restarts)

@@ -18,7 +18,9 @@ QUALIFY row_number() OVER (PARTITION BY partition_id, store_key ORDER BY source_
 """
 
 STATE_SIZE = """
-WITH records AS (SELECT DISTINCT *, (record_key IS NOT NULL AND record_value IS NOT NULL)::INT AS kept FROM input_records),
+WITH records AS (
+    SELECT DISTINCT *, (record_key IS NOT NULL AND record_value IS NOT NULL)::INT AS kept FROM input_records
+),
 changes AS (
     SELECT *, kept - lag(kept, 1, 0) OVER (PARTITION BY partition_id, record_key ORDER BY record_offset) AS change
     FROM records

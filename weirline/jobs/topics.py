@@ -10,18 +10,17 @@ from weirline.operators import profiles, publishing
 from weirline.operators.transforms import decode_records, encode_records
 from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, RECORD_COLUMNS
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay
+from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table, stream_table, write_table
-from weirline.sources.topics import FolderTopics
-from weirline.streaming.deployment import MESSAGE_RECORD_SCHEMA, publish
+from weirline.streaming.deployment import Publisher
 from weirline.streaming.topics import MergeTopicsJob, PeekJob, ResendFilterJob, TransformJob
 
 
 def publish_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the outbox as keyed JSON records, and report the position that each message got."""
-    topics = FolderTopics(run_folder(spark, "publish"), MESSAGE_RECORD_SCHEMA)
-    published = publish(read_table(spark, sf_dir, "outbox_messages"), topics)
-    return published.select("message_id", "topic", *KEY_AND_VALUE, *POSITION)
+    publisher = Publisher(run_folder(spark, "publish"))
+    publisher.publish(read_table(spark, sf_dir, "outbox_messages"))
+    return publisher.published().select("message_id", "topic", *KEY_AND_VALUE, *POSITION)
 
 
 def send_receipt_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,8 +115,7 @@ def peek_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resent_record_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the first arrival of every send and drop a retrying producer's copies, across a restart."""
     job = ResendFilterJob(run_folder(spark, "resend-filter"))
-    for topic in replay(read_table(spark, sf_dir, "input_records")):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", restarts=1))
     return job.results().select(*POSITION, *KEY_AND_VALUE, F.unix_millis("created_at").alias("created_ms"))
 
 
@@ -134,3 +132,8 @@ def partition_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarize the input topic per non-null key, down to the key's latest value."""
     return profiles.summarize_keys(read_table(spark, sf_dir, "input_records"))
+
+
+def header_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which headers the input carries, and which of them repeat or cannot be read as text."""
+    return profiles.summarize_headers(read_table(spark, sf_dir, "input_records"))

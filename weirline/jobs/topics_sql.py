@@ -104,3 +104,11 @@ SELECT record_key, count(*) AS record_count, count(DISTINCT partition_id) AS par
     last(record_value ORDER BY {ARRIVAL}) AS latest_value
 FROM (SELECT DISTINCT * FROM input_records) WHERE record_key IS NOT NULL GROUP BY record_key
 """
+
+HEADER_PROFILE = """
+SELECT header.header_key, count(DISTINCT (partition_id, record_offset)) AS record_count, count(*) AS header_count,
+    count(*) - count(header.header_value) AS null_values,
+    count(header.header_value) - count(try(decode(header.header_value))) AS binary_values
+FROM (SELECT *, unnest(headers) AS header FROM (SELECT DISTINCT * FROM input_records))
+WHERE header IS NOT NULL GROUP BY 1
+"""

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.functions.headers import last_cause
 from weirline.functions.text import byte_length
-from weirline.operators.calls import try_map
+from weirline.operators.calls import OK, python_call, try_map
 from weirline.operators.clusters import BATCH_MS, CLUSTER_KEY, batch_start
 from weirline.operators.folds import Fold, fold_groups
 from weirline.operators.payloads import categorized, with_category
@@ -16,8 +17,9 @@ from weirline.operators.user_code import Processor, Transformer, ValueTransforme
 from weirline.plans.shapes import cut_lineage
 from weirline.records import ARRIVAL_ORDER, CAUSE_HEADER, KEY_AND_VALUE, MESSAGE_FIELD, POSITION
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import by_offset, replay
+from weirline.sources.replay import by_offset, replay_table
 from weirline.sources.tables import read_records, read_table, stream_table
+from weirline.streaming.routing import RoutingJob
 from weirline.streaming.user_code import UserCodeJob
 
 INT_MAX = 2**31 - 1
@@ -129,10 +131,20 @@ def try_map_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tried.select(*POSITION, *KEY_AND_VALUE, "ok", result, error)
 
 
+def custom_call_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Route the input by a live Python call: its results to one topic, and records it rejects to the dead letters."""
+    call = python_call(lambda key, value: str(first_number(value)), recoverable=[ValueError])
+    job = RoutingJob(run_folder(spark, "custom-routing"), call)
+    job.run(stream_table(spark, sf_dir, "input_records"))
+    cause = F.when(F.col("outcome") != OK, last_cause("headers")).alias("cause")
+    return job.results().select(*POSITION, "topic", *KEY_AND_VALUE, cause)
+
+
 def custom_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report when a key changes category, with code that re-keys and drops records, across a restart."""
     job = UserCodeJob(run_folder(spark, "category-changes"), CategoryChanges())
-    for topic in replay(read_table(spark, sf_dir, "input_records").drop("created_at", "arrived_at"), by_offset):
+    columns = (*POSITION, *KEY_AND_VALUE, "headers")
+    for topic in replay_table(spark, sf_dir, "input_records", columns, by_offset, restarts=1):
         job.run(categorized(topic.dropna(subset="record_key"), *POSITION, "record_key", "headers"))
     return job.results()
 
@@ -140,7 +152,7 @@ def custom_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
 def custom_value_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace values by a running count per category, with code that has a timer, across a restart."""
     job = UserCodeJob(run_folder(spark, "resetting-counts"), ResettingCount())
-    for topic in replay(read_table(spark, sf_dir, "input_records").drop("created_at", "headers")):
+    for topic in replay_table(spark, sf_dir, "input_records", (*ARRIVAL_ORDER, *KEY_AND_VALUE), restarts=1):
         job.run(with_category(topic).select(*ARRIVAL_ORDER, "record_key", "category"))
     return job.results()
 
@@ -148,8 +160,8 @@ def custom_value_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
 def custom_processor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tally dead letters per key with code that emits nothing, and read its state after the run."""
     job = UserCodeJob(run_folder(spark, "letter-tally"), LetterTally())
-    letters = stream_table(spark, sf_dir, "dead_letters", in_one_batch=True)
-    job.run(letters.dropna(subset="record_key").select(*POSITION, "record_key", "headers"))
+    for topic in replay_table(spark, sf_dir, "dead_letters", (*POSITION, "record_key", "headers"), by_offset):
+        job.run(topic.dropna(subset="record_key"))
     return job.states()
 
 

@@ -14,6 +14,12 @@ SELECT partition_id, record_offset, record_key, record_value, result_number IS N
 FROM tried
 """
 
+CUSTOM_CALL_ROUTING = f"""
+SELECT partition_id, record_offset, if(ok, 'success', 'myErrorTopic') AS topic, record_key,
+    if(ok, result_number::VARCHAR, record_value) AS record_value, error_kind AS cause
+FROM ({TRY_MAP_OUTCOMES})
+"""
+
 CUSTOM_TRANSFORMER = f"""
 WITH {RECORDS}
 SELECT partition_id, record_offset, category AS new_key, record_key AS old_key,

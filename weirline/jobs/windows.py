@@ -10,10 +10,10 @@ from weirline.operators.payloads import categorized
 from weirline.operators.windows import HOLD_MS, WINDOW_KEY, Windows
 from weirline.plans.ordering import time_order
 from weirline.plans.shapes import cut_lineage
-from weirline.records import ARRIVAL_ORDER, POSITION
+from weirline.records import ARRIVAL_ORDER, POSITION, TIMED_VALUES
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay
-from weirline.sources.tables import read_table, stream_table
+from weirline.sources.replay import replay_table
+from weirline.sources.tables import read_table
 from weirline.streaming.corrections import CorrectableCounts
 from weirline.streaming.windows import (
     ClosedWindowJob,
@@ -36,53 +36,56 @@ def suppressed_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     The job is stopped and restarted midway, and keeps the windows it was holding.
     """
     job = SuppressedCountJob(run_folder(spark, "suppressed-counts"))
-    for topic in replay(_timed_values(spark, sf_dir)):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
     return job.results()
 
 
 def closed_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit one final count per category and window as soon as the window closes, across a restart."""
     job = ClosedWindowJob(run_folder(spark, "closed-counts"))
-    for topic in replay(_timed_values(spark, sf_dir)):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
+    return job.results()
+
+
+def graced_window_counts(spark: SparkSession, sf_dir: str, *, grace_ms: int = 30 * SECOND_MS) -> DataFrame:
+    """Emit final counts with a grace period, such as one chosen from :func:`grace_comparison`."""
+    job = ClosedWindowJob(run_folder(spark, "graced-counts"), Windows(grace_ms=grace_ms))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
     return job.results()
 
 
 def early_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thin out count updates with a 1 s hold, so that partial counts appear before a window closes."""
     job = EarlyCountJob(run_folder(spark, "early-counts"), Windows(), EARLY_HOLD_MS)
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
     return job.results()
 
 
 def count_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every change of the window counts to a topic: one record per counted record."""
     job = CountChangelogJob(run_folder(spark, "count-changes"))
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
     return job.results()
 
 
 def late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the records that counting drops to a side topic, with how late each of them was."""
     job = LateRecordJob(run_folder(spark, "late-records"))
-    job.run(stream_table(spark, sf_dir, "input_records", in_one_batch=True))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records"))
     return job.results().select(*POSITION, "record_key", *WINDOW_KEY, "stream_time_ms", "late_by_ms")
 
 
 def watermark_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count per category and window on Spark's watermark, which lets some late records in but sorts nothing."""
     job = WatermarkCountJob(run_folder(spark, "watermark-counts"))
-    for topic in replay(_timed_values(spark, sf_dir)):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
     return job.results()
 
 
 def resume_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of window counts up to date over three runs, each of which reads only what is new."""
     job = CountTableJob(run_folder(spark, "count-table"))
-    for topic in replay(_timed_values(spark, sf_dir), instalments=3):
-        job.run(topic)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=2))
     return job.results()
 
 
@@ -126,11 +129,7 @@ def table_to_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return windowing.backfill_counts(categorized(records.dropna(subset="created_at"), "created_at"), BACKFILL_WINDOWS)
 
 
-def _timed_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "input_records").select(*ARRIVAL_ORDER, "created_at", "record_value")
-
-
 def _with_stream_time(spark: SparkSession, sf_dir: str, windows: Windows) -> DataFrame:
-    records = _timed_values(spark, sf_dir)
-    used = categorized(records, *ARRIVAL_ORDER, "created_at").distinct()
+    records = read_table(spark, sf_dir, "input_records")
+    used = cut_lineage(categorized(records, *ARRIVAL_ORDER, "created_at").distinct())
     return windowing.with_stream_time(used, windows, time_order(records))

@@ -3,11 +3,11 @@
 from weirline.jobs.shared_sql import ARRIVAL, RECORDS, floor_to, ms
 
 
-def _timed(clock: str = "PARTITION BY category") -> str:
+def _timed(clock: str = "PARTITION BY category", grace_ms: int = 0) -> str:
     """``timed``: records with their window and stream time, and ``counts`` of those that were not late."""
     return f"""{RECORDS},
 timed AS (
-    SELECT *, window_start_ms + 4000 AS window_end_ms, window_start_ms + 4000 <= stream_time_ms AS late
+    SELECT *, window_start_ms + 4000 AS window_end_ms, window_start_ms + 4000 + {grace_ms} <= stream_time_ms AS late
     FROM (
         SELECT *, {floor_to("created_ms", 4000)} AS window_start_ms,
             max(created_ms) OVER ({clock} ORDER BY {ARRIVAL}) AS stream_time_ms
@@ -35,6 +35,13 @@ FROM counts c ASOF JOIN (SELECT DISTINCT category, stream_time_ms FROM timed) t
     ON c.category = t.category AND window_end_ms <= stream_time_ms
 """
 
+GRACED_WINDOW_COUNTS = f"""
+WITH {_timed(grace_ms=30000)}
+SELECT c.category, window_start_ms, window_end_ms, cnt, stream_time_ms AS closed_at_ms
+FROM counts c ASOF JOIN (SELECT DISTINCT category, stream_time_ms FROM timed) t
+    ON c.category = t.category AND window_end_ms + 30000 <= stream_time_ms
+"""
+
 COUNT_CHANGELOG = f"""
 WITH {_timed()}
 SELECT partition_id, record_offset, category, window_start_ms, window_end_ms,

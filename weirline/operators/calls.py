@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from weirline.operators.hierarchy import caught_classes
+from weirline.plans.groups import to_list
 from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import KEY_AND_VALUE, POSITION
 
@@ -25,6 +26,9 @@ FATAL = "fatal"
 RECOVERABLE_BASES = ("IllegalStateException",)
 OUTCOME_COLUMNS = ("outcome", "result_value", "error_class", "error_message")
 
+# Sorting is fastest when the first key tells rows apart.
+_BY_POSITION = ["record_offset", "partition_id"]
+
 
 def try_map(
     records: DataFrame, function: Callable, result_type: str = "string", inputs: Sequence[str] = KEY_AND_VALUE
@@ -48,7 +52,7 @@ def try_map(
             return False, None, bases[0], str(error), bases
 
     def attempt_all(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(attempt, *(column.to_pylist() for column in columns))), arrow_type)
+        return pa.array(list(map(attempt, *map(to_list, columns))), arrow_type)
 
     # Catalyst may repeat a deterministic UDF in every filter that uses its result.
     attempts = F.arrow_udf(attempt_all, attempt_type).asNondeterministic()
@@ -125,7 +129,7 @@ class CallLog:
         log stands in for any number of passes. ``is_last`` marks a record's last failure.
         """
         attempt, repeats = F.col("attempt"), F.col("outcome") == repeat_on
-        by_attempt = Window.partitionBy(*POSITION).orderBy("attempt")
+        by_attempt = Window.partitionBy(*_BY_POSITION).orderBy("attempt")
         earlier_repeats = F.count_if(repeats).over(by_attempt.rowsBetween(Window.unboundedPreceding, -1))
         next_fails_too = (F.lead(attempt).over(by_attempt) - 1).eqNullSafe(attempt)
         marks = {"reached": earlier_repeats == attempt - 1, "is_last": ~(repeats & next_fails_too)}
@@ -150,5 +154,6 @@ class CallLog:
 def _with_outcomes(records: DataFrame, failures: DataFrame) -> DataFrame:
     """The log needs only positions, so records may come without their values."""
     value = F.col("record_value") if "record_value" in records.columns else F.lit(None).cast("string")
-    called = records.join(failures, list(POSITION), "left").fillna({"outcome": OK})
-    return called.withColumn("result_value", F.when(F.col("outcome") == OK, value))
+    called = records.join(failures, _BY_POSITION, "left").fillna({"outcome": OK})
+    result = F.when(F.col("outcome") == OK, value).alias("result_value")
+    return called.select(*records.columns, *failures.drop(*POSITION).columns, result)

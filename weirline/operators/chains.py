@@ -25,7 +25,7 @@ def trace_chains(letters: DataFrame) -> DataFrame:
     links that leave a block are followed by pointer jumping, in which every pass doubles the
     distance covered and only unfinished letters take part.
     """
-    links = letters.select(*POSITION, "prior_offset").distinct().withColumn("block", offset_order().block)
+    links = offset_order().with_block(letters.select(*POSITION, "prior_offset").distinct())
     latest = cut_lineage(
         map_sorted_groups(
             links,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND_MS, span_start
-from weirline.plans.shapes import cut_lineage
+from weirline.plans.shapes import cut_lineage, join_null_safe
 from weirline.records import ARRIVAL_ORDER
 
 BATCH_MS = 5 * SECOND_MS
@@ -23,9 +23,7 @@ def size_clusters(members: DataFrame) -> DataFrame:
 
 def with_cluster_size(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add each member's ``cluster_size``. Records without a category form a cluster too."""
-    sizes = sizes.withColumnsRenamed({"batch_start_ms": "_batch", "category": "_category"})
-    same_cluster = (F.col("batch_start_ms") == F.col("_batch")) & F.col("category").eqNullSafe(F.col("_category"))
-    return members.join(sizes, same_cluster).drop("_batch", "_category")
+    return join_null_safe(members, sizes, CLUSTER_KEY)
 
 
 def first_members(members: DataFrame, examples: int) -> DataFrame:

@@ -45,7 +45,7 @@ def key_sets(records: DataFrame, rules: CounterRules, earlier: DataFrame | None
     Those last rows are the ``earlier`` state for the records that follow.
     """
     summaries = map_sorted_groups(
-        records.select(*POSITION, "record_key", offset_order().block.alias("block")),
+        offset_order().with_block(records),
         _BLOCK,
         ["record_offset"],
         ["record_key"],
@@ -65,7 +65,7 @@ def key_sets(records: DataFrame, rules: CounterRules, earlier: DataFrame | None
 def count_records(records: DataFrame, sets: DataFrame, rules: CounterRules) -> DataFrame:
     """The emitted records as ``out_key``, ``counter`` and ``out_value``, given their :func:`key_sets`."""
     sized = map_sorted_groups(
-        plus(records.withColumn("block", offset_order().block), sets),
+        plus(offset_order().with_block(records), sets),
         _BLOCK,
         ["record_offset"],
         ["record_offset", "record_key", "record_value", "held"],

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.plans.ordering import number_order, offset_order
+from weirline.plans.ordering import number_order, offset_order, time_order
 from weirline.plans.scans import Running, running
 from weirline.plans.shapes import plus
 
@@ -23,6 +23,21 @@ def current_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group's position back, so that it reads records a second time."""
+    in_time = ("committed_at", "commit_id")
+    previous = {"previous": (F.max, F.struct(*in_time, "next_offset"))}
+    paired = running(commits, GROUP_PARTITION, time_order(commits, in_time), previous, exclusive=True)
+    rewound = F.col("previous.next_offset") - F.col("next_offset")
+    return paired.where(rewound > 0).select(
+        "commit_id",
+        *GROUP_PARTITION,
+        F.unix_millis("committed_at").alias("committed_ms"),
+        "next_offset",
+        rewound.alias("rewound_offsets"),
+    )
+
+
 def lag(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``end_offset``, ``lag_records`` and ``oldest_waiting_ms`` to each saved ``next_offset``."""
     partition = ["topic", "partition_id"]
@@ -59,13 +74,6 @@ def with_records_read(starts: DataFrame, records: DataFrame) -> DataFrame:
     return _over_records_from(starts, "start_offset", records, ["partition_id"], read).fillna({"records_read": 0})
 
 
-def from_starts(records: DataFrame, starts: DataFrame, partition: Sequence[str] = ("partition_id",)) -> DataFrame:
-    """The records at or above their partition's ``start_offset``. A partition without one is read whole."""
-    start = F.col("start_offset")
-    bounded = records.join(starts.select(*partition, start), list(partition), "left")
-    return bounded.where(start.isNull() | (F.col("record_offset") >= start)).select(*records.columns)
-
-
 def gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between neighbouring records of a partition."""
     offset, previous = F.col("record_offset"), F.col("previous_offset")

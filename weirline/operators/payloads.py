@@ -69,17 +69,17 @@ def keeping_original_key(key: Column, value: Column) -> Column:
 
 def field_profile(records: DataFrame) -> DataFrame:
     """How many of the JSON objects have each top-level field with each type, and since when."""
-    fields = payload.all_fields(F.col("record_value"))
-    typed = F.transform(
-        fields, lambda one: F.struct(one["name"].alias("field_name"), payload.json_type(one["field"]).alias("json_type"))
-    )
+
+    def name_and_type(entry: Column) -> Column:
+        return F.struct(entry["name"].alias("field_name"), payload.json_type(entry["field"]).alias("json_type"))
+
+    typed = F.transform(payload.all_fields(F.col("record_value")), name_and_type)
     # One extra null entry per object counts the objects themselves in the same pass.
-    counts = (
+    counts = cut_lineage(
         records.select("arrived_at", F.inline(F.array_append(typed, F.lit(None))))
         .groupBy("field_name", "json_type")
         .agg(F.count("*").alias("record_count"), F.unix_millis(F.min("arrived_at")).alias("first_arrived_ms"))
     )
-    counts = cut_lineage(counts)
     objects = counts.where(F.col("field_name").isNull()).agg(F.max("record_count")).scalar()
     return counts.where(F.col("field_name").isNotNull()).select(
         "field_name",

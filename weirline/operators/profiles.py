@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.text import byte_length
+from weirline.functions.text import byte_length, is_utf8
 from weirline.plans.shapes import cut_lineage
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 
@@ -63,3 +63,22 @@ def summarize_keys(records: DataFrame) -> DataFrame:
         F.unix_millis(F.max("arrived_at")).alias("last_arrived_ms"),
         F.max_by("record_value", F.struct(*ARRIVAL_ORDER)).alias("latest_value"),
     )
+
+
+def summarize_headers(records: DataFrame) -> DataFrame:
+    """Per header name: the records that carry it, its uses, and how many values are null or no UTF-8."""
+    value = F.col("header.header_value")
+    uses = records.select(*POSITION, F.posexplode("headers").alias("place", "header")).dropna(subset="header")
+    described = uses.select(
+        *POSITION, "place", "header.header_key", value.isNull().alias("null"), is_utf8(value).alias("text")
+    )
+    return (
+        described.distinct()
+        .groupBy("header_key")
+        .agg(
+            F.count_distinct(*POSITION).alias("record_count"),
+            F.count("*").alias("header_count"),
+            F.count_if("null").alias("null_values"),
+            F.count_if(~F.col("text")).alias("binary_values"),
+        )
+    )

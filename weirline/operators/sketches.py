@@ -55,7 +55,8 @@ def hot_keys(records: DataFrame, one_in: int) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("record_key"), counters).alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where a plain aggregate would fail on an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("keyed_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )

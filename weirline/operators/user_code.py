@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from weirline.functions.times import floor_div
 from weirline.plans.groups import map_sorted_groups
-from weirline.plans.ordering import Ordering, offset_order, time_order
-from weirline.plans.shapes import plus
+from weirline.plans.ordering import offset_order, time_order
+from weirline.plans.shapes import BROADCAST_ROWS, cut_lineage, join_null_safe, plus
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 
 HOT_SCOPE_ROWS = 200_000
@@ -80,29 +80,29 @@ class ValueTransformer(Transformer):
 
 
 def run_code(
-    records: DataFrame, code: Processor, earlier: DataFrame | None = None, hot_rows: int = HOT_SCOPE_ROWS
+    records: DataFrame,
+    code: Processor,
+    earlier: DataFrame | None = None,
+    hot_rows: int = HOT_SCOPE_ROWS,
+    keep: Callable[[DataFrame], DataFrame] = cut_lineage,
 ) -> DataFrame:
     """Run ``code`` over the records. Read the result with :func:`outputs` and :func:`states`.
 
-    ``earlier`` holds the :func:`states` of earlier runs. Only scopes with records get a new one.
+    ``earlier`` holds the :func:`states` of earlier runs; only scopes with records get a new one.
+    A scope with more than ``hot_rows`` records is split if the code allows it. ``keep`` saves
+    an intermediate result that is read more than once.
     """
-    scope = F.struct(*code.scope).alias("_scope")
     tick = F.lit(0) if code.timer_ms is None else floor_div(F.unix_millis("arrived_at"), code.timer_ms)
-    rows = records.withColumns(
-        {"_scope": scope, "tick": tick.cast("bigint"), "state": F.lit(None).cast(f"struct<{code.state_schema}>")}
-    )
-    sizes = rows.groupBy(*code.scope).count().select(scope, "count")
-    saved = None if earlier is None else earlier.select("*", scope).join(sizes, "_scope", "left_semi")
-    hot = sizes.where(F.col("count") > hot_rows).select("_scope")
-    if code.merge is None or hot.isEmpty():
-        return _run_groups(plus(rows, saved), code, code.scope)
-
-    def part(frame: DataFrame | None, how: str) -> DataFrame | None:
-        return None if frame is None else frame.join(hot, "_scope", how)
-
-    cold_results = _run_groups(plus(part(rows, "left_anti"), part(saved, "left_anti")), code, code.scope)
-    order = time_order(records) if code.in_arrival_order else offset_order()
-    return plus(cold_results, _run_split(part(rows, "left_semi"), part(saved, "left_semi"), code, order))
+    rows = records.withColumns({"tick": tick.cast("bigint"), "state": F.lit(None).cast(f"struct<{code.state_schema}>")})
+    sizes, saved = records.groupBy(*code.scope).count(), None
+    if earlier is not None:
+        sizes = keep(sizes)
+        saved = join_null_safe(earlier, sizes, code.scope, "left_semi")
+    if code.merge is not None:
+        hot = keep(sizes.where(F.col("count") > hot_rows))
+        if hot_count := hot.count():
+            return _run_split(rows, saved, F.broadcast(hot) if hot_count <= BROADCAST_ROWS else hot, code, keep)
+    return _run_groups(plus(rows, saved), code, code.scope)
 
 
 def outputs(results: DataFrame) -> DataFrame:
@@ -115,13 +115,22 @@ def states(results: DataFrame, code: Processor) -> DataFrame:
     return results.where(F.col("state").isNotNull()).select(*code.scope, "state", "tick")
 
 
-def _run_split(rows: DataFrame, saved: DataFrame | None, code: Processor, order: Ordering) -> DataFrame:
-    """Summarize blocks from fresh states, chain the summaries, and rerun blocks from their true states."""
+def _run_split(
+    rows: DataFrame, saved: DataFrame | None, hot: DataFrame, code: Processor, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """For hot scopes: summarize blocks from fresh states, chain those, and rerun blocks from their true states."""
+
+    def cold_and_hot(frame: DataFrame) -> list[DataFrame]:
+        return [join_null_safe(frame, hot, code.scope, how) for how in ("left_anti", "left_semi")]
+
+    cold_rows, hot_rows = cold_and_hot(rows)
+    cold_saved, hot_saved = (None, None) if saved is None else cold_and_hot(keep(saved))
+
     block_key = [*code.scope, "block"]
-    blocked = rows.withColumn("block", order.block)
+    blocked = (time_order(hot_rows) if code.in_arrival_order else offset_order()).with_block(hot_rows)
     summaries = _run_groups(blocked, code, block_key, emitting=False)
     chained = map_sorted_groups(
-        plus(summaries, saved),
+        plus(summaries, hot_saved),
         code.scope,
         ["block"],
         ["block", "state", "first_tick", "tick"],
@@ -129,11 +138,12 @@ def _run_split(rows: DataFrame, saved: DataFrame | None, code: Processor, order:
         summaries.select(*block_key, "state", "tick").schema,
         partial(_opened, code),
     )
-    results = chained.where(F.col("block").isNull())
+    results = _run_groups(plus(cold_rows, cold_saved), code, code.scope)
     if isinstance(code, Transformer):
+        chained = keep(chained)
         rerun = _run_groups(plus(blocked, chained.where(F.col("block").isNotNull())), code, block_key)
         results = plus(results, rerun.where(F.col("state").isNull()))
-    return results.drop("block")
+    return plus(results, chained.where(F.col("block").isNull())).drop("block")
 
 
 def _run_groups(rows: DataFrame, code: Processor, keys: Sequence[str], emitting: bool = True) -> DataFrame:

@@ -34,7 +34,7 @@ def map_sorted_groups(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make_member = namedtuple("Member", names)._make
-        members = (member for batch in batches for member in map(make_member, zip(*map(_to_list, batch.columns))))
+        members = (member for batch in batches for member in map(make_member, zip(*map(to_list, batch.columns))))
         results = (result for key, group in groupby(members, key_of) for result in function(key, group))
         with per_task():
             while chunk := list(islice(results, OUTPUT_BATCH_ROWS)):
@@ -43,10 +43,22 @@ def map_sorted_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*names).mapInArrow(run, schema)
 
 
-def _to_list(column: pa.Array) -> list:
-    """Python values of a column, through NumPy where that is exact: it is several times faster."""
+def to_list(column: pa.Array) -> list:
+    """What ``column.to_pylist()`` gives, several times faster: nested types are converted leaf by leaf."""
+    kind = column.type
     if column.null_count == len(column):
         return [None] * len(column)
-    if pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and column.null_count == 0):
+    if pa.types.is_string(kind) or pa.types.is_binary(kind):
         return column.to_numpy(zero_copy_only=False).tolist()
+    if column.null_count:
+        present = iter(to_list(column.drop_null()))
+        return [next(present) if valid else None for valid in to_list(column.is_valid())]
+    if pa.types.is_integer(kind) or pa.types.is_boolean(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_struct(kind):
+        names = [field.name for field in kind]
+        return [dict(zip(names, values)) for values in zip(*map(to_list, column.flatten()))]
+    if pa.types.is_list(kind):
+        elements = iter(to_list(column.flatten()))
+        return [list(islice(elements, length)) for length in to_list(column.value_lengths())]
     return column.to_pylist()

@@ -6,7 +6,7 @@ only one summary per block has to meet the others.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +18,12 @@ BLOCK_BITS = 16
 BLOCKS_PER_SHUFFLE_PARTITION = 4
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Ordering:
-    """The columns that rows are ordered by, and a block that never falls as they rise."""
+    """The columns that rows are ordered by. If the first is a timestamp, ``cuts`` are where its blocks end."""
 
     keys: tuple[str, ...]
-    block: Column
+    cuts: tuple[int, ...] | None = None
     descending: bool = False
 
     def reversed(self) -> "Ordering":
@@ -33,10 +33,24 @@ class Ordering:
         """Sort expressions in this order's direction, with nulls first either way."""
         return [(F.desc_nulls_first if self.descending else F.asc_nulls_first)(name) for name in names]
 
+    def with_block(self, rows: DataFrame, name: str = "block") -> DataFrame:
+        """Add each row's block, which never falls as the keys rise.
+
+        An instant heavy enough to fill a block is always a cut, and is split further by the other keys.
+        """
+        if self.cuts is None:
+            return rows.withColumn(name, F.shiftright(self.keys[0], BLOCK_BITS))
+        timestamp, *middle, serial = self.keys
+        edges = [edge for cut in self.cuts for edge in (cut, cut + 1)]
+        on_a_cut = F.col(name).bitwiseAND(1) == 1
+        finer = F.struct(*middle, F.shiftright(serial, BLOCK_BITS).alias(serial))
+        block = F.struct(F.col(name).alias("bucket"), F.when(on_a_cut, finer).alias("finer"))
+        return with_bucket(rows, name, F.unix_micros(timestamp), edges).withColumn(name, block)
+
 
 def number_order(number: str, *tie_breakers: str) -> Ordering:
     """Order by an integer that is all but unique in its scope, so that a fixed range bounds a block."""
-    return Ordering((number, *tie_breakers), F.shiftright(number, BLOCK_BITS))
+    return Ordering((number, *tie_breakers))
 
 
 def offset_order() -> Ordering:
@@ -47,35 +61,28 @@ def offset_order() -> Ordering:
 def time_order(rows: DataFrame, keys: Sequence[str] = ARRIVAL_ORDER) -> Ordering:
     """Order by a timestamp and further keys, the last of which is a unique integer.
 
-    Traffic comes in bursts, so blocks are cut at quantiles of the timestamps in ``rows``, which
-    takes one pass over that column. An instant heavy enough to fill a block is such a quantile,
-    and its rows are split further by the remaining keys.
+    Traffic comes in bursts, so blocks are cut at quantiles of the timestamps in ``rows``.
+    Finding those takes one pass over that column.
     """
-    timestamp, *middle, serial = keys
-    instant = F.unix_micros(timestamp)
     block_count = BLOCKS_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = [edge for cut in quantile_cuts(rows, instant, block_count) for edge in (cut, cut + 1)]
-
-    def block(bucket: Column) -> Column:
-        on_a_cut = bucket.bitwiseAND(1) == 1
-        finer = F.struct(*middle, F.shiftright(serial, BLOCK_BITS).alias(serial))
-        return F.struct(bucket.alias("bucket"), F.when(on_a_cut, finer).alias("finer"))
-
-    return Ordering(tuple(keys), bucket_of(instant, edges, block))
+    return Ordering(tuple(keys), quantile_cuts(rows, F.unix_micros(keys[0]), block_count))
 
 
-def quantile_cuts(rows: DataFrame, number: Column, parts: int) -> list[int]:
+def quantile_cuts(rows: DataFrame, number: Column, parts: int) -> tuple[int, ...]:
     """Fewer than ``parts`` distinct values that cut ``number`` into parts of about equal size."""
     shares = [part / parts for part in range(1, parts)]
-    return sorted({int(cut) for cut in rows.select(number.alias("n")).approxQuantile("n", shares, 0.25 / parts)})
+    quantiles = rows.select(number.alias("number")).approxQuantile("number", shares, min(0.01, 0.25 / parts))
+    return tuple(sorted(set(map(int, quantiles))))
 
 
-def bucket_of(number: Column, edges: Sequence[int], finish: Callable[[Column], Column] | None = None) -> Column:
-    """How many of the ascending ``edges`` are at or below ``number``, by binary search."""
-    table = F.from_json(F.lit(json.dumps(list(edges))), "array<bigint>")
-    strides = F.lit([1 << bit for bit in reversed(range(max(1, len(edges).bit_length())))])
+def with_bucket(rows: DataFrame, name: str, number: Column, edges: Sequence[int]) -> DataFrame:
+    """Add how many of the ascending ``edges`` are at or below ``number``.
 
-    def narrow(found: Column, stride: Column) -> Column:
-        return F.when(F.get(table, found + stride - 1) <= number, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), narrow, finish)
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    table, found = F.from_json(F.lit(json.dumps(edges)), "array<bigint>"), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(edges).bit_length())):
+        further = found + (1 << bit)
+        rows = rows.withColumn(name, F.when(F.try_element_at(table, further) <= number, further).otherwise(found))
+    return rows

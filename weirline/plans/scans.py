@@ -33,7 +33,7 @@ def running(
     def over(window: WindowSpec) -> dict[str, Column]:
         return {name: aggregate(name).over(window) for name, (aggregate, _) in aggregates.items()}
 
-    blocked = rows.withColumns({"_block": order.block, **{name: term for name, (_, term) in aggregates.items()}})
+    blocked = order.with_block(rows, "_block").withColumns({name: term for name, (_, term) in aggregates.items()})
     totals = blocked.groupBy(*scope, "_block").agg(
         *(aggregate(name).alias(name) for name, (aggregate, _) in aggregates.items())
     )

@@ -1,5 +1,7 @@
 """Small plan idioms shared by the operators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ def plus(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on equal keys, where null equals null."""
+    others = {key: f"_other_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), same_keys, how).drop(*others.values())
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared checkpoint folder, safe from executor loss."""
     shared_folder(rows.sparkSession)

@@ -4,6 +4,7 @@
 POSITION = ("partition_id", "record_offset")
 ARRIVAL_ORDER = ("arrived_at", *POSITION)
 KEY_AND_VALUE = ("record_key", "record_value")
+TIMED_VALUES = (*ARRIVAL_ORDER, "created_at", "record_value")
 RECORD_COLUMNS = (*POSITION, "created_at", "arrived_at", *KEY_AND_VALUE, "headers")
 
 HEADERS_TYPE = "array<struct<header_key: string, header_value: binary>>"

@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from weirline.session import is_local
+
 log = logging.getLogger(__name__)
 
 
@@ -17,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
-        self.uri = uri.rstrip("/")
+        self.uri = str(uri).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
@@ -53,6 +55,15 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._path) or []
         return [Folder(self.spark, matches[i].getPath().toString()) for i in range(len(matches))]
 
+    def last_match(self, pattern: str) -> "Folder | None":
+        """The match whose name sorts last, without fetching the others from the JVM."""
+        matches = self._files.globStatus((self / pattern)._path)
+        return Folder(self.spark, matches[-1].getPath().toString()) if matches else None
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def move_to(self, target: "Folder") -> None:
         """Rename to ``target``, which must not exist. Readers see all of the folder or none of it."""
         target.parent.create()
@@ -77,7 +88,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     uri = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if uri is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         uri = tempfile.mkdtemp(prefix="weirline-")
     if context.getCheckpointDir() is None:

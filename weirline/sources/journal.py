@@ -1,10 +1,10 @@
 """Parquet tables that change together.
 
 Spark's file sink commits one table at a time, but a job's outputs, its quarantine and its
-state must move as one. A journal writes them into a hidden folder and renames it::
+state must move as one. A journal writes them into a hidden folder and then renames it::
 
-    <folder>/commit=7/table=counts/...            rows that batch 7 added
-    <folder>/commit=7/table=clocks.snapshot/...   the whole table as batch 7 left it
+    <folder>/commit=000000007/table=counts/    what commit 7 wrote to each table
+    <folder>/commit=000000007/_tables.json     which commits make up each table from now on
 
 Nothing is overwritten, so a crash at any point leaves the last commit intact. Like Spark's
 own checkpoints, this needs a file system whose renames are atomic.
@@ -18,20 +18,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.sources.folders import Folder
 
 OPENING_COMMIT = -1
-_SNAPSHOT = ".snapshot"
-_SCHEMA_FILE = "_schema.json"
+_INDEX_FILE = "_tables.json"
 
 
 @dataclass(frozen=True)
 class Store:
-    """A keyed table that is written as changes, so that a batch costs what it changes.
+    """A keyed table that is written as changes, so that a batch writes no more than it changes.
 
     ``merge`` reduces any mix of old rows and changes to one row per key. It runs on reading,
     and its result replaces the changes once ``compact_after`` of them have piled up.
@@ -42,13 +41,13 @@ class Store:
     compact_after: int = 16
 
 
-def summing(name: str, keys: Sequence[str]) -> Store:
-    """A store whose changes are amounts to add, in every column but the keys."""
+def aggregating(name: str, keys: Sequence[str], aggregate: Callable = F.sum) -> Store:
+    """A store that merges by applying ``aggregate`` to every column but the keys."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(aggregate(value).alias(value) for value in rows.columns if value not in keys))
 
-    return Store(name, add_up)
+    return Store(name, merge)
 
 
 class Journal:
@@ -57,29 +56,35 @@ class Journal:
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def commit_folder(self, number: int) -> Folder:
+        return self.folder / f"commit={number:09d}"
+
     def has_commit(self, number: int) -> bool:
-        return (self.folder / f"commit={number}").exists()
+        return self.commit_folder(number).exists()
+
+    def last_number(self) -> int | None:
+        last = self.folder.last_match("commit=*")
+        return last and int(last.name.removeprefix("commit="))
 
     def next_number(self) -> int:
-        return max(map(_commit_number, self.folder.glob("commit=*")), default=OPENING_COMMIT) + 1
+        last = self.last_number()
+        return 0 if last is None else last + 1
 
-    def parts(self, name: str) -> list[Folder]:
-        """The folders that make up a table: its newest snapshot and whatever was added since."""
-        parts = self.folder.glob(f"commit=*/table={name}{{,{_SNAPSHOT}}}")
-        parts.sort(key=lambda part: _commit_number(part.parent))
-        return parts[max((i for i, part in enumerate(parts) if part.name.endswith(_SNAPSHOT)), default=0) :]
+    def index(self) -> dict[str, dict]:
+        """Each table's ``schema``, and the ``spans`` of commits, first and last, that hold its rows."""
+        last = self.last_number()
+        return {} if last is None else json.loads(self.commit_folder(last).read_text(_INDEX_FILE))
 
     def find(self, table: str | Store) -> DataFrame | None:
         """A table as of the last commit, or None if no commit has written it."""
         if isinstance(table, Store):
             changes = self.find(table.name)
             return None if changes is None else table.merge(changes)
-        parts = self.parts(table)
-        if not parts:
+        if (entry := self.index().get(table)) is None:
             return None
-        schema = _schema_of(parts[-1])
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
-        return reader.parquet(*(part.uri for part in parts)).select(*schema.names)
+        schema = StructType.fromJson(entry["schema"])
+        parts = ((self.commit_folder(number) / f"table={table}").uri for number in _commits_of(entry))
+        return self.folder.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*parts)[schema.names]
 
     def read(self, table: str | Store) -> DataFrame:
         """A table that must have been committed."""
@@ -90,15 +95,13 @@ class Journal:
 
     def stream(self, name: str, **partition: str) -> DataFrame:
         """Follow an appended table, or one ``column=value`` partition of it, commit by commit."""
-        schema = self.read(name).drop(*partition).schema
         subfolders = "".join(f"/{column}={value}" for column, value in partition.items())
-        return self.folder.spark.readStream.schema(schema).parquet(
-            f"{self.folder.uri}/commit=*/table={name}{subfolders}"
-        )
+        reader = self.folder.spark.readStream.schema(self.read(name).drop(*partition).schema)
+        return reader.parquet(f"{self.folder.uri}/commit=*/table={name}{subfolders}")
 
     def open_with(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Give a new journal its opening table. A journal that has any commit stays as it is."""
-        if not self.folder.glob("commit=*"):
+        if self.last_number() is None:
             with self.commit(OPENING_COMMIT) as commit:
                 commit.append(name, rows, partition_by)
 
@@ -108,8 +111,7 @@ class Journal:
         commit = Commit(self, self.next_number() if number is None else number)
         try:
             yield commit
-            commit.flush()
-            commit.attempt.move_to(self.folder / f"commit={commit.number}")
+            commit.publish()
         finally:
             commit.release()
 
@@ -120,8 +122,9 @@ class Commit:
     def __init__(self, journal: Journal, number: int):
         self.journal = journal
         self.number = number
-        self.attempt = journal.folder / f"_attempt-{uuid.uuid4().hex}"
-        self._writes: dict[str, tuple[DataFrame, Sequence[str]]] = {}
+        self._attempt = journal.folder / f"_attempt-{uuid.uuid4().hex}"
+        self._index = journal.index()
+        self._pending: list[tuple[DataFrameWriter, str]] = []
         self._shared: list[DataFrame] = []
 
     def share(self, rows: DataFrame) -> DataFrame:
@@ -130,42 +133,42 @@ class Commit:
         return rows
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if name in self._writes:
-            raise ValueError(f"table {name} is written twice in one commit")
-        self._writes[name] = rows, partition_by
+        """Add rows to a table. A commit writes each table at most once."""
+        spans = self._index.setdefault(name, {"schema": rows.schema.jsonValue(), "spans": []})["spans"]
+        first = spans.pop()[0] if spans and spans[-1][1] == self.number - 1 else self.number
+        spans.append([first, self.number])
+        self._pending.append((rows.write.partitionBy(*partition_by), (self._attempt / f"table={name}").uri))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.append(name + _SNAPSHOT, rows)
+        """Make these rows the whole table."""
+        self._index.pop(name, None)
+        self.append(name, rows)
 
     def upsert(self, store: Store, changes: DataFrame) -> None:
-        if len(self.journal.parts(store.name)) < store.compact_after:
-            self.append(store.name, changes)
-        else:
+        """Merge changes into a store."""
+        if store.name in self._index and len(_commits_of(self._index[store.name])) >= store.compact_after:
             self.replace(store.name, store.merge(changes.unionByName(self.journal.read(store.name))))
+        else:
+            self.append(store.name, changes)
 
     def flush(self) -> None:
-        """Run the pending writes side by side, so that small tables do not wait for large ones."""
-
-        def write(name: str) -> None:
-            rows, partition_by = self._writes.pop(name)
-            part = self.attempt / f"table={name}"
-            rows.write.partitionBy(*partition_by).parquet(part.uri)
-            part.write_text(_SCHEMA_FILE, rows.schema.json())
-
-        spark = self.attempt.create().spark
+        """Run the pending writes, side by side so that small tables do not wait for large ones."""
+        pending, self._pending = self._pending, []
+        spark = self._attempt.spark
         with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in list(self._writes)]
-        for finished in writes:
-            finished.result()
+            writes = [pool.submit(inheritable_thread_target(spark)(writer.parquet), uri) for writer, uri in pending]
+        for write in writes:
+            write.result()
+
+    def publish(self) -> None:
+        self.flush()
+        self._attempt.write_text(_INDEX_FILE, json.dumps(self._index))
+        self._attempt.move_to(self.journal.commit_folder(self.number))
 
     def release(self) -> None:
         for rows in reversed(self._shared):
             rows.unpersist()
 
 
-def _commit_number(commit: Folder) -> int:
-    return int(commit.name.removeprefix("commit="))
-
-
-def _schema_of(part: Folder) -> StructType:
-    return StructType.fromJson(json.loads(part.read_text(_SCHEMA_FILE)))
+def _commits_of(entry: dict) -> list[int]:
+    return [number for first, last in entry["spans"] for number in range(first, last + 1)]

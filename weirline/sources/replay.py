@@ -1,19 +1,22 @@
 """Replaying a recorded table as a topic that grows, one ordered instalment at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.plans.ordering import bucket_of, quantile_cuts
+from weirline.plans.ordering import quantile_cuts, with_bucket
 from weirline.plans.shapes import broadcast_if_small
 from weirline.sources.folders import scratch_folder
+from weirline.sources.tables import MICRO_BATCH_BYTES, read_table, stream_table, table_location
+
+Cut = Callable[[DataFrame, int], DataFrame]
 
 
 def by_arrival(records: DataFrame, instalments: int) -> DataFrame:
     """Add an ``instalment`` that rises with arrival time."""
     instant = F.unix_micros("arrived_at")
-    return records.withColumn("instalment", bucket_of(instant, quantile_cuts(records, instant, instalments)))
+    return with_bucket(records, "instalment", instant, quantile_cuts(records, instant, instalments))
 
 
 def by_offset(records: DataFrame, instalments: int) -> DataFrame:
@@ -25,16 +28,30 @@ def by_offset(records: DataFrame, instalments: int) -> DataFrame:
     return records.join(broadcast_if_small(ranges), "partition_id").select(*records.columns, instalment)
 
 
-def replay(
-    records: DataFrame, cut: Callable[[DataFrame, int], DataFrame] = by_arrival, instalments: int = 2
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] = ("*",),
+    cut: Cut = by_arrival,
+    restarts: int = 0,
 ) -> Iterator[DataFrame]:
+    """:func:`replay` a table in instalments that fit a micro-batch, and in enough of them for the ``restarts``.
+
+    A table that needs only one is streamed in place, since jobs sort within a batch.
+    """
+    instalments = 1 + max(restarts, table_location(spark, data_dir, name).size() // MICRO_BATCH_BYTES)
+    if instalments == 1:
+        yield stream_table(spark, data_dir, name).select(*columns)
+    else:
+        yield from replay(read_table(spark, data_dir, name).select(*columns), cut, instalments)
+
+
+def replay(records: DataFrame, cut: Cut, instalments: int) -> Iterator[DataFrame]:
     """Deliver every row, unchanged, and yield the topic's stream after each instalment.
 
     The rows are written once and each instalment appears by one rename, so a reader never sees
-    half of it. The topic is a scratch copy that is gone when the iteration ends::
-
-        for topic in replay(records):
-            job.run(topic)
+    half of it. The topic is a scratch copy that is gone when the iteration ends.
     """
     spark = records.sparkSession
     with scratch_folder(spark, "replay") as folder:

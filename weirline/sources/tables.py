@@ -44,9 +44,14 @@ SCHEMAS = {
 MICRO_BATCH_BYTES = 256 * 2**30
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    return Folder(spark, data_dir) / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """All rows of a table, repeated ones included."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).uri)
 
 
 def read_records(spark: SparkSession, data_dir: str, *columns: str, table: str = "input_records") -> DataFrame:
@@ -55,15 +60,14 @@ def read_records(spark: SparkSession, data_dir: str, *columns: str, table: str =
     return (records.select(*dict.fromkeys((*POSITION, *columns))) if columns else records).distinct()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_one_batch: bool = False) -> DataFrame:
-    """The same table as a stream, in micro-batches of bounded size.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of bounded micro-batches, in no particular order.
 
-    A table's files come in no particular order. A job that depends on record order sorts each
-    micro-batch itself, so it needs the table ``in_one_batch`` or through an ordered replay.
+    A job that depends on the order of records gets them from ``replay_table`` instead.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if not in_one_batch:
-        reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    if not table_location(spark, data_dir, name).exists():
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # The file source takes a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -88,7 +88,8 @@ class FolderTopics:
         backlog = self.read().where(F.lit(start == "latest") & F.col("topic").isin(list(names)))
         saved.open_with("skips", backlog.groupBy("topic", "partition_id").agg(F.max("record_offset").alias("skipped")))
         unskipped = F.col("skipped").isNull() | (F.col("record_offset") > F.col("skipped"))
-        return records.join(saved.read("skips"), ["topic", "partition_id"], "left").where(unskipped).select(self.columns)
+        bounded = records.join(saved.read("skips"), ["topic", "partition_id"], "left")
+        return bounded.where(unskipped).select(self.columns)
 
     def send(self, records: DataFrame) -> None:
         with self.journal.commit() as commit:

@@ -11,12 +11,12 @@ from weirline.plans.ordering import time_order
 from weirline.plans.scans import numbered
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, summing
+from weirline.sources.journal import Commit, aggregating
 from weirline.streaming.job import StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
 
-CLUSTER_SIZES = summing("cluster_sizes", CLUSTER_KEY)
-BATCH_SIZES = summing("batch_sizes", ["batch_start_ms"])
+CLUSTER_SIZES = aggregating("cluster_sizes", CLUSTER_KEY)
+BATCH_SIZES = aggregating("batch_sizes", ["batch_start_ms"])
 
 
 class BufferedClusterJob(QuarantiningJob):
@@ -35,9 +35,10 @@ class BufferedClusterJob(QuarantiningJob):
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         members = records.where(~F.col("malformed")).drop("malformed")
-        earlier = self.journal.find(CLUSTER_SIZES)
-        if earlier is not None:
-            earlier = earlier.withColumnRenamed("cluster_size", "member_no")
+        if (earlier := self.journal.find(CLUSTER_SIZES)) is not None:
+            first_batch = members.agg(F.min("batch_start_ms")).first()[0]
+            continued = earlier.where(F.col("batch_start_ms") >= first_batch)
+            earlier = continued.withColumnRenamed("cluster_size", "member_no")
         in_order = numbered(members, CLUSTER_KEY, time_order(members), "member_no", earlier)
         commit.append("members", map_values(in_order, keeping_original_key))
         commit.upsert(CLUSTER_SIZES, clusters.size_clusters(members))

@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 from weirline.operators.windows import WINDOW_KEY
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Journal, Store
-
-
-def _most_corrected(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*WINDOW_KEY).agg(F.max("cnt").alias("cnt"), F.max("late_cnt").alias("late_cnt"))
+from weirline.sources.journal import Journal, aggregating
 
 
 class CorrectableCounts:
     """Each window's ``cnt`` beside the ``late_cnt`` it already includes, so that no correction counts twice."""
 
-    COUNTS = Store("counts", _most_corrected)
+    COUNTS = aggregating("counts", WINDOW_KEY, F.max)
 
     def __init__(self, folder: Folder):
         self.journal = Journal(folder)

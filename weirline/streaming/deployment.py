@@ -8,25 +8,46 @@ from weirline.operators.dead_letters import cause_lines, letters_to_redrive
 from weirline.operators.publishing import PARTITIONS, as_records
 from weirline.records import INPUT_TOPIC, POSITION, RECORD_SCHEMA
 from weirline.sources.folders import Folder
+from weirline.sources.journal import Journal
 from weirline.sources.topics import FolderTopics
 from weirline.streaming.routing import RoutingJob
 from weirline.streaming.topics import TransformJob
 
-MESSAGE_RECORD_SCHEMA = f"message_id bigint, {RECORD_SCHEMA}"
 
+class Publisher:
+    """Publishes outbox messages to a topic, each of them once, and keeps a receipt for every try."""
 
-def publish(
-    messages: DataFrame, topics: FolderTopics, topic: str = INPUT_TOPIC, partitions: int = PARTITIONS
-) -> DataFrame:
-    """Publish the messages that the topic lacks, and return all its records with their positions.
+    def __init__(self, folder: Folder, topic: str = INPUT_TOPIC, partitions: int = PARTITIONS):
+        self.topics = FolderTopics(folder / "topics", f"message_id bigint, {RECORD_SCHEMA}")
+        self.journal = Journal(folder / "receipts")
+        self.topic = topic
+        self.partitions = partitions
 
-    The send is all or nothing: if it fails, the error is raised and no message has an offset.
-    """
-    published = topics.read(topic)
-    unsent = messages.join(published, "message_id", "left_anti")
-    if not unsent.isEmpty():
-        topics.send(as_records(unsent, partitions, published).withColumn("topic", F.lit(topic)))
-    return topics.read(topic)
+    def publish(self, messages: DataFrame) -> None:
+        """Send the messages that the topic lacks, all or none. A failure is noted in their receipts and raised."""
+        unsent = messages.join(self.published(), "message_id", "left_anti")
+        if unsent.isEmpty():
+            return
+        try:
+            records = as_records(unsent, self.partitions, self.published())
+            self.topics.send(records.withColumn("topic", F.lit(self.topic)))
+        except Exception as failure:
+            self._write_receipts(unsent, str(failure).partition("\n")[0])
+            raise
+        self._write_receipts(unsent, None)
+
+    def published(self) -> DataFrame:
+        """The topic's records, each with its ``message_id``."""
+        return self.topics.read(self.topic)
+
+    def receipts(self) -> DataFrame:
+        """Per message and try, the position written or the ``error_message``."""
+        return self.journal.read("receipts")
+
+    def _write_receipts(self, tried: DataFrame, error: str | None) -> None:
+        positions = tried.join(self.published(), "message_id", "left").select("message_id", *POSITION)
+        with self.journal.commit() as commit:
+            commit.append("receipts", positions.withColumn("error_message", F.lit(error).cast("string")))
 
 
 def redrive(letters: DataFrame, topics: FolderTopics, topic: str = INPUT_TOPIC) -> DataFrame:
@@ -40,19 +61,19 @@ class Deployment:
     """A publisher, a router and a dead-letter monitor that keep all their data in one folder."""
 
     def __init__(self, folder: Folder, call: Call):
-        self.topics = FolderTopics(folder / "input", MESSAGE_RECORD_SCHEMA)
+        self.publisher = Publisher(folder / "publisher")
         self.router = RoutingJob(folder / "router", call)
         self.monitor = TransformJob(folder / "monitor", cause_lines)
 
     def run(self, outbox: DataFrame) -> None:
         """Bring every stage up to date. Each continues from where the last run left it."""
-        self.router.create_topics(self.topics.read())
-        publish(outbox, self.topics)
-        self.router.run(self.topics.subscribe([INPUT_TOPIC], "router", "earliest"))
+        self.router.create_topics(like=self.publisher.published())
+        self.publisher.publish(outbox)
+        self.router.run(self.publisher.topics.subscribe([INPUT_TOPIC], "router", "earliest"))
         self.monitor.run(self.router.dead_letters())
 
     def causes(self) -> DataFrame:
         """The causes that the monitor has found, which is none before the first dead letter."""
-        if not self.monitor.journal.has_commit(0):
+        if self.monitor.journal.last_number() is None:
             return cause_lines(self.router.results().drop("topic").limit(0))
         return self.monitor.results()

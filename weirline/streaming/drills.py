@@ -1,9 +1,10 @@
 """Rehearsing a crash, to confirm on real data that a job recovers from one."""
 
+from copy import copy
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from weirline.sources.journal import Commit
 from weirline.streaming.job import StreamJob
 
 _CRASH = "crash drill"
@@ -11,17 +12,14 @@ _CRASH = "crash drill"
 
 def crash_in_next_batch(job: StreamJob, records: DataFrame) -> None:
     """Let the job claim its next batch and die before committing it, as a lost process would."""
-
-    class Crashing(StreamJob):
-        partition_columns = None
-        output_mode = job.output_mode
-        prepare = staticmethod(job.prepare)
-
-        def process(self, records: DataFrame, commit: Commit) -> None:
-            raise RuntimeError(_CRASH)
-
+    doomed = copy(job)
+    doomed.handle_batch = _crash
     try:
-        Crashing(job.checkpoint.parent).run(records)
+        doomed.run(records)
     except StreamingQueryException as failure:
         if _CRASH not in str(failure):
             raise
+
+
+def _crash(batch: DataFrame, number: int) -> None:
+    raise RuntimeError(f"{_CRASH} in batch {number}")

@@ -8,7 +8,7 @@ from weirline.operators.payloads import categorized
 from weirline.operators.sketches import key_sketch
 from weirline.operators.windows import WINDOW_KEY, Windows
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, Store
+from weirline.sources.journal import Commit, aggregating
 from weirline.streaming.job import StreamJob
 
 
@@ -16,7 +16,7 @@ class AffectedKeysJob(StreamJob):
     """Estimates the distinct keys per category and window. Copies and order make no difference to a sketch."""
 
     partition_columns = None
-    SKETCHES = Store("sketches", lambda rows: rows.groupBy(*WINDOW_KEY).agg(F.hll_union_agg("keys").alias("keys")))
+    SKETCHES = aggregating("sketches", WINDOW_KEY, F.hll_union_agg)
 
     def __init__(self, folder: Folder, windows: Windows = Windows(MINUTE_MS)):
         super().__init__(folder)

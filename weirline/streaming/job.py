@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weirline.session import defaulting
+from weirline.session import defaulting, is_local
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, Journal
 from weirline.stops import reporting_stops
@@ -14,6 +14,7 @@ from weirline.streaming.redelivery import new_records
 
 STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,7 +36,6 @@ class StreamJob:
 
     partition_columns: Sequence[str] | None = ("partition_id",)
     """With ``record_offset``, these identify a record. None if copies need not be dropped."""
-    output_mode = "append"
 
     def __init__(self, folder: Folder):
         self.checkpoint = folder / "checkpoint"
@@ -54,6 +54,11 @@ class StreamJob:
         with reporting_stops():
             self._start(records, availableNow=True).awaitTermination()
 
+    def run_after_each(self, deliveries: Iterable[DataFrame]) -> None:
+        """Run and stop again after each delivery to a topic, as a scheduled job would."""
+        for topic in deliveries:
+            self.run(topic)
+
     def start(self, records: DataFrame, every_ms: int) -> StreamingQuery:
         """Keep processing in the background, cutting a batch at every multiple of a wall-clock period."""
         return self._start(records, processingTime=f"{every_ms} milliseconds")
@@ -79,8 +84,12 @@ class StreamJob:
             self.process(batch, commit)
 
     def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
-        writer = self.prepare(records).writeStream.outputMode(self.output_mode).foreachBatch(self.handle_batch)
-        with defaulting(records.sparkSession, STREAM_SETTINGS):
+        writer = self.prepare(records).writeStream.foreachBatch(self.handle_batch)
+        spark, settings = records.sparkSession, dict(STREAM_SETTINGS)
+        if is_local(spark):
+            # Spark's own state is never coalesced, and its default of 200 stores swamps one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with defaulting(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint.uri).trigger(**trigger).start()
 
 

@@ -10,7 +10,7 @@ from weirline.operators.routing import Routes, route
 from weirline.operators.windows import WINDOW_KEY, Windows
 from weirline.records import POSITION
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, summing
+from weirline.sources.journal import Commit, aggregating
 from weirline.sources.topics import Topics
 from weirline.streaming.job import StreamJob
 
@@ -74,7 +74,7 @@ class FailureRateJob(StreamJob):
     """Keeps the outcomes of calls counted per category and window. Input may come in any order."""
 
     OUTCOMES = {f"{outcome}_count": outcome for outcome in (OK, RECOVERABLE, FATAL)}
-    COUNTS = summing("outcome_counts", WINDOW_KEY)
+    COUNTS = aggregating("outcome_counts", WINDOW_KEY)
 
     def __init__(self, folder: Folder, call: Call, windows: Windows = Windows(MINUTE_MS)):
         super().__init__(folder)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from weirline.operators.payloads import keeping_original_key
@@ -65,13 +65,27 @@ class ResendFilterJob(StreamJob):
     def process(self, records: DataFrame, commit: Commit) -> None:
         sends = first_sends(records)
         if (kept := self.journal.find(RECORDS)) is not None:
-            sends = sends.join(kept.select("send_id"), "send_id", "left_anti")
+            # Copies share their record time, so files of older sends need not be opened.
+            oldest = commit.share(sends).agg(F.min(F.unix_micros("created_at"))).first()[0]
+            recent = kept.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+            sends = sends.join(recent.select("send_id"), "send_id", "left_anti")
         commit.append(RECORDS, sends)
 
     def results(self) -> DataFrame:
         return self.journal.read(RECORDS).drop("send_id")
 
 
+class ForEachJob(StreamJob):
+    """Ends a stream in an action per record, on the executors. A batch that is retried acts again."""
+
+    def __init__(self, folder: Folder, action: Callable[[Row], None]):
+        super().__init__(folder)
+        self.action = action
+
+    def process(self, records: DataFrame, commit: Commit) -> None:
+        records.foreach(self.action)
+
+
 class PeekJob(StreamJob):
     """Copies every row unchanged and measures the rows while they are written, in the same pass."""
 

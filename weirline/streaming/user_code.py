@@ -19,7 +19,7 @@ class UserCodeJob(StreamJob):
         self.store = Store("states", self._newest_states)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        results = run_code(records, self.code, self.journal.find(self.store), self.hot_rows)
+        results = run_code(records, self.code, self.journal.find(self.store), self.hot_rows, commit.share)
         if isinstance(self.code, Transformer):
             results = commit.share(results)
             commit.append("outputs", outputs(results))

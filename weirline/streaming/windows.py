@@ -13,10 +13,10 @@ from weirline.operators import holds
 from weirline.operators import windows as windowing
 from weirline.operators.payloads import categorized, with_category
 from weirline.operators.windows import HOLD_MS, WINDOW_KEY, Windows
-from weirline.plans.ordering import Ordering, time_order
+from weirline.plans.ordering import Ordering, offset_order, time_order
 from weirline.records import POSITION
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, Store
+from weirline.sources.journal import Commit, aggregating
 from weirline.streaming.job import StreamJob
 from weirline.streaming.quarantine import CategoryJob
 
@@ -142,18 +142,18 @@ class WatermarkCountJob(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         window = F.window("created_at", f"{self.windows.size_ms} milliseconds")
-        # Copies are tracked by window, since by record time Spark would drop records of windows still open.
+        # State is a set of offsets per block, which counts copies once and spreads a hot window over tasks.
         return (
-            categorized(records, *POSITION, "created_at")
+            offset_order()
+            .with_block(categorized(records, *POSITION, "created_at"))
             .withWatermark("created_at", f"{self.windows.grace_ms} milliseconds")
-            .select("category", *POSITION, window)
-            .dropDuplicates([*POSITION, "window"])
-            .groupBy("category", "window")
-            .agg(F.count("*").alias("cnt"))
+            .groupBy("category", window, "partition_id", "block")
+            .agg(F.array_size(F.collect_set("record_offset")).alias("cnt"))
         )
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        counts = records.withColumn("window_start_ms", F.unix_millis("window.start"))
+        start = F.unix_millis("window.start").alias("window_start_ms")
+        counts = records.groupBy("category", start).agg(F.sum("cnt").alias("cnt"))
         commit.append(RESULTS, counts.select(*WINDOW_KEY, self.windows.end(), "cnt"))
 
     def results(self) -> DataFrame:
@@ -164,7 +164,7 @@ class WatermarkCountJob(StreamJob):
 class CountTableJob(StreamJob):
     """Keeps a table of window counts in which no window ever closes. Input may come in any order."""
 
-    COUNTS = Store("counts", lambda rows: rows.groupBy(*WINDOW_KEY).agg(F.max("cnt").alias("cnt")))
+    COUNTS = aggregating("counts", WINDOW_KEY, F.max)
 
     def __init__(self, folder: Folder, windows: Windows = Windows()):
         super().__init__(folder)
