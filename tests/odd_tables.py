@@ -36,7 +36,7 @@ ODD_PAYLOADS = [
     '{"category":"a","value":"raw\ttab"}',
     '{"category":"a","value":"bad \\x escape"}',
     '{"category":"a","severity":01}',
-    '﻿{"category":"a"}',
+    '\ufeff{"category":"a"}',
     '{"category":7}',
     '{"category":"7","value":7}',
     '{"category":{"x":1,"x":2}}',
@@ -45,7 +45,7 @@ ODD_PAYLOADS = [
     '{"category":"a","category":"b","value":"-2147483647"}',
     '{"category":"a","category":null}',
     '{"category":[],"category":"a"}',
-    '{"c\\u0061tegory":"caf\\u00e9","value":"\\"quoted\\" \\ud83d\\ude00 ٣"}',
+    '{"c\\u0061tegory":"caf\\u00e9","value":"\\"quoted\\" \\ud83d\\ude00 \u0663"}',
     '{"category":"a","origKey":"old","counter":3,"origKey":{"origKey":[1,{"a":","}]}}',
     '{"orig\\u004Bey":1,"ctx":{"zone":"z","counter":"1","origKey":"inner"},"category":"b"}',
     '\n{\t"category" : "a ",\r\n "tags" : [ "x", 1, null, "", "x", ["y"], {"z":"1"} ] }\n',
@@ -58,8 +58,8 @@ ODD_PAYLOADS = [
 NOT_UTF8 = [b"caf\xe9", b"\xe2\x82", b"\xed\xa0\x80"]
 ODD_BYTES = [None, b"", b"ok 12", b" two\t\r\n 34  words ", b"\xef\xbb\xbf\x00x", *NOT_UTF8]
 HEADER_NAMES = ["exception cause", "exception cause", "Exception Cause", "exception cause ", "origin", "", None]
-KEYS = [None, "", "null", "hot", "hot", "hot", "hot", "Hot", "unit-1", "～", "\U0001f600", *"abcdefghijkl"]
-CATEGORIES = ["a", "a", "a", "a", "b", "A", "", "café", "café"]
+KEYS = [None, "", "null", "hot", "hot", "hot", "hot", "Hot", "unit-1", "\uff5e", "\U0001f600", *"abcdefghijkl"]
+CATEGORIES = ["a", "a", "a", "a", "b", "A", "", "café", "cafe\u0301"]
 
 CLASSES = {
     "Busy": "IllegalStateException",
@@ -244,7 +244,7 @@ def _wire_records(rng: random.Random) -> list[tuple]:
 
 
 def _messages(rng: random.Random) -> list[tuple]:
-    texts = [None, "", " padded ", 'q"uote\\', "\b\t\n\f\r\x00\x1f\x7f", "/ \U0001f600"]
+    texts = [None, "", " padded ", 'q"uote\\', "\b\t\n\f\r\x00\x1f\x7f", "/\u2028\U0001f600"]
     return [
         (number * 70_001, START + timedelta(seconds=rng.randrange(4)), rng.choice(KEYS), *rng.choices(texts, k=2))
         for number in range(-3, 120)

@@ -75,7 +75,7 @@ def test_routing_between_broker_topics_carries_keys_values_and_headers(spark, fo
         {
             "topic": "myErrorTopic",
             "key": None,
-            "value": "caf�".encode(),
+            "value": "caf\ufffd".encode(),
             "headers": [{"key": "exception cause", "value": b"no number"}],
         },
         {"topic": "success", "key": b"k", "value": b"42", "headers": [{"key": "trace", "value": b"\xff"}]},

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import Feed, frame, record, report, rows
-from weirline.sources.folders import run_folder, shared_folder
+from weirline.sources.folders import run_folder
 from weirline.sources.journal import Journal, Store, aggregating
 from weirline.sources.replay import by_arrival, by_offset, replay
 from weirline.streaming.clusters import ClusterSizeJob
@@ -107,7 +107,7 @@ def test_a_replay_delivers_everything_in_order_and_removes_its_copy(spark, folde
         job.run(topic)
         delivered += in_order({offset for (offset,) in rows(job.results(), "record_offset")} - set(delivered))
     assert delivered == in_order(range(30)) and job.journal.next_number() == 3
-    assert not shared_folder(spark).glob("weirline-replay-*")
+    assert not run_folder(spark, "any").parent.glob("weirline-replay-*")
 
 
 def test_runs_keep_their_files_in_the_configured_shared_folder(spark):

@@ -11,9 +11,11 @@ from pyspark.sql.types import StructType
 from tests.helpers import arrow_table, frame, rows
 from tests.odd_tables import odd_records
 from weirline.plans.groups import map_sorted_groups, to_list
-from weirline.plans.ordering import BLOCK_BITS, offset_order, time_order, with_bucket
-from weirline.plans.scans import numbered, running
-from weirline.plans.shapes import RANGE_CHUNK, broadcast_if_small, explode_range
+from weirline.plans.joins import broadcast_if_small, join_summaries
+from weirline.plans.ordering import BLOCK_BITS, TIME_BLOCKS_PER_TASK, offset_order, time_order, with_bucket
+from weirline.plans.scans import numbered, running, running_at
+from weirline.plans.shapes import RANGE_CHUNK, explode_range
+from weirline.session import shuffle_partitions
 
 
 @pytest.mark.parametrize("exclusive", [False, True])
@@ -43,8 +45,10 @@ def test_a_flood_in_one_instant_and_partition_is_split(spark):
     offset = F.col("record_offset")
     flooded = F.timestamp_millis(F.when(offset < 400_000, 450_000).otherwise(offset))
     records = spark.range(500_000).toDF("record_offset").withColumns({"partition_id": F.lit(0), "arrived_at": flooded})
-    largest = time_order(records).with_block(records).groupBy("block").count().agg(F.max("count")).first()[0]
-    assert largest <= 2**BLOCK_BITS
+    blocked = time_order(records).with_block(records)
+    blocks = blocked.groupBy("block").agg(F.count("*").alias("size"), F.bool_or(offset < 400_000).alias("flood"))
+    even_share = 500_000 / (TIME_BLOCKS_PER_TASK * shuffle_partitions(spark))
+    assert all(block.size <= (2**BLOCK_BITS if block.flood else 1.5 * even_share) for block in blocks.collect())
 
 
 @pytest.mark.parametrize("edges", [[], [3], [1, 1, 2, 5], list(range(0, 33, 2))])
@@ -84,3 +88,20 @@ def test_fast_conversion_equals_arrow_s_own_also_on_slices():
     for column in [*table.columns, table.to_struct_array()]:
         for part in (column.chunk(0), column.chunk(0)[7:90], column.chunk(0)[:0]):
             assert to_list(part) == part.to_pylist()
+
+
+@pytest.mark.parametrize("heaviest", [0, 2, 100])
+def test_every_row_meets_its_summary_once_however_many_groups_are_broadcast(spark, heaviest):
+    keys = frame(spark, odd_records(random.Random(8), 300)).select("record_key", "record_offset")
+    joined = join_summaries(keys, keys.groupBy("record_key").count(), ["record_key"], "count", heaviest)
+    assert rows(joined) == rows(keys.withColumn("count", F.count("*").over(Window.partitionBy("record_key"))))
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_probes_see_the_rows_up_to_their_own_place(spark, descending):
+    offsets, places = [1, 2, 70_000, 140_000, 140_001, 900_000], [0, 2, 2, 140_000, 500_000, 2**40]
+    records, probes = (spark.createDataFrame([(n,) for n in ns], "record_offset long") for ns in (offsets, places))
+    order = offset_order().reversed() if descending else offset_order()
+    found = running_at(probes, records, [], order, {"seen": (F.sum, F.lit(1))})
+    expected = [(at, sum(n >= at if descending else n <= at for n in offsets) or None) for at in places]
+    assert sorted(map(tuple, found.collect())) == expected

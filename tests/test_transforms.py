@@ -48,8 +48,8 @@ def test_decoding_replaces_each_maximal_malformed_sequence_and_otherwise_inverts
     rng = random.Random(0)
     edge_bytes = bytes.fromhex("00417f808f909fa0bdbfc0c1c2dfe0e1ecedeeeff0f1f3f4f5ff")
     samples = [bytes(rng.choices(edge_bytes, k=rng.randrange(7))) for _ in range(5_000)]
-    wire = spark.createDataFrame([(data, None, data) for data in samples], "sent binary, key_bytes binary, value_bytes binary")
-    decoded = transforms.decode_records(wire)
+    schema = "sent binary, key_bytes binary, value_bytes binary"
+    decoded = transforms.decode_records(spark.createDataFrame([(data, None, data) for data in samples], schema))
     for row in transforms.encode_records(decoded.withColumn("text", F.col("record_value"))).collect():
         assert row.text == bytes(row.sent).decode(errors="replace")
         assert row.value_valid == (row.value_bytes == row.sent)

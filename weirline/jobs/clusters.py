@@ -60,7 +60,7 @@ def capped_clusters(spark: SparkSession, sf_dir: str, *, examples: int = 5) -> D
     """Show each cluster's first members as examples beside its exact size, so that hot ones stay readable."""
     parsed = with_category(read_table(spark, sf_dir, "input_records")).where(~F.col("malformed"))
     members = parsed.select(*ARRIVAL_ORDER, clusters.batch_start(), "category", "record_value").distinct()
-    shown = clusters.with_cluster_size(clusters.first_members(members, examples), clusters.size_clusters(members))
+    shown = clusters.first_members(members, examples)
     return shown.select(*POSITION, *CLUSTER_KEY, "member_no", "cluster_size", "record_value")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators import offsets
-from weirline.records import POSITION
+from weirline.plans.shapes import cut_lineage
+from weirline.records import ARRIVAL_ORDER
 from weirline.sources.folders import run_folder
 from weirline.sources.journal import Journal
 from weirline.sources.tables import read_records, read_table
@@ -24,9 +25,9 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the records that each group has yet to read, and how long the oldest has waited."""
 
     def topic(name: str) -> DataFrame:
-        return read_records(spark, sf_dir, "arrived_at", table=name).withColumn("topic", F.lit(name))
+        return read_table(spark, sf_dir, name).select(F.lit(name).alias("topic"), *ARRIVAL_ORDER)
 
-    positions = group_offsets(spark, sf_dir).select(*offsets.GROUP_PARTITION, "next_offset")
+    positions = cut_lineage(group_offsets(spark, sf_dir).select(*offsets.GROUP_PARTITION, "next_offset"))
     return offsets.lag(positions, topic("input_records").union(topic("dead_letters")))
 
 
@@ -36,10 +37,11 @@ def start_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     Saved starts are never chosen again, so a restart does not skip what has arrived in between.
     """
     commits = read_table(spark, sf_dir, "offset_commits").where(F.col("topic") == "input_records")
-    groups, records = read_table(spark, sf_dir, "consumer_groups"), read_table(spark, sf_dir, "input_records")
+    groups = read_table(spark, sf_dir, "consumer_groups")
+    records = cut_lineage(read_records(spark, sf_dir, "arrived_at"))
     saved = Journal(run_folder(spark, "starts"))
     saved.open_with("starts", offsets.choose_starts(groups, commits, records))
-    return offsets.with_records_read(saved.read("starts"), records.select(*POSITION).distinct())
+    return offsets.with_records_read(saved.read("starts"), records)
 
 
 def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.learning.features import words
+from weirline.learning.features import wording_id, words
+from weirline.plans.joins import join_summaries
 from weirline.plans.shapes import cut_lineage
 
 SMOOTHING = 0.1
@@ -28,8 +29,9 @@ class CategoryModel:
 
     def predict(self, messages: DataFrame) -> DataFrame:
         """Add ``predicted_category``. Messages with the same words are scored once."""
-        worded = messages.withColumn("words", words("message")).withColumn("wording", F.xxhash64("words"))
-        uses = worded.select("wording", "words").distinct().select("wording", F.explode("words").alias("word"))
+        worded = cut_lineage(messages.withColumn("words", words("message")).withColumn("wording", wording_id()))
+        wordings = cut_lineage(worded.groupBy("wording", "words").count())
+        uses = wordings.select("wording", F.explode("words").alias("word"))
         known = uses.join(self.evidence, "word", "left_semi")
         known = known.withColumn("length", F.count("*").over(Window.partitionBy("wording")))
         score = F.max(F.col("log_prior") + F.col("length") * F.col("log_unseen")) + F.sum("log_gain")
@@ -41,7 +43,8 @@ class CategoryModel:
             .agg(F.max(F.struct("score", "category"))["category"].alias("guess"))
         )
         prediction = F.coalesce("guess", F.lit(self.commonest)).alias("predicted_category")
-        return worded.join(guesses, "wording", "left").select(*messages.columns, prediction)
+        predicted = cut_lineage(wordings.join(guesses, "wording", "left").select("wording", "count", prediction))
+        return join_summaries(worded, predicted, ["wording"], "count").select(*messages.columns, "predicted_category")
 
 
 def train_categories(examples: DataFrame) -> CategoryModel:

@@ -15,6 +15,11 @@ def words(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(found))
 
 
+def wording_id() -> Column:
+    """A short id that rows share exactly if they have the same ``words``."""
+    return F.unhex(F.sha2(F.array_join("words", " "), 256))
+
+
 def before_cutoff(records: DataFrame, share: Fraction = TRAINING_SHARE) -> Column:
     """Whether a record arrived in the first ``share`` of the time that ``records`` cover.
 

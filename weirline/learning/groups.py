@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.headers import causes
-from weirline.learning.features import words
+from weirline.learning.features import wording_id, words
 from weirline.operators.payloads import with_message
+from weirline.plans.joins import join_summaries
 from weirline.plans.shapes import cut_lineage
 
 GROUPS = 24
@@ -27,7 +28,7 @@ def assign_groups(letters: DataFrame, groups: int = GROUPS, seed: int = 0) -> Da
     Letters with the same words are clustered as one weighted point, so the iterations
     cost what the distinct wordings cost, however often a failure repeats.
     """
-    letters = letters.withColumn("wording", F.xxhash64("words"))
+    letters = letters.withColumn("wording", wording_id())
     wordings = letters.groupBy("wording", "words").agg(F.count("*").cast("double").alias("weight"))
     wordings = cut_lineage(wordings)
     if len(wordings.take(2)) < 2:
@@ -36,8 +37,8 @@ def assign_groups(letters: DataFrame, groups: int = GROUPS, seed: int = 0) -> Da
     weighted = IDF(inputCol="present", outputCol="rarity").fit(hashed).transform(hashed)
     points = Normalizer(inputCol="rarity", outputCol="features").transform(weighted)
     model = KMeans(k=groups, seed=seed, maxIter=15, weightCol="weight", predictionCol="group_id").fit(points)
-    assigned = model.transform(points).groupBy("wording").agg(F.min("group_id").alias("group_id"))
-    return letters.join(assigned, "wording").drop("wording")
+    assigned = model.transform(points).select("wording", "weight", "group_id")
+    return join_summaries(letters, assigned, ["wording"], "weight").drop("wording", "weight")
 
 
 def tickets(grouped: DataFrame) -> DataFrame:

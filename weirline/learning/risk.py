@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from weirline.functions.headers import has_header, last_header_text
 from weirline.functions.text import byte_length
 from weirline.operators.payloads import with_category
+from weirline.plans.joins import broadcast_if_small
 from weirline.plans.ordering import number_order
 from weirline.plans.scans import running
-from weirline.plans.shapes import broadcast_if_small
 from weirline.records import CAUSE_HEADER
 
 # A trait's failure rate is pulled towards the overall rate as if by this many average records.

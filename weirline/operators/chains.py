@@ -1,49 +1,51 @@
-"""Tracing dead letters back through their failed replays to the first letter of their chain."""
+"""Tracing dead letters back through their failed replays to the first letter of their chain.
+
+A letter's *trace* is its furthest known ancestor, the number of links to it, the offset which
+that ancestor names in turn, and whether there is nothing more to follow.
+"""
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.plans.groups import map_sorted_groups
+from weirline.plans.joins import join_summaries
 from weirline.plans.ordering import offset_order
-from weirline.plans.shapes import cut_lineage, plus
+from weirline.plans.shapes import cut_lineage
 from weirline.records import POSITION
 
-# A letter's furthest known ancestor, the links to it, and the offset which that ancestor names.
-_TRACE_SCHEMA = (
-    "partition_id bigint, record_offset bigint, root_offset bigint, replay_depth int, root_prior bigint, traced boolean"
-)
-_TRACE = ("root_offset", "replay_depth", "root_prior", "traced")
+_TRACE_TYPE = "struct<root_offset: bigint, replay_depth: int, prior_offset: bigint, complete: boolean>"
+_LINK = ["partition_id", "link"]
 
 
 def trace_chains(letters: DataFrame) -> DataFrame:
     """Each letter's ``root_offset``, ``replay_depth`` and ``chain_size``, and whether its chain is ``broken``.
 
-    Links only point backwards, so one pass settles all of them inside a block of offsets. The
-    links that leave a block are followed by pointer jumping, in which every pass doubles the
-    distance covered and only unfinished letters take part.
+    Links only point backwards, so one pass settles all of them inside a block of offsets.
+    Only the links that leave a block take part in the iteration.
     """
-    links = offset_order().with_block(letters.select(*POSITION, "prior_offset").distinct())
-    latest = cut_lineage(
+    traces = cut_lineage(
         map_sorted_groups(
-            links,
+            offset_order().with_block(letters.select(*POSITION, "prior_offset").distinct()),
             ["partition_id", "block"],
             ["record_offset"],
             ["record_offset", "prior_offset"],
             _trace_block,
-            StructType.fromDDL(_TRACE_SCHEMA),
+            StructType.fromDDL(f"partition_id bigint, record_offset bigint, trace {_TRACE_TYPE}"),
         )
     )
-    finished = latest.where("traced")
-    while not (unfinished := latest.where(~F.col("traced"))).isEmpty():
-        latest = cut_lineage(_jump(unfinished, plus(unfinished, finished)))
-        finished = plus(latest.where("traced"), finished)
-
-    sizes = finished.groupBy("partition_id", "root_offset").agg(F.count("*").alias("chain_size"))
-    return finished.join(sizes, ["partition_id", "root_offset"]).select(
-        *POSITION, "root_offset", "replay_depth", "chain_size", F.col("root_prior").isNotNull().alias("broken")
+    unfinished = _with_open_link(traces).dropna(subset="link")
+    if not unfinished.isEmpty():
+        links = _follow_links(unfinished.groupBy(*_LINK).count(), traces)
+        finished = join_summaries(unfinished, links.withColumnRenamed("trace", "onward"), _LINK, "count")
+        traces = cut_lineage(traces.where("trace.complete").union(finished.select(*POSITION, _extended())))
+
+    rooted = traces.select(*POSITION, "trace.*")
+    sizes = rooted.groupBy("partition_id", "root_offset").agg(F.count("*").alias("chain_size"))
+    return join_summaries(rooted, sizes, ["partition_id", "root_offset"], "chain_size").select(
+        *POSITION, "root_offset", "replay_depth", "chain_size", F.col("prior_offset").isNotNull().alias("broken")
     )
 
 
@@ -52,24 +54,35 @@ def _trace_block(_block: tuple, letters: Iterable) -> Iterator[tuple]:
     for letter in letters:
         offset, prior = letter.record_offset, letter.prior_offset
         if prior in traces:
-            root, depth, root_prior, traced = traces[prior]
-            traces[offset] = root, depth + 1, root_prior, traced
+            root, depth, root_prior, complete = traces[prior]
+            traces[offset] = root, depth + 1, root_prior, complete
         else:
             # Only an offset below all letters of this block can be a letter of another.
             traces[offset] = offset, 0, prior, prior is None or prior >= next(iter(traces), offset)
-        yield letter.partition_id, offset, *traces[offset]
+        yield letter.partition_id, offset, traces[offset]
 
 
-def _jump(unfinished: DataFrame, everything: DataFrame) -> DataFrame:
-    """Extend each trace by the trace of the letter it points to, or end it if that letter is gone."""
-    targets = everything.select(
-        "partition_id", F.col("record_offset").alias("root_prior"), F.struct(*_TRACE).alias("next")
-    )
-    found = F.col("next").isNotNull()
-    return unfinished.join(targets, ["partition_id", "root_prior"], "left").select(
-        *POSITION,
-        F.coalesce("next.root_offset", "root_offset").alias("root_offset"),
-        (F.col("replay_depth") + F.when(found, F.col("next.replay_depth") + 1).otherwise(0)).alias("replay_depth"),
-        F.when(found, F.col("next.root_prior")).otherwise(F.col("root_prior")).alias("root_prior"),
-        F.coalesce("next.traced", F.lit(True)).alias("traced"),
-    )
+def _follow_links(links: DataFrame, traces: DataFrame) -> DataFrame:
+    """Add the complete trace of the letter that each link names; null if that letter is gone.
+
+    This is pointer jumping: every pass doubles the number of blocks that a trace spans.
+    """
+    links = cut_lineage(links.join(traces.withColumnRenamed("record_offset", "link"), _LINK, "left"))
+    incomplete = F.col("trace.complete").eqNullSafe(False)
+    while not links.where(incomplete).isEmpty():
+        onward = links.select(*_LINK, F.col("trace").alias("onward"))
+        jumping = _with_open_link(links.where(incomplete).withColumnRenamed("link", "own")).join(onward, _LINK)
+        jumped = jumping.select("partition_id", F.col("own").alias("link"), "count", _extended())
+        links = cut_lineage(links.where(~incomplete).unionByName(jumped).hint("rebalance"))
+    return links
+
+
+def _with_open_link(traces: DataFrame) -> DataFrame:
+    return traces.withColumn("link", F.when(~F.col("trace.complete"), F.col("trace.prior_offset")))
+
+
+def _extended() -> Column:
+    """``trace`` continued by ``onward``, the trace of the letter it links to, or ended if there is none."""
+    trace, onward = F.col("trace"), F.col("onward")
+    joined = onward.withField("replay_depth", trace["replay_depth"] + 1 + onward["replay_depth"])
+    return F.coalesce(joined, trace.withField("complete", F.lit(True))).alias("trace")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND_MS, span_start
-from weirline.plans.shapes import cut_lineage, join_null_safe
+from weirline.plans.joins import join_null_safe
+from weirline.plans.shapes import cut_lineage
 from weirline.records import ARRIVAL_ORDER
 
 BATCH_MS = 5 * SECOND_MS
@@ -21,18 +22,14 @@ def size_clusters(members: DataFrame) -> DataFrame:
     return members.groupBy(*CLUSTER_KEY).agg(F.count("*").alias("cluster_size"))
 
 
-def with_cluster_size(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add each member's ``cluster_size``. Records without a category form a cluster too."""
-    return join_null_safe(members, sizes, CLUSTER_KEY)
-
-
 def first_members(members: DataFrame, examples: int) -> DataFrame:
-    """Each cluster's first members in arrival order, with their ``member_no``.
+    """Each cluster's first members in arrival order, with their ``member_no`` and the whole ``cluster_size``.
 
     Spark applies the limit before the shuffle as well, so a hot cluster is never gathered.
     """
     by_arrival = Window.partitionBy(*CLUSTER_KEY).orderBy(*ARRIVAL_ORDER)
-    return members.withColumn("member_no", F.row_number().over(by_arrival)).where(F.col("member_no") <= examples)
+    first = members.withColumn("member_no", F.row_number().over(by_arrival)).where(F.col("member_no") <= examples)
+    return join_null_safe(first, size_clusters(members), CLUSTER_KEY)
 
 
 def size_batches(records: DataFrame, batch_ms: int = BATCH_MS) -> DataFrame:

@@ -1,13 +1,13 @@
 """Consumer positions: what groups saved, where they start, how far behind they are, and what is missing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.plans.ordering import number_order, offset_order, time_order
-from weirline.plans.scans import Running, running
-from weirline.plans.shapes import plus
+from weirline.plans.ordering import offset_order, time_order
+from weirline.plans.scans import Aggregates, running, running_at
+from weirline.plans.shapes import cut_lineage
 
 GROUP_PARTITION = ("group_name", "topic", "partition_id")
 GROUP_SLOTS = 16
@@ -39,11 +39,12 @@ def rewinds(commits: DataFrame) -> DataFrame:
 
 
 def lag(positions: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``end_offset``, ``lag_records`` and ``oldest_waiting_ms`` to each saved ``next_offset``."""
+    """Add ``end_offset``, ``lag_records`` and ``oldest_waiting_ms`` to each ``next_offset``. Copies count once."""
     partition = ["topic", "partition_id"]
     waiting = {"lag_records": (F.sum, F.lit(1)), "oldest_waiting_ms": (F.min, F.unix_millis("arrived_at"))}
     ends = records.groupBy(*partition).agg((F.max("record_offset") + 1).alias("end_offset"))
-    behind = _over_records_from(positions, "next_offset", records, partition, waiting).fillna({"lag_records": 0})
+    once = records.select(*partition, "record_offset", "arrived_at").distinct()
+    behind = _over_records_from(positions, "next_offset", once, partition, waiting).fillna({"lag_records": 0})
     return behind.join(ends, partition, "left").select(*positions.columns, "end_offset", *waiting)
 
 
@@ -57,7 +58,7 @@ def choose_starts(groups: DataFrame, commits: DataFrame, records: DataFrame) ->
     in_time = commits.join(groups, "group_name").where(F.col("committed_at") <= F.col("started_at"))
     saved = current_commits(in_time).select(*key, "next_offset")
     partitions = records.groupBy("partition_id").agg(F.min("record_offset").alias("lowest_offset"))
-    starts = _with_highest_arrived(_subscribe(groups, partitions), records).join(saved, key, "left")
+    starts = _with_highest_arrived(cut_lineage(_subscribe(groups, partitions)), records).join(saved, key, "left")
 
     has_saved, from_earliest = F.col("next_offset").isNotNull(), F.col("reset_policy").eqNullSafe("earliest")
     skipped_to = F.when(~from_earliest, F.col("highest_arrived") + 1)
@@ -100,27 +101,15 @@ def _subscribe(groups: DataFrame, partitions: DataFrame) -> DataFrame:
 
 def _with_highest_arrived(starts: DataFrame, records: DataFrame) -> DataFrame:
     """Add the highest offset that reached the partition strictly before ``started_at``."""
-    instants = records.groupBy("partition_id", F.unix_micros("arrived_at").alias("instant")).agg(
-        F.max("record_offset").alias("record_offset")
-    )
-    timeline = plus(starts.withColumn("instant", F.unix_micros("started_at")), instants)
-    highest = {"highest_arrived": (F.max, F.col("record_offset"))}
-    scanned = running(timeline, ["partition_id"], number_order("instant", "record_offset"), highest)
-    return scanned.where(F.col("record_offset").isNull()).select(*starts.columns, *highest)
+    # Without an offset, a start sorts ahead of the records of its own instant.
+    probes = starts.withColumns({"arrived_at": F.col("started_at"), "record_offset": F.lit(None).cast("bigint")})
+    order = time_order(records, ("arrived_at", "record_offset"))
+    return running_at(probes, records, ["partition_id"], order, {"highest_arrived": (F.max, F.col("record_offset"))})
 
 
 def _over_records_from(
-    positions: DataFrame, offset: str, records: DataFrame, partition: Sequence[str], aggregates: Mapping[str, Running]
+    positions: DataFrame, offset: str, records: DataFrame, partition: Sequence[str], aggregates: Aggregates
 ) -> DataFrame:
-    """Add aggregates over the records at or above each position, without pairing the two.
-
-    Positions are sorted in among the records, and one backward scan serves all of them.
-    """
-    is_record = F.col("is_record")
-    timeline = plus(
-        positions.withColumns({"record_offset": F.col(offset), "is_record": F.lit(False)}),
-        records.withColumn("is_record", F.lit(True)),
-    )
-    of_records = {name: (aggregate, F.when(is_record, term)) for name, (aggregate, term) in aggregates.items()}
-    scanned = running(timeline, partition, number_order("record_offset", "is_record").reversed(), of_records)
-    return scanned.where(~is_record).select(*positions.columns, *aggregates)
+    """Add aggregates over the records at or above each position."""
+    probes = positions.withColumn("record_offset", F.col(offset))
+    return running_at(probes, records, partition, offset_order().reversed(), aggregates).drop("record_offset")

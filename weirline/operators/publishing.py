@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions import payload
+from weirline.plans.joins import join_summaries
 from weirline.plans.ordering import time_order
 from weirline.plans.scans import numbered
-from weirline.plans.shapes import plus
+from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import HEADERS_TYPE, POSITION
 
 PARTITIONS = 16
@@ -58,10 +59,10 @@ def audit_deliveries(messages: DataFrame, receipts: DataFrame) -> DataFrame:
 
     A position is contested if it was confirmed for two messages, so one of them may be lost.
     """
-    claims = receipts.groupBy("message_id", *POSITION).agg(F.count("*").alias("receipts"))
+    claims = cut_lineage(receipts.groupBy("message_id", *POSITION).agg(F.count("*").alias("receipts")))
     confirmed = F.col("partition_id").isNotNull() & F.col("record_offset").isNotNull()
     shared_positions = claims.where(confirmed).groupBy(*POSITION).count().where(F.col("count") > 1)
-    contested = claims.where(confirmed).join(shared_positions, list(POSITION), "left_semi")
+    contested = join_summaries(claims.where(confirmed), shared_positions, POSITION, "count")
     per_message = (
         plus(claims, contested.select("message_id", F.lit(True).alias("contested")))
         .groupBy("message_id")

@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from weirline.functions.times import floor_div
 from weirline.plans.groups import map_sorted_groups
+from weirline.plans.joins import HEAVIEST_KEYS, join_null_safe
 from weirline.plans.ordering import offset_order, time_order
-from weirline.plans.shapes import BROADCAST_ROWS, cut_lineage, join_null_safe, plus
+from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 
-HOT_SCOPE_ROWS = 200_000
+HOT_SCOPE_ROWS = 20_000
 
 
 class Processor:
@@ -89,8 +90,8 @@ def run_code(
     """Run ``code`` over the records. Read the result with :func:`outputs` and :func:`states`.
 
     ``earlier`` holds the :func:`states` of earlier runs; only scopes with records get a new one.
-    A scope with more than ``hot_rows`` records is split if the code allows it. ``keep`` saves
-    an intermediate result that is read more than once.
+    If the code allows it, the heaviest scopes with more than ``hot_rows`` records are split, and
+    the others run whole. ``keep`` saves an intermediate result that is read more than once.
     """
     tick = F.lit(0) if code.timer_ms is None else floor_div(F.unix_millis("arrived_at"), code.timer_ms)
     rows = records.withColumns({"tick": tick.cast("bigint"), "state": F.lit(None).cast(f"struct<{code.state_schema}>")})
@@ -99,9 +100,9 @@ def run_code(
         sizes = keep(sizes)
         saved = join_null_safe(earlier, sizes, code.scope, "left_semi")
     if code.merge is not None:
-        hot = keep(sizes.where(F.col("count") > hot_rows))
-        if hot_count := hot.count():
-            return _run_split(rows, saved, F.broadcast(hot) if hot_count <= BROADCAST_ROWS else hot, code, keep)
+        hot = keep(sizes.where(F.col("count") > hot_rows).orderBy(F.desc("count"), *code.scope).limit(HEAVIEST_KEYS))
+        if hot.count():
+            return _run_split(rows, saved, F.broadcast(hot), code, keep)
     return _run_groups(plus(rows, saved), code, code.scope)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.times import SECOND_MS, floor_to, span_start
-from weirline.plans.ordering import Ordering, number_order
+from weirline.plans.ordering import Ordering
 from weirline.plans.scans import numbered, running
 from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import ARRIVAL_ORDER
@@ -132,7 +132,7 @@ def with_time_reached(rows: DataFrame, timed: DataFrame, windows: Windows, due:
     scope = windows.clock_scope
     times = timed.select(*scope, F.col("stream_time_ms").alias("_reached")).distinct()
     timeline = plus(rows.withColumn("_due", due), times.withColumn("_due", F.col("_reached")))
-    backwards = number_order("_due", "_is_time").reversed()
+    backwards = Ordering(("_due", "_is_time"), descending=True)
     timeline = timeline.withColumn("_is_time", F.col("_reached").isNotNull())
     found = running(timeline, scope, backwards, {name: (F.min, F.col("_reached"))})
     return found.where(~F.col("_is_time")).drop("_due", "_reached", "_is_time")

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.records import ARRIVAL_ORDER
+from weirline.session import shuffle_partitions
 
-BLOCK_BITS = 16
-BLOCKS_PER_SHUFFLE_PARTITION = 4
+BLOCK_BITS = 14
+TIME_BLOCKS_PER_TASK = 4
+MOST_TIME_BLOCKS = 8_192
+SAMPLES_PER_CUT = 200
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Ordering:
     def with_block(self, rows: DataFrame, name: str = "block") -> DataFrame:
         """Add each row's block, which never falls as the keys rise.
 
-        An instant heavy enough to fill a block is always a cut, and is split further by the other keys.
+        An instant heavy enough to fill a block becomes a cut, and is split further by the other keys.
         """
         if self.cuts is None:
             return rows.withColumn(name, F.shiftright(self.keys[0], BLOCK_BITS))
@@ -48,9 +51,9 @@ class Ordering:
         return with_bucket(rows, name, F.unix_micros(timestamp), edges).withColumn(name, block)
 
 
-def number_order(number: str, *tie_breakers: str) -> Ordering:
+def number_order(number: str) -> Ordering:
     """Order by an integer that is all but unique in its scope, so that a fixed range bounds a block."""
-    return Ordering((number, *tie_breakers))
+    return Ordering((number,))
 
 
 def offset_order() -> Ordering:
@@ -62,16 +65,21 @@ def time_order(rows: DataFrame, keys: Sequence[str] = ARRIVAL_ORDER) -> Ordering
     """Order by a timestamp and further keys, the last of which is a unique integer.
 
     Traffic comes in bursts, so blocks are cut at quantiles of the timestamps in ``rows``.
-    Finding those takes one pass over that column.
+    Finding those takes a count and one pass over that column.
     """
-    block_count = BLOCKS_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_count = min(TIME_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MOST_TIME_BLOCKS)
     return Ordering(tuple(keys), quantile_cuts(rows, F.unix_micros(keys[0]), block_count))
 
 
 def quantile_cuts(rows: DataFrame, number: Column, parts: int) -> tuple[int, ...]:
-    """Fewer than ``parts`` distinct values that cut ``number`` into parts of about equal size."""
+    """Fewer than ``parts`` distinct values that cut ``number`` into parts of about equal size.
+
+    They are estimated from a sample of bounded size. Cuts only balance work; no result depends on them.
+    """
+    numbers = rows.select(number.alias("number"))
+    sample = numbers.sample(min(1.0, SAMPLES_PER_CUT * parts / max(1, numbers.count())), seed=0)
     shares = [part / parts for part in range(1, parts)]
-    quantiles = rows.select(number.alias("number")).approxQuantile("number", shares, min(0.01, 0.25 / parts))
+    quantiles = sample.approxQuantile("number", shares, min(0.01, 0.25 / parts))
     return tuple(sorted(set(map(int, quantiles))))
 
 

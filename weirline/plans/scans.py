@@ -1,64 +1,98 @@
-"""Running aggregates that stay parallel inside a single scope."""
+"""Running aggregates that stay parallel inside a single scope.
+
+Each block of an order is first reduced to one total, map-side. Running over those totals gives
+what every block carries in from earlier ones, and that goes ahead of the block's own rows as one
+extra row. No task sees more of a scope than one block, or one total per block.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weirline.plans.joins import broadcast_if_small, join_null_safe
 from weirline.plans.ordering import Ordering
+from weirline.plans.shapes import plus
 
-# An aggregate that can be applied to its own results (F.sum, F.min, F.max) and what it aggregates.
-Running = tuple[Callable[[str], Column], Column]
+# By name: an aggregate that can be applied to its own results (F.sum, F.min, F.max), and what it aggregates.
+Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 
 def running(
     rows: DataFrame,
     scope: Sequence[str],
     order: Ordering,
-    aggregates: Mapping[str, Running],
+    aggregates: Aggregates,
     *,
     exclusive: bool = False,
     start: DataFrame | None = None,
 ) -> DataFrame:
-    """Add, under each name, an aggregate over the rows of the same scope up to this row.
-
-    Each block is first reduced to one total, map-side. Running over those totals gives what
-    every block carries in from earlier ones, and that goes ahead of the block's own rows as one
-    extra row. No task sees more of a scope than one block, or one total per block.
+    """Add each aggregate over the rows of the same scope up to this row.
 
     ``exclusive`` leaves the row itself out. ``start`` has the scope columns and the aggregates'
     names, and holds what came before all rows, such as the state left by the last micro-batch.
     """
+    blocked = order.with_block(_with_terms(rows, aggregates), "_block")
+    carried = _carried_in(blocked, scope, order, aggregates, start)
+    return _within_blocks(blocked, carried, scope, order, aggregates, exclusive)
+
+
+def numbered(
+    rows: DataFrame, scope: Sequence[str], order: Ordering, name: str, start: DataFrame | None = None
+) -> DataFrame:
+    """Number each scope's rows from 1, or onwards from its ``name`` in ``start``."""
+    return running(rows, scope, order, {name: (F.sum, F.lit(1).cast("bigint"))}, start=start)
+
+
+def running_at(
+    probes: DataFrame, rows: DataFrame, scope: Sequence[str], order: Ordering, aggregates: Aggregates
+) -> DataFrame:
+    """Add to each probe the aggregates over the rows of its scope up to its own keys, ties included.
+
+    This is an as-of join that pairs nothing: probes are sorted in among the rows, and only
+    in the blocks that have a probe. All other blocks count by their totals alone.
+    """
+    terms = _with_terms(rows, aggregates).select(*scope, *order.keys, *aggregates, F.lit(False).alias("_probe"))
+    blocked = order.with_block(plus(probes.withColumn("_probe", F.lit(True)), terms), "_block")
+    cell = [*scope, "_block"]
+    probed = broadcast_if_small(order.with_block(probes, "_block").select(*cell).distinct())
+    carried = _carried_in(blocked, scope, order, aggregates)
+    near_probes = join_null_safe(blocked, probed, cell, "left_semi")
+    found = _within_blocks(near_probes, carried, scope, order, aggregates, last_keys=["_probe"])
+    return found.where("_probe").select(*probes.columns, *aggregates)
 
-    def over(window: WindowSpec) -> dict[str, Column]:
-        return {name: aggregate(name).over(window) for name, (aggregate, _) in aggregates.items()}
 
-    blocked = order.with_block(rows, "_block").withColumns({name: term for name, (_, term) in aggregates.items()})
+def _with_terms(rows: DataFrame, aggregates: Aggregates) -> DataFrame:
+    return rows.withColumns({name: term for name, (_, term) in aggregates.items()})
+
+
+def _accumulate(rows: DataFrame, aggregates: Aggregates, window: WindowSpec, exclusive: bool) -> DataFrame:
+    so_far = window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    return rows.withColumns({name: aggregate(name).over(so_far) for name, (aggregate, _) in aggregates.items()})
+
+
+def _carried_in(
+    blocked: DataFrame, scope: Sequence[str], order: Ordering, aggregates: Aggregates, start: DataFrame | None = None
+) -> DataFrame:
+    """Per block, the aggregates of all earlier blocks. A start row has no block, so it sorts first."""
     totals = blocked.groupBy(*scope, "_block").agg(
         *(aggregate(name).alias(name) for name, (aggregate, _) in aggregates.items())
     )
     if start is not None:
-        totals = totals.unionByName(start.select(*scope, *aggregates), allowMissingColumns=True)
-
-    across_blocks = Window.partitionBy(*scope).orderBy(*order.directed("_block"))
-    carried = (
-        totals.withColumns(over(across_blocks.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.col("_block").isNotNull())
-        .dropna(how="all", subset=list(aggregates))
-        .withColumn("_own", F.lit(False))
-    )
-    within_block = Window.partitionBy(*scope, "_block").orderBy("_own", *order.directed(*order.keys))
-    return (
-        blocked.withColumn("_own", F.lit(True))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns(over(within_block.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)))
-        .where("_own")
-        .drop("_block", "_own")
-    )
+        totals = plus(totals, start.select(*scope, *aggregates))
+    carried = _accumulate(totals, aggregates, Window.partitionBy(*scope).orderBy(*order.directed("_block")), True)
+    return carried.where(F.col("_block").isNotNull()).dropna(how="all", subset=list(aggregates))
 
 
-def numbered(
-    rows: DataFrame, scope: Sequence[str], order: Ordering, name: str, start: DataFrame | None = None
+def _within_blocks(
+    blocked: DataFrame,
+    carried: DataFrame,
+    scope: Sequence[str],
+    order: Ordering,
+    aggregates: Aggregates,
+    exclusive: bool = False,
+    last_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Number each scope's rows from 1, or onwards from its ``name`` in ``start``."""
-    return running(rows, scope, order, {name: (F.sum, F.lit(1).cast("bigint"))}, start=start)
+    rows = plus(blocked.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False)))
+    window = Window.partitionBy(*scope, "_block").orderBy("_own", *order.directed(*order.keys), *last_keys)
+    return _accumulate(rows, aggregates, window, exclusive).where("_own").drop("_block", "_own")

@@ -1,13 +1,10 @@
 """Small plan idioms shared by the operators."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.sources.folders import shared_folder
+from weirline.session import checkpoint_root, shuffle_partitions
 
-BROADCAST_ROWS = 100_000
 RANGE_CHUNK = 65_536
 
 
@@ -24,29 +21,15 @@ def plus(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equal keys, where null equals null."""
-    others = {key: f"_other_{key}" for key in keys}
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return left.join(right.withColumnsRenamed(others), same_keys, how).drop(*others.values())
-
-
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared checkpoint folder, safe from executor loss."""
-    shared_folder(rows.sparkSession)
+    checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows, marked for broadcast if a count proves them few. More rows get a shuffled join."""
-    rows = cut_lineage(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
-
-
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row per integer from ``first`` to ``last``. A long range is spread over many tasks."""
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK).cast("bigint"))))
     chunk_end = F.least(F.col("_chunk") + (RANGE_CHUNK - 1), F.col(last))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(tasks, *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     return spread.withColumn(name, F.explode(F.sequence("_chunk", chunk_end))).drop("_chunk", first, last)

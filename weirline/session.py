@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,6 +31,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint`` too.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    uri = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if uri is None:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        uri = tempfile.mkdtemp(prefix="weirline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(uri)
+    return uri
+
+
 @contextmanager
 def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, fill in SQL settings that are unset. A stream started in it keeps them."""

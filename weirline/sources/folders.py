@@ -1,7 +1,6 @@
 """Folders on any Hadoop-compatible file system, and the shared place where runs keep their files."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -9,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from weirline.session import is_local
+from weirline.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -80,32 +79,16 @@ class Folder:
             return bytes(file.readAllBytes()).decode()
 
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``, made ready for ``DataFrame.checkpoint`` too.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    uri = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if uri is None:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        uri = tempfile.mkdtemp(prefix="weirline-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(uri)
-    return Folder(spark, uri)
-
-
 def run_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder in the shared place for the topics, stores and checkpoints of one run."""
-    folder = shared_folder(spark) / f"weirline-{label}-{uuid.uuid4().hex}"
+    """A new folder under ``spark.checkpoint.dir`` for the topics, stores and checkpoints of one run."""
+    folder = Folder(spark, checkpoint_root(spark)) / f"weirline-{label}-{uuid.uuid4().hex}"
     log.info("%s writes to %s", label, folder.uri)
     return folder
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """A new folder in the shared place that is removed again when the block ends."""
+    """A new run folder that is removed again when the block ends."""
     folder = run_folder(spark, label).create()
     try:
         yield folder

@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.plans.joins import broadcast_if_small
 from weirline.plans.ordering import quantile_cuts, with_bucket
-from weirline.plans.shapes import broadcast_if_small
 from weirline.sources.folders import scratch_folder
 from weirline.sources.tables import MICRO_BATCH_BYTES, read_table, stream_table, table_location
 

@@ -54,9 +54,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).uri)
 
 
-def read_records(spark: SparkSession, data_dir: str, *columns: str, table: str = "input_records") -> DataFrame:
-    """Each record of a topic's table once: its position and ``columns``, or all of it if none is named."""
-    records = read_table(spark, data_dir, table)
+def read_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each record of the input topic once: its position and ``columns``, or all of it if none is named."""
+    records = read_table(spark, data_dir, "input_records")
     return (records.select(*dict.fromkeys((*POSITION, *columns))) if columns else records).distinct()
 
 

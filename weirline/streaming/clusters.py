@@ -7,12 +7,13 @@ from weirline.operators import clusters
 from weirline.operators.clusters import BATCH_MS, CLUSTER_KEY
 from weirline.operators.payloads import keeping_original_key, with_category
 from weirline.operators.transforms import map_values, unbatch
+from weirline.plans.joins import join_summaries
 from weirline.plans.ordering import time_order
 from weirline.plans.scans import numbered
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, aggregating
-from weirline.streaming.job import StreamJob
+from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
 
 CLUSTER_SIZES = aggregating("cluster_sizes", CLUSTER_KEY)
@@ -40,13 +41,13 @@ class BufferedClusterJob(QuarantiningJob):
             continued = earlier.where(F.col("batch_start_ms") >= first_batch)
             earlier = continued.withColumnRenamed("cluster_size", "member_no")
         in_order = numbered(members, CLUSTER_KEY, time_order(members), "member_no", earlier)
-        commit.append("members", map_values(in_order, keeping_original_key))
+        commit.append(RESULTS, map_values(in_order, keeping_original_key))
         commit.upsert(CLUSTER_SIZES, clusters.size_clusters(members))
         commit.upsert(BATCH_SIZES, records.groupBy("batch_start_ms").agg(F.count("*").alias("batch_size")))
 
     def results(self) -> DataFrame:
         """Every member with its ``member_no`` and the size of its cluster."""
-        return clusters.with_cluster_size(self.journal.read("members"), self.journal.read(CLUSTER_SIZES))
+        return join_summaries(super().results(), self.journal.read(CLUSTER_SIZES), CLUSTER_KEY, "cluster_size")
 
     def batch_sizes(self) -> DataFrame:
         """How many records each batch received, malformed ones included."""
@@ -73,10 +74,7 @@ class PolledClusterJob(QuarantiningJob):
         super().process(commit.share(records), commit)
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
-        commit.append("clusters", clusters.cluster_polls(records.where(~F.col("malformed"))))
-
-    def results(self) -> DataFrame:
-        return self.journal.read("clusters")
+        commit.append(RESULTS, clusters.cluster_polls(records.where(~F.col("malformed"))))
 
 
 class ClusterSizeJob(StreamJob):

@@ -21,6 +21,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 POLL_SECONDS = 0.1
+RESULTS = "results"
 
 
 class StreamJob:
@@ -49,6 +50,10 @@ class StreamJob:
         """Turn the new records of one micro-batch into writes."""
         raise NotImplementedError
 
+    def results(self) -> DataFrame:
+        """What the job has committed so far: by default, all rows appended to ``RESULTS``."""
+        return self.journal.read(RESULTS)
+
     def run(self, records: DataFrame) -> None:
         """Process what the stream has gained since the last run, then stop."""
         with reporting_stops():

@@ -12,14 +12,13 @@ from weirline.records import POSITION
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, aggregating
 from weirline.sources.topics import Topics
-from weirline.streaming.job import StreamJob
-
-ROUTED = "routed"
+from weirline.streaming.job import RESULTS, StreamJob
 
 
 class RoutingJob(StreamJob):
     """Routes records to the success and dead-letter topics, exactly once.
 
+    The results are the records of both topics, each with its input position, ``outcome`` and ``topic``.
     A fatal call raises ``StoppedAtRecord`` and commits nothing of its batch. A job started on the
     same folder, with the same or with another call or routes, begins with that batch.
     """
@@ -31,18 +30,14 @@ class RoutingJob(StreamJob):
 
     def create_topics(self, like: DataFrame) -> None:
         """Create the output topics for records ``like`` these, if missing, so that readers can subscribe."""
-        self.journal.open_with(ROUTED, self._route(like.limit(0)), ["topic"])
+        self.journal.open_with(RESULTS, self._route(like.limit(0)), ["topic"])
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.append(ROUTED, self._route(records), ["topic"])
-
-    def results(self) -> DataFrame:
-        """The records of both topics, each with its input position, ``outcome`` and ``topic``."""
-        return self.journal.read(ROUTED)
+        commit.append(RESULTS, self._route(records), ["topic"])
 
     def dead_letters(self) -> DataFrame:
         """The committed dead letters as a stream."""
-        return self.journal.stream(ROUTED, topic=self.routes.dead_letter_topic)
+        return self.journal.stream(RESULTS, topic=self.routes.dead_letter_topic)
 
     def _route(self, records: DataFrame) -> DataFrame:
         records = records.drop("topic")

@@ -11,11 +11,11 @@ from weirline.operators.counter import CounterRules, count_records, key_sets
 from weirline.operators.payloads import with_fields
 from weirline.operators.recovery import recovered_entries
 from weirline.operators.routing import fatal_stops, stop_on_fatal, with_reached
-from weirline.plans.shapes import plus
+from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import CATEGORY_FIELD, KEY_AND_VALUE, POSITION
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, Store
-from weirline.streaming.job import StreamJob
+from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,8 @@ class RecoveryJob(ErrorStoreJob):
         if (stopped := self.journal.find(self.stopped)) is not None:
             waiting = records.join(stopped, "partition_id", "left_semi")
             records = records.join(stopped, "partition_id", "left_anti")
-        called = commit.share(self.call(records))
+        # A cache would call again after an executor loss, and the tables could then disagree about an outcome.
+        called = cut_lineage(self.call(records))
         stops = commit.share(fatal_stops(called))
         if stop_count := stops.count():
             log.error("%d partitions stopped on a fatal call; see table %s", stop_count, self.stopped)
@@ -121,13 +122,10 @@ class StoreSizeJob(StreamJob):
         entries, sizes = self.journal.find(ENTRIES), self.journal.find("last_sizes")
         changes = commit.share(stores.size_changes(records, None if entries is None else stores.live_entries(entries)))
         growth = plus(changes.select("partition_id", F.col("size_change").alias("store_size")), sizes)
-        commit.append("sizes", stores.store_sizes(changes, sizes).select(*POSITION, "store_size"))
+        commit.append(RESULTS, stores.store_sizes(changes, sizes).select(*POSITION, "store_size"))
         commit.replace("last_sizes", growth.groupBy("partition_id").agg(F.sum("store_size").alias("store_size")))
         commit.upsert(ENTRIES, stores.latest_entries(stores.puts(records)))
 
-    def results(self) -> DataFrame:
-        return self.journal.read("sizes")
-
 
 class CounterJob(QuarantiningJob):
     """Numbers records by the size of their partition's key set. Partitions must come in offset order.
@@ -146,8 +144,5 @@ class CounterJob(QuarantiningJob):
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         usable = records.where(~F.col("malformed"))
         sets = commit.share(key_sets(usable, self.rules, self.journal.find("key_sets")))
-        commit.append("emitted", count_records(usable, sets, self.rules))
+        commit.append(RESULTS, count_records(usable, sets, self.rules))
         commit.replace("key_sets", sets.where(F.col("block").isNull()))
-
-    def results(self) -> DataFrame:
-        return self.journal.read("emitted")

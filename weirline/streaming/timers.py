@@ -14,7 +14,7 @@ from weirline.operators.alerts import last_arrivals
 from weirline.plans.shapes import plus
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
-from weirline.streaming.job import StreamJob, wait_until
+from weirline.streaming.job import RESULTS, StreamJob, wait_until
 from weirline.streaming.quarantine import CategoryJob
 
 TICKET_PERIOD_MS = 5 * SECOND_MS
@@ -34,12 +34,9 @@ class TicketJob(CategoryJob):
         counts = plus(arrivals, self.journal.find("pending")).groupBy("category", "fired_ms")
         counts = commit.share(counts.agg(F.sum("cnt").alias("cnt")))
         fired = F.col("fired_ms") <= _arrival_clock(records)
-        commit.append("tickets", counts.where(fired))
+        commit.append(RESULTS, counts.where(fired))
         commit.replace("pending", counts.where(~fired.eqNullSafe(True)))
 
-    def results(self) -> DataFrame:
-        return self.journal.read("tickets")
-
 
 class SilenceJob(CategoryJob):
     """Alerts once when the arrival clock has moved more than ``silence_ms`` past a category's last record."""
@@ -53,12 +50,9 @@ class SilenceJob(CategoryJob):
         watched = commit.share(last_arrivals(used, self.silence_ms, self.journal.find("watched")))
         deadline = F.col("last_seen_ms") + self.silence_ms
         overdue = deadline < _arrival_clock(records)
-        commit.append("alerts", watched.where(overdue).withColumn("alert_ms", deadline))
+        commit.append(RESULTS, watched.where(overdue).withColumn("alert_ms", deadline))
         commit.replace("watched", watched.where(~overdue.eqNullSafe(True)))
 
-    def results(self) -> DataFrame:
-        return self.journal.read("alerts")
-
 
 class WallClockTicketJob(StreamJob):
     """Raises tickets from Spark's processing-time timers, which also fire while no records arrive.
@@ -83,7 +77,7 @@ class WallClockTicketJob(StreamJob):
         )
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.append("tickets", records)
+        commit.append(RESULTS, records)
 
     def run(self, records: DataFrame) -> None:
         """Take what the stream has gained, and stop once the timers have turned all of it into tickets."""
@@ -93,9 +87,6 @@ class WallClockTicketJob(StreamJob):
         finally:
             query.stop()
 
-    def results(self) -> DataFrame:
-        return self.journal.read("tickets")
-
 
 def _holds_no_state(query: StreamingQuery) -> bool:
     progress = query.lastProgress

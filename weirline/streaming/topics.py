@@ -10,13 +10,11 @@ from weirline.operators.payloads import keeping_original_key
 from weirline.operators.transforms import first_sends, map_values, select_key
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
-from weirline.streaming.job import StreamJob
+from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
 
 log = logging.getLogger(__name__)
 
-RECORDS = "records"
-
 
 class TransformJob(StreamJob):
     """Writes a stateless transform of every record exactly once, in folders ``partition_by``."""
@@ -27,14 +25,11 @@ class TransformJob(StreamJob):
         self.partition_by = partition_by
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.append(RECORDS, self.transform(records), self.partition_by)
-
-    def results(self) -> DataFrame:
-        return self.journal.read(RECORDS)
+        commit.append(RESULTS, self.transform(records), self.partition_by)
 
     def follow_results(self) -> DataFrame:
         """The results as a stream, for a job further down."""
-        return self.journal.stream(RECORDS)
+        return self.journal.stream(RESULTS)
 
 
 class MergeTopicsJob(TransformJob):
@@ -51,10 +46,7 @@ class RekeyJob(QuarantiningJob):
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         tagged = map_values(records.where(~F.col("malformed")), keeping_original_key)
-        commit.append(RECORDS, select_key(tagged, lambda key, value: F.col("category")).drop("category", "malformed"))
-
-    def results(self) -> DataFrame:
-        return self.journal.read(RECORDS)
+        commit.append(RESULTS, select_key(tagged, lambda key, value: F.col("category")).drop("category", "malformed"))
 
 
 class ResendFilterJob(StreamJob):
@@ -64,15 +56,15 @@ class ResendFilterJob(StreamJob):
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         sends = first_sends(records)
-        if (kept := self.journal.find(RECORDS)) is not None:
+        if (kept := self.journal.find(RESULTS)) is not None:
             # Copies share their record time, so files of older sends need not be opened.
             oldest = commit.share(sends).agg(F.min(F.unix_micros("created_at"))).first()[0]
             recent = kept.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
             sends = sends.join(recent.select("send_id"), "send_id", "left_anti")
-        commit.append(RECORDS, sends)
+        commit.append(RESULTS, sends)
 
     def results(self) -> DataFrame:
-        return self.journal.read(RECORDS).drop("send_id")
+        return super().results().drop("send_id")
 
 
 class ForEachJob(StreamJob):
@@ -97,16 +89,13 @@ class PeekJob(StreamJob):
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         observation = Observation()
-        commit.append(RECORDS, records.observe(observation, *self.aggregates))
+        commit.append(RESULTS, records.observe(observation, *self.aggregates))
         commit.flush()
         log.info("batch %d passed: %s", commit.number, observation.get)
         fields = records.agg(*self.aggregates).schema
         measured = (F.lit(observation.get[field.name]).cast(field.dataType).alias(field.name) for field in fields)
         commit.append("metrics", records.sparkSession.range(1, numPartitions=1).select(*measured))
 
-    def results(self) -> DataFrame:
-        return self.journal.read(RECORDS)
-
     def metrics(self) -> DataFrame:
         """One row of metrics per batch."""
         return self.journal.read("metrics")

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from weirline.operators.user_code import HOT_SCOPE_ROWS, Processor, Transformer, outputs, run_code, states
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, Store
-from weirline.streaming.job import StreamJob
+from weirline.streaming.job import RESULTS, StreamJob
 
 
 class UserCodeJob(StreamJob):
-    """Runs ``code`` over a stream that is delivered in the code's order, and keeps its state."""
+    """Runs ``code`` over a stream that is delivered in the code's order, and keeps its state.
+
+    Only a transformer has results.
+    """
 
     def __init__(self, folder: Folder, code: Processor, hot_rows: int = HOT_SCOPE_ROWS):
         super().__init__(folder)
@@ -22,13 +25,9 @@ class UserCodeJob(StreamJob):
         results = run_code(records, self.code, self.journal.find(self.store), self.hot_rows, commit.share)
         if isinstance(self.code, Transformer):
             results = commit.share(results)
-            commit.append("outputs", outputs(results))
+            commit.append(RESULTS, outputs(results))
         commit.upsert(self.store, states(results, self.code).withColumn("revision", F.lit(commit.number)))
 
-    def results(self) -> DataFrame:
-        """What a transformer has emitted so far."""
-        return self.journal.read("outputs")
-
     def states(self) -> DataFrame:
         """The current state of every scope, one column per entry."""
         return self.journal.read(self.store).select(*self.code.scope, "state.*")

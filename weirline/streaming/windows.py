@@ -17,11 +17,10 @@ from weirline.plans.ordering import Ordering, offset_order, time_order
 from weirline.records import POSITION
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, aggregating
-from weirline.streaming.job import StreamJob
+from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import CategoryJob
 
 OPEN = "open_windows"
-RESULTS = "results"
 
 
 @dataclass(frozen=True)
@@ -50,10 +49,6 @@ class StreamTimeJob(CategoryJob):
     def emit(self, batch: TimedBatch, commit: Commit) -> None:
         raise NotImplementedError
 
-    def results(self) -> DataFrame:
-        """Everything emitted so far."""
-        return self.journal.read(RESULTS)
-
 
 class ClosedWindowJob(StreamTimeJob):
     """Emits each window's count once, when stream time closes the window."""
@@ -156,10 +151,6 @@ class WatermarkCountJob(StreamJob):
         counts = records.groupBy("category", start).agg(F.sum("cnt").alias("cnt"))
         commit.append(RESULTS, counts.select(*WINDOW_KEY, self.windows.end(), "cnt"))
 
-    def results(self) -> DataFrame:
-        """Everything emitted so far."""
-        return self.journal.read(RESULTS)
-
 
 class CountTableJob(StreamJob):
     """Keeps a table of window counts in which no window ever closes. Input may come in any order."""
