@@ -12,7 +12,7 @@ from tests.models import category_of, in_arrival_order, load_records
 from weirline.jobs import alerts_sql
 from weirline.jobs.alerts import live_timer_tickets
 from weirline.operators.alerts import spikes
-from weirline.streaming.timers import SilenceJob, TicketJob
+from weirline.streaming.timers import SilenceJob, TicketJob, WallClockTicketJob
 
 
 def arrivals(*seconds_and_categories) -> list:
@@ -52,3 +52,13 @@ def test_a_count_exactly_on_the_limit_is_no_spike(spark):
     minutes = spark.createDataFrame([row[:2] for row in counts for _ in range(row[2])], "category string, minute long")
     records = minutes.withColumn("arrived_at", F.timestamp_seconds(F.col("minute") * 60))
     assert rows(spikes(records, F.timestamp_seconds(F.lit(59)))) == {("above", 1_800_000, 9, 2.0, 2.0): 1}
+
+
+def test_wall_clock_tickets_resume_and_an_idle_run_ends(folder):
+    feed, job = Feed(folder), WallClockTicketJob(folder, period_ms=500)
+    counts = feed.stream.select(F.col("record_key").alias("category"), F.col("record_offset").alias("cnt"))
+    for offset in (2, 3):
+        feed.deliver([record(offset, "a")])
+        job.run(counts)
+    job.run(counts)
+    assert rows(job.results(), "category", "cnt") == Counter([("a", 2), ("a", 3)])

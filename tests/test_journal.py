@@ -15,16 +15,17 @@ from weirline.sources.replay import by_arrival, by_offset, replay
 from weirline.streaming.clusters import ClusterSizeJob
 from weirline.streaming.drills import crash_in_next_batch
 from weirline.streaming.topics import TransformJob
+from weirline.streaming.windows import SuppressedCountJob, WatermarkCountJob
 
 
-class CrashAfterWriting(ClusterSizeJob):
+class CrashAfterWriting:
     def process(self, records, commit):
         super().process(records, commit)
         commit.flush()
         raise RuntimeError("crash")
 
 
-class CrashAfterCommitting(ClusterSizeJob):
+class CrashAfterCommitting:
     def handle_batch(self, batch, number):
         super().handle_batch(batch, number)
         raise RuntimeError("crash")
@@ -75,11 +76,22 @@ def test_a_crash_on_either_side_of_the_commit_counts_nothing_twice(folder, crash
     feed = Feed(folder)
     job = feed.run(ClusterSizeJob(folder), reports(0, 1))
     with pytest.raises(StreamingQueryException, match="crash"):
-        feed.run(crashing(folder), reports(1, 2))
+        feed.run(type("Crashing", (crashing, ClusterSizeJob), {})(folder), reports(1, 2))
     assert rows(job.results(), "cluster_size") == {(visible,): 1}
     assert rows(feed.run(job, reports(3)).results(), "cluster_size") == {(4,): 1}
 
 
+@pytest.mark.parametrize("crashing", [CrashAfterWriting, CrashAfterCommitting])
+@pytest.mark.parametrize("job_type", [WatermarkCountJob, SuppressedCountJob])
+def test_open_windows_survive_a_crash_on_either_side_of_the_commit(folder, job_type, crashing):
+    first, second, closing = (record(n, value=report("one"), at=at) for n, at in enumerate([100, 101, 109]))
+    feed = Feed(folder)
+    job = feed.run(job_type(folder), [first])
+    with pytest.raises(StreamingQueryException, match="crash"):
+        feed.run(type("Crashing", (crashing, job_type), {})(folder), [second])
+    assert rows(feed.run(job, [closing]).results(), "window_start_ms", "cnt") == {(100_000, 2): 1}
+
+
 def test_a_crash_drill_claims_a_batch_and_commits_nothing(folder):
     feed, job = Feed(folder), ClusterSizeJob(folder)
     crash_in_next_batch(job, feed.deliver(reports(0)))
@@ -89,7 +101,7 @@ def test_a_crash_drill_claims_a_batch_and_commits_nothing(folder):
 def test_copies_are_dropped_exactly_in_any_order_of_delivery(folder):
     deliveries = [[63, 64, 2**40], [0, 63, 63, -1], [2**40 + 1], [2**40 + 1, 127, -1, -64]]
     records = ([record(offset, arrived=0) for offset in offsets] for offsets in deliveries)
-    job = Feed(folder).run(TransformJob(folder, lambda batch: batch), *records, [record(63, partition=1)])
+    job = Feed(folder).run(TransformJob(folder), *records, [record(63, partition=1)])
     expected = [(0, offset) for offset in set().union(*deliveries)] + [(1, 63)]
     assert rows(job.results(), "partition_id", "record_offset") == Counter(expected)
 
@@ -102,7 +114,7 @@ def test_running_a_job_leaves_the_session_settings_alone(spark, folder):
 
 @pytest.mark.parametrize("cut, in_order", [(by_offset, sorted), (by_arrival, partial(sorted, reverse=True))])
 def test_a_replay_delivers_everything_in_order_and_removes_its_copy(spark, folder, cut, in_order):
-    job, delivered = TransformJob(folder, lambda batch: batch), []
+    job, delivered = TransformJob(folder), []
     for topic in replay(frame(spark, [record(n, arrived=-n) for n in range(30)]), cut, instalments=3):
         job.run(topic)
         delivered += in_order({offset for (offset,) in rows(job.results(), "record_offset")} - set(delivered))

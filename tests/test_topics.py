@@ -17,7 +17,7 @@ from weirline.sources.topics import FolderTopics
 from weirline.stops import StoppedAtRecord
 from weirline.streaming.deployment import Publisher
 from weirline.streaming.routing import BrokerRoutingJob
-from weirline.streaming.topics import ForEachJob, MergeTopicsJob, PeekJob, ResendFilterJob
+from weirline.streaming.topics import ForEachJob, PeekJob, ResendFilterJob, TransformJob
 
 
 def send(topics: FolderTopics, topic: str, *records) -> None:
@@ -45,7 +45,7 @@ def test_published_records_hold_their_messages_in_queue_order(spark, data_dir):
 
 @pytest.mark.parametrize("start, backlog", [("latest", []), ("earliest", [("a", 0)])])
 def test_a_start_position_is_chosen_once(folder, start, backlog):
-    topics, job = FolderTopics(folder / "topics"), MergeTopicsJob(folder / "job")
+    topics, job = FolderTopics(folder / "topics"), TransformJob(folder / "job")
     send(topics, "a", record(0))
     job.run(topics.subscribe(["a", "b"], "group", start))
     for topic, offset in [("a", 1), ("b", 0), ("other", 5)]:
@@ -99,3 +99,13 @@ def test_receipts_hold_the_error_of_a_failed_try_and_the_position_of_the_next(sp
     assert len({position[1:] for position in positions}) == positions.total() == outbox.count()
     expected = [receipt for one in positions for receipt in [(*one, None), (one[0], None, None, "topic is full")]]
     assert rows(publisher.receipts()) == Counter(expected)
+
+
+def test_redriven_letters_and_messages_share_a_topic_without_sharing_positions(spark, folder, odd_dir):
+    publisher = Publisher(folder)
+    publisher.publish(read_table(spark, odd_dir, "outbox_messages"))
+    publisher.redrive(read_table(spark, odd_dir, "dead_letters"))
+    origins = {(False, True), (True, False)}
+    published = publisher.published()
+    assert set(rows(published, *POSITION).values()) == {1}
+    assert rows(published.select(F.isnull("message_id"), F.isnull("letter_offset"))).keys() == origins

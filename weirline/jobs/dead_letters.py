@@ -9,8 +9,7 @@ from weirline.records import KEY_AND_VALUE, POSITION
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table
-from weirline.sources.topics import FolderTopics
-from weirline.streaming.deployment import redrive
+from weirline.streaming.deployment import Publisher
 from weirline.streaming.topics import TransformJob
 
 
@@ -29,12 +28,18 @@ def dead_letter_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dead_letter_redrive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Send dead letters that have no later replay back to the input topic, without their causes.
 
-    The redrive is run twice, and the second run sends nothing.
+    Each is reported under its dead-letter position. The redrive is run twice, and the second run sends nothing.
     """
-    letters, topics = read_table(spark, sf_dir, "dead_letters"), FolderTopics(run_folder(spark, "redrive"))
-    redrive(letters, topics)
-    names = F.concat_ws(",", F.col("headers")["header_key"]).alias("header_names")
-    return redrive(letters, topics).select(*POSITION, "topic", *KEY_AND_VALUE, names)
+    letters, publisher = read_table(spark, sf_dir, "dead_letters"), Publisher(run_folder(spark, "redrive"))
+    publisher.redrive(letters)
+    publisher.redrive(letters)
+    return publisher.published().select(
+        F.col("letter_partition").alias("partition_id"),
+        F.col("letter_offset").alias("record_offset"),
+        "topic",
+        *KEY_AND_VALUE,
+        F.concat_ws(",", F.col("headers")["header_key"]).alias("header_names"),
+    )
 
 
 def replay_chains(spark: SparkSession, sf_dir: str) -> DataFrame:

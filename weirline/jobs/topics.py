@@ -13,7 +13,7 @@ from weirline.sources.folders import run_folder
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table, stream_table, write_table
 from weirline.streaming.deployment import Publisher
-from weirline.streaming.topics import MergeTopicsJob, PeekJob, ResendFilterJob, TransformJob
+from weirline.streaming.topics import PeekJob, ResendFilterJob, TransformJob
 
 
 def publish_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def multi_topic_read(spark: SparkSession, sf_dir: str) -> DataFrame:
     def topic(table: str, name: str) -> DataFrame:
         return stream_table(spark, sf_dir, table).select(*RECORD_COLUMNS, F.lit(name).alias("topic"))
 
-    job = MergeTopicsJob(run_folder(spark, "merged-topics"))
+    job = TransformJob(run_folder(spark, "merged-topics"), partition_by=["topic"])
     job.run(topic("input_records", INPUT_TOPIC).union(topic("dead_letters", DEAD_LETTER_TOPIC)))
     return job.results().select(
         "topic",

@@ -7,6 +7,7 @@ from weirline.functions.headers import causes, last_cause, without_header
 from weirline.operators.payloads import with_category
 from weirline.records import CAUSE_HEADER, KEY_AND_VALUE, POSITION, RECORD_COLUMNS
 
+LETTER_POSITION = ("letter_partition", "letter_offset")
 CAUSE_LOG_FORMAT = "got error event - %s : %s : %s"
 
 
@@ -35,8 +36,12 @@ def cluster_letters(letters: DataFrame) -> DataFrame:
 
 
 def letters_to_redrive(letters: DataFrame) -> DataFrame:
-    """The letters that no later letter replays, as records without their cause headers."""
+    """The letters that no later letter replays, without their cause headers.
+
+    They are records to be placed anew, so their position becomes ``letter_partition`` and ``letter_offset``.
+    """
     replays = letters.where(F.col("prior_offset") < F.col("record_offset"))
     superseded = replays.select("partition_id", F.col("prior_offset").alias("record_offset")).distinct()
     current = letters.select(*RECORD_COLUMNS).distinct().join(superseded, list(POSITION), "left_anti")
-    return current.withColumn("headers", without_header("headers", CAUSE_HEADER))
+    moved = current.withColumnsRenamed(dict(zip(POSITION, LETTER_POSITION)))
+    return moved.withColumn("headers", without_header("headers", CAUSE_HEADER))

@@ -5,39 +5,37 @@ from pyspark.sql import functions as F
 
 from weirline.functions import payload
 from weirline.plans.joins import join_summaries
-from weirline.plans.ordering import time_order
+from weirline.plans.ordering import Ordering
 from weirline.plans.scans import numbered
 from weirline.plans.shapes import cut_lineage, plus
-from weirline.records import HEADERS_TYPE, POSITION
+from weirline.records import POSITION
 
 PARTITIONS = 16
-QUEUE_ORDER = ("queued_at", "message_id")
 
 
-def as_records(messages: DataFrame, partitions: int = PARTITIONS, published: DataFrame | None = None) -> DataFrame:
-    """Outbox messages as keyed JSON records, each with its ``message_id``.
-
-    Equal keys share a partition and messages without a key are spread over all. Offsets follow
-    the order of the queue and continue after those of the records already ``published``.
-    """
-    key = F.col("message_key")
-    spread = F.when(key.isNull(), F.xxhash64("message_id")).otherwise(F.xxhash64(key))
-    placed = messages.withColumn("partition_id", F.pmod(spread, F.lit(partitions)))
-    ends = None
-    if published is not None:
-        ends = published.groupBy("partition_id").agg((F.max("record_offset") + 1).alias("next_offset"))
-    return numbered(placed, ["partition_id"], time_order(messages, QUEUE_ORDER), "next_offset", ends).select(
+def as_records(messages: DataFrame) -> DataFrame:
+    """Outbox messages as keyed JSON records that keep their ``message_id`` and have no position yet."""
+    return messages.select(
         "message_id",
-        "partition_id",
-        (F.col("next_offset") - 1).alias("record_offset"),
         F.col("queued_at").alias("created_at"),
-        F.current_timestamp().alias("arrived_at"),
-        key.alias("record_key"),
+        F.col("message_key").alias("record_key"),
         payload.encode(F.col("category"), F.col("message_text")).alias("record_value"),
-        F.lit(None).cast(HEADERS_TYPE).alias("headers"),
     )
 
 
+def with_positions(records: DataFrame, order: Ordering, partitions: int, published: DataFrame) -> DataFrame:
+    """Place records in a topic, with offsets that follow ``order`` and continue after those ``published``.
+
+    Equal keys share a partition, and records without a key are spread over all.
+    """
+    key = F.col("record_key")
+    spread = F.when(key.isNull(), F.xxhash64(*order.keys)).otherwise(F.xxhash64(key))
+    placed = records.withColumn("partition_id", F.pmod(spread, F.lit(partitions)))
+    ends = published.groupBy("partition_id").agg((F.max("record_offset") + 1).alias("next_offset"))
+    appended = numbered(placed, ["partition_id"], order, "next_offset", ends)
+    return appended.withColumn("record_offset", F.col("next_offset") - 1).drop("next_offset")
+
+
 def summarize_receipts(receipts: DataFrame) -> DataFrame:
     """The offset range written per partition, and the failed sends per error message."""
     written = F.col("partition_id").isNotNull() & F.col("record_offset").isNotNull()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.text import decode_utf8
+from weirline.plans.shapes import plus
 from weirline.records import HEADERS_TYPE, RECORD_SCHEMA
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Journal
@@ -71,15 +72,17 @@ def to_broker(records: DataFrame) -> DataFrame:
 class FolderTopics:
     """Topics as one Parquet table partitioned by topic, created on first use.
 
-    A send is atomic across topics. Records keep the position that they are sent with.
+    A send is atomic across topics. Records keep the position that they are sent with,
+    and columns of ``schema`` that they lack are null.
     """
 
     def __init__(self, folder: Folder, schema: str = RECORD_SCHEMA):
         self.folder = folder
         self.journal = Journal(folder / "log")
         nothing = folder.spark.range(0).select(F.lit(None).cast(f"struct<{schema}, topic string>").alias("record"))
-        self.columns = nothing.select("record.*").columns
-        self.journal.open_with("records", nothing.select("record.*"), ["topic"])
+        self.no_records = nothing.select("record.*")
+        self.columns = self.no_records.columns
+        self.journal.open_with("records", self.no_records, ["topic"])
 
     def subscribe(self, names: Sequence[str], group: str, start: Start = "latest") -> DataFrame:
         streams = (self.journal.stream("records", topic=name).withColumn("topic", F.lit(name)) for name in names)
@@ -93,7 +96,7 @@ class FolderTopics:
 
     def send(self, records: DataFrame) -> None:
         with self.journal.commit() as commit:
-            commit.append("records", records.select(self.columns), ["topic"])
+            commit.append("records", plus(records, self.no_records.limit(0)).select(self.columns), ["topic"])
 
     def read(self, *names: str) -> DataFrame:
         """Everything sent so far, to the named topics or to any."""

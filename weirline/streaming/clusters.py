@@ -65,7 +65,7 @@ class LiveClusterJob(BufferedClusterJob):
 class PolledClusterJob(QuarantiningJob):
     """Clusters the payloads of each poll by category. Every input row is one poll."""
 
-    partition_columns = None
+    drops_copies = False
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return with_category(unbatch(records.withColumn("poll_size", F.array_size("polled_records")), "polled_records"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.operators.calls import Call
-from weirline.operators.dead_letters import cause_lines, letters_to_redrive
-from weirline.operators.publishing import PARTITIONS, as_records
+from weirline.operators.dead_letters import LETTER_POSITION, cause_lines, letters_to_redrive
+from weirline.operators.publishing import PARTITIONS, as_records, with_positions
+from weirline.plans.ordering import Ordering, time_order
+from weirline.plans.shapes import cut_lineage
 from weirline.records import INPUT_TOPIC, POSITION, RECORD_SCHEMA
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Journal
@@ -13,50 +15,55 @@ from weirline.sources.topics import FolderTopics
 from weirline.streaming.routing import RoutingJob
 from weirline.streaming.topics import TransformJob
 
+# Beside a record, the topic keeps the outbox message or the dead letter that it came from.
+_PUBLISHED_SCHEMA = f"message_id bigint, letter_partition bigint, letter_offset bigint, {RECORD_SCHEMA}"
+
 
 class Publisher:
-    """Publishes outbox messages to a topic, each of them once, and keeps a receipt for every try."""
+    """Appends outbox messages and redriven dead letters to a topic, each of them once."""
 
     def __init__(self, folder: Folder, topic: str = INPUT_TOPIC, partitions: int = PARTITIONS):
-        self.topics = FolderTopics(folder / "topics", f"message_id bigint, {RECORD_SCHEMA}")
+        self.topics = FolderTopics(folder / "topics", _PUBLISHED_SCHEMA)
         self.journal = Journal(folder / "receipts")
         self.topic = topic
         self.partitions = partitions
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages that the topic lacks, all or none. A failure is noted in their receipts and raised."""
-        unsent = messages.join(self.published(), "message_id", "left_anti")
+        unsent = as_records(messages).join(self.published(), "message_id", "left_anti")
         if unsent.isEmpty():
             return
         try:
-            records = as_records(unsent, self.partitions, self.published())
-            self.topics.send(records.withColumn("topic", F.lit(self.topic)))
+            self._append(unsent, time_order(unsent, ("created_at", "message_id")))
         except Exception as failure:
             self._write_receipts(unsent, str(failure).partition("\n")[0])
             raise
         self._write_receipts(unsent, None)
 
+    def redrive(self, letters: DataFrame) -> None:
+        """Send back, in arrival order, the dead letters that have no later replay and were not sent back before."""
+        unsent = cut_lineage(letters_to_redrive(letters).join(self.published(), list(LETTER_POSITION), "left_anti"))
+        if not unsent.isEmpty():
+            self._append(unsent, time_order(unsent, ("arrived_at", *LETTER_POSITION)))
+
     def published(self) -> DataFrame:
-        """The topic's records, each with its ``message_id``."""
+        """The topic's records."""
         return self.topics.read(self.topic)
 
     def receipts(self) -> DataFrame:
         """Per message and try, the position written or the ``error_message``."""
         return self.journal.read("receipts")
 
+    def _append(self, records: DataFrame, order: Ordering) -> None:
+        placed = with_positions(records, order, self.partitions, self.published())
+        self.topics.send(placed.withColumns({"arrived_at": F.current_timestamp(), "topic": F.lit(self.topic)}))
+
     def _write_receipts(self, tried: DataFrame, error: str | None) -> None:
         positions = tried.join(self.published(), "message_id", "left").select("message_id", *POSITION)
         with self.journal.commit() as commit:
             commit.append("receipts", positions.withColumn("error_message", F.lit(error).cast("string")))
 
 
-def redrive(letters: DataFrame, topics: FolderTopics, topic: str = INPUT_TOPIC) -> DataFrame:
-    """Send back the dead letters that have no later replay and were not sent back before."""
-    unsent = letters_to_redrive(letters).join(topics.read(topic), list(POSITION), "left_anti")
-    topics.send(unsent.withColumn("topic", F.lit(topic)))
-    return topics.read(topic)
-
-
 class Deployment:
     """A publisher, a router and a dead-letter monitor that keep all their data in one folder."""
 

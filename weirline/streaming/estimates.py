@@ -15,7 +15,7 @@ from weirline.streaming.job import StreamJob
 class AffectedKeysJob(StreamJob):
     """Estimates the distinct keys per category and window. Copies and order make no difference to a sketch."""
 
-    partition_columns = None
+    drops_copies = False
     SKETCHES = aggregating("sketches", WINDOW_KEY, F.hll_union_agg)
 
     def __init__(self, folder: Folder, windows: Windows = Windows(MINUTE_MS)):

@@ -1,6 +1,6 @@
 """The frame that all stream jobs share: drop copies, process a batch, commit it exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,8 +35,8 @@ class StreamJob:
     state, that can sort, and can spread one hot key over many tasks.
     """
 
-    partition_columns: Sequence[str] | None = ("partition_id",)
-    """With ``record_offset``, these identify a record. None if copies need not be dropped."""
+    drops_copies = True
+    """Whether :meth:`process` sees each position once. A job on several topics must keep the ``topic`` column."""
 
     def __init__(self, folder: Folder):
         self.checkpoint = folder / "checkpoint"
@@ -82,11 +82,11 @@ class StreamJob:
     def handle_batch(self, batch: DataFrame, number: int) -> None:
         """Process and commit a micro-batch, unless a batch of this number was committed before."""
         if self.journal.has_commit(number):
+            # Spark saves its own state, if the stream has any, only for a batch that was read to the end.
+            batch.write.format("noop").mode("append").save()
             return
         with self.journal.commit(number) as commit:
-            if self.partition_columns is not None:
-                batch = new_records(batch, self.partition_columns, commit)
-            self.process(batch, commit)
+            self.process(new_records(batch, commit) if self.drops_copies else batch, commit)
 
     def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(records).writeStream.foreachBatch(self.handle_batch)

@@ -5,8 +5,6 @@ records. Offsets are dense, so a bit per record is enough here. Even those bits
 a batch that lies above each partition's highest offset so far cannot repeat anything.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ SEEN = "seen_offsets"
 HIGHEST = "highest_offsets"
 
 
-def new_records(batch: DataFrame, partition: Sequence[str], commit: Commit) -> DataFrame:
+def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
     """The batch without copies and without records of earlier commits, cached for the commit."""
+    partition = [name for name in ("topic", "partition_id") if name in batch.columns]
     records = commit.share(batch.distinct())
     earlier = commit.journal.find(HIGHEST)
     ranges = plus(records.select(*partition, "record_offset", F.lit(None).cast("bigint").alias("highest")), earlier)

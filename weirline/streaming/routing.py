@@ -51,8 +51,6 @@ class BrokerRoutingJob(StreamJob):
     first, so that a fatal call stops the job before any record of its batch is sent.
     """
 
-    partition_columns = ("topic", "partition_id")
-
     def __init__(self, folder: Folder, topics: Topics, call: Call, routes: Routes = Routes()):
         super().__init__(folder)
         self.topics = topics

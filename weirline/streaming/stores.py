@@ -23,40 +23,42 @@ log = logging.getLogger(__name__)
 ENTRIES = Store("entries", stores.latest_entries)
 
 
-class LatestValueJob(StreamJob):
+class StoreJob(StreamJob):
+    """A job whose results are the entries of its stores."""
+
+    def load(self, entries: DataFrame) -> None:
+        """Start a new job from existing stores. Once the job has run, this does nothing."""
+        self.journal.open_with(ENTRIES.name, entries)
+
+    def results(self) -> DataFrame:
+        return stores.live_entries(self.journal.read(ENTRIES))
+
+
+class LatestValueJob(StoreJob):
     """Keeps each key's latest value; a null value deletes the key.
 
     The highest offset decides, so copies and input in any order are harmless.
     """
 
-    partition_columns = None
-
-    def load(self, entries: DataFrame) -> None:
-        """Start a new job from an existing store. Once the job has run, this does nothing."""
-        self.journal.open_with(ENTRIES.name, entries)
+    drops_copies = False
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         commit.upsert(ENTRIES, stores.latest_entries(stores.puts(records)))
 
-    def results(self) -> DataFrame:
-        """The entries of all stores."""
-        return stores.live_entries(self.journal.read(ENTRIES))
-
 
-class ErrorStoreJob(LatestValueJob):
+class ErrorStoreJob(StoreJob):
     """Keeps each key's latest value that failed recoverably. A fatal call stops the job."""
 
-    partition_columns = StreamJob.partition_columns
-
     def __init__(self, folder: Folder, call: Call):
         super().__init__(folder)
         self.call = call
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        super().process(stop_on_fatal(self.call(records)).where(F.col("outcome") == RECOVERABLE), commit)
+        failed = stop_on_fatal(self.call(records)).where(F.col("outcome") == RECOVERABLE)
+        commit.upsert(ENTRIES, stores.latest_entries(stores.puts(failed)))
 
 
-class RecoveryJob(ErrorStoreJob):
+class RecoveryJob(StoreJob):
     """Recovers failures into an error store, taking each partition alone and in offset order.
 
     A partition's first record lists and empties its store. A fatal call ends the partition's run
@@ -65,7 +67,8 @@ class RecoveryJob(ErrorStoreJob):
     """
 
     def __init__(self, folder: Folder, call: Call, start_no: int = 1):
-        super().__init__(folder, call)
+        super().__init__(folder)
+        self.call = call
         self.started, self.stopped = f"started_{start_no}", f"stopped_{start_no}"
         self.unreached, self.left_over = f"unreached_{start_no}", f"unreached_{start_no - 1}"
 

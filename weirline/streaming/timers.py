@@ -61,7 +61,7 @@ class WallClockTicketJob(StreamJob):
     reaches its single timer as one row per batch.
     """
 
-    partition_columns = None
+    drops_copies = False
 
     def __init__(self, folder: Folder, period_ms: int = TICKET_PERIOD_MS):
         super().__init__(folder)
@@ -90,7 +90,7 @@ class WallClockTicketJob(StreamJob):
 
 def _holds_no_state(query: StreamingQuery) -> bool:
     progress = query.lastProgress
-    return bool(progress and progress.stateOperators and progress.stateOperators[0].numRowsTotal == 0)
+    return progress is not None and not any(state.numRowsTotal for state in progress.stateOperators)
 
 
 def _arrival_clock(records: DataFrame) -> Column:

@@ -17,9 +17,14 @@ log = logging.getLogger(__name__)
 
 
 class TransformJob(StreamJob):
-    """Writes a stateless transform of every record exactly once, in folders ``partition_by``."""
-
-    def __init__(self, folder: Folder, transform: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()):
+    """Writes every record, or a transform of each batch, exactly once, in folders ``partition_by``."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        transform: Callable[[DataFrame], DataFrame] = lambda records: records,
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(folder)
         self.transform = transform
         self.partition_by = partition_by
@@ -32,15 +37,6 @@ class TransformJob(StreamJob):
         return self.journal.stream(RESULTS)
 
 
-class MergeTopicsJob(TransformJob):
-    """Lands a stream of several topics, in which the ``topic`` is part of a record's position."""
-
-    partition_columns = ("topic", "partition_id")
-
-    def __init__(self, folder: Folder):
-        super().__init__(folder, lambda records: records, ["topic"])
-
-
 class RekeyJob(QuarantiningJob):
     """Writes each record again under its category, with its original key saved in the payload."""
 
@@ -52,7 +48,7 @@ class RekeyJob(QuarantiningJob):
 class ResendFilterJob(StreamJob):
     """Passes on the first arrival of each send, however much later its copies come."""
 
-    partition_columns = None
+    drops_copies = False
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         sends = first_sends(records)
@@ -81,7 +77,7 @@ class ForEachJob(StreamJob):
 class PeekJob(StreamJob):
     """Copies every row unchanged and measures the rows while they are written, in the same pass."""
 
-    partition_columns = None
+    drops_copies = False
 
     def __init__(self, folder: Folder, metrics: Mapping[str, Column]):
         super().__init__(folder)

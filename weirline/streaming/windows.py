@@ -129,7 +129,7 @@ class WatermarkCountJob(StreamJob):
     record that stream time would and some late ones too, and in return sorts nothing.
     """
 
-    partition_columns = None
+    drops_copies = False
 
     def __init__(self, folder: Folder, windows: Windows = Windows()):
         super().__init__(folder)
