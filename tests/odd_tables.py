@@ -147,6 +147,17 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def split_tables(source: str, folder: Path, files: int) -> str:
+    """Copy every table as a folder of several files, so that copies of a row end up in different ones."""
+    for name in TYPES:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for number in range(files):
+            part = table.take(list(range(number, len(table), files)))
+            pq.write_table(part, folder / f"{name}.parquet" / f"part-{number}.parquet")
+    return str(folder)
+
+
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     records, letters, messages = odd_records(rng, 900), _letters(rng), _messages(rng)

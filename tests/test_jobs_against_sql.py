@@ -1,8 +1,11 @@
 """Every job that SQL can state returns exactly that, on the sample tables and on hostile ones."""
 
+import os
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import split_tables
 from weirline.jobs import (
     alerts,
     alerts_sql,
@@ -25,6 +28,8 @@ from weirline.jobs import (
     windows,
     windows_sql,
 )
+from weirline.session import defaulting
+from weirline.sources.tables import BATCH_BYTES_SETTING
 
 STATED_JOBS = {
     topics.send_receipt_report: topics_sql.SEND_RECEIPT_REPORT,
@@ -102,3 +107,22 @@ STATED_JOBS = {
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_returns_what_its_sql_states(spark, data_dir, job):
     assert assert_matches_sql(job(spark, data_dir), STATED_JOBS[job], data_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        clusters.cluster_sizes,
+        routing.failure_rate_windows,
+        stores.error_store,
+        stores.state_size,
+        topics.archive_topic,
+        topics.multi_topic_read,
+        topics.peek_metrics,
+        windows.late_records,
+    ],
+)
+def test_a_table_larger_than_a_micro_batch_gives_the_same_rows(spark, odd_dir, tmp_path, job):
+    half = os.path.getsize(f"{odd_dir}/input_records.parquet") // 2
+    with defaulting(spark, {BATCH_BYTES_SETTING: str(half)}):
+        assert_matches_sql(job(spark, split_tables(odd_dir, tmp_path, 3)), STATED_JOBS[job], odd_dir)

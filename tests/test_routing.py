@@ -94,7 +94,7 @@ def test_calling_again_pass_by_pass_ends_where_the_log_says(spark, odd_dir, outc
     log, records = recorded_calls(spark, odd_dir), read_records(spark, odd_dir, "record_value")
 
     def numbered_call(waiting):
-        failures = log.failures.withColumnRenamed("attempt", "calls")
+        failures = log.failures.distinct().withColumnRenamed("attempt", "calls")
         return waiting.join(failures, [*POSITION, "calls"], "left").fillna({"outcome": OK})
 
     at_once = log.first_non_fatal_call if outcome == FATAL else log.first_settled_call

@@ -43,10 +43,10 @@ def learn_failure_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learn_error_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group related dead letters across declared categories, and give each letter its group's ticket."""
-    worded = groups.with_words(read_table(spark, sf_dir, "dead_letters"))
-    letters = cut_lineage(worded.select(*POSITION, "category", "words").distinct())
+    described = groups.describe(read_table(spark, sf_dir, "dead_letters"))
+    letters = cut_lineage(described.select(*POSITION, "category", "words", "headline").distinct())
     folder = run_folder(spark, "error-groups")
-    grouped = write_table(groups.assign_groups(letters), folder / "letters")
+    grouped = write_table(groups.assign_groups(letters).drop("words"), folder / "letters")
     tickets = write_table(groups.tickets(grouped), folder / "tickets")
     return grouped.join(tickets, "group_id").select(*POSITION, "category", *tickets.columns)
 

@@ -11,7 +11,7 @@ from weirline.operators import hierarchy
 from weirline.operators.calls import OK, RECOVERABLE, CallLog
 from weirline.operators.payloads import with_category, with_message
 from weirline.operators.routing import Routes, fatal_stops, raise_if_stopped, route, with_reached
-from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, SUCCESS_TOPIC
+from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, POSITION_KEY, SUCCESS_TOPIC
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_records, read_table, stream_table, write_table
@@ -69,7 +69,8 @@ def fail_fast_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     positions = read_records(spark, sf_dir, *POSITION)
     stops = write_table(fatal_stops(calls.first_call(positions)), folder / "stops")
     reached = with_reached(read_table(spark, sf_dir, "input_records"), stops).where("reached").drop("reached")
-    routed = write_table(route(calls.first_call(reached.distinct())), folder / "topics", ["topic"])
+    called = calls.first_call(reached.dropDuplicates(list(POSITION_KEY)))
+    routed = write_table(route(called), folder / "topics", ["topic"])
     try:
         raise_if_stopped(stops)
     except StoppedAtRecord as stop:

@@ -1,57 +1,61 @@
 """Finding groups of related dead letters by what they say, whatever category they declare."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.headers import causes
+from weirline.functions.headers import causes, last_cause
 from weirline.learning.features import wording_id, words
+from weirline.operators.dead_letters import cause_pattern
 from weirline.operators.payloads import with_message
 from weirline.plans.joins import join_summaries
 from weirline.plans.shapes import cut_lineage
 
 GROUPS = 24
-HASHED_WORDS = 2**13
-TITLE_WORDS = 6
+HASHED_WORDS = 2**12
+ITERATIONS = 15
 
 
-def with_words(letters: DataFrame) -> DataFrame:
-    """Add ``category`` and the ``words`` of a letter's causes and message, or its raw value if it has none."""
-    text = F.concat_ws(" ", F.coalesce("message", "record_value"), causes("headers"))
-    return with_message(letters).withColumn("words", words(text)).drop("message")
+def describe(letters: DataFrame) -> DataFrame:
+    """Add ``category``, the ``words`` of the message and all causes, and a ``headline`` with its numbers masked.
+
+    A letter whose payload has no message is described by its raw value.
+    """
+    message = F.coalesce("message", "record_value")
+    description = {
+        "words": words(F.concat_ws(" ", message, causes("headers"))),
+        "headline": cause_pattern(F.concat_ws(" / ", message, last_cause("headers"))),
+    }
+    return with_message(letters).withColumns(description).drop("message")
 
 
 def assign_groups(letters: DataFrame, groups: int = GROUPS, seed: int = 0) -> DataFrame:
-    """Add ``group_id`` to letters that have ``words``, by k-means on the cosine of TF-IDF vectors.
+    """Add ``group_id`` to letters that have ``words``, by k-means on unit-length TF-IDF vectors.
 
     Letters with the same words are clustered as one weighted point, so the iterations
     cost what the distinct wordings cost, however often a failure repeats.
     """
-    letters = letters.withColumn("wording", wording_id())
-    wordings = letters.groupBy("wording", "words").agg(F.count("*").cast("double").alias("weight"))
-    wordings = cut_lineage(wordings)
+    worded = letters.withColumn("wording", wording_id())
+    wordings = cut_lineage(worded.groupBy("wording", "words").count())
     if len(wordings.take(2)) < 2:
-        return letters.withColumn("group_id", F.lit(0)).drop("wording")
-    hashed = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="present").transform(wordings)
-    weighted = IDF(inputCol="present", outputCol="rarity").fit(hashed).transform(hashed)
-    points = Normalizer(inputCol="rarity", outputCol="features").transform(weighted)
-    model = KMeans(k=groups, seed=seed, maxIter=15, weightCol="weight", predictionCol="group_id").fit(points)
-    assigned = model.transform(points).select("wording", "weight", "group_id")
-    return join_summaries(letters, assigned, ["wording"], "weight").drop("wording", "weight")
+        return letters.withColumn("group_id", F.lit(0))
+    stages = [
+        HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="present"),
+        IDF(inputCol="present", outputCol="rarity"),
+        Normalizer(inputCol="rarity", outputCol="features"),
+        KMeans(k=groups, seed=seed, maxIter=ITERATIONS, weightCol="count", predictionCol="group_id"),
+    ]
+    assigned = Pipeline(stages=stages).fit(wordings).transform(wordings).select("wording", "count", "group_id")
+    return join_summaries(worded, cut_lineage(assigned), ["wording"], "count").select(*letters.columns, "group_id")
 
 
 def tickets(grouped: DataFrame) -> DataFrame:
-    """One ticket per group: its size, how many declared categories it spans, and its commonest words as a title."""
-    uses = grouped.select("group_id", F.explode("words").alias("word")).groupBy("group_id", "word").count()
-    place = F.row_number().over(Window.partitionBy("group_id").orderBy(F.desc("count"), "word"))
-    titles = (
-        uses.withColumn("place", place)
-        .where(F.col("place") <= TITLE_WORDS)
-        .groupBy("group_id")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("title"))
-    )
+    """One ticket per group: its size, how many declared categories it spans, and its commonest headline."""
+    headlines = grouped.groupBy("group_id", "headline").count()
+    titles = headlines.groupBy("group_id").agg(F.max(F.struct("count", "headline"))["headline"].alias("title"))
     sizes = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_distinct("category").alias("category_count")
     )
-    return sizes.join(titles, "group_id", "left")
+    return sizes.join(titles, "group_id")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from weirline.operators.hierarchy import caught_classes
 from weirline.plans.groups import to_list
 from weirline.plans.shapes import cut_lineage, plus
-from weirline.records import KEY_AND_VALUE, POSITION
+from weirline.records import KEY_AND_VALUE, POSITION, POSITION_KEY
 
 Call = Callable[[DataFrame], DataFrame]
 
@@ -26,9 +26,6 @@ FATAL = "fatal"
 RECOVERABLE_BASES = ("IllegalStateException",)
 OUTCOME_COLUMNS = ("outcome", "result_value", "error_class", "error_message")
 
-# Sorting is fastest when the first key tells rows apart.
-_BY_POSITION = ["record_offset", "partition_id"]
-
 
 def try_map(
     records: DataFrame, function: Callable, result_type: str = "string", inputs: Sequence[str] = KEY_AND_VALUE
@@ -105,14 +102,14 @@ class CallLog:
         self.failures = (
             failures.where(F.col("attempt") >= 1)
             .select(*POSITION, "attempt", "error_class", "error_message")
-            .distinct()
             .join(caught, "error_class", "left")
             .fillna({"outcome": FATAL})
         )
 
     def first_call(self, records: DataFrame) -> DataFrame:
         """Each record's first call."""
-        return _with_outcomes(records, self.failures.where(F.col("attempt") == 1).drop("attempt"))
+        first_failures = self.failures.where(F.col("attempt") == 1).drop("attempt")
+        return _with_outcomes(records, first_failures.dropDuplicates(list(POSITION_KEY)))
 
     def first_non_fatal_call(self, records: DataFrame) -> DataFrame:
         """The call that decides a record when the job restarts after every fatal one."""
@@ -129,11 +126,11 @@ class CallLog:
         log stands in for any number of passes. ``is_last`` marks a record's last failure.
         """
         attempt, repeats = F.col("attempt"), F.col("outcome") == repeat_on
-        by_attempt = Window.partitionBy(*_BY_POSITION).orderBy("attempt")
+        by_attempt = Window.partitionBy(*POSITION_KEY).orderBy("attempt")
         earlier_repeats = F.count_if(repeats).over(by_attempt.rowsBetween(Window.unboundedPreceding, -1))
         next_fails_too = (F.lead(attempt).over(by_attempt) - 1).eqNullSafe(attempt)
         marks = {"reached": earlier_repeats == attempt - 1, "is_last": ~(repeats & next_fails_too)}
-        return self.failures.withColumns(marks).where("reached").drop("reached")
+        return self.failures.distinct().withColumns(marks).where("reached").drop("reached")
 
     def _repeated(self, records: DataFrame, repeat_on: str) -> DataFrame:
         """The deciding call's outcome, its number in ``calls``, and the ``last_error_class`` on the way."""
@@ -154,6 +151,6 @@ class CallLog:
 def _with_outcomes(records: DataFrame, failures: DataFrame) -> DataFrame:
     """The log needs only positions, so records may come without their values."""
     value = F.col("record_value") if "record_value" in records.columns else F.lit(None).cast("string")
-    called = records.join(failures, _BY_POSITION, "left").fillna({"outcome": OK})
+    called = records.join(failures, list(POSITION_KEY), "left").fillna({"outcome": OK})
     result = F.when(F.col("outcome") == OK, value).alias("result_value")
     return called.select(*records.columns, *failures.drop(*POSITION).columns, result)

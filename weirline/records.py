@@ -2,6 +2,8 @@
 
 # A position names one record of one topic. Rows with equal positions are copies.
 POSITION = ("partition_id", "record_offset")
+# The same columns for joins and sorts, which are fastest when the first key tells rows apart.
+POSITION_KEY = ("record_offset", "partition_id")
 ARRIVAL_ORDER = ("arrived_at", *POSITION)
 KEY_AND_VALUE = ("record_key", "record_value")
 TIMED_VALUES = (*ARRIVAL_ORDER, "created_at", "record_value")

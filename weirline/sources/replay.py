@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from weirline.plans.joins import broadcast_if_small
 from weirline.plans.ordering import quantile_cuts, with_bucket
 from weirline.sources.folders import scratch_folder
-from weirline.sources.tables import MICRO_BATCH_BYTES, read_table, stream_table, table_location
+from weirline.sources.tables import micro_batch_bytes, read_table, stream_table, table_location
+
+LEAST_RECORDS_PER_FILE = 16_000
 
 Cut = Callable[[DataFrame, int], DataFrame]
 
@@ -40,7 +42,7 @@ def replay_table(
 
     A table that needs only one is streamed in place, since jobs sort within a batch.
     """
-    instalments = 1 + max(restarts, table_location(spark, data_dir, name).size() // MICRO_BATCH_BYTES)
+    instalments = 1 + max(restarts, table_location(spark, data_dir, name).size() // micro_batch_bytes(spark))
     if instalments == 1:
         yield stream_table(spark, data_dir, name).select(*columns)
     else:
@@ -56,7 +58,10 @@ def replay(records: DataFrame, cut: Cut, instalments: int) -> Iterator[DataFrame
     spark = records.sparkSession
     with scratch_folder(spark, "replay") as folder:
         waiting, topic = folder / "waiting", folder / "topic"
-        cut(records, instalments).write.partitionBy("instalment").parquet(waiting.uri)
+        # Enough files that every core has a share of each instalment, even if the table is a single file.
+        per_file = max(LEAST_RECORDS_PER_FILE, records.count() // (instalments * spark.sparkContext.defaultParallelism))
+        writer = cut(records, instalments).write.option("maxRecordsPerFile", per_file)
+        writer.partitionBy("instalment").parquet(waiting.uri)
         if not waiting.glob("instalment=*"):
             records.write.parquet((waiting / "instalment=0").uri)
         stream = spark.readStream.schema(records.schema).parquet((topic / "*").uri)

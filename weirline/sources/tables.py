@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirline.records import HEADERS_TYPE, POSITION, RECORD_SCHEMA
+from weirline.records import HEADERS_TYPE, POSITION, POSITION_KEY, RECORD_SCHEMA
 from weirline.sources.folders import Folder
 from weirline.stops import reporting_stops
 
@@ -41,7 +41,13 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
 }
 
-MICRO_BATCH_BYTES = 256 * 2**30
+BATCH_BYTES_SETTING = "spark.weirline.microBatchBytes"
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
+
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """About how many bytes of a table go into one micro-batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -55,9 +61,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each record of the input topic once: its position and ``columns``, or all of it if none is named."""
+    """Each record of the input topic once: its position and ``columns``, or all of it if none is named.
+
+    The records come partitioned by position, so a join on it needs no further shuffle.
+    """
     records = read_table(spark, data_dir, "input_records")
-    return (records.select(*dict.fromkeys((*POSITION, *columns))) if columns else records).distinct()
+    wanted = records.select(*dict.fromkeys((*POSITION, *columns))) if columns else records
+    return wanted.dropDuplicates(list(POSITION_KEY))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +77,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if not table_location(spark, data_dir, name).exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", micro_batch_bytes(spark))
     # The file source takes a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -18,7 +18,7 @@ HIGHEST = "highest_offsets"
 def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
     """The batch without copies and without records of earlier commits, cached for the commit."""
     partition = [name for name in ("topic", "partition_id") if name in batch.columns]
-    records = commit.share(batch.distinct())
+    records = commit.share(batch.dropDuplicates(["record_offset", *partition]))
     earlier = commit.journal.find(HIGHEST)
     ranges = plus(records.select(*partition, "record_offset", F.lit(None).cast("bigint").alias("highest")), earlier)
     ranges = ranges.groupBy(*partition).agg(
