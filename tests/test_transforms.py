@@ -46,6 +46,7 @@ def test_headers_keep_their_order_and_repeats(spark):
 
 def test_decoding_replaces_each_maximal_malformed_sequence_and_otherwise_inverts_encoding(spark):
     rng = random.Random(0)
+    # Made-up byte strings, drawn from the values at which UTF-8 changes its rules.
     edge_bytes = bytes.fromhex("00417f808f909fa0bdbfc0c1c2dfe0e1ecedeeeff0f1f3f4f5ff")
     samples = [bytes(rng.choices(edge_bytes, k=rng.randrange(7))) for _ in range(5_000)]
     schema = "sent binary, key_bytes binary, value_bytes binary"

@@ -26,6 +26,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, or run one and show or write its result."""
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="weirline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

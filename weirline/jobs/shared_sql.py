@@ -10,20 +10,24 @@ _UTF8_UNIT = (
 
 
 def floor_to(number: str, step: int) -> str:
+    """The greatest multiple of ``step`` at or below the number."""
     return f"({number} - ({number} % {step} + {step}) % {step})"
 
 
 def ms(timestamp: str) -> str:
+    """Whole epoch milliseconds."""
     return f"({floor_to(f'epoch_us({timestamp})', 1000)} // 1000)"
 
 
 def utf8(blob: str) -> str:
+    """Bytes as text, with U+FFFD for each malformed sequence."""
     units = f"regexp_extract_all(hex({blob}), '{_UTF8_UNIT}')"
     repaired = f"array_to_string([coalesce(try(decode(unhex(unit))), chr(65533)) FOR unit IN {units}], '')"
     return f"coalesce(try(decode({blob})), {repaired})"
 
 
 def header_values(name: str) -> str:
+    """The values of the headers of that name."""
     return f"[h.header_value FOR h IN headers IF h.header_key = '{name}']"
 
 
@@ -33,6 +37,7 @@ def field(document: str, name: str) -> str:
 
 
 def text(json: str) -> str:
+    """The text of a JSON string, else null."""
     return f"CASE WHEN json_type({json}) = 'VARCHAR' THEN json_extract_string({json}, '$') END"
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions import payload
+from weirline.functions.text import prefixed
 from weirline.functions.times import HOUR_MS, SECOND_MS
 from weirline.operators import windows as windowing
 from weirline.operators.payloads import categorized
+from weirline.operators.publishing import as_records
 from weirline.operators.windows import HOLD_MS, WINDOW_KEY, Windows
 from weirline.plans.ordering import time_order
 from weirline.plans.shapes import cut_lineage
@@ -120,13 +121,10 @@ def grace_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def table_to_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode an ordinary event table as keyed JSON records and backfill its closed 4-hour counts."""
-    event_id = F.col("event_id").cast("string")
-    records = read_table(spark, sf_dir, "events").select(
-        F.concat(F.lit("k"), event_id).alias("record_key"),
-        payload.encode(F.col("event_type"), F.concat(F.lit("message_"), event_id)).alias("record_value"),
-        F.col("ts").alias("created_at"),
-    )
-    return windowing.backfill_counts(categorized(records.dropna(subset="created_at"), "created_at"), BACKFILL_WINDOWS)
+    events, event_id = read_table(spark, sf_dir, "events").dropna(subset="ts"), F.col("event_id").cast("string")
+    key, message = prefixed("k", event_id), prefixed("message_", event_id)
+    records = as_records(events, key, F.col("event_type"), message, F.col("ts"))
+    return windowing.backfill_counts(categorized(records, "created_at"), BACKFILL_WINDOWS)
 
 
 def _with_stream_time(spark: SparkSession, sf_dir: str, windows: Windows) -> DataFrame:

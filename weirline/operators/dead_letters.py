@@ -8,6 +8,8 @@ from weirline.operators.payloads import with_category
 from weirline.records import CAUSE_HEADER, KEY_AND_VALUE, POSITION, RECORD_COLUMNS
 
 LETTER_POSITION = ("letter_partition", "letter_offset")
+
+# The log line of one cause: the letter's key and value, and the cause.
 CAUSE_LOG_FORMAT = "got error event - %s : %s : %s"
 
 

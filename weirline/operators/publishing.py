@@ -1,6 +1,6 @@
 """Turning messages into positioned records, and accounting for what the broker confirmed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions import payload
@@ -13,14 +13,10 @@ from weirline.records import POSITION
 PARTITIONS = 16
 
 
-def as_records(messages: DataFrame) -> DataFrame:
-    """Outbox messages as keyed JSON records that keep their ``message_id`` and have no position yet."""
-    return messages.select(
-        "message_id",
-        F.col("queued_at").alias("created_at"),
-        F.col("message_key").alias("record_key"),
-        payload.encode(F.col("category"), F.col("message_text")).alias("record_value"),
-    )
+def as_records(rows: DataFrame, key: Column, category: Column, message: Column, created_at: Column) -> DataFrame:
+    """Make each row of any table a keyed JSON record, which has no position yet."""
+    value = payload.encode(category, message)
+    return rows.withColumns({"record_key": key, "record_value": value, "created_at": created_at})
 
 
 def with_positions(records: DataFrame, order: Ordering, partitions: int, published: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 Subclass :class:`Processor`, :class:`Transformer` or :class:`ValueTransformer`. State is a dict per
 *scope*, by default per partition and key. Scopes run in parallel, and the records of one scope
 stream past its state in order. Code that also defines ``merge`` lets a hot scope be split: its
-blocks run side by side from fresh states, which are then merged in order.
+blocks run side by side from fresh states, which are then merged in order. A transformer's ``process``
+then sees a record twice, so it must have no side effects.
+
+The column names ``state``, ``tick``, ``first_tick``, ``block`` and ``output`` are reserved.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

@@ -21,6 +21,8 @@ from weirline.records import ARRIVAL_ORDER
 
 WINDOW_KEY = ("category", "window_start_ms")
 HOLD_MS = 4 * SECOND_MS
+
+# The log line of an emitted count: category, window start, window end and count.
 COUNT_LOG_FORMAT = "********* %s: %d - %d: %d"
 
 
@@ -41,19 +43,24 @@ class Windows:
 
     @property
     def clock_scope(self) -> list[str]:
+        """The columns that select a record's clock."""
         return [] if self.shared_clock else ["category"]
 
     @property
     def lifetime_ms(self) -> int:
+        """From a window's start until it closes."""
         return self.size_ms + self.grace_ms
 
     def start(self) -> Column:
+        """The ``window_start_ms`` of a record."""
         return span_start("created_at", self.size_ms).alias("window_start_ms")
 
     def end(self) -> Column:
+        """The ``window_end_ms`` of a row that has a window start."""
         return (F.col("window_start_ms") + self.size_ms).alias("window_end_ms")
 
     def closes_at(self) -> Column:
+        """The stream time from which the row's window is closed."""
         return F.col("window_start_ms") + self.lifetime_ms
 
     def is_closed(self) -> Column:
@@ -152,6 +159,7 @@ def count_changes(timed: DataFrame, windows: Windows, order: Ordering, earlier:
 
 
 def count_log_line() -> Column:
+    """An emitted count as its ``log_line``."""
     return F.format_string(COUNT_LOG_FORMAT, *WINDOW_KEY, "window_end_ms", "cnt").alias("log_line")
 
 

@@ -16,7 +16,7 @@ from weirline.records import ARRIVAL_ORDER
 from weirline.session import shuffle_partitions
 
 BLOCK_BITS = 14
-TIME_BLOCKS_PER_TASK = 4
+TIME_BLOCKS_PER_TASK = 16
 MOST_TIME_BLOCKS = 8_192
 SAMPLES_PER_CUT = 200
 
@@ -79,7 +79,7 @@ def quantile_cuts(rows: DataFrame, number: Column, parts: int) -> tuple[int, ...
     numbers = rows.select(number.alias("number"))
     sample = numbers.sample(min(1.0, SAMPLES_PER_CUT * parts / max(1, numbers.count())), seed=0)
     shares = [part / parts for part in range(1, parts)]
-    quantiles = sample.approxQuantile("number", shares, min(0.01, 0.25 / parts))
+    quantiles = sample.approxQuantile("number", shares, min(0.01, 0.1 / parts))
     return tuple(sorted(set(map(int, quantiles))))
 
 

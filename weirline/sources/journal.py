@@ -63,6 +63,7 @@ class Journal:
         return self.commit_folder(number).exists()
 
     def last_number(self) -> int | None:
+        """The number of the newest commit, if there is one."""
         last = self.folder.last_match("commit=*")
         return last and int(last.name.removeprefix("commit="))
 
@@ -161,11 +162,13 @@ class Commit:
             write.result()
 
     def publish(self) -> None:
+        """Finish the writes and make them visible, by one rename."""
         self.flush()
         self._attempt.write_text(_INDEX_FILE, json.dumps(self._index))
         self._attempt.move_to(self.journal.commit_folder(self.number))
 
     def release(self) -> None:
+        """Drop what :meth:`share` cached."""
         for rows in reversed(self._shared):
             rows.unpersist()
 

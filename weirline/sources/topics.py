@@ -17,6 +17,8 @@ Start = Literal["earliest", "latest"]
 
 
 class Topics(Protocol):
+    """A place that holds named topics."""
+
     def subscribe(self, names: Sequence[str], group: str, start: Start = "latest") -> DataFrame:
         """One stream of the topics' records. ``start`` applies only the first time that ``group`` reads."""
 

@@ -30,7 +30,8 @@ class Publisher:
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages that the topic lacks, all or none. A failure is noted in their receipts and raised."""
-        unsent = as_records(messages).join(self.published(), "message_id", "left_anti")
+        records = as_records(messages, *map(F.col, ("message_key", "category", "message_text", "queued_at")))
+        unsent = records.join(self.published(), "message_id", "left_anti")
         if unsent.isEmpty():
             return
         try:
