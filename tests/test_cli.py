@@ -1,9 +1,22 @@
 """The command line."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.helpers import Feed, record, report, rows
 from weirline import cli
+from weirline.streaming.job import StreamJob
+
+
+@pytest.fixture(autouse=True)
+def use_the_test_session(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+
+
+def double(key, value):
+    return str(2 * int(value))
 
 
 def test_list_describes_every_job(capsys):
@@ -13,10 +26,38 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_run_writes_the_result_and_never_overwrites(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+def test_run_writes_the_result_and_never_overwrites(spark, sample_dir, tmp_path):
     command = ["run", "topic_listing", sample_dir, "--output", str(tmp_path / "topics")]
     cli.main(command)
     assert spark.read.parquet(command[-1]).count() > 0
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(command)
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cli.main(["run", "cluster_sizes", str(tmp_path)])
+
+
+def test_stream_continues_from_its_folder(folder):
+    feed = Feed(folder)
+    for offset, second in enumerate([100, 109]):
+        feed.deliver([record(offset, value=report("one"), at=second)])
+        cli.main(["stream", "suppressed-counts", str(feed.path), folder.uri])
+    assert rows(StreamJob(folder).results(), "window_start_ms", "cnt") == {(100_000, 1): 1}
+
+
+def test_stream_routes_by_a_named_function_and_exits_at_a_fatal_record(folder):
+    feed = Feed(folder)
+    command = ["stream", "routing", str(feed.path), folder.uri]
+    with pytest.raises(SystemExit, match="--call"):
+        cli.main(command)
+
+    command += ["--call", "tests.test_cli:double", "--recoverable", "builtins:ValueError"]
+    feed.deliver([record(0, value="21"), record(1, value="text")])
+    cli.main(command)
+    feed.deliver([record(2, value=None)])
+    with pytest.raises(SystemExit, match="offset 2: <TypeError>"):
+        cli.main([*command, "--every-ms", "100"])
+    routed = rows(StreamJob(folder).results(), "topic", "record_value")
+    assert routed == Counter([("success", "42"), ("myErrorTopic", "text")])

@@ -1,4 +1,4 @@
-"""Run a ready-made job from the command line."""
+"""Run a ready-made job on recorded tables, or keep a stream job running on a topic."""
 
 import argparse
 import importlib
@@ -10,7 +10,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from weirline import jobs
+from weirline.operators.calls import python_call
+from weirline.records import RECORD_SCHEMA
 from weirline.session import build_session
+from weirline.sources.folders import Folder
+from weirline.sources.topics import KafkaTopics
+from weirline.stops import StoppedAtRecord, reporting_stops
+from weirline.streaming import clusters, routing, stores, timers, topics, windows
+
+STREAM_JOBS = {
+    "suppressed-counts": windows.SuppressedCountJob,
+    "closed-counts": windows.ClosedWindowJob,
+    "watermark-counts": windows.WatermarkCountJob,
+    "clusters": clusters.BufferedClusterJob,
+    "live-clusters": clusters.LiveClusterJob,
+    "tickets": timers.TicketJob,
+    "silences": timers.SilenceJob,
+    "rekey": topics.RekeyJob,
+    "counter": stores.CounterJob,
+    "latest-values": stores.LatestValueJob,
+}
+CALLING_JOBS = {"routing": routing.RoutingJob, "recovery": stores.RecoveryJob, "error-store": stores.ErrorStoreJob}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -26,27 +46,72 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or write its result."""
-    known = available_jobs()
+    """Carry out one command. A job that stops at a record exits with that record's position."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("weirline").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except StoppedAtRecord as stop:
+        raise SystemExit(str(stop)) from stop
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirline", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and what it does")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(known), metavar="job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name every ready-made job and what it does").set_defaults(command=_list)
+
+    run = commands.add_parser("run", help="run a ready-made job on recorded tables")
+    run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("tables", help="the folder that holds the Parquet tables")
     run.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-    run.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
-    options = parser.parse_args(arguments)
+    run.set_defaults(command=_run)
 
-    if options.command == "list":
-        for name, job in known.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    stream = commands.add_parser("stream", help="run a stream job on a topic, from where it last stopped")
+    stream.add_argument("job", choices=STREAM_JOBS | CALLING_JOBS)
+    stream.add_argument("topic", help="a folder that receives Parquet files of records, or a topic on --servers")
+    stream.add_argument("folder", help="where the job keeps its position, state and results")
+    stream.add_argument("--servers", help="the addresses of a broker")
+    stream.add_argument("--every-ms", type=int, help="keep running with this batch period; without it, catch up once")
+    stream.add_argument("--call", type=pkgutil.resolve_name, help="module:function of a key and a value")
+    stream.add_argument("--recoverable", type=pkgutil.resolve_name, nargs="+", default=[], help="module:Exception")
+    stream.set_defaults(command=_stream)
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("weirline").setLevel(logging.INFO)
-    result = known[options.job](build_session(options.master), options.tables)
+    for command in (run, stream):
+        command.add_argument("--master", help="a Spark master URL; leave it out under spark-submit")
+    return parser
+
+
+def _list(_options: argparse.Namespace) -> None:
+    for name, job in available_jobs().items():
+        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    result = available_jobs()[options.job](build_session(options.master), options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=80)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    if (options.job in CALLING_JOBS) != (options.call is not None):
+        raise SystemExit(f"--call is needed for exactly these jobs: {', '.join(CALLING_JOBS)}")
+    spark = build_session(options.master)
+    folder = Folder(spark, options.folder)
+    if options.call:
+        job = CALLING_JOBS[options.job](folder, python_call(options.call, options.recoverable))
+    else:
+        job = STREAM_JOBS[options.job](folder)
+
+    if options.servers:
+        records = KafkaTopics(spark, options.servers).subscribe([options.topic], options.job)
+    else:
+        records = spark.readStream.schema(RECORD_SCHEMA).parquet(options.topic)
+
+    if options.every_ms is None:
+        job.run(records)
+    else:
+        with reporting_stops():
+            job.start(records, options.every_ms).awaitTermination()
