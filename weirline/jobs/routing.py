@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from weirline.functions.headers import header_count, last_cause
 from weirline.operators import hierarchy
-from weirline.operators.calls import OK, RECOVERABLE, CallLog
+from weirline.operators.call_log import CallLog
+from weirline.operators.calls import OK, RECOVERABLE
 from weirline.operators.payloads import with_category, with_message
 from weirline.operators.routing import Routes, fatal_stops, raise_if_stopped, route, with_reached
 from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, POSITION_KEY, SUCCESS_TOPIC
@@ -28,7 +29,7 @@ STAND_IN_FAILURE_SHARE = 0.33
 
 def recorded_calls(spark: SparkSession, sf_dir: str) -> CallLog:
     """The application's calls for the input topic, as its failure log tells them."""
-    return CallLog(read_table(spark, sf_dir, "call_failures"), read_table(spark, sf_dir, "error_classes"))
+    return CallLog.classify(read_table(spark, sf_dir, "call_failures"), read_table(spark, sf_dir, "error_classes"))
 
 
 def classify_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def error_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "routing")
     routed = _route_with_restart(
         replay_table(spark, sf_dir, "input_records", restarts=1),
-        RoutingJob(folder, calls.first_call),
-        RoutingJob(folder, calls.first_non_fatal_call),
+        RoutingJob(folder, calls.per_batch(CallLog.first_call)),
+        RoutingJob(folder, calls.per_batch(CallLog.first_non_fatal_call)),
     )
     return _routing_report(routed)
 
@@ -53,8 +54,8 @@ def poison_record_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "poison-resume")
     routed = _route_with_restart(
         replay_table(spark, sf_dir, "input_records", restarts=1),
-        RoutingJob(folder, calls.first_call),
-        RoutingJob(folder, calls.first_call, Routes(dead_letter_fatal=True)),
+        RoutingJob(folder, calls.per_batch(CallLog.first_call)),
+        RoutingJob(folder, calls.per_batch(CallLog.first_call), Routes(dead_letter_fatal=True)),
     )
     return routed.groupBy("partition_id", "outcome", "topic").agg(
         F.count("*").alias("record_count"),
@@ -136,9 +137,9 @@ def broker_topic_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     This runs on ``FolderTopics`` and so needs no broker. For a live one, give the same job ``KafkaTopics``.
     """
-    folder = run_folder(spark, "topic-routing")
+    calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "topic-routing")
     topics = FolderTopics(folder / "topics")
-    job = BrokerRoutingJob(folder / "router", topics, recorded_calls(spark, sf_dir).first_non_fatal_call)
+    job = BrokerRoutingJob(folder / "router", topics, calls.per_batch(CallLog.first_non_fatal_call))
     subscription = topics.subscribe([INPUT_TOPIC], "router", "latest")
     topics.send(read_table(spark, sf_dir, "input_records").withColumn("topic", F.lit(INPUT_TOPIC)))
     job.run(subscription)
@@ -147,7 +148,8 @@ def broker_topic_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def failure_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each category's share of failed first calls per minute of record time."""
-    job = FailureRateJob(run_folder(spark, "failure-rates"), recorded_calls(spark, sf_dir).first_call)
+    call = recorded_calls(spark, sf_dir).per_batch(CallLog.first_call)
+    job = FailureRateJob(run_folder(spark, "failure-rates"), call)
     job.run(stream_table(spark, sf_dir, "input_records").select(*POSITION, "created_at", "record_value"))
     return job.results()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weirline.jobs.routing import recorded_calls
 from weirline.operators import recovery
+from weirline.operators.call_log import CallLog
 from weirline.operators.calls import FATAL
 from weirline.operators.stores import saved_store
 from weirline.records import KEY_AND_VALUE, POSITION
@@ -50,14 +51,15 @@ def stateful_counter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each key's latest recoverably failed value in a store, in place of a dead-letter topic."""
-    job = ErrorStoreJob(run_folder(spark, "error-store"), recorded_calls(spark, sf_dir).first_non_fatal_call)
+    call = recorded_calls(spark, sf_dir).per_batch(CallLog.first_non_fatal_call)
+    job = ErrorStoreJob(run_folder(spark, "error-store"), call)
     job.run(stream_table(spark, sf_dir, "input_records").select(*POSITION, *KEY_AND_VALUE))
     return job.results()
 
 
 def recovery_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover known failures into the error stores. Any other failure rolls back and ends its partition's run."""
-    job = RecoveryJob(run_folder(spark, "recovery"), recorded_calls(spark, sf_dir).first_call)
+    job = RecoveryJob(run_folder(spark, "recovery"), recorded_calls(spark, sf_dir).per_batch(CallLog.first_call))
     job.load(saved_store(read_table(spark, sf_dir, "stored_entries"), ERROR_STORE))
     job.run_after_each(_in_offset_order(spark, sf_dir))
     return job.results()

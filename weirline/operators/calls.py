@@ -2,28 +2,26 @@
 
 A *call* is a function from records to the same records with four more columns: ``outcome``
 (``ok``, ``recoverable`` or ``fatal``), ``result_value``, ``error_class`` and ``error_message``.
-The routing and recovery jobs take any call: live Python code, or a log of past calls.
+The routing and recovery jobs take any call: live Python code, or a ``CallLog`` of past calls.
 """
 
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from weirline.operators.hierarchy import caught_classes
 from weirline.plans.groups import to_list
 from weirline.plans.shapes import cut_lineage, plus
-from weirline.records import KEY_AND_VALUE, POSITION, POSITION_KEY
+from weirline.records import KEY_AND_VALUE
 
 Call = Callable[[DataFrame], DataFrame]
 
 OK = "ok"
 RECOVERABLE = "recoverable"
 FATAL = "fatal"
-RECOVERABLE_BASES = ("IllegalStateException",)
 OUTCOME_COLUMNS = ("outcome", "result_value", "error_class", "error_message")
 
 
@@ -88,69 +86,3 @@ def repeating(call: Call, outcome: str) -> Call:
         return settled
 
     return repeat
-
-
-class CallLog:
-    """Calls replayed from a log of failures. A call that the log lacks succeeded and returned its input.
-
-    ``failures`` has a position, ``attempt``, ``error_class`` and ``error_message``. A failure is
-    recoverable if its class is one of ``recoverable`` or descends from one in ``classes``.
-    """
-
-    def __init__(self, failures: DataFrame, classes: DataFrame, recoverable: Sequence[str] = RECOVERABLE_BASES):
-        caught = caught_classes(classes, recoverable).withColumn("outcome", F.lit(RECOVERABLE))
-        self.failures = (
-            failures.where(F.col("attempt") >= 1)
-            .select(*POSITION, "attempt", "error_class", "error_message")
-            .join(caught, "error_class", "left")
-            .fillna({"outcome": FATAL})
-        )
-
-    def first_call(self, records: DataFrame) -> DataFrame:
-        """Each record's first call."""
-        first_failures = self.failures.where(F.col("attempt") == 1).drop("attempt")
-        return _with_outcomes(records, first_failures.dropDuplicates(list(POSITION_KEY)))
-
-    def first_non_fatal_call(self, records: DataFrame) -> DataFrame:
-        """The call that decides a record when the job restarts after every fatal one."""
-        return self._repeated(records, FATAL)
-
-    def first_settled_call(self, records: DataFrame) -> DataFrame:
-        """The call that decides a record when recoverable failures are retried without limit."""
-        return self._repeated(records, RECOVERABLE)
-
-    def failures_met(self, repeat_on: str) -> DataFrame:
-        """The failures that really happen if a record is called again only after outcome ``repeat_on``.
-
-        Attempt n is reached exactly if n - 1 earlier attempts had that outcome, so one sort of the
-        log stands in for any number of passes. ``is_last`` marks a record's last failure.
-        """
-        attempt, repeats = F.col("attempt"), F.col("outcome") == repeat_on
-        by_attempt = Window.partitionBy(*POSITION_KEY).orderBy("attempt")
-        earlier_repeats = F.count_if(repeats).over(by_attempt.rowsBetween(Window.unboundedPreceding, -1))
-        next_fails_too = (F.lead(attempt).over(by_attempt) - 1).eqNullSafe(attempt)
-        marks = {"reached": earlier_repeats == attempt - 1, "is_last": ~(repeats & next_fails_too)}
-        return self.failures.distinct().withColumns(marks).where("reached").drop("reached")
-
-    def _repeated(self, records: DataFrame, repeat_on: str) -> DataFrame:
-        """The deciding call's outcome, its number in ``calls``, and the ``last_error_class`` on the way."""
-        decides = F.col("outcome") != repeat_on
-        last_failures = (
-            self.failures_met(repeat_on)
-            .where("is_last")
-            .select(
-                *POSITION,
-                *(F.when(decides, F.col(name)).alias(name) for name in ("outcome", "error_class", "error_message")),
-                F.when(decides, F.col("attempt")).otherwise(F.col("attempt") + 1).alias("calls"),
-                F.col("error_class").alias("last_error_class"),
-            )
-        )
-        return _with_outcomes(records, last_failures).fillna({"calls": 1})
-
-
-def _with_outcomes(records: DataFrame, failures: DataFrame) -> DataFrame:
-    """The log needs only positions, so records may come without their values."""
-    value = F.col("record_value") if "record_value" in records.columns else F.lit(None).cast("string")
-    called = records.join(failures, list(POSITION_KEY), "left").fillna({"outcome": OK})
-    result = F.when(F.col("outcome") == OK, value).alias("result_value")
-    return called.select(*records.columns, *failures.drop(*POSITION).columns, result)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.records import HEADERS_TYPE, POSITION, POSITION_KEY, RECORD_SCHEMA
+from weirline.session import shuffle_partitions
 from weirline.sources.folders import Folder
 from weirline.stops import reporting_stops
 
@@ -42,12 +43,12 @@ SCHEMAS = {
 }
 
 BATCH_BYTES_SETTING = "spark.weirline.microBatchBytes"
-DEFAULT_BATCH_BYTES = 256 * 2**30
+BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
 def micro_batch_bytes(spark: SparkSession) -> int:
-    """About how many bytes of a table go into one micro-batch."""
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    """About how many bytes of a table go into one micro-batch. By default that grows with the shuffle's width."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES_PER_TASK * shuffle_partitions(spark))))
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:

@@ -1,7 +1,7 @@
 """Dropping records that a job has handled before, exactly and without a time limit.
 
-Spark's ``dropDuplicates`` needs a state entry per record, or a watermark that discards slow
-records. Offsets are dense, so a bit per record is enough here. Even those bits are rarely read:
+On a stream, Spark's ``dropDuplicates`` needs a state entry per record, or a watermark that discards
+slow records. Offsets are dense, so a bit per record is enough here. Even those bits are rarely read:
 a batch that lies above each partition's highest offset so far cannot repeat anything.
 """
 
@@ -18,22 +18,33 @@ HIGHEST = "highest_offsets"
 def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
     """The batch without copies and without records of earlier commits, cached for the commit."""
     partition = [name for name in ("topic", "partition_id") if name in batch.columns]
+    word_key = [*partition, "word"]
+
+    def merged(bitmaps: DataFrame) -> DataFrame:
+        return bitmaps.groupBy(*word_key).agg(F.bit_or("bits").alias("bits"))
+
     records = commit.share(batch.dropDuplicates(["record_offset", *partition]))
+    bits = records.select(*partition, _word(), _bit().alias("bits"))
+    if not _reaches_back(records, partition, commit):
+        commit.append(SEEN, merged(bits))
+        return records
+
+    seen = commit.share(merged(commit.journal.read(SEEN)))
+    commit.replace(SEEN, merged(plus(bits, seen)))
+    unseen = F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0
+    return commit.share(records.select("*", _word()).join(seen, word_key, "left").where(unseen).select(batch.columns))
+
+
+def _reaches_back(records: DataFrame, partition: list[str], commit: Commit) -> bool:
+    """Save each partition's new highest offset, and tell whether any record lies at or below the old one."""
     earlier = commit.journal.find(HIGHEST)
-    ranges = plus(records.select(*partition, "record_offset", F.lit(None).cast("bigint").alias("highest")), earlier)
-    ranges = ranges.groupBy(*partition).agg(
+    offsets = plus(records.select(*partition, "record_offset", F.lit(None).cast("bigint").alias("highest")), earlier)
+    ranges = offsets.groupBy(*partition).agg(
         (F.min("record_offset") <= F.max("highest")).alias("reaches_back"),
         F.max(F.coalesce("record_offset", "highest")).alias("highest"),
     )
     commit.replace(HIGHEST, ranges.drop("reaches_back"))
-    commit.append(SEEN, records.groupBy(*partition, _word()).agg(F.bit_or(_bit()).alias("bits")))
-    if earlier is None or ranges.where("reaches_back").isEmpty():
-        return records
-
-    word_key = [*partition, "word"]
-    seen = commit.journal.read(SEEN).groupBy(*word_key).agg(F.bit_or("bits").alias("bits"))
-    unseen = F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0
-    return commit.share(records.select("*", _word()).join(seen, word_key, "left").where(unseen).select(batch.columns))
+    return earlier is not None and not ranges.where("reaches_back").isEmpty()
 
 
 def _word() -> Column:
