@@ -30,12 +30,12 @@ class Publisher:
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages that the topic lacks, all or none. A failure is noted in their receipts and raised."""
-        records = as_records(messages, *map(F.col, ("message_key", "category", "message_text", "queued_at")))
-        unsent = records.join(self.published(), "message_id", "left_anti")
+        unsent = cut_lineage(messages.join(self.published(), "message_id", "left_anti"))
         if unsent.isEmpty():
             return
+        records = as_records(unsent, *map(F.col, ("message_key", "category", "message_text", "queued_at")))
         try:
-            self._append(unsent, time_order(unsent, ("created_at", "message_id")))
+            self._append(records, time_order(unsent, ("queued_at", "message_id")))
         except Exception as failure:
             self._write_receipts(unsent, str(failure).partition("\n")[0])
             raise
