@@ -12,7 +12,8 @@ from tests.models import category_of, in_arrival_order, load_records
 from weirline.jobs import alerts_sql
 from weirline.jobs.alerts import live_timer_tickets
 from weirline.operators.alerts import spikes
-from weirline.streaming.timers import SilenceJob, TicketJob, WallClockTicketJob
+from weirline.streaming.timers import SilenceJob, TicketJob
+from weirline.streaming.wall_clock import WallClockTicketJob
 
 
 def arrivals(*seconds_and_categories) -> list:

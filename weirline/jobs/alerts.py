@@ -9,8 +9,9 @@ from weirline.records import ARRIVAL_ORDER, POSITION, TIMED_VALUES
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table, stream_table
-from weirline.streaming.timers import SilenceJob, TicketJob, WallClockTicketJob
+from weirline.streaming.timers import SilenceJob, TicketJob
 from weirline.streaming.topics import TransformJob
+from weirline.streaming.wall_clock import WallClockTicketJob
 
 
 def timer_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:

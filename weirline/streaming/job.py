@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirline.session import defaulting, is_local
 from weirline.sources.folders import Folder
@@ -91,12 +91,17 @@ class StreamJob:
 
     def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(records).writeStream.foreachBatch(self.handle_batch)
-        spark, settings = records.sparkSession, dict(STREAM_SETTINGS)
-        if is_local(spark):
-            # Spark's own state is never coalesced, and its default of 200 stores swamps one machine.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with defaulting(spark, settings):
-            return writer.option("checkpointLocation", self.checkpoint.uri).trigger(**trigger).start()
+        return start_query(writer.trigger(**trigger), self.checkpoint)
+
+
+def start_query(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
+    """Start a stream from its checkpoint, with ``STREAM_SETTINGS`` wherever the session has none of its own."""
+    spark, settings = checkpoint.spark, dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Spark's own state is never coalesced, and its default of 200 stores swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaulting(spark, settings):
+        return writer.option("checkpointLocation", checkpoint.uri).start()
 
 
 def wait_until(query: StreamingQuery, done: Callable[[], bool]) -> None:

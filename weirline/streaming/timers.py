@@ -1,24 +1,17 @@
-"""Stream jobs driven by timers, on recorded arrival times or on the wall clock."""
+"""Stream jobs driven by timers on the clock of arrival times. Input must be delivered in arrival order."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from weirline.functions.times import MINUTE_MS, SECOND_MS, span_start
 from weirline.operators.alerts import last_arrivals
 from weirline.plans.shapes import plus
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
-from weirline.streaming.job import RESULTS, StreamJob, wait_until
+from weirline.streaming.job import RESULTS
 from weirline.streaming.quarantine import CategoryJob
 
 TICKET_PERIOD_MS = 5 * SECOND_MS
-TIMER_CHECK_MS = 500
 
 
 class TicketJob(CategoryJob):
@@ -54,62 +47,6 @@ class SilenceJob(CategoryJob):
         commit.replace("watched", watched.where(~overdue.eqNullSafe(True)))
 
 
-class WallClockTicketJob(StreamJob):
-    """Raises tickets from Spark's processing-time timers, which also fire while no records arrive.
-
-    The input is a stream of partial counts, ``category`` and ``cnt``, so that a hot category
-    reaches its single timer as one row per batch.
-    """
-
-    drops_copies = False
-
-    def __init__(self, folder: Folder, period_ms: int = TICKET_PERIOD_MS):
-        super().__init__(folder)
-        self.period_ms = period_ms
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return records.groupBy("category").applyInPandasWithState(
-            partial(_count_until_firing, self.period_ms),
-            "category string, fired_ms bigint, cnt bigint",
-            "due_ms bigint, cnt bigint",
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
-        )
-
-    def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.append(RESULTS, records)
-
-    def run(self, records: DataFrame) -> None:
-        """Take what the stream has gained, and stop once the timers have turned all of it into tickets."""
-        query = self.start(records, TIMER_CHECK_MS)
-        try:
-            wait_until(query, lambda: _holds_no_state(query))
-        finally:
-            query.stop()
-
-
-def _holds_no_state(query: StreamingQuery) -> bool:
-    progress = query.lastProgress
-    return progress is not None and not any(state.numRowsTotal for state in progress.stateOperators)
-
-
 def _arrival_clock(records: DataFrame) -> Column:
     """The latest arrival of a batch; null for an empty batch, which fires nothing."""
     return F.lit(records.agg(F.unix_millis(F.max("arrived_at"))).first()[0]).cast("bigint")
-
-
-def _count_until_firing(
-    period_ms: int, key: tuple, counts: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    now = state.getCurrentProcessingTimeMs()
-    due, count = state.getOption or (now, 0)
-    if due <= now:
-        if count:
-            yield pd.DataFrame({"category": key, "fired_ms": [due], "cnt": [count]})
-        due, count = (now // period_ms + 1) * period_ms, 0
-    count += sum(int(part["cnt"].sum()) for part in counts)
-    if count:
-        state.update((due, count))
-        state.setTimeoutDuration(due - now)
-    else:
-        state.remove()
