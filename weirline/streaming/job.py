@@ -1,6 +1,6 @@
 """The frame that all stream jobs share: drop copies, process a batch, commit it exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -91,12 +91,12 @@ class StreamJob:
 
     def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(records).writeStream.foreachBatch(self.handle_batch)
-        return start_query(writer.trigger(**trigger), self.checkpoint)
+        return start_query(writer.trigger(**trigger), self.checkpoint, STREAM_SETTINGS)
 
 
-def start_query(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
-    """Start a stream from its checkpoint, with ``STREAM_SETTINGS`` wherever the session has none of its own."""
-    spark, settings = checkpoint.spark, dict(STREAM_SETTINGS)
+def start_query(writer: DataStreamWriter, checkpoint: Folder, defaults: Mapping[str, str]) -> StreamingQuery:
+    """Start a stream from its checkpoint, with ``defaults`` wherever the session has no setting of its own."""
+    spark, settings = checkpoint.spark, dict(defaults)
     if is_local(spark):
         # Spark's own state is never coalesced, and its default of 200 stores swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -39,7 +39,8 @@ class WallClockTicketJob:
             GroupStateTimeout.ProcessingTimeTimeout,
         )
         writer = tickets.writeStream.format("parquet").option("path", self.tickets.uri)
-        return start_query(writer.trigger(processingTime=f"{every_ms} milliseconds"), self.checkpoint)
+        # One row per category fits Spark's default in-memory state, so RocksDB is not asked for.
+        return start_query(writer.trigger(processingTime=f"{every_ms} milliseconds"), self.checkpoint, defaults={})
 
     def run(self, counts: DataFrame) -> None:
         """Take what the stream has gained, and stop once the timers have turned all of it into tickets."""
