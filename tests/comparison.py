@@ -1,16 +1,16 @@
 """Comparing Spark results with DuckDB statements over the same Parquet tables."""
 
+from pathlib import Path
+
 import duckdb
 from pyspark.sql import DataFrame
 
-from weirline.sources.tables import SCHEMAS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per table."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(table)).create_view(table.stem)
     return database
 
 

@@ -87,4 +87,5 @@ def write_table(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (
     """Write a new table and return it as stored. Fails if the folder exists."""
     with reporting_stops():
         rows.write.partitionBy(*partition_by).parquet(folder.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri).select(*rows.columns)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri).select(*quoted)
