@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from weirline.llm.arrays import gathered, offsets
+from weirline.llm.arrays import expand, gathered, offsets
 
 # Token 0 ends a text. As an input, with a blank state, it starts one.
 END = 0
