@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import expand, offsets, run_starts, text_chunks
+from weirline.llm.arrays import offsets, run_starts, text_chunks
 from weirline.plans.shapes import cut_lineage
 
 SAMPLE_ROWS = 10_000
@@ -36,10 +36,11 @@ class Indicators(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
-    def take(self, rows: np.ndarray) -> "Indicators":
-        sizes = self.sizes()[rows]
-        which, place = expand(sizes)
-        return Indicators(offsets(sizes), self.columns[self.bounds[rows][which] + place], self.width)
+    def only(self, columns: np.ndarray) -> "Indicators":
+        """These distinct columns alone, numbered anew in the given order."""
+        numbers = pd.Index(columns).get_indexer(self.columns)
+        kept = np.flatnonzero(numbers >= 0)
+        return Indicators(np.searchsorted(kept, self.bounds), numbers[kept], len(columns))
 
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """Per row, the sum of the values of its columns."""
@@ -104,11 +105,9 @@ def draw_sample(
     lists = table["terms"].combine_chunks()
     found = lists.flatten().to_numpy()
     terms, texts_with = np.unique(found, return_counts=True)
-    terms = terms[texts_with >= LEAST_TEXTS]
-    columns = pd.Index(terms).get_indexer(found)
-    kept = np.flatnonzero(columns >= 0)
-    rows = Indicators(np.searchsorted(kept, offsets(lists.value_lengths().to_numpy())), columns[kept], len(terms))
-    return Sample(terms, rows, table["label"].to_numpy())
+    rows = Indicators(offsets(lists.value_lengths().to_numpy()), found, len(terms))
+    recurring = terms[texts_with >= LEAST_TEXTS]
+    return Sample(recurring, rows.only(recurring), table["label"].to_numpy())
 
 
 def with_scores(docs: DataFrame, classifier: Classifier, name: str = "score") -> DataFrame:

@@ -17,12 +17,14 @@ from weirline.llm.classifiers import SAMPLE_ROWS, SAMPLE_TERMS, Classifier, Indi
 FOLDS = 3
 MAX_EPOCHS = 30
 TOLERANCE = 0.05
-# Any token that stands this many times in a row is the same n-gram, so stuttering is known in unseen words too.
-STUTTER = 8
+LONGEST_STUTTER = 5
 
 
 def ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The unigrams, bigrams and stutters of some texts. A token is a word, in its own case, or a run of punctuation."""
+    """The unigrams, bigrams and stutters of some texts. A token is a word, in its own case, or a run of punctuation.
+
+    A stutter is the n-gram "one token n times", whichever the token, so it is recognized in unseen words too.
+    """
     texts = Texts(column)
     words, marks = texts.spans(ALPHANUMERIC), texts.spans(PUNCTUATION)
     starts, ends = (np.sort(np.concatenate(edges), kind="stable") for edges in zip(words[:2], marks[:2]))
@@ -30,11 +32,10 @@ def ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = np.repeat(np.arange(len(texts)), words.counts + marks.counts)
     paired = owners[1:] == owners[:-1]
     bigrams = (mix(tokens[:-1]) + tokens[1:])[paired]
-    echoes = np.flatnonzero(paired & (tokens[1:] == tokens[:-1]))
-    reach = STUTTER - 2
-    stutters = echoes[reach:][echoes[reach:] - echoes[:-reach] == reach]
-    terms = np.concatenate((tokens, bigrams, np.zeros(len(stutters), np.uint64)))
-    return np.concatenate((owners, owners[1:][paired], owners[stutters])), terms.view(np.int64)
+    runs = np.flatnonzero(np.concatenate(([True], ~paired | (tokens[1:] != tokens[:-1]))))
+    lengths = np.minimum(np.diff(runs, append=len(tokens)), LONGEST_STUTTER)
+    terms = np.concatenate((tokens.view(np.int64), bigrams.view(np.int64), lengths[lengths > 1]))
+    return np.concatenate((owners, owners[1:][paired], owners[runs[lengths > 1]])), terms
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,8 @@ from weirline.llm.corpus import packed, unpacked
 THRESHOLD = 0.3
 # A word's first bytes are terms too, so that its inflections share what is learned.
 STEM_BYTES = (4, 5)
+# Before any label, one text is taken to be toxic for so many clean ones.
+PRIOR_CLEAN_TEXTS = 9
 
 
 def words_and_stems(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,72 +46,84 @@ def words_and_stems(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Training:
-    """The number of factors, and the course of proximal AdaGrad on the logistic loss.
+    """The number of factors, and the course of training on the logistic loss.
 
-    The penalties drive the weights and factors of telling-nothing terms to exactly zero. Otherwise their noise
+    Each stage admits up to ``new_terms`` terms whose score statistic against the remaining errors exceeds
+    ``evidence``, and then fits all admitted terms again. Other terms get no parameters at all: their noise
     would add up over a long text and drown its few toxic words.
     """
 
     factors: int = 4
-    epochs: int = 12
-    batches: int = 16
-    rate: float = 1.0
-    factor_rate: float = 0.1
-    penalty: float = 1.0
-    factor_penalty: float = 1.0
+    stages: int = 8
+    new_terms: int = 400
+    evidence: float = 3.0
+    steps: int = 300
+    rate: float = 0.2
+    weight_penalty: float = 0.5
+    factor_penalty: float = 4.0
     seed: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class Machine:
-    """``weights`` has an entry per term, and ``factors`` a row of such entries per factor."""
+    """``parameters`` has a column per term: its weight, and below that its factors."""
 
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    parameters: np.ndarray
 
     def log_odds(self, rows: Indicators) -> tuple[np.ndarray, list[np.ndarray]]:
         """The log odds of each row, and its sum of each factor."""
-        sums = [rows.row_sums(factor) for factor in self.factors]
-        alone = rows.row_sums(self.weights - 0.5 * (self.factors**2).sum(axis=0))
+        weights, factors = self.parameters[0], self.parameters[1:]
+        sums = [rows.row_sums(factor) for factor in factors]
+        alone = rows.row_sums(weights - 0.5 * (factors**2).sum(axis=0))
         return self.bias + alone + 0.5 * sum(total**2 for total in sums), sums
 
+    def slopes(self, rows: Indicators, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The gradient of the summed logistic loss, for the bias and for the parameters."""
+        log_odds, sums = self.log_odds(rows)
+        errors = sigmoid(log_odds) - labels
+        slopes = np.array([rows.column_sums(errors * total) for total in (1, *sums)])
+        slopes[1:] -= self.parameters[1:] * slopes[0]
+        return errors.sum(), slopes
+
     def __call__(self, rows: Indicators) -> np.ndarray:
         return sigmoid(self.log_odds(rows)[0])
 
 
-def fit_machine(rows: Indicators, labels: np.ndarray, training: Training = Training()) -> Machine:
-    random = np.random.default_rng(training.seed)
-    prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-    machine = Machine(prior, np.zeros(rows.width), random.normal(0, 0.01, (training.factors, rows.width)))
-    bias_energy, weight_energy, factor_energy = 1.0, np.ones(rows.width), np.ones(rows.width)
-    for _ in range(training.epochs):
-        for members in np.array_split(random.permutation(len(labels)), training.batches):
-            batch = rows.take(members)
-            log_odds, sums = machine.log_odds(batch)
-            errors = sigmoid(log_odds) - labels[members]
-            weight_slopes = batch.column_sums(errors)
-            factor_slopes = -machine.factors * weight_slopes
-            for slopes, total in zip(factor_slopes, sums):
-                slopes += batch.column_sums(errors * total)
-
-            bias_energy += errors.sum() ** 2
-            machine.bias -= training.rate * errors.sum() / np.sqrt(bias_energy)
-            weight_energy += weight_slopes**2
-            steps = training.rate / np.sqrt(weight_energy)
-            moved = (machine.weights - steps * weight_slopes)[None]
-            machine.weights = _shrunk(moved, steps * training.penalty / training.batches)[0]
-            factor_energy += (factor_slopes**2).sum(axis=0)
-            steps = training.factor_rate / np.sqrt(factor_energy)
-            moved = machine.factors - steps * factor_slopes
-            machine.factors = _shrunk(moved, steps * training.factor_penalty / training.batches)
+def _descend(machine: Machine, rows: Indicators, labels: np.ndarray, training: Training) -> Machine:
+    """Adam on all rows at a falling rate, under L2 penalties. A weight pays more the more clean texts have its term."""
+    penalties = training.weight_penalty * (rows.column_sums(1 - labels) + 0.5) / (rows.column_sums(labels) + 0.5)
+    flat = np.append(machine.parameters, machine.bias)
+    mean, square = np.zeros((2, len(flat)))
+    for step in range(training.steps):
+        bias_slope, slopes = machine.slopes(rows, labels)
+        slopes[0] += penalties * machine.parameters[0]
+        slopes[1:] += training.factor_penalty * machine.parameters[1:]
+        gradient = np.append(slopes, bias_slope)
+        mean += 0.1 * (gradient - mean)
+        square += 0.05 * (gradient**2 - square)
+        flat = flat - training.rate * (1 - step / training.steps) * mean / (np.sqrt(square) + 1e-8)
+        machine = Machine(flat[-1], flat[:-1].reshape(slopes.shape))
     return machine
 
 
-def _shrunk(vectors: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """Shorten each column by its amount, to zero at most."""
-    lengths = np.sqrt((vectors**2).sum(axis=0))
-    return vectors * (np.maximum(lengths - amounts, 0) / np.maximum(lengths, 1e-30))
+def fit_machine(rows: Indicators, labels: np.ndarray, training: Training = Training()) -> tuple[np.ndarray, Machine]:
+    """The admitted columns, in rising order, and the machine over them."""
+    random, admitted = np.random.default_rng(training.seed), np.zeros(0, np.int64)
+    prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + PRIOR_CLEAN_TEXTS))
+    machine, narrow = Machine(prior, np.zeros((1 + training.factors, 0))), rows.only(admitted)
+    for _ in range(training.stages):
+        chances = machine(narrow)
+        evidence = rows.column_sums(chances - labels) ** 2 / (rows.column_sums(chances * (1 - chances)) + 1)
+        evidence[admitted] = 0
+        new = np.argsort(-evidence, kind="stable")[: min(training.new_terms, (evidence > training.evidence).sum())]
+        if not len(new):
+            break
+        widened = np.hstack((machine.parameters, random.normal(0, 0.05, (1 + training.factors, len(new)))))
+        admitted, order = np.unique(np.append(admitted, new), return_index=True)
+        narrow = rows.only(admitted)
+        machine = _descend(Machine(machine.bias, widened[:, order]), narrow, labels, training)
+    return admitted, machine
 
 
 def fit(
@@ -122,13 +136,12 @@ def fit(
 ) -> Classifier:
     """Learn a 0/1 column of ``labels`` from a sample of at most ``max_rows`` labels and ``max_terms`` terms.
 
-    Apply the result with ``classifiers.with_scores`` or ``drop_toxic``.
+    Apply the result with ``classifiers.with_scores`` or ``drop_toxic``. Without toxic labels no text
+    scores above 0.1, so nothing is dropped.
     """
     terms, rows, marks = draw_sample(docs, labels, label, words_and_stems, max_rows, max_terms)
-    machine = fit_machine(rows, marks, training)
-    telling = (machine.weights != 0) | machine.factors.any(axis=0)
-    pruned = Machine(machine.bias, machine.weights[telling], machine.factors.compress(telling, axis=1))
-    return Classifier(words_and_stems, terms[telling], pruned)
+    admitted, machine = fit_machine(rows, marks, training)
+    return Classifier(words_and_stems, terms[admitted], machine)
 
 
 def drop_toxic(docs: DataFrame, classifier: Classifier, threshold: float = THRESHOLD) -> DataFrame:
