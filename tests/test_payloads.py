@@ -11,7 +11,7 @@ from tests.models import Fractional, cluster_members, json_object, load_records
 from tests.odd_tables import ODD_PAYLOADS
 from weirline.functions import payload
 from weirline.jobs.payloads import payload_validation, rekey_by_category
-from weirline.operators.payloads import validate
+from weirline.operators.payloads import validate, with_message
 from weirline.sources.tables import write_table
 from weirline.stops import StoppedAtRecord
 from weirline.streaming.topics import RekeyJob
@@ -87,6 +87,19 @@ def test_long_texts_are_read_and_edited_whole(spark):
     assert (category, read, json.loads(edited)) == ("last", message, {**json.loads(text), "origKey": "k"})
 
 
+def test_size_alone_makes_no_payload_malformed(spark):
+    def deep(core: str) -> str:
+        return '[{"]":' * 1_001 + core + "}]" * 1_001
+
+    valid = [f'"value":{deep("1")}', f'"x":{deep("[]")}', f'"value":{"7" * 1_001}', f'"{"n" * 50_001}":1']
+    invalid = [f'"value":{deep("1,")}', f'"x":{deep("1")[:-1]}', f'"value":0{"7" * 1_001}', f'"{"n" * 50_001}\\x":1']
+    texts = [f'{{{member},"category":"last"}}' for member in valid + invalid] + [deep("1"), f"{deep('1')},1"]
+    records = frame(spark, [record(offset, value=text) for offset, text in enumerate(texts)])
+    verdicts = [row.verdict for row in validate(records).orderBy("record_offset").collect()]
+    assert verdicts == ["ok"] * 4 + ["not_json"] * 4 + ["not_object", "not_json"]
+    assert rows(with_message(records), "category") == {("last",): 4, (None,): 6}
+
+
 def test_rekeying_keeps_every_well_formed_record(spark, data_dir):
     expected = {
         position: (category, key, len(tagged), tagged)

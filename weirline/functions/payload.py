@@ -23,10 +23,23 @@ from weirline.records import CATEGORY_FIELD, MESSAGE_FIELD
 
 _TAG = "'"
 _SEAL = "seal"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# Two limits of the parser have no option. Texts beyond them are checked whole, but read in a reduced form:
+# containers nested deeper than this read as null, and field names end after this many characters.
+_READ_DEPTH = 900
+_READ_NAME_LENGTH = 24_000
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
+# A string that may be cut off. Taking it whole keeps a scan from starting again at each of its escaped quotes.
+_OPEN_STRING = f"{_STRING}?"
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 
 # What `encode` writes when nothing needs escaping. Most traffic looks like this and skips the parser.
@@ -146,7 +159,9 @@ def _plain_field(value: Column, name: str) -> Column:
 def _parse_object(value: Column, shape: DataType, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the value parsed into ``shape``, or null unless it is exactly one JSON object."""
     tagged = F.regexp_replace(value, f'"({_STRING_BODY}"?)', f'"{_TAG}$1')
-    sealed = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_SEAL}":1}}]}}'))
+    short = F.octet_length(value) <= 2 * _READ_DEPTH
+    opening = F.when(short, F.concat(F.lit('{"items":['), tagged)).otherwise(_opening_of_long(tagged))
+    sealed = F.concat(opening, F.lit(f',{{"{_SEAL}":1}}]}}'))
     schema = StructType([StructField("items", ArrayType(shape)), StructField("damage", StringType())])
 
     def unseal(parsed: Column) -> Column:
@@ -156,6 +171,41 @@ def _parse_object(value: Column, shape: DataType, use: Callable[[Column], Column
     return _bind(F.from_json(sealed, schema, _STRICT), unseal)
 
 
+def _opening_of_long(tagged: Column) -> Column:
+    """The start of the list for a text that may exceed the parser's limits.
+
+    If it is too deep, the whole text goes ahead in a field that the parser checks and skips.
+    """
+    long_name = rf'("{_CHARACTER}{{{_READ_NAME_LENGTH}}}+){_CHARACTER}++(")(?=\s*:)|({_OPEN_STRING})'
+
+    def opening(text: Column) -> Column:
+        pieces = F.regexp_extract_all(text, F.lit(rf'(?:\A|[\[\]{{}}])(?:{_OPEN_STRING}|[^\[\]{{}}])*+'), 0)
+        too_deep = F.aggregate(pieces, F.lit(0), _depth_until_too_deep) > _READ_DEPTH
+        reduced = F.concat(F.lit('{"whole":'), text, F.lit(',"items":['), _without_deep_parts(pieces))
+        return F.when(too_deep, reduced).otherwise(F.concat(F.lit('{"items":['), text))
+
+    return _bind(F.concat(F.lit(" "), F.regexp_replace(tagged, long_name, "$1$2$3")), opening)
+
+
+def _depth_after(depth: Column, piece: Column) -> Column:
+    """A piece is a bracket and the text up to the next one."""
+    return depth + F.when(piece.rlike(r"\A[\[{]"), 1).when(piece.rlike(r"\A[\]}]"), -1).otherwise(0)
+
+
+def _depth_until_too_deep(depth: Column, piece: Column) -> Column:
+    return F.when(depth > _READ_DEPTH, depth).otherwise(_depth_after(depth, piece))
+
+
+def _without_deep_parts(pieces: Column) -> Column:
+    def take(so_far: Column, piece: Column) -> Column:
+        before, after = so_far["depth"], _depth_after(so_far["depth"], piece)
+        emerging = F.concat(F.lit("null "), F.substr(piece, F.lit(2)))
+        kept = F.when(after > _READ_DEPTH, "").when(before > _READ_DEPTH, emerging).otherwise(piece)
+        return F.struct(F.concat(so_far["kept"], kept).alias("kept"), after.alias("depth"))
+
+    return F.aggregate(pieces, F.struct(F.lit("").alias("kept"), F.lit(0).alias("depth")), take)["kept"]
+
+
 def _members(value: Column) -> Column:
     """An object's tagged names and fields in written order, repeated names included."""
     return _parse_object(value, MapType(StringType(), StringType()), F.map_entries)
