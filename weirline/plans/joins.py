@@ -9,6 +9,9 @@ from weirline.plans.shapes import cut_lineage
 
 BROADCAST_ROWS = 100_000
 HEAVIEST_KEYS = 10_000
+SALTED_ROWS = 1_000
+# The 64-bit words of the bitmap behind ``likely_matches``, and so the most rows that it broadcasts.
+BITMAP_WORDS = 2**20
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -17,6 +20,18 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, and by chance a few more, found without shuffling any of them.
+
+    Each key of ``others`` sets one bit of a bitmap of fixed size. Put this before an exact join or aggregate.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.expr("1L"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equal keys, where null equals null."""
     others = {key: f"_other_{key}" for key in keys}
@@ -35,3 +50,12 @@ def join_summaries(
     hot = F.broadcast(summaries.orderBy(F.desc(size), *keys).limit(heaviest))
     cold_rows = join_null_safe(rows, hot, keys, "left_anti")
     return join_null_safe(rows, hot, keys).unionByName(join_null_safe(cold_rows, summaries, keys))
+
+
+def join_salted(rows: DataFrame, details: DataFrame, key: str, rows_per_task: int = SALTED_ROWS) -> DataFrame:
+    """An inner join with many details per key. The rows of a hot key are dealt to as many tasks as they need."""
+    salts = cut_lineage(rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts")))
+    dealt = join_summaries(rows, salts, [key], "_salts")
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    copied = details.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salts", "_salt")
