@@ -1,8 +1,10 @@
 """The models are judged on records that they did not learn from."""
 
+import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.helpers import record, report, rows
 from tests.models import EPOCH, category_of, in_arrival_order, json_object, load_records
 from tests.odd_tables import write_tables
 from weirline.jobs.learning import learn_error_groups, learn_failure_risk, learn_missing_category
+from weirline.learning.categories import SMOOTHING, train_categories
 from weirline.learning.risk import ranking_quality
 
 
@@ -51,6 +54,32 @@ def test_held_out_category_accuracy(spark, request, tables, least_accuracy):
     assert sum(row.known_category == row.predicted_category for row in known) / len(known) >= least_accuracy
 
 
+@pytest.mark.parametrize("leading", [2, 100])
+def test_predictions_equal_those_from_scoring_every_category(spark, leading):
+    rng = random.Random(2)
+    examples = [(rng.sample(ascii_lowercase, 3), f"c{int(rng.paretovariate(0.8))}") for _ in range(800)]
+    examples += [(["the"], "c1")] * 3_000 + [(["the", "needle"], "rare")] * 2
+    sizes = Counter(category for _, category in examples)
+    counts = Counter((word, category) for words, category in examples for word in words)
+    uses = Counter(category for _, category in counts.elements())
+
+    def best(words):
+        def score(category):
+            chances = ((counts[word, category] + SMOOTHING) / (uses[category] + SMOOTHING * 28) for word in words)
+            return round(math.log(sizes[category] * math.prod(chances)), 9), category
+
+        return max((category for category in sizes if any(counts[word, category] for word in words)), key=score)
+
+    def table(pairs):
+        messages = [(" ".join(words), name) for words, name in pairs]
+        return spark.createDataFrame(messages, "message string, category string")
+
+    asked = [rng.sample(ascii_lowercase, rng.randrange(1, 6)) for _ in range(200)] + [words for words, _ in examples]
+    predicted = train_categories(table(examples), leading).predict(table((words, best(words)) for words in asked))
+    found = rows(predicted, "category", "predicted_category")
+    assert all(expected == guess for expected, guess in found) and ("rare", "rare") in found
+
+
 def test_every_record_after_the_cutoff_gets_its_label_and_a_probability(spark, data_dir):
     failed = set(sql_rows("SELECT partition_id, record_offset FROM call_failures WHERE attempt = 1", data_dir))
     scores = learn_failure_risk(spark, data_dir).collect()
@@ -78,7 +107,7 @@ def test_the_labels_of_scored_records_do_not_affect_their_risk(spark, tmp_path):
     assert risks(range(0, 40, 2)) == risks([*range(0, 40, 2), *range(41, 51, 2)])
 
 
-def test_planted_problems_are_not_mixed_whatever_their_categories(spark, tmp_path):
+def test_each_planted_problem_gets_one_ticket_whatever_their_categories(spark, tmp_path):
     # Made-up failures: each problem has its own cause and words, under random categories.
     problems = [
         (b"disk full", ["volume", "quota", "inode", "extent"]),
@@ -92,10 +121,22 @@ def test_planted_problems_are_not_mixed_whatever_their_categories(spark, tmp_pat
         letters.append((*record(offset, value=value, headers=[("exception cause", cause)]), None))
     grouped = learn_error_groups(spark, write_tables(tmp_path, dead_letters=letters)).collect()
     groups = {row.group_id for row in grouped}
-    assert len({(row.group_id, row.record_offset % 3) for row in grouped}) == len(groups)
+    assert len({(row.group_id, row.record_offset % 3) for row in grouped}) == len(groups) == 3
     assert max(row.category_count for row in grouped) == 4
 
 
+def test_the_number_of_tickets_follows_the_number_of_problems(spark, tmp_path):
+    # Made-up failures without causes: each has six words of its own, and all share a few others.
+    rng, letters = random.Random(6), []
+    problems = [["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(6)] for _ in range(40)]
+    for offset in range(1_200):
+        words = [*rng.sample(problems[offset % 40], 3), rng.choice(["failed", "broke", "stalled"]), "error"]
+        letters.append((*record(offset, value=report("any", " ".join(words))), None))
+    grouped = learn_error_groups(spark, write_tables(tmp_path, dead_letters=letters)).collect()
+    groups = {row.group_id for row in grouped}
+    assert len({(row.group_id, row.record_offset % 40) for row in grouped}) == len(groups) == 40
+
+
 def test_every_letter_gets_one_group_with_its_true_size(spark, data_dir):
     grouped = learn_error_groups(spark, data_dir).collect()
     assert Counter(row[:2] for row in grouped) == Counter({one[:2] for one in load_records(data_dir, "dead_letters")})

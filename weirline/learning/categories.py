@@ -1,77 +1,111 @@
 """Guessing a category from the words of a message, with multinomial naive Bayes.
 
-The model is a table, trained by counting and applied by joining, so neither the vocabulary nor
-the long tail of categories has to fit on one machine.
+The model is tables, trained by counting and applied by joining, so neither the vocabulary nor
+the long tail of categories has to fit on one machine. It keeps every word of every category.
+
+A common word occurs in nearly all categories, so scoring each message against each of them would be quadratic.
+The few *leading* categories are scored from one short vector per word. The *others* are looked at only
+for the messages where an upper bound on all their scores does not rule them out.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirline.learning.features import wording_id, words
-from weirline.plans.joins import join_summaries
-from weirline.plans.shapes import cut_lineage
+from weirline.plans.joins import join_salted, join_summaries
+from weirline.plans.shapes import cut_lineage, plus
 
 SMOOTHING = 0.1
-
-# A category with less than this share of a word's uses is taken for noise and scored as if it had none.
-# The model stays sparse that way, and loses no accuracy.
-LEAST_SHARE = 0.002
+# How many categories are scored for every message. No prediction depends on it.
+LEADING_CATEGORIES = 96
+# Bounds and scores are summed in different orders, and may differ by rounding.
+ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Log-probability terms per word and category, and the guess for a message without a known word."""
+    """A message's score for a category is its prior, plus ``log_unseen`` per known word, plus those words' gains."""
 
-    evidence: DataFrame
-    commonest: str | None
+    leading: list[Row]
+    """The commonest categories, commonest first, and after them the commonest of the others, if there is one."""
+    leading_count: int
+    word_vectors: DataFrame
+    """Per word its ``uses``, its ``gains`` in the leading categories, and the most it adds to any other's score."""
+    other_evidence: DataFrame
+    """Per word and other category that has it, the terms of the score."""
 
     def predict(self, messages: DataFrame) -> DataFrame:
-        """Add ``predicted_category``. Messages with the same words are scored once."""
+        """Add ``predicted_category``: the best that shares a word with the message, or else the commonest.
+
+        Messages with the same words are scored once.
+        """
+        if not self.leading:
+            return messages.withColumn("predicted_category", F.lit(None).cast("string"))
         worded = cut_lineage(messages.withColumn("words", words("message")).withColumn("wording", wording_id()))
         wordings = cut_lineage(worded.groupBy("wording", "words").count())
+        scored = cut_lineage(wordings.join(self._score_leading(wordings), "wording", "left"))
+        candidates = plus(scored.select("wording", "count", "best"), self._score_others(scored))
+        guess = F.coalesce(F.max("best")["category"], F.lit(self.leading[0].category)).alias("predicted_category")
+        predicted = cut_lineage(candidates.groupBy("wording").agg(F.max("count").alias("count"), guess))
+        return join_summaries(worded, predicted, ["wording"], "count").select(*messages.columns, "predicted_category")
+
+    def _score_leading(self, wordings: DataFrame) -> DataFrame:
+        """Each wording's ``length`` in known words, its ``best`` leading category, and the others' ``bound``."""
+        leaders = self.leading[: self.leading_count]
         uses = wordings.select("wording", F.explode("words").alias("word"))
-        known = uses.join(self.evidence, "word", "left_semi")
-        known = known.withColumn("length", F.count("*").over(Window.partitionBy("wording")))
-        score = F.max(F.col("log_prior") + F.col("length") * F.col("log_unseen")) + F.sum("log_gain")
-        guesses = (
-            known.join(self.evidence, "word")
-            .groupBy("wording", "category")
-            .agg(score.alias("score"))
-            .groupBy("wording")
-            .agg(F.max(F.struct("score", "category"))["category"].alias("guess"))
+        sums = join_summaries(uses, self.word_vectors, ["word"], "uses").groupBy("wording")
+        sums = sums.agg(
+            F.count("*").alias("length"),
+            F.array(*(F.sum(F.col("gains")[place]) for place in range(len(leaders)))).alias("gains"),
+            (F.sum("most_added") + self.leading[-1].log_prior).alias("bound"),
         )
-        prediction = F.coalesce("guess", F.lit(self.commonest)).alias("predicted_category")
-        predicted = cut_lineage(wordings.join(guesses, "wording", "left").select("wording", "count", prediction))
-        return join_summaries(worded, predicted, ["wording"], "count").select(*messages.columns, "predicted_category")
+        names, priors, unseen = (F.lit(list(values)) for values in zip(*leaders))
+        scores = F.transform("gains", lambda gain, i: _scored(names[i], priors[i] + F.col("length") * unseen[i] + gain))
+        return sums.select("wording", "length", "bound", F.array_max(scores).alias("best"))
+
+    def _score_others(self, scored: DataFrame) -> DataFrame:
+        undecided = scored.where(F.col("bound") + ROUNDING >= F.coalesce("best.score", "bound"))
+        uses = undecided.select("wording", "length", F.explode("words").alias("word"))
+        score = F.max(F.col("log_prior") + F.col("length") * F.col("log_unseen")) + F.sum("log_gain")
+        pairs = join_salted(uses, self.other_evidence, "word").groupBy("wording", "category")
+        return pairs.agg(_scored(F.col("category"), score).alias("best")).drop("category")
+
+
+def _scored(category: Column, score: Column) -> Column:
+    return F.when(score.isNotNull(), F.struct(F.round(score, 9).alias("score"), category.alias("category")))
 
 
-def train_categories(examples: DataFrame) -> CategoryModel:
+def train_categories(examples: DataFrame, leading_count: int = LEADING_CATEGORIES) -> CategoryModel:
     """Learn from rows that have a ``message`` and a ``category``."""
     # Every example also counts once under a null word, which gives the category's prior.
     word = F.explode(F.array_append(words("message"), F.lit(None))).alias("word")
     counts = cut_lineage(examples.select("category", word).groupBy("category", "word").count())
     count, is_word = F.col("count"), F.col("word").isNotNull()
-    vocabulary = counts.where(is_word).groupBy("word").agg(F.sum(count).alias("word_uses"))
-    categories = counts.groupBy("category").agg(
-        F.sum(F.when(~is_word, count)).alias("examples"), F.sum(F.when(is_word, count)).alias("category_uses")
-    )
-    smoothed_uses = F.col("category_uses") + SMOOTHING * vocabulary.agg(F.count("*")).scalar()
-    evidence = (
-        counts.join(vocabulary, "word")
-        .where(count >= LEAST_SHARE * F.col("word_uses"))
-        .join(categories, "category")
-        .select(
-            "word",
-            "category",
-            F.log("examples").alias("log_prior"),
-            F.log(SMOOTHING / smoothed_uses).alias("log_unseen"),
-            F.log1p(count / SMOOTHING).alias("log_gain"),
+    vocabulary = counts.where(is_word).select("word").distinct().count()
+    categories = cut_lineage(
+        counts.groupBy("category").agg(
+            F.log(F.sum(F.when(~is_word, count))).alias("log_prior"),
+            F.log(SMOOTHING / (F.sum(F.when(is_word, count)) + SMOOTHING * vocabulary)).alias("log_unseen"),
         )
     )
-    commonest = counts.where(~is_word).orderBy(count.desc(), "category").first()
-    return CategoryModel(cut_lineage(evidence), commonest and commonest.category)
+    leading = categories.orderBy(F.desc("log_prior"), "category").take(leading_count + 1)
+    names = [one.category for one in leading[:leading_count]]
+    is_other = ~F.col("category").isin(names)
+    best_unseen = categories.where(is_other).agg(F.max("log_unseen")).first()[0]
+
+    gains = counts.where(is_word).withColumn("log_gain", F.log1p(count / SMOOTHING))
+    evidence = cut_lineage(join_summaries(gains, categories, ["category"], "log_prior"))
+    added = F.when(is_other, F.col("log_unseen") + F.col("log_gain"))
+    per_word = evidence.groupBy("word").agg(
+        F.sum(count).alias("uses"),
+        F.map_from_entries(F.collect_list(F.when(~is_other, F.struct("category", "log_gain")))).alias("gains"),
+        F.greatest(F.max(added), F.lit(best_unseen)).alias("most_added"),
+    )
+    in_order = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("gains")[name])
+    word_vectors = cut_lineage(per_word.withColumn("gains", in_order))
+    return CategoryModel(leading, leading_count, word_vectors, evidence.where(is_other))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,21 +1,24 @@
-"""Finding groups of related dead letters by what they say, whatever category they declare."""
+"""Finding groups of related dead letters by what they say, whatever category they declare.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+Letters and words form a graph, and a group is a community in it: letters and words that are linked more than chance
+would have it (bipartite modularity, Barber, 2007). The search starts from many small groups and merges them while
+that raises modularity, so the number of groups follows from the data. Every step is a join or a sum over the links.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.headers import causes, last_cause
 from weirline.learning.features import wording_id, words
 from weirline.operators.dead_letters import cause_pattern
 from weirline.operators.payloads import with_message
-from weirline.plans.joins import join_summaries
+from weirline.plans.joins import broadcast_if_small, join_summaries
 from weirline.plans.shapes import cut_lineage
 
-GROUPS = 24
-HASHED_WORDS = 2**12
-ITERATIONS = 15
+# The group of letters that have no word to set them apart.
+UNTOLD_GROUP = 0
+# Sums are compared at this precision, so that the order of their terms decides no tie.
+DECIMALS = 9
 
 
 def describe(letters: DataFrame) -> DataFrame:
@@ -31,24 +34,77 @@ def describe(letters: DataFrame) -> DataFrame:
     return with_message(letters).withColumns(description).drop("message")
 
 
-def assign_groups(letters: DataFrame, groups: int = GROUPS, seed: int = 0) -> DataFrame:
-    """Add ``group_id`` to letters that have ``words``, by k-means on unit-length TF-IDF vectors.
+def assign_groups(letters: DataFrame) -> DataFrame:
+    """Add ``group_id`` to letters that have ``words``.
 
-    Letters with the same words are clustered as one weighted point, so the iterations
-    cost what the distinct wordings cost, however often a failure repeats.
+    Letters with the same words are one weighted node, so the passes cost what the
+    distinct wordings cost, however often a failure repeats.
     """
     worded = letters.withColumn("wording", wording_id())
     wordings = cut_lineage(worded.groupBy("wording", "words").count())
-    if len(wordings.take(2)) < 2:
-        return letters.withColumn("group_id", F.lit(0))
-    stages = [
-        HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol="present"),
-        IDF(inputCol="present", outputCol="rarity"),
-        Normalizer(inputCol="rarity", outputCol="features"),
-        KMeans(k=groups, seed=seed, maxIter=ITERATIONS, weightCol="count", predictionCol="group_id"),
-    ]
-    assigned = Pipeline(stages=stages).fit(wordings).transform(wordings).select("wording", "count", "group_id")
-    return join_summaries(worded, cut_lineage(assigned), ["wording"], "count").select(*letters.columns, "group_id")
+    links, previous = _links(wordings), None
+    while (groups := links.select("group_id").distinct().count()) not in (0, previous):
+        links, previous = _regroup(links), groups
+    found = wordings.select("wording", "count").join(links.select("wording", "group_id").distinct(), "wording", "left")
+    assigned = cut_lineage(found.fillna({"group_id": UNTOLD_GROUP}))
+    return join_summaries(worded, assigned, ["wording"], "count").select(*letters.columns, "group_id")
+
+
+def _links(wordings: DataFrame) -> DataFrame:
+    """Per wording and word a ``weight``, the totals of both, and a first ``group_id``: the wording's rarest word.
+
+    The weights add up to one. Each letter spreads an equal part over its words, by their rarity.
+    """
+    uses = wordings.select("wording", "count", F.explode("words").alias("word"))
+    letters = wordings.agg(F.sum("count")).first()[0]
+    telling = cut_lineage(uses.groupBy("word").agg(F.sum("count").alias("letters")).where(F.col("letters") < letters))
+    rarity, wording = F.log(letters / F.col("letters")), Window.partitionBy("wording")
+    links = cut_lineage(
+        join_summaries(uses, telling, ["word"], "letters").select(
+            "wording",
+            "word",
+            (F.col("count") * rarity / F.sum(rarity).over(wording)).alias("weight"),
+            F.col("count").alias("wording_weight"),
+            F.xxhash64(F.min(F.struct("letters", "word")).over(wording)["word"]).alias("group_id"),
+        )
+    )
+    total = links.agg(F.sum("weight")).first()[0]
+    links = links.withColumns({name: F.col(name) / total for name in ("weight", "wording_weight")})
+    word_weights = cut_lineage(links.groupBy("word").agg(F.sum("weight").alias("word_weight")))
+    return cut_lineage(join_summaries(links, word_weights, ["word"], "word_weight"))
+
+
+def _regroup(links: DataFrame) -> DataFrame:
+    """One pass: each word takes its best group as its ``home``, groups merge, and each wording follows its words."""
+    homes = cut_lineage(_best(links, "word", "group_id").withColumnRenamed("best", "home"))
+    housed = cut_lineage(join_summaries(links.drop("word_weight"), homes, ["word"], "word_weight"))
+    merged = housed.join(broadcast_if_small(_merges(housed)), "home", "left")
+    moves = _best(merged.withColumn("home", F.coalesce("into", "home")), "wording", "home")
+    return cut_lineage(links.drop("group_id").join(moves.select("wording", F.col("best").alias("group_id")), "wording"))
+
+
+def _best(links: DataFrame, node: str, group: str) -> DataFrame:
+    """For each word or wording, the ``best`` group: the one that its links reach most beyond chance."""
+    shares = broadcast_if_small(links.groupBy(group).agg(F.sum("weight").alias("share")))
+    own = f"{node}_weight"
+    ties = links.groupBy(node, own, group).agg(F.sum("weight").alias("weight")).join(shares, group)
+    excess = F.round(F.col("weight") / F.col(own) - F.col("share"), DECIMALS).alias("excess")
+    return ties.groupBy(node, own).agg(F.max(F.struct(excess, group))[group].alias("best"))
+
+
+def _merges(housed: DataFrame) -> DataFrame:
+    """The group that each ``home`` goes ``into``. Two that choose each other merge, with all that choose either."""
+    flows = cut_lineage(housed.groupBy("group_id", "home").agg(F.sum("weight").alias("weight")))
+    outward = flows.selectExpr("group_id AS home", "home AS partner", "weight AS sent", "0D AS received")
+    both_ways = outward.union(flows.selectExpr("home", "group_id", "0D", "weight"))
+    sizes = both_ways.groupBy("home").agg(F.sum("sent").alias("letters"), F.sum("received").alias("words"))
+    ties = both_ways.where("home <> partner").groupBy("home", "partner").agg(F.expr("sum(sent + received) AS tie"))
+    pairs = ties.join(sizes, "home").join(sizes.toDF("partner", "its_letters", "its_words"), "partner")
+    gains = pairs.withColumn("gain", F.expr("float(tie - (letters * its_words + words * its_letters))"))
+    choice = F.max(F.struct("gain", "partner"))["partner"].alias("partner")
+    choices = cut_lineage(gains.where("gain > 0").groupBy("home").agg(choice))
+    mutual = choices.intersect(choices.select("partner", "home"))
+    return choices.join(mutual.select("partner", F.least("home", "partner").alias("into")), "partner").drop("partner")
 
 
 def tickets(grouped: DataFrame) -> DataFrame:
