@@ -25,29 +25,52 @@ FATAL = "fatal"
 OUTCOME_COLUMNS = ("outcome", "result_value", "error_class", "error_message")
 
 
+class UnfitResult(Exception):
+    """A call returned something that is not of its declared type."""
+
+
 def try_map(
-    records: DataFrame, function: Callable, result_type: str = "string", inputs: Sequence[str] = KEY_AND_VALUE
+    records: DataFrame,
+    function: Callable,
+    result_type: str = "string",
+    inputs: Sequence[str] = KEY_AND_VALUE,
+    expected: Sequence[type[Exception]] = (),
 ) -> DataFrame:
     """Call ``function(*inputs)`` once per record and keep the record beside what happened.
 
-    Adds ``ok``, ``result``, ``error_class``, ``error_message`` and ``error_bases``, the names of
-    all classes that the exception is an instance of. A task that is retried calls again, so a
-    function with side effects should take the position among its inputs as an idempotency key.
+    Adds ``ok``, ``result``, ``error_class``, ``error_message``, ``error_bases``, the names of all classes that
+    the exception is an instance of, and ``error_expected``, whether one of those is among ``expected``. A result
+    that does not fit ``result_type`` fails its own record with :class:`UnfitResult`. A task that is retried calls
+    again, so a function with side effects should take the position among its inputs as an idempotency key.
     """
     attempt_type = StructType.fromDDL(
-        f"ok boolean, result {result_type}, error_class string, error_message string, error_bases array<string>"
+        f"ok boolean, result {result_type}, error_class string, error_message string, "
+        "error_bases array<string>, error_expected boolean"
     )
-    arrow_type = to_arrow_type(attempt_type)
+    arrow_type, expected = to_arrow_type(attempt_type), tuple(expected)
+
+    def failure(error: Exception) -> tuple:
+        bases = [base.__name__ for base in type(error).__mro__]
+        message = str(error).encode(errors="backslashreplace").decode()
+        return False, None, bases[0], message, bases, isinstance(error, expected)
 
     def attempt(*arguments) -> tuple:
         try:
-            return True, function(*arguments), None, None, None
+            return True, function(*arguments), None, None, None, None
         except Exception as error:
-            bases = [base.__name__ for base in type(error).__mro__]
-            return False, None, bases[0], str(error), bases
+            return failure(error)
+
+    def converted(attempts: list[tuple]) -> pa.Array:
+        try:
+            return pa.array(attempts, arrow_type)
+        except (pa.ArrowException, TypeError, ValueError, OverflowError) as error:
+            if len(attempts) == 1:
+                return pa.array([failure(UnfitResult(str(error)))], arrow_type)
+            middle = len(attempts) // 2
+            return pa.concat_arrays([converted(attempts[:middle]), converted(attempts[middle:])])
 
     def attempt_all(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(attempt, *map(to_list, columns))), arrow_type)
+        return converted(list(map(attempt, *map(to_list, columns))))
 
     # Catalyst may repeat a deterministic UDF in every filter that uses its result.
     attempts = F.arrow_udf(attempt_all, attempt_type).asNondeterministic()
@@ -60,9 +83,8 @@ def python_call(
     """A call that runs ``function(*inputs)``. Exceptions outside ``recoverable`` and its subclasses are fatal."""
 
     def call(records: DataFrame) -> DataFrame:
-        names = F.lit([kind.__name__ for kind in recoverable]).cast("array<string>")
-        outcome = F.when(F.col("ok"), OK).when(F.arrays_overlap("error_bases", names), RECOVERABLE).otherwise(FATAL)
-        tried = try_map(records, function, "string", inputs)
+        outcome = F.when(F.col("ok"), OK).when(F.col("error_expected"), RECOVERABLE).otherwise(FATAL)
+        tried = try_map(records, function, "string", inputs, recoverable)
         named = tried.withColumns({"outcome": outcome, "result_value": F.col("result")})
         return named.select(*records.columns, *OUTCOME_COLUMNS)
 
