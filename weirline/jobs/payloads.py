@@ -61,11 +61,7 @@ def rekey_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flat_map_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expand each record into one record per string in its payload's ``tags``, under the same key."""
-
-    def tags(key: Column, value: Column) -> Column:
-        return F.transform(payload.as_elements(payload.read_fields(value, "tags")["tags"]), payload.as_string)
-
-    expanded = transforms.flat_map_values(read_table(spark, sf_dir, "input_records"), tags)
+    expanded = transforms.flat_map_values(read_table(spark, sf_dir, "input_records"), payloads.tags)
     return expanded.select(*POSITION, "element_no", "record_key", F.col("record_value").alias("new_value")).distinct()
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions import payload
+from weirline.operators.transforms import narrowed
 from weirline.plans.shapes import cut_lineage, with_once
-from weirline.records import CATEGORY_FIELD, MESSAGE_FIELD, ORIGINAL_KEY_FIELD
+from weirline.records import ARRIVAL_ORDER, CATEGORY_FIELD, MESSAGE_FIELD, ORIGINAL_KEY_FIELD
 from weirline.stops import stop_here
 
 
@@ -35,8 +36,24 @@ def with_message(records: DataFrame) -> DataFrame:
 
 
 def categorized(records: DataFrame, *columns: str) -> DataFrame:
-    """``category`` and the given columns of the records that have one. Payloads go no further."""
-    return with_category(records).where(F.col("category").isNotNull()).select("category", *columns)
+    """The records that have a ``category``, :func:`narrowed` to it and the given columns. Payloads go no further."""
+    parsed = records if _is_digested(records) else with_category(records)
+    return narrowed(parsed.where(F.col("category").isNotNull()), "category", *columns)
+
+
+def digested(records: DataFrame) -> DataFrame:
+    """All that counting needs: identity, times, ``category``, ``malformed``, and a ``malformed_value`` as evidence.
+
+    Records that are digested already stay as they are, so a table can be parsed before it is staged.
+    """
+    if _is_digested(records):
+        return records
+    evidence = F.when(F.col("malformed"), F.col("record_value")).alias("malformed_value")
+    return narrowed(with_category(records), *ARRIVAL_ORDER, "created_at", "category", "malformed", evidence)
+
+
+def _is_digested(records: DataFrame) -> bool:
+    return "malformed_value" in records.columns
 
 
 def with_verdict(records: DataFrame) -> DataFrame:
@@ -67,6 +84,11 @@ def keeping_original_key(key: Column, value: Column) -> Column:
     return payload.put_field(value, ORIGINAL_KEY_FIELD, key)
 
 
+def tags(key: Column, value: Column) -> Column:
+    """The elements of the payload's array ``tags``, with null for those that are no strings."""
+    return F.transform(payload.as_elements(payload.read_fields(value, "tags")["tags"]), payload.as_string)
+
+
 def field_profile(records: DataFrame) -> DataFrame:
     """How many of the JSON objects have each top-level field with each type, and since when."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.text import decode_utf8, is_utf8
 from weirline.plans.shapes import with_once
-from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE
+from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, further_identity
 
 # A function of a record's key and value.
 RecordFunction = Callable[[Column, Column], Column]
@@ -17,6 +17,12 @@ def _apply(function: RecordFunction) -> Column:
     return function(F.col("record_key"), F.col("record_value"))
 
 
+def narrowed(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns, and whatever else tells records of one position apart."""
+    named = {column for column in columns if isinstance(column, str)}
+    return records.select(*columns, *(name for name in further_identity(records.columns) if name not in named))
+
+
 def map_values(records: DataFrame, function: RecordFunction) -> DataFrame:
     """Replace each value and keep the key."""
     return records.withColumn("record_value", _apply(function))
@@ -38,11 +44,14 @@ def flat_map_values(records: DataFrame, function: RecordFunction) -> DataFrame:
     """One record per element of the array that ``function`` gives, under the same key.
 
     ``element_no`` is the place in the array, from 1. Null elements take a place but give no record.
+    ``element_path`` lists that number for every expansion so far, which keeps the values of a record distinct.
     """
+    number = F.col("_place") + 1
+    path = F.array_append("element_path", number) if "element_path" in records.columns else F.array(number)
     elements = records.select("*", F.posexplode(_apply(function)).alias("_place", "_element"))
     return (
         elements.where(F.col("_element").isNotNull())
-        .withColumns({"record_value": F.col("_element"), "element_no": F.col("_place") + 1})
+        .withColumns({"record_value": F.col("_element"), "element_no": number, "element_path": path})
         .drop("_place", "_element")
     )
 

@@ -1,13 +1,19 @@
 """The record model that all jobs share: column groups, schemas and well-known names."""
 
+from collections.abc import Sequence
+
 # A position names one record of one topic. Rows with equal positions are copies.
 POSITION = ("partition_id", "record_offset")
 # The same columns for joins and sorts, which are fastest when the first key tells rows apart.
 POSITION_KEY = ("record_offset", "partition_id")
 ARRIVAL_ORDER = ("arrived_at", *POSITION)
+# Where a stream has these columns, they tell apart rows of one position: its topic, and the place of a value
+# among those that its record was expanded into. Whoever selects columns before a job must keep them.
+FURTHER_IDENTITY = ("topic", "element_path")
 KEY_AND_VALUE = ("record_key", "record_value")
-TIMED_VALUES = (*ARRIVAL_ORDER, "created_at", "record_value")
 RECORD_COLUMNS = (*POSITION, "created_at", "arrived_at", *KEY_AND_VALUE, "headers")
+# The metadata key that marks an ``arrived_at`` as the time of a whole fetch, within which it gives no order.
+PER_FETCH = "per_fetch"
 
 HEADERS_TYPE = "array<struct<header_key: string, header_value: binary>>"
 RECORD_SCHEMA = (
@@ -24,3 +30,8 @@ CATEGORY_FIELD = "category"
 MESSAGE_FIELD = "value"
 ORIGINAL_KEY_FIELD = "origKey"
 COUNTER_FIELD = "counter"
+
+
+def further_identity(columns: Sequence[str]) -> list[str]:
+    """Those of the columns that identify a record together with its position."""
+    return [name for name in FURTHER_IDENTITY if name in columns]
