@@ -9,9 +9,10 @@ block's first few distinct keys, and from there on the past no longer matters. S
 3. every block numbers its records, again in parallel.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,11 @@ from weirline.functions.payload import put_field
 from weirline.plans.groups import map_sorted_groups
 from weirline.plans.ordering import offset_order
 from weirline.plans.shapes import plus
-from weirline.records import COUNTER_FIELD, POSITION
+from weirline.records import COUNTER_FIELD, POSITION, POSITION_KEY, further_identity
 
 _BLOCK = ("partition_id", "block")
 _SUMMARY_SCHEMA = "partition_id bigint, block bigint, first_keys array<string>, endings array<array<string>>"
 _KEY_SET_SCHEMA = "partition_id bigint, block bigint, held array<string>"
-_SIZED_SCHEMA = "partition_id bigint, record_offset bigint, record_key string, record_value string, store_size int"
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def key_sets(records: DataFrame, rules: CounterRules, earlier: DataFrame | None
     summaries = map_sorted_groups(
         offset_order().with_block(records),
         _BLOCK,
-        ["record_offset"],
+        ["record_offset", *further_identity(records.columns)],
         ["record_key"],
         partial(_summarize_block, rules.flush_at),
         StructType.fromDDL(_SUMMARY_SCHEMA),
@@ -63,15 +63,20 @@ def key_sets(records: DataFrame, rules: CounterRules, earlier: DataFrame | None
 
 
 def count_records(records: DataFrame, sets: DataFrame, rules: CounterRules) -> DataFrame:
-    """The emitted records as ``out_key``, ``counter`` and ``out_value``, given their :func:`key_sets`."""
-    sized = map_sorted_groups(
+    """The emitted records as ``out_key``, ``counter`` and ``out_value``, given their :func:`key_sets`.
+
+    Only identities and keys go to Python. The sizes that come back are joined to the payloads.
+    """
+    identity = [*POSITION_KEY, *further_identity(records.columns)]
+    sizes = map_sorted_groups(
         plus(offset_order().with_block(records), sets),
         _BLOCK,
-        ["record_offset"],
-        ["record_offset", "record_key", "record_value", "held"],
-        partial(_size_block, rules.flush_at),
-        StructType.fromDDL(_SIZED_SCHEMA),
+        identity,
+        [*identity, "record_key", "held"],
+        partial(_size_block, rules.flush_at, attrgetter(*identity)),
+        records.select(*identity, F.lit(0).alias("store_size")).schema.toNullable(),
     )
+    sized = records.join(sizes, identity)
     size = F.col("store_size")
     flushes = size == rules.flush_at
     counted = put_field(F.col("record_value"), COUNTER_FIELD, size.cast("string"))
@@ -91,17 +96,23 @@ def _summarize_block(flush_at: int, block: tuple, records: Iterable) -> Iterator
         first_places.setdefault(key, place)
         if len(first_places) == flush_at:
             break
-    endings = [_keys_left(keys[place + 1 :], flush_at) for place in first_places.values()]
-    yield *block, list(first_places), endings
+    known: dict[int, list[str]] = {}
+    yield *block, list(first_places), [_keys_left(keys, place, flush_at, known) for place in first_places.values()]
 
 
-def _keys_left(keys: list[str], flush_at: int) -> list[str]:
-    held = set()
-    for key in keys:
-        held.add(key)
+def _keys_left(keys: list[str], flushed_at: int, flush_at: int, known: dict[int, list[str]]) -> list[str]:
+    """The set at the block's end after a flush at that place. A walk ends where it meets an earlier one."""
+    held, flushes = set(), [flushed_at]
+    for place in range(flushed_at + 1, len(keys)):
+        held.add(keys[place])
         if len(held) == flush_at:
             held.clear()
-    return sorted(held)
+            flushes.append(place)
+            if place in known:
+                break
+    ending = known.get(flushes[-1], sorted(held))
+    known.update(dict.fromkeys(flushes, ending))
+    return ending
 
 
 def _chain_blocks(flush_at: int, partition: tuple, summaries: Iterable) -> Iterator[tuple]:
@@ -119,11 +130,11 @@ def _chain_blocks(flush_at: int, partition: tuple, summaries: Iterable) -> Itera
     yield *partition, None, sorted(held)
 
 
-def _size_block(flush_at: int, _block: tuple, rows: Iterator) -> Iterator[tuple]:
+def _size_block(flush_at: int, identity_of: Callable, _block: tuple, rows: Iterator) -> Iterator[tuple]:
     """The block's starting set has no offset, so it sorts ahead of the records."""
     held = set(next(rows).held)
     for record in rows:
         held.add(record.record_key)
-        yield record.partition_id, record.record_offset, record.record_key, record.record_value, len(held)
+        yield *identity_of(record), len(held)
         if len(held) == flush_at:
             held.clear()
