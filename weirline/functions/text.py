@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The multiplier of MurmurHash2, and the seed with which keys are assigned to partitions.
+MURMUR2_FACTOR = 0x5BD1E995
+MURMUR2_SEED = 0x9747B28C
+
 
 def decode_utf8(data: Column) -> Column:
     """Bytes as text; each maximal malformed sequence becomes one U+FFFD."""
@@ -22,3 +26,23 @@ def byte_length(data: Column | str) -> Column:
 def prefixed(prefix: str, text: Column | str) -> Column:
     """``prefix`` followed by the text, with a null text spelled ``null``."""
     return F.concat(F.lit(prefix), F.coalesce(text, F.lit("null")))
+
+
+def murmur2(text: Column) -> Column:
+    """The unsigned 32-bit MurmurHash2 of a text's UTF-8 bytes, with the seed that brokers' producers use for keys."""
+
+    def scrambled(number: Column) -> Column:
+        return (number * MURMUR2_FACTOR).bitwiseAND(0xFFFFFFFF)
+
+    def folded(number: Column, bits: int) -> Column:
+        return number.bitwiseXOR(F.shiftright(number, bits))
+
+    def take(state: Column, digits: Column) -> Column:
+        little_endian = F.regexp_replace(F.rpad(digits, 8, "0"), "(..)(..)(..)(..)", "$4$3$2$1")
+        word = F.conv(little_endian, 16, 10).cast("bigint")
+        whole = scrambled(state).bitwiseXOR(scrambled(folded(scrambled(word), 24)))
+        return F.when(F.length(digits) == 8, whole).otherwise(scrambled(state.bitwiseXOR(word)))
+
+    words = F.regexp_extract_all(F.hex(text), F.lit(".{1,8}"), 0)
+    start = byte_length(text).bitwiseXOR(MURMUR2_SEED)
+    return F.aggregate(words, start, take, lambda state: folded(scrambled(folded(state, 13)), 15))

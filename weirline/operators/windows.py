@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirline.functions.text import murmur2
 from weirline.functions.times import SECOND_MS, floor_to, span_start
-from weirline.plans.ordering import Ordering
+from weirline.plans.ordering import Ordering, offset_order
 from weirline.plans.scans import numbered, running
-from weirline.plans.shapes import cut_lineage, plus
+from weirline.plans.shapes import cut_lineage, plus, with_once
 from weirline.records import ARRIVAL_ORDER
 
 WINDOW_KEY = ("category", "window_start_ms")
@@ -30,21 +31,31 @@ COUNT_LOG_FORMAT = "********* %s: %d - %d: %d"
 class Windows:
     """Half-open, epoch-aligned windows that close ``grace_ms`` of stream time after their end.
 
-    Each category has its own stream time, unless ``shared_clock`` gives all of them one.
+    Each category has its own stream time, unless ``shared_clock`` gives all of them one. With ``partitions``,
+    categories share the clock of the ``new_partition`` that re-keying into a topic of that size puts them in.
     """
 
     size_ms: int = 4 * SECOND_MS
     grace_ms: int = 0
     shared_clock: bool = False
+    partitions: int | None = None
 
     def __post_init__(self):
         if self.size_ms <= 0 or self.grace_ms < 0:
             raise ValueError("a window needs a positive size and a grace period of zero or more")
+        if self.partitions is not None and (self.partitions <= 0 or self.shared_clock):
+            raise ValueError("clocks per partition need a positive number of partitions, and exclude a shared clock")
 
     @property
     def clock_scope(self) -> list[str]:
         """The columns that select a record's clock."""
-        return [] if self.shared_clock else ["category"]
+        return [] if self.shared_clock else ["new_partition" if self.partitions else "category"]
+
+    def with_clock_scope(self, rows: DataFrame) -> DataFrame:
+        """Add the columns of the clock's scope to rows that have a category."""
+        if self.partitions is None or "new_partition" in rows.columns:
+            return rows
+        return with_once(rows, "new_partition", murmur2(F.col("category")).bitwiseAND(0x7FFFFFFF) % self.partitions)
 
     @property
     def lifetime_ms(self) -> int:
@@ -83,6 +94,15 @@ def backfill_counts(records: DataFrame, windows: Windows) -> DataFrame:
     return closed.select(*WINDOW_KEY, windows.end(), "cnt")
 
 
+def interleave_partitions(records: DataFrame) -> DataFrame:
+    """Order records that were fetched together as a consumer would take them, by replacing their ``arrived_at``.
+
+    Each partition stays in offset order, and the one whose record times are furthest behind goes next.
+    """
+    partition = [name for name in ("topic", "partition_id") if name in records.columns]
+    return running(records, partition, offset_order(), {"arrived_at": (F.max, F.col("created_at"))})
+
+
 def with_stream_time(
     records: DataFrame, windows: Windows, order: Ordering, earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -92,6 +112,7 @@ def with_stream_time(
     """
     created = F.col("created_ms")
     stamped = records.select("*", F.unix_millis("created_at").alias("created_ms"), windows.start())
+    stamped = windows.with_clock_scope(stamped)
     start = None if earlier is None else earlier.withColumnRenamed("stream_time_ms", "prior_time_ms")
     timed = running(
         stamped, windows.clock_scope, order, {"prior_time_ms": (F.max, created)}, exclusive=True, start=start
@@ -101,7 +122,8 @@ def with_stream_time(
 
 def final_clocks(records: DataFrame, windows: Windows, earlier: DataFrame | None = None) -> DataFrame:
     """Each clock's ``stream_time_ms`` after the records."""
-    times = records.select(*windows.clock_scope, F.unix_millis("created_at").alias("stream_time_ms"))
+    created = F.unix_millis("created_at").alias("stream_time_ms")
+    times = windows.with_clock_scope(records).select(*windows.clock_scope, created)
     return plus(times, earlier).groupBy(*windows.clock_scope).agg(F.max("stream_time_ms").alias("stream_time_ms"))
 
 
@@ -109,7 +131,7 @@ def with_clock(rows: DataFrame, clocks: DataFrame, windows: Windows) -> DataFram
     """Add to each row the ``stream_time_ms`` of its clock."""
     if windows.shared_clock:
         return rows.withColumn("stream_time_ms", clocks.scalar())
-    return rows.join(clocks, windows.clock_scope)
+    return windows.with_clock_scope(rows).join(clocks, windows.clock_scope)
 
 
 def timely_counts(timed: DataFrame, windows: Windows, earlier: DataFrame | None = None) -> DataFrame:
@@ -138,7 +160,7 @@ def with_time_reached(rows: DataFrame, timed: DataFrame, windows: Windows, due:
     """Add the first stream time in ``timed`` at or after ``due``; null if it was never reached."""
     scope = windows.clock_scope
     times = timed.select(*scope, F.col("stream_time_ms").alias("_reached")).distinct()
-    timeline = plus(rows.withColumn("_due", due), times.withColumn("_due", F.col("_reached")))
+    timeline = plus(windows.with_clock_scope(rows).withColumn("_due", due), times.withColumn("_due", F.col("_reached")))
     backwards = Ordering(("_due", "_is_time"), descending=True)
     timeline = timeline.withColumn("_is_time", F.col("_reached").isNotNull())
     found = running(timeline, scope, backwards, {name: (F.min, F.col("_reached"))})
