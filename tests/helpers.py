@@ -40,6 +40,19 @@ def rows(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a collected DataFrame returned."""
+
+    def below(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def split(items: list, parts: int) -> list[list]:
     return [items[len(items) * part // parts : len(items) * (part + 1) // parts] for part in range(parts)]
 

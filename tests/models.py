@@ -41,10 +41,23 @@ def category_of(record: Record) -> str | None:
     return category if isinstance(category, str) else None
 
 
+def partition_of(key: str, partitions: int) -> int:
+    """By the 32-bit MurmurHash2 of the key, without its top bit."""
+    data, factor = key.encode(), 0x5BD1E995
+    state, whole = 0x9747B28C ^ len(data), len(data) // 4 * 4
+    for start in range(0, whole, 4):
+        word = int.from_bytes(data[start : start + 4], "little") * factor % 2**32
+        state = (state * factor ^ (word ^ word >> 24) * factor) % 2**32
+    if whole < len(data):
+        state = (state ^ int.from_bytes(data[whole:], "little")) * factor % 2**32
+    state = (state ^ state >> 13) * factor % 2**32
+    return (state ^ state >> 15) % 2**31 % partitions
+
+
 class WindowModel:
     """Everything that windowed counting emits, worked out one record after the other."""
 
-    def __init__(self, records, size=4000, grace=0, hold=4000, shared_clock=False):
+    def __init__(self, records, size=4000, grace=0, hold=4000, shared_clock=False, partitions=None):
         self.late, self.changes, self.closed, self.released = [], [], [], []
         clocks, counts = {}, Counter()
         open_windows, holds = defaultdict(set), defaultdict(dict)
@@ -52,6 +65,8 @@ class WindowModel:
             if (category := category_of(record)) is None:
                 continue
             clock, created = None if shared_clock else category, ms(record.created_at)
+            if partitions:
+                clock = partition_of(category, partitions)
             now = clocks[clock] = max(created, clocks.get(clock, created))
             start = created // size * size
             window = (category, start, start + size)

@@ -247,10 +247,17 @@ def _letters(rng: random.Random) -> list[tuple]:
 
 
 def _wire_records(rng: random.Random) -> list[tuple]:
+    topics = ("audit", "Audit", "007", "a/b=c %", "")
+    tagged = b'{"tags":["a","a","",7,null,["b"],"\\u00e9"]}'
+    tagged_values = [tagged, b"\xef\xbb\xbf" + tagged, b'{"tags":["caf\xe9"]}', b'{"tags":"a"}']
     return [
         (topic, n % 2, n, None if topic == "007" else START, *rng.choices(ODD_BYTES, k=2), _headers(rng))
-        for topic in ("audit", "Audit", "007", "a/b=c %", "")
+        for topic in topics
         for n in range(12)
+    ] + [
+        (topic, 0, n, None if topic == "007" else START, b"\xff", value, None)
+        for topic in topics
+        for n, value in enumerate(tagged_values, 12)
     ]
 
 

@@ -10,10 +10,10 @@ from tests.comparison import assert_matches_sql
 from tests.helpers import Feed, record, report, rows, split
 from tests.models import category_of, in_arrival_order, load_records
 from weirline.jobs import alerts_sql
-from weirline.jobs.alerts import live_timer_tickets
+from weirline.jobs.alerts import custom_timer_action, live_timer_tickets
 from weirline.operators.alerts import spikes
 from weirline.streaming.timers import SilenceJob, TicketJob
-from weirline.streaming.wall_clock import WallClockTicketJob
+from weirline.streaming.wall_clock import Firing, WallClockJob, count_by, raise_tickets
 
 
 def arrivals(*seconds_and_categories) -> list:
@@ -45,6 +45,16 @@ def test_wall_clock_tickets_cover_every_record_once(spark, odd_dir):
     assert Counter(ticket.category for ticket in tickets for _ in range(ticket.cnt)) == expected
     assert all(started_ms < ticket.fired_ms <= time.time() * 1_000 for ticket in tickets)
     assert all(ticket.fired_ms % 5_000 == 0 for ticket in tickets)
+    assert len({ticket.fired_ms for ticket in tickets}) > 1
+
+
+def test_snapshots_end_with_every_partitions_full_counts(spark, odd_dir):
+    records = in_arrival_order(load_records(odd_dir))
+    expected = Counter((one.partition_id, category_of(one)) for one in records if category_of(one) is not None)
+    found = custom_timer_action(spark, odd_dir, period_ms=500).collect()
+    assert {row[:2]: row.cnt for row in found} == expected
+    assert all(2 <= row.snapshot_count <= 2 + (row.last_fired_ms - row.first_fired_ms) / 500 for row in found)
+    assert len({row.last_fired_ms for row in found}) == 1 and max(row.snapshot_count for row in found) > 2
 
 
 def test_a_count_exactly_on_the_limit_is_no_spike(spark):
@@ -56,10 +66,18 @@ def test_a_count_exactly_on_the_limit_is_no_spike(spark):
 
 
 def test_wall_clock_tickets_resume_and_an_idle_run_ends(folder):
-    feed, job = Feed(folder), WallClockTicketJob(folder, period_ms=500)
-    counts = feed.stream.select(F.col("record_key").alias("category"), F.col("record_offset").alias("cnt"))
-    for offset in (2, 3):
-        feed.deliver([record(offset, "a")])
-        job.run(counts)
-    job.run(counts)
-    assert rows(job.results(), "category", "cnt") == Counter([("a", 2), ("a", 3)])
+    feed = Feed(folder)
+    for offsets in ([0, 1], [1, 2, 3, 4], []):
+        job = WallClockJob(folder, count_by(["record_key"]), raise_tickets, period_ms=300)
+        job.run_until_idle([feed.deliver([record(offset, "a") for offset in offsets])])
+    assert rows(job.results(), "record_key", "cnt") == Counter([("a", 2), ("a", 3)])
+
+
+def test_a_timer_action_gets_its_time_and_may_change_the_store(folder):
+    def double(fired_ms, store):
+        return Firing(store.withColumn("told_ms", F.lit(fired_ms)), store.withColumn("cnt", 2 * F.col("cnt")))
+
+    job = WallClockJob(folder, count_by(["record_key"]), double, period_ms=300)
+    job.run_until_idle([Feed(folder).deliver([record(0)])], firings=3)
+    firings = job.results().orderBy("fired_ms").collect()
+    assert [row.cnt for row in firings[:3]] == [1, 2, 4] and all(row.told_ms == row.fired_ms for row in firings)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import Feed, record, report, rows
 from weirline import cli
 from weirline.streaming.job import StreamJob
+from weirline.streaming.stores import StoreJob
 
 
 @pytest.fixture(autouse=True)
@@ -61,3 +62,13 @@ def test_stream_routes_by_a_named_function_and_exits_at_a_fatal_record(folder):
         cli.main([*command, "--every-ms", "100"])
     routed = rows(StreamJob(folder).results(), "topic", "record_value")
     assert routed == Counter([("success", "42"), ("myErrorTopic", "text")])
+
+
+def test_recovery_exits_while_a_partition_is_stopped_and_the_next_command_resumes_it(folder):
+    feed = Feed(folder)
+    feed.deliver([record(0, "a", "text"), record(1, "b", "21")])
+    command = ["stream", "recovery", str(feed.path), folder.uri, "--call", "tests.test_cli:double"]
+    with pytest.raises(SystemExit, match="offset 0: <ValueError>"):
+        cli.main(command)
+    cli.main([*command, "--recoverable", "builtins:ValueError"])
+    assert rows(StoreJob(folder).results(), "store_key", "store_value") == {("na", "ntext"): 1}

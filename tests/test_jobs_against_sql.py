@@ -78,6 +78,7 @@ STATED_JOBS = {
     stores.state_size: stores_sql.STATE_SIZE,
     stores.error_store: stores_sql.ERROR_STORE,
     stores.recovery_store: stores_sql.RECOVERY_STORE,
+    stores.recovery_second_start: stores_sql.RECOVERY_SECOND_START,
     stores.recovered_results: stores_sql.RECOVERED_RESULTS,
     stores.rollback_audit: stores_sql.ROLLBACK_AUDIT,
     stores.restart_drains: stores_sql.RESTART_DRAINS,
@@ -100,6 +101,9 @@ STATED_JOBS = {
     user_code.custom_transformer: user_code_sql.CUSTOM_TRANSFORMER,
     user_code.custom_value_transformer: user_code_sql.CUSTOM_VALUE_TRANSFORMER,
     user_code.custom_processor: user_code_sql.CUSTOM_PROCESSOR,
+    user_code.custom_header_transformer: user_code_sql.CUSTOM_HEADER_TRANSFORMER,
+    user_code.custom_record_action: user_code_sql.CUSTOM_RECORD_ACTION,
+    user_code.custom_stage_chain: user_code_sql.CUSTOM_STAGE_CHAIN,
     user_code.custom_fold: user_code_sql.CUSTOM_FOLD,
 }
 

@@ -1,6 +1,7 @@
 """Commits are all or nothing, and a job counts every record once wherever it crashes."""
 
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -9,11 +10,12 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import Feed, frame, record, report, rows
-from weirline.sources.folders import run_folder
-from weirline.sources.journal import Journal, Store, aggregating
+from weirline.sources.folders import Folder, run_folder
+from weirline.sources.journal import GRACE_COMMITS, Journal
 from weirline.sources.replay import by_arrival, by_offset, replay
 from weirline.streaming.clusters import ClusterSizeJob
 from weirline.streaming.drills import crash_in_next_batch
+from weirline.streaming.state import aggregating
 from weirline.streaming.topics import TransformJob
 from weirline.streaming.windows import SuppressedCountJob, WatermarkCountJob
 
@@ -39,7 +41,7 @@ def test_appends_add_up_and_a_snapshot_replaces_what_came_before(spark, folder):
     journal = Journal(folder)
     assert journal.find("log") is None
     for number in (9, 10):
-        with journal.commit(number) as commit:
+        with journal.commit() as commit:
             commit.append("log", spark.range(number, number + 1))
             commit.replace("state", spark.range(number, number + 1))
     assert (rows(journal.read("log")), rows(journal.read("state"))) == (Counter([(9,), (10,)]), {(10,): 1})
@@ -50,7 +52,37 @@ def test_one_failed_write_hides_the_whole_commit(spark, folder):
     with pytest.raises((PySparkException, Py4JJavaError)), journal.commit() as commit:
         commit.append("good", shared := commit.share(spark.range(3)))
         commit.append("bad", spark.range(3).select(F.raise_error("broken").cast("int").alias("id")))
-    assert journal.find("good") is None and not shared.is_cached
+    assert journal.find("good") is None and not shared.is_cached and not folder.glob("_attempt-*")
+
+
+def test_the_last_commit_is_found_without_listing_history(folder, monkeypatch):
+    writer = Journal(folder)
+    for number in range(40):
+        with writer.commit(latest=number):
+            pass
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "glob", None)
+    monkeypatch.setattr(Folder, "exists", lambda one: probes.append(one) or exists(one))
+    assert writer.marks() == {"latest": 39} and len(probes) == 1
+    assert Journal(folder).marks() == {"latest": 39} and len(probes) < 20
+
+
+def test_replaced_state_expires_unless_another_run_wrote_it(spark, folder):
+    earlier_run, journal = Journal(folder), Journal(folder)
+    for number, writer in enumerate([earlier_run, *[journal] * (GRACE_COMMITS + 3)]):
+        with writer.commit() as commit:
+            commit.append("log", spark.range(1))
+            commit.replace("state", spark.range(number, number + 1))
+    kept = sorted(int(part.parent.name.partition("=")[2]) for part in folder.glob("commit=*/table=state"))
+    assert kept == [0, *range(number - GRACE_COMMITS, number + 1)]
+    assert (journal.read("log").count(), rows(journal.read("state"))) == (number + 1, {(number,): 1})
+
+
+def test_a_lookup_merges_only_the_keys_it_is_asked_for(spark, folder):
+    journal, store = Journal(folder), aggregating("totals", ["id"])
+    with journal.commit() as commit:
+        store.upsert(commit, spark.range(50_000).selectExpr("nullif(id, 0) AS id", "1 AS total"))
+    assert rows(store.lookup(journal, spark.sql("VALUES 7, NULL AS wanted(id)"))) == Counter([(7, 1), (None, 1)])
 
 
 def test_a_commit_number_cannot_be_taken_twice(spark, folder):
@@ -63,12 +95,12 @@ def test_a_commit_number_cannot_be_taken_twice(spark, folder):
 
 
 def test_a_store_is_compacted_without_changing_its_content(spark, folder):
-    journal, store = Journal(folder), Store("totals", aggregating("totals", ["id"]).merge, compact_after=2)
+    journal, store = Journal(folder), replace(aggregating("totals", ["id"]), compact_after=2)
     for _ in range(5):
         with journal.commit() as commit:
-            commit.upsert(store, spark.range(2).withColumn("total", F.col("id") + 1))
+            store.upsert(commit, spark.range(2).withColumn("total", F.col("id") + 1))
         assert journal.read(store.name).count() <= 4
-    assert rows(journal.read(store)) == Counter([(0, 5), (1, 10)])
+    assert rows(store.read(journal)) == Counter([(0, 5), (1, 10)])
 
 
 @pytest.mark.parametrize("crashing, visible", [(CrashAfterWriting, 2), (CrashAfterCommitting, 3)])
@@ -92,10 +124,11 @@ def test_open_windows_survive_a_crash_on_either_side_of_the_commit(folder, job_t
     assert rows(feed.run(job, [closing]).results(), "window_start_ms", "cnt") == {(100_000, 2): 1}
 
 
-def test_a_crash_drill_claims_a_batch_and_commits_nothing(folder):
-    feed, job = Feed(folder), ClusterSizeJob(folder)
-    crash_in_next_batch(job, feed.deliver(reports(0)))
-    assert (job.checkpoint / "offsets/0").exists() and not job.journal.has_commit(0)
+def test_a_crash_drill_writes_a_batch_and_commits_nothing(spark, folder):
+    written = spark.sparkContext.accumulator(0)
+    job = TransformJob(folder, lambda batch: batch.select(F.udf(written.add)("record_offset").alias("nothing")))
+    crash_in_next_batch(job, Feed(folder).deliver(reports(5)))
+    assert written.value == 5 and (job.checkpoint / "offsets/0").exists() and job.next_batch() == 0
 
 
 def test_copies_are_dropped_exactly_in_any_order_of_delivery(folder):

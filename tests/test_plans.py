@@ -7,7 +7,10 @@ import pytest
 from tests.odd_tables import write_tables
 from weirline.cli import available_jobs
 from weirline.jobs import alerts, clusters, consumers, dead_letters, estimates, payloads, routing, topics, windows
-from weirline.operators.payloads import categorized
+from weirline.operators.counter import CounterRules, count_records, key_sets
+from weirline.operators.payloads import categorized, digested
+from weirline.plans import ordering
+from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table
 
 LAZY_JOBS = [
@@ -59,6 +62,26 @@ def test_first_calls_are_filtered_in_the_scan_and_need_no_payloads(spark, sample
     assert "EqualTo(attempt,1)" in plan and "ReadSchema: struct<partition_id:bigint,record_offset:bigint>" in plan
 
 
+def test_the_counter_sends_no_payload_to_python(spark, sample_dir, plan_of):
+    records, rules = read_table(spark, sample_dir, "input_records"), CounterRules()
+    plan = plan_of(count_records(records, key_sets(records, rules), rules))
+    inputs = re.findall(r"\) MapInArrow\nInput .*", plan)
+    assert len(inputs) == 3 and not any("record_value" in columns for columns in inputs)
+
+
+def test_counting_jobs_stage_no_well_formed_payload(spark, sample_dir):
+    for topic in replay_table(spark, sample_dir, "input_records", digested, restarts=1):
+        assert "record_value" not in topic.columns
+    staged = digested(read_table(spark, sample_dir, "input_records"))
+    assert staged.where("malformed_value is not null and not malformed").isEmpty()
+
+
+def test_time_blocks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TIME_BLOCK_ROWS", 100)
+    instants = spark.range(30_000).selectExpr("timestamp_seconds(id) AS arrived_at")
+    assert len(ordering.time_order(instants).cuts) == 300
+
+
 def test_cluster_examples_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(clusters.capped_clusters(spark, sample_dir))
 

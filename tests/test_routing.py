@@ -1,13 +1,15 @@
 """Calls, routes, stops and restarts."""
 
+import multiprocessing
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import Feed, frame, record, rows
+from tests.helpers import Feed, frame, record, rows, rows_scanned
 from tests.odd_tables import CLASSES
-from weirline.jobs.routing import recorded_calls, stand_in_call
+from weirline.jobs.routing import fail_fast_stop, recorded_calls, stand_in_call
+from weirline.operators.call_log import CallLog, StreamedCalls
 from weirline.operators.calls import FATAL, OK, RECOVERABLE, python_call, repeating, try_map
 from weirline.operators.dead_letters import cause_lines
 from weirline.operators.hierarchy import ancestors
@@ -83,6 +85,37 @@ def test_filtering_on_an_outcome_does_not_call_again(spark):
     assert calls.value == len(RECORDS)
 
 
+def test_an_unrelated_exception_of_the_same_name_is_fatal(spark):
+    def time_out(key, value):
+        raise TimeoutError if key == "k1" else multiprocessing.TimeoutError
+
+    called = python_call(time_out, [TimeoutError])(frame(spark, RECORDS[:2]))
+    assert rows(called, "record_key", "outcome") == Counter([("k1", RECOVERABLE), ("k2", FATAL)])
+
+
+def test_an_unfit_result_fails_only_its_own_record(spark):
+    results = {"k1": 1, "k2": "two", "k3": 2**40, "k4": None, "k5": 5}
+    tried = try_map(frame(spark, RECORDS).coalesce(1), results.get, "int", ["record_key"])
+    assert rows(tried, "record_offset", "result", "error_class") == Counter(
+        [(1, 1, None), (2, None, "UnfitResult"), (3, None, "UnfitResult"), (4, None, None), (5, 5, None)]
+    )
+
+
+def test_a_batch_reads_only_its_own_part_of_the_failure_log(spark, folder):
+    log = spark.range(60_000).selectExpr("id % 3 AS partition_id", "id div 3 AS record_offset", "1 AS attempt")
+    log = log.selectExpr("*", "'Busy' AS error_class", "'' AS error_message", f"'{RECOVERABLE}' AS outcome")
+    batch = frame(spark, [record(5_000 * n + step, partition=n) for n in range(3) for step in range(900)])
+    called = StreamedCalls(CallLog(log), folder / "log").first_call(batch).select("outcome")
+    assert rows(called) == {(RECOVERABLE,): 2_700}
+    assert 2_700 <= rows_scanned(called) < 2 * 2_700
+
+
+def test_a_stop_of_routing_is_logged_and_in_strict_mode_raised(spark, odd_dir, caplog):
+    with pytest.raises(StoppedAtRecord) as stop:
+        fail_fast_stop(spark, odd_dir, strict=True)
+    assert f"partition {stop.value.partition_id}, offset {stop.value.record_offset}" in caplog.text
+
+
 def test_a_stop_is_signalled_with_its_position(spark):
     raise_if_stopped(fatal_stops(CALL(frame(spark, RECORDS[:3]))))
     with pytest.raises(StoppedAtRecord, match="partition 0, offset 4"):

@@ -86,11 +86,34 @@ def test_example_recovery_rolls_back_and_drains_at_the_next_start(folder):
     assert rows(first.results(), *ENTRY) == {("nk2", "nv3"): 1}
     assert rows(first.stops(), "stop_offset", "error_class") == {(4, "RuntimeError"): 1}
 
-    second = feed.run(RecoveryJob(folder, failing(["v5"]), start_no=2), [record(6, "k6", "v6")])
+    second = feed.run(RecoveryJob(folder, failing(["v5"])), [record(6, "k6", "v6")])
     assert rows(second.drained(), "drain_offset", *ENTRY) == {(4, "nk2", "nv3"): 1}
     assert rows(second.results(), *ENTRY) == {("nk5", "nv5"): 1}
 
 
+def test_starts_without_new_input_work_off_the_backlog_and_repeat_only_fatal_calls(spark, folder):
+    calls = [spark.sparkContext.accumulator(0) for _ in range(6)]
+
+    def application(offset, call_no):
+        calls[offset].add(1)
+        if call_no <= {1: 2, 3: 1}.get(offset, 0):
+            raise RuntimeError("fatal")
+        raise LookupError("recoverable")
+
+    def started() -> RecoveryJob:
+        job = RecoveryJob(folder, python_call(application, [LookupError], ["record_offset", "calls"]))
+        job.run(topic)
+        return job
+
+    topic = Feed(folder).deliver([record(n, f"k{n}") for n in range(6)])
+    for waiting, stored in [("12345", "0"), ("12345", "0"), ("345", "12"), ("", "345"), ("", "345")]:
+        job = started()
+        assert rows(job.waiting(), "record_key") == Counter((f"k{n}",) for n in waiting)
+        assert rows(job.results(), "store_key") == Counter((f"nk{n}",) for n in stored)
+    assert rows(job.drained(), "start_no", "store_key") == Counter([(3, "nk0"), (4, "nk1"), (4, "nk2")])
+    assert [made.value for made in calls] == [1, 3, 1, 2, 1, 1] and job.stops().isEmpty()
+
+
 @pytest.mark.parametrize(
     "keys, counters",
     [

@@ -3,12 +3,16 @@
 import json
 import re
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import sql_rows
 from tests.helpers import Feed, frame, record, rows
+from tests.models import EPOCH
+from tests.odd_tables import write_tables
+from weirline.jobs.consumers import start_positions
 from weirline.jobs.topics import publish_records
 from weirline.operators.calls import python_call
 from weirline.records import POSITION
@@ -84,6 +88,41 @@ def test_an_action_runs_once_per_record(spark, folder):
     assert total.value == 111
 
 
+def test_an_action_meets_each_partition_in_offset_order(folder, tmp_path):
+    def note(row):
+        with open(tmp_path / f"partition-{row.partition_id}", "a") as notes:
+            notes.write(f"{row.record_offset} ")
+
+    records = [record(n * 7 % 40, partition=partition) for n in range(40) for partition in range(2)]
+    Feed(folder).run(ForEachJob(folder, note), records, records + [record(40), record(40, partition=1)])
+    assert [notes.read_text().split() for notes in tmp_path.glob("partition-*")] == [list(map(str, range(41)))] * 2
+
+
+def test_a_restart_keeps_the_saved_starts_and_chooses_only_new_ones(spark, tmp_path):
+    def starts(second: int, *names: str) -> Counter:
+        groups = [(name, "latest", EPOCH + timedelta(seconds=second)) for name in names]
+        tables = write_tables(tmp_path, input_records=[record(n) for n in range(10)], consumer_groups=groups)
+        return rows(start_positions(spark, tables, folder=str(tmp_path / "starts")), "group_name", "start_offset")
+
+    assert starts(3, "old") == {("old", 3): 1}
+    assert starts(8, "old", "new") == {("old", 3): 1, ("new", 8): 1}
+
+
+def test_a_crash_after_a_send_loses_no_receipt(spark, folder, odd_dir, monkeypatch):
+    publisher, outbox = Publisher(folder), read_table(spark, odd_dir, "outbox_messages")
+    deliver = publisher.topics.send
+
+    def send_and_die(records):
+        deliver(records)
+        raise SystemExit
+
+    monkeypatch.setattr(publisher.topics, "send", send_and_die)
+    with pytest.raises(SystemExit):
+        publisher.publish(outbox)
+    Publisher(folder).publish(outbox)
+    assert rows(Publisher(folder).receipts().dropna(subset=POSITION), "message_id") == rows(outbox, "message_id")
+
+
 def test_receipts_hold_the_error_of_a_failed_try_and_the_position_of_the_next(spark, folder, odd_dir, monkeypatch):
     def refuse(records):
         raise OSError("topic is full")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql
 from tests.helpers import Feed, frame, record, rows, split
 from tests.models import in_arrival_order, load_records
+from weirline.functions.headers import header_list
 from weirline.jobs import user_code_sql
 from weirline.jobs.user_code import LENGTH_CHECKSUM, CategoryChanges, LetterTally, ResettingCount
 from weirline.operators.clusters import CLUSTER_KEY, batch_start
 from weirline.operators.folds import Fold, fold_groups
 from weirline.operators.payloads import categorized, with_category
-from weirline.operators.user_code import HOT_SCOPE_ROWS, Transformer
-from weirline.records import RECORD_COLUMNS
+from weirline.operators.user_code import HOT_SCOPE_ROWS, Processor, Transformer, append_headers
+from weirline.records import HEADERS_TYPE, RECORD_COLUMNS
 from weirline.sources.tables import read_records
 from weirline.streaming.user_code import UserCodeJob
 
@@ -58,6 +59,74 @@ def test_a_processor_leaves_its_state_readable(folder, odd_dir, hot_rows):
     assert_matches_sql(UserCodeJob(folder, LetterTally()).states(), user_code_sql.CUSTOM_PROCESSOR, odd_dir)
 
 
+@pytest.mark.parametrize("count", [HOT_SCOPE_ROWS, HOT_SCOPE_ROWS + 1])
+def test_process_sees_each_record_once_whether_or_not_its_scope_is_split(spark, folder, count):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counted(ResettingCount):
+        def process(self, record, state):
+            calls.add(1)
+            return ResettingCount.process(self, record, state)
+
+    job = UserCodeJob(folder, Counted()).after(lambda records: records.withColumn("category", F.lit("one")))
+    Feed(folder).run(job, [record(offset, arrived=0) for offset in range(count)])
+    assert calls.value == job.results().where("new_value = record_offset + 1").count() == count
+
+
+@whole_and_split
+def test_a_timer_fires_every_period_for_busy_sparse_and_idle_keys(folder, hot_rows):
+    class Firings(Processor):
+        in_arrival_order, timer_ms, state_schema = True, 5_000, "fired array<bigint>"
+
+        def initial_state(self):
+            return {"fired": []}
+
+        def process(self, record, state):
+            pass
+
+        summarize = process
+
+        def on_timer(self, fired_ms, state):
+            state["fired"].append(fired_ms)
+
+        def merge(self, earlier, later):
+            return {"fired": earlier["fired"] + later["fired"]}
+
+    arrivals = [(0, "idle"), (0, "sparse"), *((second, "busy") for second in range(0, 61, 3)), (60, "sparse")]
+    records = [record(offset, key, arrived=second) for offset, (second, key) in enumerate(arrivals)]
+    states = Feed(folder).run(UserCodeJob(folder, Firings(), hot_rows), *split(records, 2)).states().collect()
+    assert [row.fired for row in states] == [list(range(5_000, 60_001, 5_000))] * 3
+
+
+def test_code_reads_and_appends_headers_and_changes_nothing_else(spark):
+    def count_hops(headers):
+        return [("hops", bytes([len(headers)])), ("hops", None)] if headers else []
+
+    records = frame(spark, [record(0, at=7, headers=[("hops", b"\xff"), (None, b"")]), record(1, None, None)])
+    marked = append_headers(records, count_hops)
+    assert rows(marked.drop("headers")) == rows(records.drop("headers"))
+    listed = marked.select(header_list("headers"), F.isnull("headers"))
+    assert rows(listed) == Counter([("hops=ff,null=,hops=02,hops=null", False), ("", True)])
+
+
+def test_a_stateful_transformer_writes_headers_and_its_records_keep_their_times(spark, folder):
+    class Stamping(Transformer):
+        state_schema = "seen int"
+        output_schema = f"record_key string, record_value string, headers {HEADERS_TYPE}"
+
+        def initial_state(self):
+            return {"seen": 0}
+
+        def process(self, record, state):
+            state["seen"] += 1
+            stamp = {"header_key": "seen", "header_value": bytes([state["seen"]])}
+            return record.record_key, record.record_value, [*(record.headers or []), stamp]
+
+    job = Feed(folder).run(UserCodeJob(folder, Stamping()), [record(0, at=3), record(1, at=4, headers=[("a", b"b")])])
+    stamped = [record(0, at=3, headers=[("seen", b"\1")]), record(1, at=4, headers=[("a", b"b"), ("seen", b"\2")])]
+    assert job.results().select(*RECORD_COLUMNS).orderBy("record_offset").collect() == frame(spark, stamped).collect()
+
+
 def test_a_split_fold_equals_the_whole_fold(spark, odd_dir):
     records = categorized(read_records(spark, odd_dir), *RECORD_COLUMNS)
     members = records.select("*", batch_start(), F.octet_length("record_value").alias("value_bytes"))

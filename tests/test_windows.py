@@ -4,15 +4,19 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import sql_rows
 from tests.helpers import Feed, record, report, rows, split
-from tests.models import WindowModel, in_arrival_order, load_records
+from tests.models import WindowModel, in_arrival_order, load_records, partition_of
 from tests.odd_tables import odd_records
 from weirline.jobs import windows as jobs
 from weirline.jobs.windows_sql import WATERMARK_COUNT_BOUNDS
+from weirline.operators.transforms import flat_map_values
 from weirline.operators.windows import Windows
 from weirline.records import POSITION
+from weirline.sources.topics import from_broker
+from weirline.streaming.clusters import ClusterSizeJob
 from weirline.streaming.corrections import CorrectableCounts
 from weirline.streaming.windows import (
     OPEN,
@@ -21,6 +25,7 @@ from weirline.streaming.windows import (
     CountTableJob,
     EarlyCountJob,
     LateRecordJob,
+    ReleasedCountJob,
     SuppressedCountJob,
     WatermarkCountJob,
 )
@@ -117,6 +122,80 @@ def test_early_counts_of_a_whole_table(spark, data_dir):
     assert rows(jobs.early_window_counts(spark, data_dir), *RELEASE) == Counter(expected)
 
 
+def test_graced_early_counts_of_a_whole_table(spark, data_dir):
+    expected = WindowModel(load_records(data_dir), grace=30_000, hold=1_000).released
+    assert rows(jobs.graced_early_counts(spark, data_dir), *RELEASE) == Counter(expected)
+
+
+def test_categories_are_placed_as_a_producer_places_keys(spark):
+    names = ["abc", "", "a", "abcd", "abcde", "größe.timeout", "在庫" * 9]
+    categories = spark.createDataFrame([(name,) for name in names], "category string")
+    placed = dict(Windows(partitions=2**31 - 1).with_clock_scope(categories).collect())
+    assert placed["abc"] == 479470107 and placed == {name: partition_of(name, 2**31 - 1) for name in names}
+
+
+def test_example_a_category_moves_only_the_clock_of_its_own_partition(folder):
+    names = [f"c{n}" for n in range(9)]
+    (mover, mate, *_), (stranger, *_) = ([name for name in names if partition_of(name, 2) == n] for n in range(2))
+    times = [(mate, 100), (stranger, 100), (mover, 105), (mate, 101), (stranger, 101), (stranger, 104)]
+    records = [record(n, value=report(name), at=second) for n, (name, second) in enumerate(times)]
+    job = Feed(folder).run(ReleasedCountJob(folder, Windows(partitions=2)), records[:3], records[3:])
+    released = rows(job.results(), "category", "new_partition", "cnt", "released_at_ms")
+    assert released == Counter([(mate, 0, 1, 105_000), (stranger, 1, 2, 104_000)])
+
+
+def test_counts_on_partition_clocks_of_a_whole_table(spark, data_dir):
+    records = load_records(data_dir)
+    expected = WindowModel(records, partitions=len({one.partition_id for one in records})).released
+    found = jobs.partition_clock_window_counts(spark, data_dir)
+    assert rows(found, *RELEASE[:4], "released_at_ms") == Counter(expected)
+
+
+def test_orderly_traffic_fetched_from_several_broker_partitions_has_no_late_record(folder):
+    records = [record(n // 4, value=report("one"), at=n / 4, partition=n % 4) for n in range(240)]
+    fetched = Feed(folder).deliver([*records, record(60, value=report("one"), at=1, partition=2)]).selectExpr(
+        "partition_id AS partition",
+        "record_offset AS offset",
+        "created_at AS timestamp",
+        "binary(record_key) AS key",
+        "binary(record_value) AS value",
+        "headers",
+        "'reports' AS topic",
+    )
+    job = LateRecordJob(folder)
+    job.run(from_broker(fetched))
+    assert rows(job.results(), *POSITION) == {(2, 60): 1}
+    counts = ClosedWindowJob(folder / "counts")
+    counts.run(from_broker(fetched))
+    assert rows(counts.results(), "cnt") == {(16,): 14}
+
+
+@pytest.mark.parametrize("job_type", [ClosedWindowJob, WatermarkCountJob, CountTableJob, ClusterSizeJob])
+def test_records_of_other_topics_and_expanded_values_are_no_copies(folder, job_type):
+    def in_two_topics(records):
+        return records.withColumn("topic", F.explode(F.lit(["a", "b"])))
+
+    def thrice(records):
+        return flat_map_values(records, lambda key, value: F.array_repeat(value, 3))
+
+    records = [record(n, value=report("one"), at=100, arrived=0) for n in range(10)]
+    job = job_type(folder).after(in_two_topics, thrice, thrice)
+    Feed(folder).run(job, records[:6] * 2, [*records, record(10, value=report("one"), at=109)])
+    assert max(row.asDict().get("cnt", row[-1]) for row in job.results().collect()) == 10 * 2 * 3 * 3
+
+
+def test_a_stage_that_drops_part_of_the_identity_is_refused(folder):
+    job = CountTableJob(folder).after(lambda records: records.drop("topic"))
+    with pytest.raises(ValueError, match="topic"):
+        job.run(Feed(folder).stream.withColumn("topic", F.lit("a")))
+
+
+def test_the_watermark_counts_windows_before_the_epoch(folder):
+    records = [record(n, value=report("one"), at=second) for n, second in enumerate([-20, -10, 1, 9])]
+    job = Feed(folder).run(WatermarkCountJob(folder), records[:1], records[1:])
+    assert rows(job.results(), "window_start_ms", "cnt") == Counter([(-20_000, 1), (-12_000, 1), (0, 1)])
+
+
 def test_watermark_counts_lie_between_the_timely_and_all_records(spark, data_dir):
     bounds = {row[:2]: row[2:] for row in sql_rows(WATERMARK_COUNT_BOUNDS, data_dir)}
     result = jobs.watermark_window_counts(spark, data_dir).collect()

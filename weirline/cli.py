@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame
 
 from weirline import jobs
 from weirline.operators.calls import python_call
+from weirline.operators.routing import raise_if_stopped
 from weirline.records import RECORD_SCHEMA
-from weirline.session import build_session
+from weirline.session import build_session, shuffle_partitions
 from weirline.sources.folders import Folder
+from weirline.sources.tables import micro_batch_bytes
 from weirline.sources.topics import KafkaTopics
 from weirline.stops import StoppedAtRecord, reporting_stops
 from weirline.streaming import clusters, routing, stores, timers, topics, windows
 
+# A backlog on a broker is taken in batches of at most so many records for each shuffle partition.
+BATCH_RECORDS_PER_TASK = 1_000_000
+
 STREAM_JOBS = {
     "suppressed-counts": windows.SuppressedCountJob,
     "closed-counts": windows.ClosedWindowJob,
@@ -84,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(_options: argparse.Namespace) -> None:
     for name, job in available_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -106,12 +111,16 @@ def _stream(options: argparse.Namespace) -> None:
         job = STREAM_JOBS[options.job](folder)
 
     if options.servers:
-        records = KafkaTopics(spark, options.servers).subscribe([options.topic], options.job)
+        limit = {"maxOffsetsPerTrigger": str(BATCH_RECORDS_PER_TASK * shuffle_partitions(spark))}
+        records = KafkaTopics(spark, options.servers, limit).subscribe([options.topic], options.job)
     else:
-        records = spark.readStream.schema(RECORD_SCHEMA).parquet(options.topic)
+        reader = spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", micro_batch_bytes(spark))
+        records = reader.parquet(options.topic)
 
     if options.every_ms is None:
         job.run(records)
+        if isinstance(job, stores.RecoveryJob) and job.next_batch():
+            raise_if_stopped(job.stops())
     else:
         with reporting_stops():
             job.start(records, options.every_ms).awaitTermination()

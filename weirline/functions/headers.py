@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirline.functions.text import decode_utf8
+from weirline.functions.text import decode_utf8, prefixed
 from weirline.records import CAUSE_HEADER, HEADERS_TYPE
 
 
@@ -39,6 +39,16 @@ def last_header_text(headers: Column | str, name: str) -> Column:
     return decode_utf8(F.try_element_at(header_values(headers, name), F.lit(-1)))
 
 
+def header_list(headers: Column | str) -> Column:
+    """The headers as ``name=hex`` joined by commas, with a null name or value spelled ``null``."""
+
+    def spelled(header: Column) -> Column:
+        name, value = header["header_key"], F.lower(F.hex(header["header_value"]))
+        return F.concat(prefixed("", name), prefixed("=", value))
+
+    return F.concat_ws(",", F.transform(headers, spelled))
+
+
 def causes(headers: Column | str) -> Column:
     """The failure causes that a dead letter carries, oldest first; a null value reads as empty text."""
     return F.transform(header_values(headers, CAUSE_HEADER), lambda data: F.coalesce(decode_utf8(data), F.lit("")))

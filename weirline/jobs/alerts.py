@@ -1,44 +1,62 @@
 """Tickets and alerts raised from how often each category reports errors."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.alerts import spikes
-from weirline.operators.payloads import categorized
-from weirline.records import ARRIVAL_ORDER, POSITION, TIMED_VALUES
+from weirline.operators.payloads import categorized, digested
+from weirline.records import ARRIVAL_ORDER
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import replay_table
-from weirline.sources.tables import read_table, stream_table
-from weirline.streaming.timers import SilenceJob, TicketJob
-from weirline.streaming.topics import TransformJob
-from weirline.streaming.wall_clock import WallClockTicketJob
+from weirline.sources.tables import read_table
+from weirline.streaming.timers import TICKET_PERIOD_MS, SilenceJob, TicketJob
+from weirline.streaming.wall_clock import Firing, WallClockJob, count_by, raise_tickets
 
 
 def timer_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each category's count into a ticket every 5 s of recorded arrival time, across a restart."""
     job = TicketJob(run_folder(spark, "tickets"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=1))
     return job.results()
 
 
-def live_timer_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raise the same tickets from a 5 s wall-clock timer, which fires although no more records come.
+def live_timer_tickets(spark: SparkSession, sf_dir: str, *, period_ms: int = TICKET_PERIOD_MS) -> DataFrame:
+    """Raise the same tickets from a 5 s wall-clock timer, which fires during the input and after it.
+
+    The run ends when every count has become a ticket.
+    """
+    job = WallClockJob(run_folder(spark, "live-tickets"), count_by(["category"]), raise_tickets, period_ms)
+    job.run_until_idle(_live_categories(spark, sf_dir))
+    return job.results().select("category", "fired_ms", "cnt")
+
+
+def custom_timer_action(spark: SparkSession, sf_dir: str, *, period_ms: int = TICKET_PERIOD_MS) -> DataFrame:
+    """Run an action of one's own on a 5 s wall-clock timer: here, a snapshot of every partition's category counts.
 
-    One stream counts records per category and batch, and a second one holds those counts until
-    their timers fire. The run ends when every count has become a ticket.
+    The run ends two firings after the last record, and reports on the snapshots that were written.
     """
-    folder = run_folder(spark, "live-tickets")
-    counter = TransformJob(folder / "counts", lambda rows: rows.groupBy("category").agg(F.count("*").alias("cnt")))
-    counter.run(categorized(stream_table(spark, sf_dir, "input_records"), *POSITION))
-    timer = WallClockTicketJob(folder / "tickets")
-    timer.run(counter.follow_results())
-    return timer.results()
+
+    def take_snapshot(fired_ms: int, store: DataFrame) -> Firing:
+        return Firing(output=store, store=store)
+
+    keys = ["partition_id", "category"]
+    job = WallClockJob(run_folder(spark, "count-snapshots"), count_by(keys), take_snapshot, period_ms)
+    job.run_until_idle(_live_categories(spark, sf_dir), firings=2)
+    snapshots = job.results().groupBy(*keys)
+    return snapshots.agg(
+        F.max_by("cnt", "fired_ms").alias("cnt"),
+        F.count("*").alias("snapshot_count"),
+        F.min("fired_ms").alias("first_fired_ms"),
+        F.max("fired_ms").alias("last_fired_ms"),
+    )
 
 
 def silent_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert once whenever a category has sent nothing for more than a minute."""
     job = SilenceJob(run_folder(spark, "silences"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested))
     return job.results()
 
 
@@ -46,3 +64,7 @@ def count_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flag the minutes in which a category's count is three deviations above its last half hour."""
     records = read_table(spark, sf_dir, "input_records")
     return spikes(categorized(records, *ARRIVAL_ORDER).distinct(), records.agg(F.min("arrived_at")).scalar())
+
+
+def _live_categories(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    return replay_table(spark, sf_dir, "input_records", lambda rows: categorized(rows, *ARRIVAL_ORDER), restarts=1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirline.operators import offsets
 from weirline.plans.shapes import cut_lineage
 from weirline.records import ARRIVAL_ORDER
-from weirline.sources.folders import run_folder
+from weirline.sources.folders import Folder, run_folder
 from weirline.sources.journal import Journal
 from weirline.sources.tables import read_records, read_table
 
@@ -31,16 +31,21 @@ def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offsets.lag(positions, topic("input_records").union(topic("dead_letters")))
 
 
-def start_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def start_positions(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Choose and save where each group starts in the input topic, and count what it will read from there.
 
-    Saved starts are never chosen again, so a restart does not skip what has arrived in between.
+    The starts are kept in ``folder``, by default a new one. A later run on that folder chooses only for new
+    groups and partitions, so a restart does not skip what has arrived in between.
     """
     commits = read_table(spark, sf_dir, "offset_commits").where(F.col("topic") == "input_records")
     groups = read_table(spark, sf_dir, "consumer_groups")
     records = cut_lineage(read_records(spark, sf_dir, "arrived_at"))
-    saved = Journal(run_folder(spark, "starts"))
-    saved.open_with("starts", offsets.choose_starts(groups, commits, records))
+    saved = Journal(Folder(spark, folder) if folder else run_folder(spark, "starts"))
+    chosen = offsets.choose_starts(groups, commits, records)
+    if (earlier := saved.find("starts")) is not None:
+        chosen = chosen.join(earlier, ["group_name", "partition_id"], "left_anti")
+    with saved.commit() as commit:
+        commit.append("starts", chosen)
     return offsets.with_records_read(saved.read("starts"), records)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from weirline.functions.headers import header_count, last_cause
 from weirline.operators import hierarchy
-from weirline.operators.call_log import CallLog
+from weirline.operators.call_log import CallLog, StreamedCalls
 from weirline.operators.calls import OK, RECOVERABLE
 from weirline.operators.payloads import with_category, with_message
 from weirline.operators.routing import Routes, fatal_stops, raise_if_stopped, route, with_reached
 from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, POSITION_KEY, SUCCESS_TOPIC
 from weirline.sources.folders import run_folder
-from weirline.sources.replay import replay_table
-from weirline.sources.tables import read_records, read_table, stream_table, write_table
+from weirline.sources.replay import by_offset, replay_table
+from weirline.sources.tables import read_records, read_table, write_table
 from weirline.sources.topics import FolderTopics
 from weirline.stops import StoppedAtRecord
 from weirline.streaming.deployment import Deployment
@@ -32,6 +32,11 @@ def recorded_calls(spark: SparkSession, sf_dir: str) -> CallLog:
     return CallLog.classify(read_table(spark, sf_dir, "call_failures"), read_table(spark, sf_dir, "error_classes"))
 
 
+def streamed_calls(spark: SparkSession, sf_dir: str) -> StreamedCalls:
+    """Those calls, laid out for a job that asks batch by batch."""
+    return StreamedCalls(recorded_calls(spark, sf_dir), run_folder(spark, "failures"))
+
+
 def classify_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label each record's first call as ok, recoverable or fatal. A subclass counts as its base class."""
     called = recorded_calls(spark, sf_dir).first_call(read_records(spark, sf_dir, *POSITION))
@@ -40,22 +45,22 @@ def classify_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route successes and dead letters exactly once. A fatal call stops the job; the restart calls again."""
-    calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "routing")
+    calls, folder = streamed_calls(spark, sf_dir), run_folder(spark, "routing")
     routed = _route_with_restart(
         replay_table(spark, sf_dir, "input_records", restarts=1),
-        RoutingJob(folder, calls.per_batch(CallLog.first_call)),
-        RoutingJob(folder, calls.per_batch(CallLog.first_non_fatal_call)),
+        RoutingJob(folder, calls.first_call),
+        RoutingJob(folder, calls.first_non_fatal_call),
     )
     return _routing_report(routed)
 
 
 def poison_record_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Get past records that are fatal on every replay by dead-lettering them, and account for every input."""
-    calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "poison-resume")
+    calls, folder = streamed_calls(spark, sf_dir), run_folder(spark, "poison-resume")
     routed = _route_with_restart(
         replay_table(spark, sf_dir, "input_records", restarts=1),
-        RoutingJob(folder, calls.per_batch(CallLog.first_call)),
-        RoutingJob(folder, calls.per_batch(CallLog.first_call), Routes(dead_letter_fatal=True)),
+        RoutingJob(folder, calls.first_call),
+        RoutingJob(folder, calls.first_call, Routes(dead_letter_fatal=True)),
     )
     return routed.groupBy("partition_id", "outcome", "topic").agg(
         F.count("*").alias("record_count"),
@@ -64,8 +69,11 @@ def poison_record_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def fail_fast_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Route each partition up to its first fatal record, and report where it stopped and what it had written."""
+def fail_fast_stop(spark: SparkSession, sf_dir: str, *, strict: bool = False) -> DataFrame:
+    """Route each partition up to its first fatal record, and report where it stopped and what it had written.
+
+    The first stop is logged with its position. With ``strict`` it is also raised, once the routes are written.
+    """
     calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "fail-fast")
     positions = read_records(spark, sf_dir, *POSITION)
     stops = write_table(fatal_stops(calls.first_call(positions)), folder / "stops")
@@ -76,6 +84,8 @@ def fail_fast_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
         raise_if_stopped(stops)
     except StoppedAtRecord as stop:
         log.error("%s; every partition's stop is in %s", stop, (folder / "stops").uri)
+        if strict:
+            raise
 
     written = routed.groupBy("partition_id").agg(
         F.count_if(F.col("topic") == SUCCESS_TOPIC).alias("success_count"),
@@ -137,9 +147,9 @@ def broker_topic_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     This runs on ``FolderTopics`` and so needs no broker. For a live one, give the same job ``KafkaTopics``.
     """
-    calls, folder = recorded_calls(spark, sf_dir), run_folder(spark, "topic-routing")
+    calls, folder = streamed_calls(spark, sf_dir), run_folder(spark, "topic-routing")
     topics = FolderTopics(folder / "topics")
-    job = BrokerRoutingJob(folder / "router", topics, calls.per_batch(CallLog.first_non_fatal_call))
+    job = BrokerRoutingJob(folder / "router", topics, calls.first_non_fatal_call)
     subscription = topics.subscribe([INPUT_TOPIC], "router", "latest")
     topics.send(read_table(spark, sf_dir, "input_records").withColumn("topic", F.lit(INPUT_TOPIC)))
     job.run(subscription)
@@ -148,9 +158,9 @@ def broker_topic_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def failure_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each category's share of failed first calls per minute of record time."""
-    call = recorded_calls(spark, sf_dir).per_batch(CallLog.first_call)
-    job = FailureRateJob(run_folder(spark, "failure-rates"), call)
-    job.run(stream_table(spark, sf_dir, "input_records").select(*POSITION, "created_at", "record_value"))
+    job = FailureRateJob(run_folder(spark, "failure-rates"), streamed_calls(spark, sf_dir).first_call, inputs=())
+    columns = (*POSITION, "created_at", "record_value")
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", columns, by_offset))
     return job.results()
 
 

@@ -5,15 +5,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.jobs.routing import recorded_calls
+from weirline.jobs.routing import recorded_calls, streamed_calls
 from weirline.operators import recovery
-from weirline.operators.call_log import CallLog
 from weirline.operators.calls import FATAL
 from weirline.operators.stores import saved_store
 from weirline.records import KEY_AND_VALUE, POSITION
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import by_offset, replay_table
-from weirline.sources.tables import read_records, read_table, stream_table, write_table
+from weirline.sources.tables import read_records, read_table, write_table
 from weirline.streaming.drills import crash_in_next_batch
 from weirline.streaming.stores import CounterJob, ErrorStoreJob, LatestValueJob, RecoveryJob, StoreSizeJob
 
@@ -39,7 +38,7 @@ def state_size(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stateful_counter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number records by the size of their partition's key set, dropping at multiples of three and flushing at ten.
 
-    The job is crashed in its second batch and carries on from the restored key sets.
+    The job is crashed between the writes and the commit of its second batch, and carries on from the restored key sets.
     """
     job = CounterJob(run_folder(spark, "counter"))
     for instalment, topic in enumerate(_in_offset_order(spark, sf_dir, restarts=1)):
@@ -51,20 +50,42 @@ def stateful_counter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each key's latest recoverably failed value in a store, in place of a dead-letter topic."""
-    call = recorded_calls(spark, sf_dir).per_batch(CallLog.first_non_fatal_call)
-    job = ErrorStoreJob(run_folder(spark, "error-store"), call)
-    job.run(stream_table(spark, sf_dir, "input_records").select(*POSITION, *KEY_AND_VALUE))
+    job = ErrorStoreJob(run_folder(spark, "error-store"), streamed_calls(spark, sf_dir).first_non_fatal_call)
+    job.run_after_each(_in_offset_order(spark, sf_dir))
     return job.results()
 
 
 def recovery_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover known failures into the error stores. Any other failure rolls back and ends its partition's run."""
-    job = RecoveryJob(run_folder(spark, "recovery"), recorded_calls(spark, sf_dir).per_batch(CallLog.first_call))
+    job = RecoveryJob(run_folder(spark, "recovery"), streamed_calls(spark, sf_dir).numbered_call)
     job.load(saved_store(read_table(spark, sf_dir, "stored_entries"), ERROR_STORE))
     job.run_after_each(_in_offset_order(spark, sf_dir))
     return job.results()
 
 
+def recovery_second_start(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Start the recovery job again after its fatal stops, and list what that drained, left stored and left waiting.
+
+    The second start has only the job's folder to go on. It gets no new input.
+    """
+    folder, call = run_folder(spark, "restarted-recovery"), streamed_calls(spark, sf_dir).numbered_call
+    first, second = RecoveryJob(folder, call), RecoveryJob(folder, call)
+    first.load(saved_store(read_table(spark, sf_dir, "stored_entries"), ERROR_STORE))
+    first.run_after_each(_in_offset_order(spark, sf_dir))
+    second.resume()
+
+    def listed(rows: DataFrame, status: str, *columns: str) -> DataFrame:
+        named = rows.select("partition_id", F.lit(status), *columns)
+        return named.toDF("partition_id", "status", "out_key", "source_offset", "out_value")
+
+    entry = ("store_key", "source_offset", "store_value")
+    return (
+        listed(second.drained().where(F.col("start_no") == second.start_no), "drained", *entry)
+        .union(listed(second.results(), "stored", *entry))
+        .union(listed(second.waiting(), "waiting", "record_key", "record_offset", "record_value"))
+    )
+
+
 def recovered_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every call's result to a topic, with a marked fallback in place of each recoverable failure."""
     called = recorded_calls(spark, sf_dir).first_non_fatal_call(read_records(spark, sf_dir, *KEY_AND_VALUE))

@@ -51,6 +51,42 @@ SELECT partition_id, store_key, store_value, NULL
 FROM stored_entries WHERE store_name = 'errors' AND partition_id NOT IN (SELECT partition_id FROM handled)
 """
 
+RECOVERY_SECOND_START = f"""
+WITH RECURSIVE {FIRST_CALLS},
+counted AS (
+    SELECT *, count(*) FILTER (outcome = 'fatal') OVER (PARTITION BY partition_id ORDER BY record_offset) AS fatals
+    FROM first_calls
+),
+called AS (
+    SELECT counted.* REPLACE (
+        if(fatals = 1 AND outcome = 'fatal', coalesce(second_calls.failure, 'ok'), outcome) AS outcome
+    )
+    FROM counted LEFT JOIN (FROM failures WHERE attempt = 2) second_calls USING (partition_id, record_offset)
+),
+fated AS (
+    SELECT *, CASE
+        WHEN bool_or(outcome = 'fatal') OVER (PARTITION BY partition_id ORDER BY record_offset) THEN NULL
+        WHEN fatals = 0 THEN 1 ELSE 2
+    END AS start_no
+    FROM called
+),
+entries AS (
+    SELECT partition_id, start_no, {_RECOVERED_ENTRY}, record_offset AS source_offset
+    FROM fated WHERE outcome = 'recoverable' AND start_no IS NOT NULL
+    QUALIFY record_offset = max(record_offset) OVER (PARTITION BY partition_id, start_no, store_key)
+    UNION ALL
+    SELECT partition_id, 0, store_key, store_value, NULL FROM stored_entries
+    WHERE store_name = 'errors' AND partition_id NOT IN (SELECT partition_id FROM fated WHERE start_no = 1)
+)
+SELECT partition_id,
+    if(start_no < 2 AND partition_id IN (SELECT partition_id FROM fated WHERE start_no = 2), 'drained', 'stored')
+        AS status,
+    store_key AS out_key, source_offset, store_value AS out_value
+FROM entries
+UNION ALL
+SELECT partition_id, 'waiting', record_key, record_offset, record_value FROM fated WHERE start_no IS NULL
+"""
+
 RECOVERED_RESULTS = f"""
 WITH RECURSIVE {calls_repeated_on("fatal")}
 SELECT partition_id, record_offset, if(ok, 'ok', 'recovered') AS outcome, attempt AS calls,

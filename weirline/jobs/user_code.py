@@ -2,29 +2,40 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.headers import last_cause
+from weirline.functions.headers import header_list, last_cause
 from weirline.functions.text import byte_length
-from weirline.operators.calls import OK, python_call, try_map
+from weirline.operators import transforms
+from weirline.operators.call_log import CallLog, StreamedCalls
+from weirline.operators.calls import OK, RECOVERABLE, python_call, try_map
 from weirline.operators.clusters import BATCH_MS, CLUSTER_KEY, batch_start
 from weirline.operators.folds import Fold, fold_groups
-from weirline.operators.payloads import categorized, with_category
-from weirline.operators.user_code import Processor, Transformer, ValueTransformer
+from weirline.operators.payloads import categorized, tags, with_category
+from weirline.operators.user_code import Processor, Transformer, ValueTransformer, append_headers
 from weirline.plans.shapes import cut_lineage
-from weirline.records import ARRIVAL_ORDER, CAUSE_HEADER, KEY_AND_VALUE, MESSAGE_FIELD, POSITION
+from weirline.records import ARRIVAL_ORDER, CAUSE_HEADER, KEY_AND_VALUE, MESSAGE_FIELD, POSITION, POSITION_KEY
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import by_offset, replay_table
 from weirline.sources.tables import read_records, read_table, stream_table
 from weirline.streaming.routing import RoutingJob
+from weirline.streaming.topics import ForEachJob, TransformJob
 from weirline.streaming.user_code import UserCodeJob
+from weirline.streaming.windows import KeyCountJob
 
 INT_MAX = 2**31 - 1
 CHECKSUM_BASE = 31
 CHECKSUM_MODULUS = 1_000_000_007
+# The log line of a record: its key and its value.
+RECORD_LOG_FORMAT = "GOT KEY {} and VALUE {}"
+LOG_FILE_CHARACTERS = 32 * 2**20
 
 
 def first_number(value: str | None) -> int:
@@ -49,14 +60,19 @@ class CategoryChanges(Transformer):
     """Emits a record, under its category, when its key reports another category than last time."""
 
     inputs = ("record_key", "category", "headers")
+    kept = POSITION
     state_schema = "category string"
     output_schema = "new_key string, old_key string, previous_category string, origin string"
 
     def initial_state(self) -> dict:
         return {"category": None}
 
+    def summarize(self, record: Any, state: dict) -> None:
+        state["category"] = record.category
+
     def process(self, record: Any, state: dict) -> tuple | None:
-        previous, state["category"] = state["category"], record.category
+        previous = state["category"]
+        self.summarize(record, state)
         if previous == record.category:
             return None
         origins = _header_texts(record, "origin")
@@ -71,6 +87,7 @@ class ResettingCount(ValueTransformer):
 
     scope = ("partition_id", "category")
     inputs = ("category",)
+    kept = (*POSITION, "record_key")
     in_arrival_order = True
     timer_ms = BATCH_MS
     state_schema = "count bigint, cleared boolean"
@@ -79,12 +96,16 @@ class ResettingCount(ValueTransformer):
     def initial_state(self) -> dict:
         return {"count": 0, "cleared": False}
 
-    def process(self, record: Any, state: dict) -> int | None:
+    def summarize(self, record: Any, state: dict) -> None:
         state["count"] += 1
+
+    def process(self, record: Any, state: dict) -> int | None:
+        self.summarize(record, state)
         return None if record.category is None else state["count"]
 
-    def on_timer(self, state: dict) -> None:
+    def on_timer(self, fired_ms: int, state: dict) -> bool:
         state.update(count=0, cleared=True)
+        return True
 
     def merge(self, earlier: dict, later: dict) -> dict:
         return later if later["cleared"] else {**earlier, "count": earlier["count"] + later["count"]}
@@ -99,12 +120,15 @@ class LetterTally(Processor):
     def initial_state(self) -> dict:
         return {"letter_count": 0, "cause_count": 0, "last_cause": None}
 
-    def process(self, record: Any, state: dict) -> None:
+    def summarize(self, record: Any, state: dict) -> None:
         state["letter_count"] += 1
         for cause in _header_texts(record, CAUSE_HEADER):
             state["cause_count"] += 1
             state["last_cause"] = cause or ""
 
+    def process(self, record: Any, state: dict) -> None:
+        self.summarize(record, state)
+
     def merge(self, earlier: dict, later: dict) -> dict:
         return {
             "letter_count": earlier["letter_count"] + later["letter_count"],
@@ -113,6 +137,45 @@ class LetterTally(Processor):
         }
 
 
+class RecordLog:
+    """An action that writes each record's position and log line to Parquet files in a shared folder."""
+
+    SCHEMA = "partition_id bigint, record_offset bigint, log_line string"
+
+    def __init__(self, uri: str):
+        self.uri = uri
+        self.lines: list[tuple] = []
+        self.characters = 0
+
+    def __enter__(self) -> "RecordLog":
+        return self
+
+    def __call__(self, record: Any) -> None:
+        texts = ("null" if text is None else text for text in (record.record_key, record.record_value))
+        line = RECORD_LOG_FORMAT.format(*texts)
+        self.lines.append((record.partition_id, record.record_offset, line))
+        self.characters += len(line)
+        if self.characters >= LOG_FILE_CHARACTERS:
+            self._write()
+
+    def __exit__(self, *failure: Any) -> None:
+        if self.lines:
+            self._write()
+
+    def _write(self) -> None:
+        """Readers skip names that start with an underscore, so they never meet half a file."""
+        files, folder = FileSystem.from_uri(self.uri)
+        name, table = f"{uuid.uuid4().hex}.parquet", pa.table(list(zip(*self.lines)), [*POSITION, "log_line"])
+        pq.write_table(table, f"{folder}/_{name}", filesystem=files)
+        files.move(f"{folder}/_{name}", f"{folder}/{name}")
+        self.lines, self.characters = [], 0
+
+
+def cause_header(error_class: str | None, error_message: str | None) -> list[tuple[str, bytes]]:
+    """The header that marks a failed record with its cause, or none."""
+    return [] if error_class is None else [(CAUSE_HEADER, (error_message or "").encode())]
+
+
 def _add_length(total: int, member: Any) -> int:
     return (total * CHECKSUM_BASE + member.value_bytes) % CHECKSUM_MODULUS
 
@@ -165,6 +228,46 @@ def custom_processor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.states()
 
 
+def custom_header_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copy the input to a topic through code that appends a header: here, the cause of each failed first call."""
+    failures = read_table(spark, sf_dir, "call_failures").drop("failed_at").withColumn("outcome", F.lit(RECOVERABLE))
+    calls = StreamedCalls(CallLog(failures), run_folder(spark, "failures"))
+
+    def mark(records: DataFrame) -> DataFrame:
+        marked = append_headers(calls.first_call(records), cause_header, ["error_class", "error_message"])
+        return marked.select(records.columns)
+
+    job = TransformJob(run_folder(spark, "marked-records"), mark)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", cut=by_offset))
+    created = F.unix_millis("created_at").alias("created_ms")
+    return job.results().select(*POSITION, *KEY_AND_VALUE, created, header_list("headers").alias("header_list"))
+
+
+def custom_record_action(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """End the stream in an action that logs every record, across a restart, and read back what it wrote."""
+    folder = run_folder(spark, "record-log")
+    log = RecordLog((folder / "lines").create().uri)
+    topic = replay_table(spark, sf_dir, "input_records", (*POSITION, *KEY_AND_VALUE), by_offset, restarts=1)
+    ForEachJob(folder, log).run_after_each(topic)
+    return spark.read.schema(log.SCHEMA).parquet(log.uri).dropDuplicates(list(POSITION_KEY))
+
+
+def custom_stage_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count tags per window over all raw topics, with stages of one's own that decode, expand and re-key.
+
+    The stages and the count are one job, which is restarted midway.
+    """
+    job = KeyCountJob(run_folder(spark, "tag-counts")).after(
+        transforms.decode_records,
+        lambda records: records.where(F.col("value_valid") & F.col("created_at").isNotNull()),
+        lambda records: transforms.flat_map_values(records, tags),
+        lambda records: transforms.select_key(records, lambda key, value: value),
+    )
+    columns = ("topic", *POSITION, "created_at", "key_bytes", "value_bytes")
+    job.run_after_each(replay_table(spark, sf_dir, "wire_records", columns, by_offset, restarts=1))
+    return job.results().withColumnRenamed("record_key", "tag")
+
+
 def custom_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fold each cluster into a checksum that depends on the order of its members, for comparing replays."""
     sized = read_table(spark, sf_dir, "input_records").withColumn("value_bytes", byte_length("record_value"))

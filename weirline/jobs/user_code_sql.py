@@ -1,6 +1,6 @@
 """What the example user code returns, stated in DuckDB SQL."""
 
-from weirline.jobs.shared_sql import ARRIVAL, RECORDS, field, floor_to, header_values, text, utf8
+from weirline.jobs.shared_sql import ARRIVAL, RECORDS, field, floor_to, header_values, ms, parsed, text, utf8
 
 TRY_MAP_OUTCOMES = f"""
 WITH {RECORDS},
@@ -56,3 +56,35 @@ SELECT batch_start_ms, category, member_count,
     list_reduce(lengths, lambda total, size: (total * 31 + size) % 1000000007, 0::BIGINT) AS checksum
 FROM clusters
 """
+
+CUSTOM_HEADER_TRANSFORMER = f"""
+WITH marked AS (
+    SELECT *,
+        [coalesce(h.header_key, 'null') || '=' || coalesce(lower(hex(h.header_value)), 'null') FOR h IN headers] AS old,
+        if(attempt = 1, ['exception cause=' || lower(hex(coalesce(error_message, '')))], []) AS added
+    FROM (SELECT DISTINCT * FROM input_records)
+    LEFT JOIN (SELECT DISTINCT * FROM call_failures WHERE attempt = 1) USING (partition_id, record_offset)
+)
+SELECT partition_id, record_offset, record_key, record_value, {ms("created_at")} AS created_ms,
+    coalesce(array_to_string(list_concat(old, added), ','), '') AS header_list
+FROM marked
+"""
+
+CUSTOM_RECORD_ACTION = """
+SELECT DISTINCT partition_id, record_offset,
+    'GOT KEY ' || coalesce(record_key, 'null') || ' and VALUE ' || coalesce(record_value, 'null') AS log_line
+FROM input_records
+"""
+
+CUSTOM_STAGE_CHAIN = f"""
+WITH decoded AS (
+    SELECT topic, partition_id, record_offset, created_at, created_at AS arrived_at,
+        try(decode(value_bytes)) AS record_value
+    FROM wire_records WHERE created_at IS NOT NULL
+),
+{parsed("decoded")},
+elements AS (SELECT created_ms, unnest(json_extract({field("object", "tags")}, '$[*]')) AS element FROM records)
+SELECT {text("element")} AS tag, {floor_to("created_ms", 4000)} AS window_start_ms,
+    window_start_ms + 4000 AS window_end_ms, count(*) AS cnt
+FROM elements WHERE json_type(element) = 'VARCHAR' GROUP BY ALL
+"""

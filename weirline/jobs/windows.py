@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from weirline.functions.text import prefixed
 from weirline.functions.times import HOUR_MS, SECOND_MS
 from weirline.operators import windows as windowing
-from weirline.operators.payloads import categorized
+from weirline.operators.payloads import categorized, digested
 from weirline.operators.publishing import as_records
 from weirline.operators.windows import HOLD_MS, WINDOW_KEY, Windows
 from weirline.plans.ordering import time_order
 from weirline.plans.shapes import cut_lineage
-from weirline.records import ARRIVAL_ORDER, POSITION, TIMED_VALUES
+from weirline.records import ARRIVAL_ORDER, POSITION
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table
@@ -22,11 +22,13 @@ from weirline.streaming.windows import (
     CountTableJob,
     EarlyCountJob,
     LateRecordJob,
+    ReleasedCountJob,
     SuppressedCountJob,
     WatermarkCountJob,
 )
 
 EARLY_HOLD_MS = SECOND_MS
+GRACE_MS = 30 * SECOND_MS
 GRACE_CANDIDATES = (0, 1, 4, 30, 300, 3600)
 BACKFILL_WINDOWS = Windows(4 * HOUR_MS, shared_clock=True)
 
@@ -37,35 +39,55 @@ def suppressed_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     The job is stopped and restarted midway, and keeps the windows it was holding.
     """
     job = SuppressedCountJob(run_folder(spark, "suppressed-counts"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=1))
     return job.results()
 
 
 def closed_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit one final count per category and window as soon as the window closes, across a restart."""
     job = ClosedWindowJob(run_folder(spark, "closed-counts"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=1))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=1))
     return job.results()
 
 
-def graced_window_counts(spark: SparkSession, sf_dir: str, *, grace_ms: int = 30 * SECOND_MS) -> DataFrame:
+def graced_window_counts(spark: SparkSession, sf_dir: str, *, grace_ms: int = GRACE_MS) -> DataFrame:
     """Emit final counts with a grace period, such as one chosen from :func:`grace_comparison`."""
     job = ClosedWindowJob(run_folder(spark, "graced-counts"), Windows(grace_ms=grace_ms))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested))
     return job.results()
 
 
 def early_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thin out count updates with a 1 s hold, so that partial counts appear before a window closes."""
     job = EarlyCountJob(run_folder(spark, "early-counts"), Windows(), EARLY_HOLD_MS)
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested))
     return job.results()
 
 
+def graced_early_counts(
+    spark: SparkSession, sf_dir: str, *, grace_ms: int = GRACE_MS, hold_ms: int = EARLY_HOLD_MS
+) -> DataFrame:
+    """Emit partial counts under a short hold while a grace period keeps several windows open, across a restart."""
+    job = EarlyCountJob(run_folder(spark, "graced-early-counts"), Windows(grace_ms=grace_ms), hold_ms)
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=1))
+    return job.results()
+
+
+def partition_clock_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count as a deployment with several partitions does, where the categories of one share its stream time.
+
+    Re-keying spreads the categories over as many partitions as the input has. The job is restarted midway.
+    """
+    partitions = read_table(spark, sf_dir, "input_records").select("partition_id").distinct().count()
+    job = ReleasedCountJob(run_folder(spark, "partition-clock-counts"), Windows(partitions=max(1, partitions)))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=1))
+    return job.results().select(*WINDOW_KEY, "window_end_ms", "new_partition", "cnt", "released_at_ms")
+
+
 def count_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every change of the window counts to a topic: one record per counted record."""
     job = CountChangelogJob(run_folder(spark, "count-changes"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested))
     return job.results()
 
 
@@ -79,14 +101,14 @@ def late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def watermark_window_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count per category and window on Spark's watermark, which lets some late records in but sorts nothing."""
     job = WatermarkCountJob(run_folder(spark, "watermark-counts"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=2))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=2))
     return job.results()
 
 
 def resume_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of window counts up to date over three runs, each of which reads only what is new."""
     job = CountTableJob(run_folder(spark, "count-table"))
-    job.run_after_each(replay_table(spark, sf_dir, "input_records", TIMED_VALUES, restarts=2))
+    job.run_after_each(replay_table(spark, sf_dir, "input_records", digested, restarts=2))
     return job.results()
 
 

@@ -1,17 +1,23 @@
 """Calls replayed from a log of failures. A call that the log lacks succeeded and returned its input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.operators.calls import FATAL, OK, RECOVERABLE, Call
+from weirline.operators.calls import FATAL, OK, RECOVERABLE
 from weirline.operators.hierarchy import caught_classes
-from weirline.plans.joins import broadcast_if_small
+from weirline.plans.joins import likely_matches
+from weirline.plans.ordering import offset_order
 from weirline.records import POSITION, POSITION_KEY
+from weirline.sources.folders import Folder
 
 RECOVERABLE_BASES = ("IllegalStateException",)
+# Parquet skips whole pages by their bounds, so small pages let a small batch read little.
+PAGE_ROWS = 256
+# The most offset ranges that a batch hands to the scan. More partitions than that share ranges.
+PUSHED_RANGES = 256
 
 
 @dataclass(frozen=True)
@@ -34,23 +40,11 @@ class CallLog:
 
     def first_non_fatal_call(self, records: DataFrame) -> DataFrame:
         """The call that decides a record when the job restarts after every fatal one."""
-        return self._repeated(records, FATAL)
+        return _deciding_calls(records, self.failures_met(FATAL), FATAL)
 
     def first_settled_call(self, records: DataFrame) -> DataFrame:
         """The call that decides a record when recoverable failures are retried without limit."""
-        return self._repeated(records, RECOVERABLE)
-
-    def per_batch(self, method: Callable[["CallLog", DataFrame], DataFrame]) -> Call:
-        """One of the calls above for a stream: each batch shuffles only the log of its own offset ranges."""
-
-        def call(records: DataFrame) -> DataFrame:
-            offset = F.col("record_offset")
-            ranges = records.groupBy("partition_id").agg(F.min(offset).alias("lowest"), F.max(offset).alias("highest"))
-            bounded = self.failures.join(broadcast_if_small(ranges), "partition_id")
-            covered = bounded.where(offset.between(F.col("lowest"), F.col("highest"))).drop("lowest", "highest")
-            return method(CallLog(covered), records)
-
-        return call
+        return _deciding_calls(records, self.failures_met(RECOVERABLE), RECOVERABLE)
 
     def failures_met(self, repeat_on: str) -> DataFrame:
         """The failures that really happen if a record is called again only after outcome ``repeat_on``.
@@ -63,27 +57,68 @@ class CallLog:
         earlier_repeats = F.count_if(repeats).over(by_attempt.rowsBetween(Window.unboundedPreceding, -1))
         next_fails_too = (F.lead(attempt).over(by_attempt) - 1).eqNullSafe(attempt)
         marks = {"reached": earlier_repeats == attempt - 1, "is_last": ~(repeats & next_fails_too)}
-        return self.failures.distinct().withColumns(marks).where("reached").drop("reached")
-
-    def _repeated(self, records: DataFrame, repeat_on: str) -> DataFrame:
-        """The deciding call's outcome, its number in ``calls``, and the ``last_error_class`` on the way."""
-        decides = F.col("outcome") != repeat_on
-        last_failures = (
-            self.failures_met(repeat_on)
-            .where("is_last")
-            .select(
-                *POSITION,
-                *(F.when(decides, F.col(name)).alias(name) for name in ("outcome", "error_class", "error_message")),
-                F.when(decides, F.col("attempt")).otherwise(F.col("attempt") + 1).alias("calls"),
-                F.col("error_class").alias("last_error_class"),
-            )
-        )
-        return _with_outcomes(records, last_failures).fillna({"calls": 1})
-
-
-def _with_outcomes(records: DataFrame, failures: DataFrame) -> DataFrame:
+        once = self.failures.repartition(*POSITION_KEY).distinct()
+        return once.withColumns(marks).where("reached").drop("reached")
+
+
+class StreamedCalls:
+    """The same calls for a stream job, which calls a record again only after a fatal failure.
+
+    The log is settled once and stored in ``folder``, sorted by position. A batch then reads only the pages
+    within its own offset ranges, and shuffles only the failures of its own records.
+    """
+
+    def __init__(self, log: CallLog, folder: Folder):
+        settled = log.failures_met(FATAL)
+        blocks = offset_order().with_block(settled).repartition("partition_id", "block").drop("block")
+        writer = blocks.sortWithinPartitions(*POSITION).write
+        writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder.uri)
+        self.failures = folder.spark.read.schema(settled.schema).parquet(folder.uri)
+
+    def first_call(self, records: DataFrame) -> DataFrame:
+        """Each record's first call."""
+        return _with_outcomes(records, self._of(records).where(F.col("attempt") == 1).drop("attempt", "is_last"))
+
+    def numbered_call(self, records: DataFrame) -> DataFrame:
+        """The call whose number each record has in ``calls``."""
+        failures = self._of(records).withColumnRenamed("attempt", "calls").drop("is_last")
+        return _with_outcomes(records, failures, (*POSITION_KEY, "calls"))
+
+    def first_non_fatal_call(self, records: DataFrame) -> DataFrame:
+        """The call that decides a record when the job restarts after every fatal one."""
+        return _deciding_calls(records, self._of(records), FATAL)
+
+    def _of(self, records: DataFrame) -> DataFrame:
+        extremes = (extreme(name) for name in POSITION for extreme in (F.min, F.max))
+        ranges = records.groupBy(F.pmod("partition_id", F.lit(PUSHED_RANGES))).agg(*extremes).collect()
+        within = "partition_id BETWEEN {1} AND {2} AND record_offset BETWEEN {3} AND {4}"
+        bounds = F.expr(_any_of([within.format(*one) for one in ranges]))
+        return likely_matches(self.failures.where(bounds), records, POSITION)
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced disjunction in SQL, which stays shallow however many conditions there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])}) OR ({_any_of(conditions[middle:])})"
+
+
+def _deciding_calls(records: DataFrame, failures_met: DataFrame, repeat_on: str) -> DataFrame:
+    """The deciding call's outcome, its number in ``calls``, and the ``last_error_class`` on the way."""
+    decides = F.col("outcome") != repeat_on
+    last_failures = failures_met.where("is_last").select(
+        *POSITION,
+        *(F.when(decides, F.col(name)).alias(name) for name in ("outcome", "error_class", "error_message")),
+        F.when(decides, F.col("attempt")).otherwise(F.col("attempt") + 1).alias("calls"),
+        F.col("error_class").alias("last_error_class"),
+    )
+    return _with_outcomes(records, last_failures).fillna({"calls": 1})
+
+
+def _with_outcomes(records: DataFrame, failures: DataFrame, keys: Sequence[str] = POSITION_KEY) -> DataFrame:
     """The log needs only positions, so records may come without their values."""
     value = F.col("record_value") if "record_value" in records.columns else F.lit(None).cast("string")
-    called = records.join(failures, list(POSITION_KEY), "left").fillna({"outcome": OK})
+    called = records.join(failures, list(keys), "left").fillna({"outcome": OK})
     result = F.when(F.col("outcome") == OK, value).alias("result_value")
-    return called.select(*records.columns, *failures.drop(*POSITION).columns, result)
+    return called.select(*records.columns, *failures.drop(*keys).columns, result)

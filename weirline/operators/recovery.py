@@ -7,6 +7,7 @@ from weirline.functions.text import prefixed
 from weirline.operators.calls import OK, RECOVERABLE
 from weirline.operators.routing import stop_on_fatal
 from weirline.operators.stores import STORE_KEY, puts
+from weirline.plans.joins import broadcast_if_small
 from weirline.plans.ordering import offset_order
 from weirline.plans.scans import running
 from weirline.plans.shapes import plus
@@ -64,5 +65,5 @@ def drain_at_restarts(called: DataFrame, saved: DataFrame, prefix: str = RECOVER
         .groupBy("partition_id", "drain_offset", prefixed(prefix, "record_key").alias("store_key"))
         .agg(F.max_by(prefixed(prefix, "record_value"), "record_offset").alias("store_value"))
     )
-    first_drains = called.groupBy("partition_id").agg(F.min("record_offset").alias("drain_offset"))
+    first_drains = broadcast_if_small(called.groupBy("partition_id").agg(F.min("record_offset").alias("drain_offset")))
     return plus(written, saved.select(*STORE_KEY, "store_value").join(first_drains, "partition_id", "left"))

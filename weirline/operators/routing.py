@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.headers import append_header
 from weirline.operators.calls import FATAL, OK
+from weirline.plans.joins import broadcast_if_small
 from weirline.records import CAUSE_HEADER, DEAD_LETTER_TOPIC, SUCCESS_TOPIC
 from weirline.stops import StoppedAtRecord, stop_here
 
@@ -54,7 +55,7 @@ def fatal_stops(called: DataFrame) -> DataFrame:
 def with_reached(records: DataFrame, stops: DataFrame) -> DataFrame:
     """Add ``reached``: whether a record's partition gets to it before stopping."""
     stop = F.col("stop_offset")
-    bounded = records.join(stops.select("partition_id", "stop_offset"), "partition_id", "left")
+    bounded = records.join(broadcast_if_small(stops.select("partition_id", "stop_offset")), "partition_id", "left")
     return bounded.withColumn("reached", stop.isNull() | (F.col("record_offset") < stop)).drop("stop_offset")
 
 

@@ -2,9 +2,10 @@
 
 Subclass :class:`Processor`, :class:`Transformer` or :class:`ValueTransformer`. State is a dict per
 *scope*, by default per partition and key. Scopes run in parallel, and the records of one scope
-stream past its state in order. Code that also defines ``merge`` lets a hot scope be split: its
-blocks run side by side from fresh states, which are then merged in order. A transformer's ``process``
-then sees a record twice, so it must have no side effects.
+stream past its state in order. ``process`` sees each record once, with its true state, at any size.
+
+Code that also defines ``summarize`` and ``merge`` lets a hot scope be split. Its blocks are summarized
+side by side, the summaries are merged in order, and each block is then processed from the state it starts with.
 
 The column names ``state``, ``tick``, ``first_tick``, ``block`` and ``output`` are reserved.
 """
@@ -15,16 +16,18 @@ from copy import deepcopy
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from weirline.functions.times import floor_div
-from weirline.plans.groups import map_sorted_groups
+from weirline.plans.groups import map_sorted_groups, to_list
 from weirline.plans.joins import HEAVIEST_KEYS, join_null_safe
 from weirline.plans.ordering import offset_order, time_order
 from weirline.plans.shapes import cut_lineage, plus
-from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
+from weirline.records import ARRIVAL_ORDER, FURTHER_IDENTITY, HEADERS_TYPE, KEY_AND_VALUE, POSITION, further_identity
 
 HOT_SCOPE_ROWS = 20_000
 
@@ -42,6 +45,8 @@ class Processor:
     """Records come in offset order unless this is set, as it must be if a scope spans partitions."""
     timer_ms: int | None = None
     """The period of ``on_timer`` on the ``arrived_at`` clock, counted from the epoch."""
+    summarize: Callable[[Any, dict], None] | None = None
+    """Optional: change the state as ``process`` would for a record, and do nothing else."""
     merge: Callable[[dict, dict], dict] | None = None
     """Optional: the state after two stretches of records, given the state after each on its own."""
 
@@ -55,8 +60,11 @@ class Processor:
         """Handle one record, changing ``state`` in place."""
         raise NotImplementedError
 
-    def on_timer(self, state: dict) -> None:
-        """Called before a scope's next record if the timer has fired, once or more, since its last."""
+    def on_timer(self, fired_ms: int, state: dict) -> bool | None:
+        """Change ``state``, and nothing else, for one firing. Every firing since a scope's first record is applied.
+
+        Return True if further firings would change nothing before the next record, and they are skipped.
+        """
 
     def close(self) -> None:
         """Clean up, once per task, also after a failure."""
@@ -66,8 +74,8 @@ class Transformer(Processor):
     """Code whose ``process`` returns a tuple of ``output_schema``, or None to drop the record."""
 
     output_schema: str = "record_key string, record_value string"
-    kept: Sequence[str] = POSITION
-    """The input columns that are copied to the output."""
+    kept: Sequence[str] = (*POSITION, *FURTHER_IDENTITY, "created_at", "arrived_at", "headers")
+    """The columns that are copied to the output, if the input has them and ``output_schema`` does not."""
 
     def emit(self, record: Any, state: dict) -> tuple | None:
         return self.process(record, state)
@@ -77,12 +85,35 @@ class ValueTransformer(Transformer):
     """Code whose ``process`` returns a new value, possibly None. It cannot drop or re-key a record."""
 
     output_schema = "record_value string"
-    kept = (*POSITION, "record_key")
+    kept = (*Transformer.kept, "record_key")
 
     def emit(self, record: Any, state: dict) -> tuple:
         return (self.process(record, state),)
 
 
+def append_headers(
+    records: DataFrame, code: Callable[..., Iterable[tuple[str, bytes | None]]], inputs: Sequence[str] = ("headers",)
+) -> DataFrame:
+    """Append to each record the (name, bytes) pairs that ``code(*inputs)`` gives, and change nothing else.
+
+    This needs no state and so no shuffle, and only ``inputs`` are sent to Python.
+    """
+    headers_type = DataType.fromDDL(HEADERS_TYPE)
+    arrow_type = to_arrow_type(headers_type)
+
+    def new_headers(*columns: pa.Array) -> pa.Array:
+        return pa.array([list(pairs) for pairs in map(code, *map(to_list, columns))], arrow_type)
+
+    marked = records.withColumn("_added", F.arrow_udf(new_headers, headers_type).asNondeterministic()(*inputs))
+    appended = F.when(F.size("_added") > 0, F.concat(F.coalesce("headers", F.array()), "_added"))
+    return marked.withColumn("headers", F.coalesce(appended, "headers")).drop("_added")
+
+
+def timer_tick(code: Processor) -> Column:
+    """How often the code's timer has fired, since the epoch, when a record arrives."""
+    return F.lit(0).cast("bigint") if code.timer_ms is None else floor_div(F.unix_millis("arrived_at"), code.timer_ms)
+
+
 def run_code(
     records: DataFrame,
     code: Processor,
@@ -96,13 +127,12 @@ def run_code(
     If the code allows it, the heaviest scopes with more than ``hot_rows`` records are split, and
     the others run whole. ``keep`` saves an intermediate result that is read more than once.
     """
-    tick = F.lit(0) if code.timer_ms is None else floor_div(F.unix_millis("arrived_at"), code.timer_ms)
-    rows = records.withColumns({"tick": tick.cast("bigint"), "state": F.lit(None).cast(f"struct<{code.state_schema}>")})
+    rows = records.withColumns({"tick": timer_tick(code), "state": F.lit(None).cast(f"struct<{code.state_schema}>")})
     sizes, saved = records.groupBy(*code.scope).count(), None
     if earlier is not None:
         sizes = keep(sizes)
         saved = join_null_safe(earlier, sizes, code.scope, "left_semi")
-    if code.merge is not None:
+    if code.summarize is not None and code.merge is not None:
         hot = keep(sizes.where(F.col("count") > hot_rows).orderBy(F.desc("count"), *code.scope).limit(HEAVIEST_KEYS))
         if hot.count():
             return _run_split(rows, saved, F.broadcast(hot), code, keep)
@@ -119,10 +149,17 @@ def states(results: DataFrame, code: Processor) -> DataFrame:
     return results.where(F.col("state").isNotNull()).select(*code.scope, "state", "tick")
 
 
+def states_at(saved: DataFrame, code: Processor, tick: int) -> DataFrame:
+    """Those :func:`states` after all firings up to ``tick``, which a scope without records has not seen yet."""
+    schema = saved.select(*code.scope, "state").schema
+    catch_up = partial(_catch_up, code, tick)
+    return map_sorted_groups(saved, code.scope, [], ["state", "tick"], catch_up, schema, partial(_opened, code))
+
+
 def _run_split(
     rows: DataFrame, saved: DataFrame | None, hot: DataFrame, code: Processor, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """For hot scopes: summarize blocks from fresh states, chain those, and rerun blocks from their true states."""
+    """For hot scopes: summarize blocks from fresh states, chain those, and process blocks from their true states."""
 
     def cold_and_hot(frame: DataFrame) -> list[DataFrame]:
         return [join_null_safe(frame, hot, code.scope, how) for how in ("left_anti", "left_semi")]
@@ -132,7 +169,7 @@ def _run_split(
 
     block_key = [*code.scope, "block"]
     blocked = (time_order(hot_rows) if code.in_arrival_order else offset_order()).with_block(hot_rows)
-    summaries = _run_groups(blocked, code, block_key, emitting=False)
+    summaries = _run_groups(blocked, code, block_key, summarizing=True)
     chained = map_sorted_groups(
         plus(summaries, hot_saved),
         code.scope,
@@ -142,34 +179,33 @@ def _run_split(
         summaries.select(*block_key, "state", "tick").schema,
         partial(_opened, code),
     )
-    results = _run_groups(plus(cold_rows, cold_saved), code, code.scope)
-    if isinstance(code, Transformer):
-        chained = keep(chained)
-        rerun = _run_groups(plus(blocked, chained.where(F.col("block").isNotNull())), code, block_key)
-        results = plus(results, rerun.where(F.col("state").isNull()))
+    chained = keep(chained)
+    processed = _run_groups(plus(blocked, chained.where(F.col("block").isNotNull())), code, block_key)
+    results = plus(_run_groups(plus(cold_rows, cold_saved), code, code.scope), processed.where(F.col("state").isNull()))
     return plus(results, chained.where(F.col("block").isNull())).drop("block")
 
 
-def _run_groups(rows: DataFrame, code: Processor, keys: Sequence[str], emitting: bool = True) -> DataFrame:
+def _run_groups(rows: DataFrame, code: Processor, keys: Sequence[str], summarizing: bool = False) -> DataFrame:
     """One pass over groups of records. A group's saved state has no position, so it sorts first."""
-    emitting = emitting and isinstance(code, Transformer)
     schema = rows.select(*keys, "state", F.col("tick").alias("first_tick"), "tick").schema
-    inputs = ["state", "tick", *code.inputs]
-    if emitting:
-        output = StructType([*rows.select(*code.kept).schema, *StructType.fromDDL(code.output_schema)])
-        schema, inputs = StructType([*schema]).add("output", output), [*inputs, *code.kept]
+    step, kept = code.summarize if summarizing else code.process, None
+    if isinstance(code, Transformer) and not summarizing:
+        made = StructType.fromDDL(code.output_schema)
+        step, kept = code.emit, [name for name in code.kept if name in rows.columns and name not in made.names]
+        schema = StructType([*schema]).add("output", StructType([*rows.select(*kept).schema, *made]))
     return map_sorted_groups(
         rows,
         keys,
-        ARRIVAL_ORDER if code.in_arrival_order else ["record_offset"],
-        inputs,
-        partial(_run_group, code, emitting),
+        [*(ARRIVAL_ORDER if code.in_arrival_order else ["record_offset"]), *further_identity(rows.columns)],
+        ["state", "tick", *code.inputs, *(kept or [])],
+        partial(_run_group, code, step, kept),
         schema.toNullable(),
         partial(_opened, code),
     )
 
 
-def _run_group(code: Processor, emitting: bool, key: tuple, rows: Iterable) -> Iterator[tuple]:
+def _run_group(code: Processor, step: Callable, kept: list[str] | None, key: tuple, rows: Iterable) -> Iterator[tuple]:
+    """Apply ``step`` to each record. Unless ``kept`` is None, what it returns is emitted after those columns."""
     state, first_tick, tick = code.initial_state(), None, None
     no_state = (None,) * (len(key) + 3)
     for row in rows:
@@ -179,13 +215,23 @@ def _run_group(code: Processor, emitting: bool, key: tuple, rows: Iterable) -> I
         if tick is None:
             first_tick = tick = row.tick
         elif row.tick > tick:
+            _fire(code, state, tick, row.tick)
             tick = row.tick
-            code.on_timer(state)
-        if not emitting:
-            code.process(row, state)
-        elif (output := code.emit(row, state)) is not None:
-            yield *no_state, (*[getattr(row, name) for name in code.kept], *output)
-    yield (*key, state, first_tick, tick, None) if emitting else (*key, state, first_tick, tick)
+        if (output := step(row, state)) is not None and kept is not None:
+            yield *no_state, (*[getattr(row, name) for name in kept], *output)
+    yield (*key, state, first_tick, tick) if kept is None else (*key, state, first_tick, tick, None)
+
+
+def _fire(code: Processor, state: dict, last_tick: int, tick: int) -> None:
+    for due in range(last_tick + 1, tick + 1):
+        if code.on_timer(due * code.timer_ms, state):
+            return
+
+
+def _catch_up(code: Processor, tick: int, scope: tuple, saved: Iterable) -> Iterator[tuple]:
+    for row in saved:
+        _fire(code, row.state, row.tick, tick)
+        yield *scope, row.state
 
 
 def _chain_summaries(code: Processor, scope: tuple, summaries: Iterable) -> Iterator[tuple]:
@@ -196,8 +242,8 @@ def _chain_summaries(code: Processor, scope: tuple, summaries: Iterable) -> Iter
             state, tick = summary.state, summary.tick
             continue
         yield *scope, summary.block, deepcopy(state), tick
-        if tick is not None and summary.first_tick > tick:
-            code.on_timer(state)
+        if tick is not None:
+            _fire(code, state, tick, summary.first_tick)
         state, tick = code.merge(state, summary.state), summary.tick
     yield *scope, None, state, tick
 

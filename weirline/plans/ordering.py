@@ -17,7 +17,9 @@ from weirline.session import shuffle_partitions
 
 BLOCK_BITS = 14
 TIME_BLOCKS_PER_TASK = 16
-MOST_TIME_BLOCKS = 8_192
+# Beyond so many blocks a wider cluster adds none, but more rows still do.
+TIME_BLOCKS_FOR_WIDTH = 8_192
+TIME_BLOCK_ROWS = 8_000_000
 SAMPLES_PER_CUT = 200
 
 
@@ -67,17 +69,18 @@ def time_order(rows: DataFrame, keys: Sequence[str] = ARRIVAL_ORDER) -> Ordering
     Traffic comes in bursts, so blocks are cut at quantiles of the timestamps in ``rows``.
     Finding those takes a count and one pass over that column.
     """
-    block_count = min(TIME_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), MOST_TIME_BLOCKS)
-    return Ordering(tuple(keys), quantile_cuts(rows, F.unix_micros(keys[0]), block_count))
+    total = rows.count()
+    for_width = min(TIME_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession), TIME_BLOCKS_FOR_WIDTH)
+    block_count = max(for_width, total // TIME_BLOCK_ROWS + 1)
+    return Ordering(tuple(keys), quantile_cuts(rows, F.unix_micros(keys[0]), block_count, total))
 
 
-def quantile_cuts(rows: DataFrame, number: Column, parts: int) -> tuple[int, ...]:
-    """Fewer than ``parts`` distinct values that cut ``number`` into parts of about equal size.
+def quantile_cuts(rows: DataFrame, number: Column, parts: int, total: int) -> tuple[int, ...]:
+    """Fewer than ``parts`` distinct values that cut ``number``, in ``total`` rows, into parts of about equal size.
 
     They are estimated from a sample of bounded size. Cuts only balance work; no result depends on them.
     """
-    numbers = rows.select(number.alias("number"))
-    sample = numbers.sample(min(1.0, SAMPLES_PER_CUT * parts / max(1, numbers.count())), seed=0)
+    sample = rows.select(number.alias("number")).sample(min(1.0, SAMPLES_PER_CUT * parts / max(1, total)), seed=0)
     shares = [part / parts for part in range(1, parts)]
     quantiles = sample.approxQuantile("number", shares, min(0.01, 0.1 / parts))
     return tuple(sorted(set(map(int, quantiles))))

@@ -21,7 +21,7 @@ class Folder:
         self.uri = str(uri).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.uri}/{name}")
+        return type(self)(self.spark, f"{self.uri}/{name}")
 
     def __repr__(self) -> str:
         return f"Folder({self.uri!r})"
@@ -54,21 +54,17 @@ class Folder:
         matches = self._files.globStatus((self / pattern)._path) or []
         return [Folder(self.spark, matches[i].getPath().toString()) for i in range(len(matches))]
 
-    def last_match(self, pattern: str) -> "Folder | None":
-        """The match whose name sorts last, without fetching the others from the JVM."""
-        matches = self._files.globStatus((self / pattern)._path)
-        return Folder(self.spark, matches[-1].getPath().toString()) if matches else None
-
     def size(self) -> int:
         """The bytes of all files below."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def move_to(self, target: "Folder") -> None:
+    def move_to(self, target: "Folder") -> "Folder":
         """Rename to ``target``, which must not exist. Readers see all of the folder or none of it."""
         target.parent.create()
         # A rename that loses a race lands inside the winner's folder instead of failing.
         if target.exists() or not self._files.rename(self._path, target._path) or (target / self.name).exists():
             raise FileExistsError(f"cannot move {self.uri} to {target.uri}")
+        return type(self)(self.spark, target.uri)
 
     def write_text(self, name: str, text: str) -> None:
         with closing(self._files.create((self / name)._path, False)) as file:
@@ -79,9 +75,20 @@ class Folder:
             return bytes(file.readAllBytes()).decode()
 
 
-def run_folder(spark: SparkSession, label: str) -> Folder:
+class OwnFolder(Folder):
+    """A folder that this run made under a new, random name, or one inside it. No other is ever removed."""
+
+    @classmethod
+    def new(cls, parent: Folder, label: str) -> "OwnFolder":
+        return cls(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+def run_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir`` for the topics, stores and checkpoints of one run."""
-    folder = Folder(spark, checkpoint_root(spark)) / f"weirline-{label}-{uuid.uuid4().hex}"
+    folder = OwnFolder.new(Folder(spark, checkpoint_root(spark)), f"weirline-{label}")
     log.info("%s writes to %s", label, folder.uri)
     return folder
 
@@ -89,8 +96,8 @@ def run_folder(spark: SparkSession, label: str) -> Folder:
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
     """A new run folder that is removed again when the block ends."""
-    folder = run_folder(spark, label).create()
+    folder = run_folder(spark, label)
     try:
-        yield folder
+        yield folder.create()
     finally:
-        folder._files.delete(folder._path, True)
+        folder.remove()

@@ -4,94 +4,79 @@ Spark's file sink commits one table at a time, but a job's outputs, its quaranti
 state must move as one. A journal writes them into a hidden folder and then renames it::
 
     <folder>/commit=000000007/table=counts/    what commit 7 wrote to each table
-    <folder>/commit=000000007/_tables.json     which commits make up each table from now on
+    <folder>/commit=000000007/_commit.json     the tables' schemas, and the job's marks
 
 Nothing is overwritten, so a crash at any point leaves the last commit intact. Like Spark's
 own checkpoints, this needs a file system whose renames are atomic.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline.sources.folders import Folder
+from weirline.sources.folders import Folder, OwnFolder
 
-OPENING_COMMIT = -1
-_INDEX_FILE = "_tables.json"
-
-
-@dataclass(frozen=True)
-class Store:
-    """A keyed table that is written as changes, so that a batch writes no more than it changes.
-
-    ``merge`` reduces any mix of old rows and changes to one row per key. It runs on reading,
-    and its result replaces the changes once ``compact_after`` of them have piled up.
-    """
-
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-    compact_after: int = 16
-
-
-def aggregating(name: str, keys: Sequence[str], aggregate: Callable = F.sum) -> Store:
-    """A store that merges by applying ``aggregate`` to every column but the keys."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(aggregate(value).alias(value) for value in rows.columns if value not in keys))
-
-    return Store(name, merge)
+# Replaced rows stay readable for so many further commits, for queries that are still running on them.
+GRACE_COMMITS = 4
+_MANIFEST = "_commit.json"
 
 
 class Journal:
-    """The committed tables in a folder."""
+    """The committed tables in a folder. Commits are numbered from 0, without gaps."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self._known = 0, {"tables": {}, "marks": {}}
+        self._written: dict[str, list[OwnFolder]] = {}
+        self._replaced: deque[list[OwnFolder]] = deque()
 
     def commit_folder(self, number: int) -> Folder:
         return self.folder / f"commit={number:09d}"
 
-    def has_commit(self, number: int) -> bool:
-        return self.commit_folder(number).exists()
-
-    def last_number(self) -> int | None:
-        """The number of the newest commit, if there is one."""
-        last = self.folder.last_match("commit=*")
-        return last and int(last.name.removeprefix("commit="))
-
     def next_number(self) -> int:
-        last = self.last_number()
-        return 0 if last is None else last + 1
-
-    def index(self) -> dict[str, dict]:
-        """Each table's ``schema``, and the ``spans`` of commits, first and last, that hold its rows."""
-        last = self.last_number()
-        return {} if last is None else json.loads(self.commit_folder(last).read_text(_INDEX_FILE))
-
-    def find(self, table: str | Store) -> DataFrame | None:
+        """How many commits there are."""
+        return self._head()[0]
+
+    def _head(self) -> tuple[int, dict]:
+        """The number of commits and the last manifest. Only numbers beyond the last known one are probed."""
+        known = self._known
+        count, step = known[0], 1
+        while step:
+            found = self.commit_folder(count + step - 1).exists()
+            count, step = (count + step, step * 2) if found else (count, step // 2)
+        if count > known[0]:
+            self._known = known = count, json.loads(self.commit_folder(count - 1).read_text(_MANIFEST))
+        return known
+
+    def marks(self) -> dict:
+        """The small values, such as a batch number, that commits have saved beside their tables."""
+        return self._head()[1]["marks"]
+
+    def commits_of(self, name: str) -> range:
+        """The commits since a table was first written or last replaced."""
+        count, manifest = self._head()
+        return range(manifest["tables"].get(name, {}).get("since", count), count)
+
+    def find(self, name: str) -> DataFrame | None:
         """A table as of the last commit, or None if no commit has written it."""
-        if isinstance(table, Store):
-            changes = self.find(table.name)
-            return None if changes is None else table.merge(changes)
-        if (entry := self.index().get(table)) is None:
+        if not (commits := self.commits_of(name)):
             return None
-        schema = StructType.fromJson(entry["schema"])
-        parts = ((self.commit_folder(number) / f"table={table}").uri for number in _commits_of(entry))
-        return self.folder.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*parts)[schema.names]
+        schema = StructType.fromJson(self._head()[1]["tables"][name]["schema"])
+        parts = (self.commit_folder(number) / f"table={name}" for number in commits)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
+        return reader.parquet(*(part.uri for part in parts if part.exists()))[schema.names]
 
-    def read(self, table: str | Store) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """A table that must have been committed."""
-        rows = self.find(table)
+        rows = self.find(name)
         if rows is None:
-            raise LookupError(f"{self.folder.uri} has no table {getattr(table, 'name', table)}")
+            raise LookupError(f"{self.folder.uri} has no table {name}")
         return rows
 
     def stream(self, name: str, **partition: str) -> DataFrame:
@@ -102,29 +87,49 @@ class Journal:
 
     def open_with(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Give a new journal its opening table. A journal that has any commit stays as it is."""
-        if self.last_number() is None:
-            with self.commit(OPENING_COMMIT) as commit:
+        if self.next_number() == 0:
+            with self.commit() as commit:
                 commit.append(name, rows, partition_by)
 
     @contextmanager
-    def commit(self, number: int | None = None) -> Iterator["Commit"]:
+    def commit(self, **marks) -> Iterator["Commit"]:
         """Collect writes, and make all of them visible if the block and the writes succeed."""
-        commit = Commit(self, self.next_number() if number is None else number)
+        number, last = self._head()
+        attempt = OwnFolder.new(self.folder, "_attempt")
+        commit = Commit(self, number, attempt, dict(last["tables"]), last["marks"] | marks)
         try:
             yield commit
-            commit.publish()
+            commit.flush()
+            manifest = {"tables": commit.tables, "marks": commit.marks}
+            attempt.write_text(_MANIFEST, json.dumps(manifest))
+            published = attempt.move_to(self.commit_folder(number))
+            self._known = number + 1, manifest
+            self._expire(commit, published)
         finally:
             commit.release()
+            attempt.remove()
+
+    def _expire(self, commit: "Commit", folder: OwnFolder) -> None:
+        """Remove replaced rows once their grace is over, as far as this very object wrote them."""
+        self._replaced.append([part for name in commit.replaced for part in self._written.get(name, [])])
+        self._written |= {name: [] for name in commit.replaced}
+        for name, parts in self._written.items():
+            parts.append(folder / f"table={name}")
+        if len(self._replaced) > GRACE_COMMITS:
+            for part in self._replaced.popleft():
+                part.remove()
 
 
 class Commit:
     """The writes of one batch, none of which is visible yet."""
 
-    def __init__(self, journal: Journal, number: int):
+    def __init__(self, journal: Journal, number: int, attempt: Folder, tables: dict, marks: dict):
         self.journal = journal
         self.number = number
-        self._attempt = journal.folder / f"_attempt-{uuid.uuid4().hex}"
-        self._index = journal.index()
+        self.tables = tables
+        self.marks = marks
+        self.replaced: list[str] = []
+        self._attempt = attempt
         self._pending: list[tuple[DataFrameWriter, str]] = []
         self._shared: list[DataFrame] = []
 
@@ -135,23 +140,15 @@ class Commit:
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table. A commit writes each table at most once."""
-        spans = self._index.setdefault(name, {"schema": rows.schema.jsonValue(), "spans": []})["spans"]
-        first = spans.pop()[0] if spans and spans[-1][1] == self.number - 1 else self.number
-        spans.append([first, self.number])
+        self.tables.setdefault(name, {"schema": rows.schema.jsonValue(), "since": self.number})
         self._pending.append((rows.write.partitionBy(*partition_by), (self._attempt / f"table={name}").uri))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._index.pop(name, None)
+        self.tables.pop(name, None)
+        self.replaced.append(name)
         self.append(name, rows)
 
-    def upsert(self, store: Store, changes: DataFrame) -> None:
-        """Merge changes into a store."""
-        if store.name in self._index and len(_commits_of(self._index[store.name])) >= store.compact_after:
-            self.replace(store.name, store.merge(changes.unionByName(self.journal.read(store.name))))
-        else:
-            self.append(store.name, changes)
-
     def flush(self) -> None:
         """Run the pending writes, side by side so that small tables do not wait for large ones."""
         pending, self._pending = self._pending, []
@@ -161,17 +158,7 @@ class Commit:
         for write in writes:
             write.result()
 
-    def publish(self) -> None:
-        """Finish the writes and make them visible, by one rename."""
-        self.flush()
-        self._attempt.write_text(_INDEX_FILE, json.dumps(self._index))
-        self._attempt.move_to(self.journal.commit_folder(self.number))
-
     def release(self) -> None:
         """Drop what :meth:`share` cached."""
         for rows in reversed(self._shared):
             rows.unpersist()
-
-
-def _commits_of(entry: dict) -> list[int]:
-    return [number for first, last in entry["spans"] for number in range(first, last + 1)]

@@ -1,6 +1,7 @@
 """Replaying a recorded table as a topic that grows, one ordered instalment at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,59 +13,64 @@ from weirline.sources.tables import micro_batch_bytes, read_table, stream_table,
 
 LEAST_RECORDS_PER_FILE = 16_000
 
-Cut = Callable[[DataFrame, int], DataFrame]
+# Adds an ``instalment`` to rows, given the records that they stand for, the number of those, and of instalments.
+Cut = Callable[[DataFrame, DataFrame, int, int], DataFrame]
 
 
-def by_arrival(records: DataFrame, instalments: int) -> DataFrame:
+def by_arrival(rows: DataFrame, records: DataFrame, total: int, instalments: int) -> DataFrame:
     """Add an ``instalment`` that rises with arrival time."""
     instant = F.unix_micros("arrived_at")
-    return with_bucket(records, "instalment", instant, quantile_cuts(records, instant, instalments))
+    return with_bucket(rows, "instalment", instant, quantile_cuts(records, instant, instalments, total))
 
 
-def by_offset(records: DataFrame, instalments: int) -> DataFrame:
+def by_offset(rows: DataFrame, records: DataFrame, total: int, instalments: int) -> DataFrame:
     """Add an ``instalment`` that rises with the offset in each partition."""
     offset = F.col("record_offset").cast("double")
     ranges = records.groupBy("partition_id").agg(F.min(offset).alias("lowest"), F.max(offset).alias("highest"))
     progress = F.try_divide(offset - F.col("lowest"), F.col("highest") - F.col("lowest"))
     instalment = F.least(F.floor(progress * instalments), F.lit(instalments - 1)).alias("instalment")
-    return records.join(broadcast_if_small(ranges), "partition_id").select(*records.columns, instalment)
+    return rows.join(broadcast_if_small(ranges), "partition_id").select(*rows.columns, instalment)
 
 
 def replay_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
-    columns: Sequence[str] = ("*",),
+    columns: Sequence[str] | Callable[[DataFrame], DataFrame] = ("*",),
     cut: Cut = by_arrival,
     restarts: int = 0,
 ) -> Iterator[DataFrame]:
     """:func:`replay` a table in instalments that fit a micro-batch, and in enough of them for the ``restarts``.
 
-    A table that needs only one is streamed in place, since jobs sort within a batch.
+    Only ``columns`` are copied, or what a function in their place makes of the records. A table that
+    needs only one instalment is streamed in place, since jobs sort within a batch.
     """
+    narrow = columns if callable(columns) else methodcaller("select", *columns)
     instalments = 1 + max(restarts, table_location(spark, data_dir, name).size() // micro_batch_bytes(spark))
     if instalments == 1:
-        yield stream_table(spark, data_dir, name).select(*columns)
+        yield narrow(stream_table(spark, data_dir, name))
     else:
-        yield from replay(read_table(spark, data_dir, name).select(*columns), cut, instalments)
+        yield from replay(read_table(spark, data_dir, name), cut, instalments, narrow)
 
 
-def replay(records: DataFrame, cut: Cut, instalments: int) -> Iterator[DataFrame]:
-    """Deliver every row, unchanged, and yield the topic's stream after each instalment.
+def replay(
+    records: DataFrame, cut: Cut, instalments: int, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> Iterator[DataFrame]:
+    """Deliver every row, as ``narrow`` leaves it, and yield the topic's stream after each instalment.
 
     The rows are written once and each instalment appears by one rename, so a reader never sees
     half of it. The topic is a scratch copy that is gone when the iteration ends.
     """
-    spark = records.sparkSession
+    spark, rows, total = records.sparkSession, narrow(records), records.count()
     with scratch_folder(spark, "replay") as folder:
         waiting, topic = folder / "waiting", folder / "topic"
         # Enough files that every core has a share of each instalment, even if the table is a single file.
-        per_file = max(LEAST_RECORDS_PER_FILE, records.count() // (instalments * spark.sparkContext.defaultParallelism))
-        writer = cut(records, instalments).write.option("maxRecordsPerFile", per_file)
+        per_file = max(LEAST_RECORDS_PER_FILE, total // (instalments * spark.sparkContext.defaultParallelism))
+        writer = cut(rows, records, total, instalments).write.option("maxRecordsPerFile", per_file)
         writer.partitionBy("instalment").parquet(waiting.uri)
         if not waiting.glob("instalment=*"):
-            records.write.parquet((waiting / "instalment=0").uri)
-        stream = spark.readStream.schema(records.schema).parquet((topic / "*").uri)
+            rows.write.parquet((waiting / "instalment=0").uri)
+        stream = spark.readStream.schema(rows.schema).parquet((topic / "*").uri)
         parts = sorted(waiting.glob("instalment=*"), key=lambda part: int(part.name.partition("=")[2]))
         for number, part in enumerate(parts):
             part.move_to(topic / str(number))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirline.functions.text import decode_utf8
 from weirline.plans.shapes import plus
-from weirline.records import HEADERS_TYPE, RECORD_SCHEMA
+from weirline.records import HEADERS_TYPE, PER_FETCH, RECORD_SCHEMA
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Journal
 
@@ -53,7 +53,7 @@ def from_broker(rows: DataFrame) -> DataFrame:
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("created_at"),
-        F.current_timestamp().alias("arrived_at"),
+        F.current_timestamp().alias("arrived_at", metadata={PER_FETCH: True}),
         decode_utf8(F.col("key")).alias("record_key"),
         decode_utf8(F.col("value")).alias("record_value"),
         F.col("headers").cast(HEADERS_TYPE),

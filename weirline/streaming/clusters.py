@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from weirline.operators import clusters
 from weirline.operators.clusters import BATCH_MS, CLUSTER_KEY
 from weirline.operators.payloads import keeping_original_key, with_category
-from weirline.operators.transforms import map_values, unbatch
+from weirline.operators.transforms import map_values, narrowed, unbatch
 from weirline.plans.joins import join_summaries
 from weirline.plans.ordering import time_order
 from weirline.plans.scans import numbered
 from weirline.records import ARRIVAL_ORDER, KEY_AND_VALUE, POSITION
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, aggregating
+from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
+from weirline.streaming.state import aggregating
 
 CLUSTER_SIZES = aggregating("cluster_sizes", CLUSTER_KEY)
 BATCH_SIZES = aggregating("batch_sizes", ["batch_start_ms"])
@@ -32,26 +33,26 @@ class BufferedClusterJob(QuarantiningJob):
         self.batch_start = clusters.batch_start(batch_ms)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return with_category(records.select(*ARRIVAL_ORDER, *KEY_AND_VALUE, self.batch_start))
+        return with_category(narrowed(records, *ARRIVAL_ORDER, *KEY_AND_VALUE, self.batch_start))
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         members = records.where(~F.col("malformed")).drop("malformed")
-        if (earlier := self.journal.find(CLUSTER_SIZES)) is not None:
+        if (earlier := self.journal.find(CLUSTER_SIZES.name)) is not None:
             first_batch = members.agg(F.min("batch_start_ms")).first()[0]
-            continued = earlier.where(F.col("batch_start_ms") >= first_batch)
+            continued = CLUSTER_SIZES.merge(earlier.where(F.col("batch_start_ms") >= first_batch))
             earlier = continued.withColumnRenamed("cluster_size", "member_no")
         in_order = numbered(members, CLUSTER_KEY, time_order(members), "member_no", earlier)
         commit.append(RESULTS, map_values(in_order, keeping_original_key))
-        commit.upsert(CLUSTER_SIZES, clusters.size_clusters(members))
-        commit.upsert(BATCH_SIZES, records.groupBy("batch_start_ms").agg(F.count("*").alias("batch_size")))
+        CLUSTER_SIZES.upsert(commit, clusters.size_clusters(members))
+        BATCH_SIZES.upsert(commit, records.groupBy("batch_start_ms").agg(F.count("*").alias("batch_size")))
 
     def results(self) -> DataFrame:
         """Every member with its ``member_no`` and the size of its cluster."""
-        return join_summaries(super().results(), self.journal.read(CLUSTER_SIZES), CLUSTER_KEY, "cluster_size")
+        return join_summaries(super().results(), CLUSTER_SIZES.read(self.journal), CLUSTER_KEY, "cluster_size")
 
     def batch_sizes(self) -> DataFrame:
         """How many records each batch received, malformed ones included."""
-        return self.journal.read(BATCH_SIZES)
+        return BATCH_SIZES.read(self.journal)
 
 
 class LiveClusterJob(BufferedClusterJob):
@@ -85,10 +86,10 @@ class ClusterSizeJob(StreamJob):
         self.batch_start = clusters.batch_start(batch_ms)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return with_category(records).where(~F.col("malformed")).select(*POSITION, self.batch_start, "category")
+        return narrowed(with_category(records).where(~F.col("malformed")), *POSITION, self.batch_start, "category")
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.upsert(CLUSTER_SIZES, clusters.size_clusters(records))
+        CLUSTER_SIZES.upsert(commit, clusters.size_clusters(records))
 
     def results(self) -> DataFrame:
-        return self.journal.read(CLUSTER_SIZES)
+        return CLUSTER_SIZES.read(self.journal)

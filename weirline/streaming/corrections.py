@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from weirline.operators.windows import WINDOW_KEY
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Journal, aggregating
+from weirline.sources.journal import Journal
+from weirline.streaming.state import aggregating
 
 
 class CorrectableCounts:
@@ -28,7 +29,7 @@ class CorrectableCounts:
         merged = late.select(*WINDOW_KEY, "late_cnt").join(timely, list(WINDOW_KEY), "left")
         total = F.coalesce("timely", F.lit(0)) + F.col("late_cnt")
         with self.journal.commit() as commit:
-            commit.upsert(self.COUNTS, merged.select(*WINDOW_KEY, total.alias("cnt"), "late_cnt"))
+            self.COUNTS.upsert(commit, merged.select(*WINDOW_KEY, total.alias("cnt"), "late_cnt"))
 
     def read(self) -> DataFrame:
-        return self.journal.read(self.COUNTS)
+        return self.COUNTS.read(self.journal)

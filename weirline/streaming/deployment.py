@@ -7,7 +7,7 @@ from weirline.operators.calls import Call
 from weirline.operators.dead_letters import LETTER_POSITION, cause_lines, letters_to_redrive
 from weirline.operators.publishing import PARTITIONS, as_records, with_positions
 from weirline.plans.ordering import Ordering, time_order
-from weirline.plans.shapes import cut_lineage
+from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import INPUT_TOPIC, POSITION, RECORD_SCHEMA
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Journal
@@ -37,9 +37,10 @@ class Publisher:
         try:
             self._append(records, time_order(unsent, ("queued_at", "message_id")))
         except Exception as failure:
-            self._write_receipts(unsent, str(failure).partition("\n")[0])
+            error = F.lit(str(failure).partition("\n")[0]).alias("error_message")
+            with self.journal.commit() as commit:
+                commit.append("failures", unsent.select("message_id", error))
             raise
-        self._write_receipts(unsent, None)
 
     def redrive(self, letters: DataFrame) -> None:
         """Send back, in arrival order, the dead letters that have no later replay and were not sent back before."""
@@ -52,18 +53,18 @@ class Publisher:
         return self.topics.read(self.topic)
 
     def receipts(self) -> DataFrame:
-        """Per message and try, the position written or the ``error_message``."""
-        return self.journal.read("receipts")
+        """Per message and try, the position written or the ``error_message``.
+
+        Successes are read from the topic itself, so no crash can come between a send and its receipt.
+        """
+        sent = self.published().where(F.col("message_id").isNotNull())
+        written = sent.select("message_id", *POSITION, F.lit(None).cast("string").alias("error_message"))
+        return plus(written, self.journal.find("failures"))
 
     def _append(self, records: DataFrame, order: Ordering) -> None:
         placed = with_positions(records, order, self.partitions, self.published())
         self.topics.send(placed.withColumns({"arrived_at": F.current_timestamp(), "topic": F.lit(self.topic)}))
 
-    def _write_receipts(self, tried: DataFrame, error: str | None) -> None:
-        positions = tried.join(self.published(), "message_id", "left").select("message_id", *POSITION)
-        with self.journal.commit() as commit:
-            commit.append("receipts", positions.withColumn("error_message", F.lit(error).cast("string")))
-
 
 class Deployment:
     """A publisher, a router and a dead-letter monitor that keep all their data in one folder."""
@@ -82,6 +83,6 @@ class Deployment:
 
     def causes(self) -> DataFrame:
         """The causes that the monitor has found, which is none before the first dead letter."""
-        if self.monitor.journal.last_number() is None:
+        if self.monitor.next_batch() == 0:
             return cause_lines(self.router.results().drop("topic").limit(0))
         return self.monitor.results()

@@ -5,21 +5,24 @@ from copy import copy
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from weirline.sources.journal import Commit
 from weirline.streaming.job import StreamJob
 
 _CRASH = "crash drill"
 
 
 def crash_in_next_batch(job: StreamJob, records: DataFrame) -> None:
-    """Let the job claim its next batch and die before committing it, as a lost process would."""
+    """Let the job write all of its next batch and die before committing it, as a lost process would."""
+
+    def write_and_crash(batch: DataFrame, commit: Commit) -> None:
+        job.process(batch, commit)
+        commit.flush()
+        raise RuntimeError(_CRASH)
+
     doomed = copy(job)
-    doomed.handle_batch = _crash
+    doomed.process = write_and_crash
     try:
         doomed.run(records)
     except StreamingQueryException as failure:
         if _CRASH not in str(failure):
             raise
-
-
-def _crash(batch: DataFrame, number: int) -> None:
-    raise RuntimeError(f"{_CRASH} in batch {number}")

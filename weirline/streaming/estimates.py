@@ -8,8 +8,9 @@ from weirline.operators.payloads import categorized
 from weirline.operators.sketches import key_sketch
 from weirline.operators.windows import WINDOW_KEY, Windows
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, aggregating
+from weirline.sources.journal import Commit
 from weirline.streaming.job import StreamJob
+from weirline.streaming.state import aggregating
 
 
 class AffectedKeysJob(StreamJob):
@@ -26,8 +27,8 @@ class AffectedKeysJob(StreamJob):
         return categorized(records, "created_at", "record_key")
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.upsert(self.SKETCHES, records.groupBy("category", self.windows.start()).agg(key_sketch().alias("keys")))
+        self.SKETCHES.upsert(commit, records.groupBy("category", self.windows.start()).agg(key_sketch().alias("keys")))
 
     def results(self) -> DataFrame:
         estimate = F.hll_sketch_estimate("keys").alias("estimated_keys")
-        return self.journal.read(self.SKETCHES).select(*WINDOW_KEY, estimate)
+        return self.SKETCHES.read(self.journal).select(*WINDOW_KEY, estimate)

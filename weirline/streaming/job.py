@@ -1,11 +1,12 @@
 """The frame that all stream jobs share: drop copies, process a batch, commit it exactly once."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from weirline.records import further_identity
 from weirline.session import defaulting, is_local
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit, Journal
@@ -24,12 +25,14 @@ STREAM_SETTINGS = {
 POLL_SECONDS = 0.1
 RESULTS = "results"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 class StreamJob:
     """A stream whose outputs, state and input position move together.
 
     Spark's checkpoint fixes which records form each micro-batch, and the journal commits a batch
-    under its number. After a crash Spark offers the last batch again: it is either in the journal
+    with its number. After a crash Spark offers the last batch again: it is either in the journal
     and skipped, or not there at all and processed from the state that the batch before it left.
 
     State is ordinary tables, and :meth:`process` ordinary DataFrame code. Unlike Spark's keyed
@@ -37,14 +40,23 @@ class StreamJob:
     """
 
     drops_copies = True
-    """Whether :meth:`process` sees each position once. A job on several topics must keep the ``topic`` column."""
+    """Whether :meth:`process` sees each record once, told by its position and its ``FURTHER_IDENTITY``."""
 
     def __init__(self, folder: Folder):
         self.checkpoint = folder / "checkpoint"
         self.journal = Journal(folder / "tables")
+        self.stages: tuple[Stage, ...] = ()
+
+    def after(self, *stages: Stage) -> "StreamJob":
+        """Let the input pass through a caller's own stages, in this order, as part of the job."""
+        self.stages += stages
+        return self
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        """Work on the stream itself, such as parsing and pruning before anything is shuffled."""
+        """Work on the stream itself, such as parsing and pruning before anything is shuffled.
+
+        A job that drops copies refuses to start if this loses part of a record's identity.
+        """
         return records
 
     def process(self, records: DataFrame, commit: Commit) -> None:
@@ -73,26 +85,38 @@ class StreamJob:
         """Run live while ``deliveries`` fills a topic, giving each delivery a batch, and stop after the last."""
         query = None
         try:
-            for number, topic in enumerate(deliveries, self.journal.next_number()):
+            for number, topic in enumerate(deliveries, self.next_batch()):
                 query = query or self.start(topic, every_ms)
-                wait_until(query, partial(_has_finished, query, number))
+                wait_until(query, partial(finished_batches, query, number))
         finally:
             if query is not None:
                 query.stop()
 
+    def next_batch(self) -> int:
+        """The number of the first micro-batch that is not committed."""
+        return self.journal.marks().get("batch", -1) + 1
+
     def handle_batch(self, batch: DataFrame, number: int) -> None:
         """Process and commit a micro-batch, unless a batch of this number was committed before."""
-        if self.journal.has_commit(number):
+        if number < self.next_batch():
             # Spark saves its own state, if the stream has any, only for a batch that was read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with self.journal.commit(number) as commit:
+        with self.journal.commit(batch=number) as commit:
             self.process(new_records(batch, commit) if self.drops_copies else batch, commit)
 
     def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
-        writer = self.prepare(records).writeStream.foreachBatch(self.handle_batch)
+        prepared = reduce(self._pass_through, (*self.stages, self.prepare), records)
+        writer = prepared.writeStream.foreachBatch(self.handle_batch)
         return start_query(writer.trigger(**trigger), self.checkpoint, STREAM_SETTINGS)
 
+    def _pass_through(self, records: DataFrame, stage: Stage) -> DataFrame:
+        staged = stage(records)
+        lost = set(further_identity(records.columns)) - set(staged.columns)
+        if lost and self.drops_copies:
+            raise ValueError(f"without {', '.join(sorted(lost))}, different records would be taken for copies")
+        return staged
+
 
 def start_query(writer: DataStreamWriter, checkpoint: Folder, defaults: Mapping[str, str]) -> StreamingQuery:
     """Start a stream from its checkpoint, with ``defaults`` wherever the session has no setting of its own."""
@@ -104,7 +128,7 @@ def start_query(writer: DataStreamWriter, checkpoint: Folder, defaults: Mapping[
         return writer.option("checkpointLocation", checkpoint.uri).start()
 
 
-def wait_until(query: StreamingQuery, done: Callable[[], bool]) -> None:
+def wait_until(query: StreamingQuery, done: Callable[[], object]) -> None:
     """Block until ``done`` holds. If the query fails first, raise its error."""
     with reporting_stops():
         while not done():
@@ -112,6 +136,9 @@ def wait_until(query: StreamingQuery, done: Callable[[], bool]) -> None:
                 raise RuntimeError("the stream was stopped before its work was done")
 
 
-def _has_finished(query: StreamingQuery, batch_number: int) -> bool:
-    """Spark also reports progress while it idles before a batch, but then without a time for running it."""
-    return any(done.batchId >= batch_number and "addBatch" in done.durationMs for done in query.recentProgress)
+def finished_batches(query: StreamingQuery, first: int) -> list:
+    """The recent progress reports of batches from ``first`` on that are done.
+
+    Spark also reports progress while it idles before a batch, but then without a time for running it.
+    """
+    return [done for done in query.recentProgress if done.batchId >= first and "addBatch" in done.durationMs]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.operators.payloads import with_category
-from weirline.records import ARRIVAL_ORDER
+from weirline.operators.payloads import digested, with_category
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
 from weirline.stops import stop_here
@@ -42,5 +41,4 @@ class CategoryJob(QuarantiningJob):
     """A job that needs only categories and times, so that no well-formed payload is shuffled."""
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        evidence = F.when(F.col("malformed"), F.col("record_value")).alias("record_value")
-        return with_category(records).select(*ARRIVAL_ORDER, "created_at", "category", "malformed", evidence)
+        return digested(records).withColumnRenamed("malformed_value", "record_value")

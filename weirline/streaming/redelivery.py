@@ -9,30 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.plans.shapes import plus
+from weirline.records import POSITION_KEY, further_identity
 from weirline.sources.journal import Commit
+from weirline.streaming.state import aggregating
 
 SEEN = "seen_offsets"
 HIGHEST = "highest_offsets"
 
 
 def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
-    """The batch without copies and without records of earlier commits, cached for the commit."""
-    partition = [name for name in ("topic", "partition_id") if name in batch.columns]
-    word_key = [*partition, "word"]
-
-    def merged(bitmaps: DataFrame) -> DataFrame:
-        return bitmaps.groupBy(*word_key).agg(F.bit_or("bits").alias("bits"))
+    """The batch without copies and without records of earlier commits, cached for the commit.
 
-    records = commit.share(batch.dropDuplicates(["record_offset", *partition]))
+    The values that one record was expanded into come in one batch, so they share its bit.
+    """
+    partition = [name for name in ("topic", "partition_id") if name in batch.columns]
+    bitmaps = aggregating(SEEN, [*partition, "word"], F.bit_or)
+    records = commit.share(batch.dropDuplicates([*POSITION_KEY, *further_identity(batch.columns)]))
     bits = records.select(*partition, _word(), _bit().alias("bits"))
+    bitmaps.upsert(commit, bitmaps.merge(bits))
     if not _reaches_back(records, partition, commit):
-        commit.append(SEEN, merged(bits))
         return records
 
-    seen = commit.share(merged(commit.journal.read(SEEN)))
-    commit.replace(SEEN, merged(plus(bits, seen)))
-    unseen = F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0
-    return commit.share(records.select("*", _word()).join(seen, word_key, "left").where(unseen).select(batch.columns))
+    marked = records.select("*", _word()).join(bitmaps.lookup(commit.journal, bits), bitmaps.keys, "left")
+    return commit.share(marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0).select(batch.columns))
 
 
 def _reaches_back(records: DataFrame, partition: list[str], commit: Commit) -> bool:

@@ -1,18 +1,22 @@
 """Stream jobs that call an application per record and act on the outcome."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.times import MINUTE_MS
 from weirline.operators.calls import FATAL, OK, RECOVERABLE, Call
-from weirline.operators.payloads import categorized
+from weirline.operators.payloads import with_category
 from weirline.operators.routing import Routes, route
+from weirline.operators.transforms import narrowed
 from weirline.operators.windows import WINDOW_KEY, Windows
-from weirline.records import POSITION
+from weirline.records import KEY_AND_VALUE, POSITION
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, aggregating
+from weirline.sources.journal import Commit
 from weirline.sources.topics import Topics
 from weirline.streaming.job import RESULTS, StreamJob
+from weirline.streaming.state import aggregating
 
 
 class RoutingJob(StreamJob):
@@ -64,22 +68,31 @@ class BrokerRoutingJob(StreamJob):
 
 
 class FailureRateJob(StreamJob):
-    """Keeps the outcomes of calls counted per category and window. Input may come in any order."""
+    """Keeps the outcomes of calls counted per category and window. Input may come in any order.
+
+    ``inputs`` are the columns that the call reads beside the position. No others are shuffled.
+    """
 
     OUTCOMES = {f"{outcome}_count": outcome for outcome in (OK, RECOVERABLE, FATAL)}
     COUNTS = aggregating("outcome_counts", WINDOW_KEY)
 
-    def __init__(self, folder: Folder, call: Call, windows: Windows = Windows(MINUTE_MS)):
+    def __init__(
+        self, folder: Folder, call: Call, windows: Windows = Windows(MINUTE_MS), inputs: Sequence[str] = KEY_AND_VALUE
+    ):
         super().__init__(folder)
         self.call = call
         self.windows = windows
+        self.inputs = inputs
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return narrowed(with_category(records), *POSITION, "category", self.windows.start(), *self.inputs)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         counts = (F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in self.OUTCOMES.items())
-        called = categorized(self.call(records), *POSITION, "created_at", "outcome")
-        commit.upsert(self.COUNTS, called.groupBy("category", self.windows.start()).agg(*counts))
+        called = self.call(records).where(F.col("category").isNotNull())
+        self.COUNTS.upsert(commit, called.groupBy(*WINDOW_KEY).agg(*counts))
 
     def results(self) -> DataFrame:
         """The counts by outcome, and the share of calls that failed."""
         failed = F.col("recoverable_count") + F.col("fatal_count")
-        return self.journal.read(self.COUNTS).withColumn("failure_rate", failed / (failed + F.col("ok_count")))
+        return self.COUNTS.read(self.journal).withColumn("failure_rate", failed / (failed + F.col("ok_count")))

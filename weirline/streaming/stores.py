@@ -4,23 +4,27 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from weirline.operators import stores
-from weirline.operators.calls import RECOVERABLE, Call
+from weirline.operators.calls import OUTCOME_COLUMNS, RECOVERABLE, Call
 from weirline.operators.counter import CounterRules, count_records, key_sets
 from weirline.operators.payloads import with_fields
 from weirline.operators.recovery import recovered_entries
-from weirline.operators.routing import fatal_stops, stop_on_fatal, with_reached
+from weirline.operators.routing import fatal_stops, stop_on_fatal
+from weirline.operators.transforms import narrowed
+from weirline.plans.joins import broadcast_if_small
 from weirline.plans.shapes import cut_lineage, plus
 from weirline.records import CATEGORY_FIELD, KEY_AND_VALUE, POSITION
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, Store
+from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
+from weirline.streaming.state import Store
 
 log = logging.getLogger(__name__)
 
-ENTRIES = Store("entries", stores.latest_entries)
+ENTRIES = Store("entries", stores.STORE_KEY, stores.latest_entries)
 
 
 class StoreJob(StreamJob):
@@ -31,7 +35,7 @@ class StoreJob(StreamJob):
         self.journal.open_with(ENTRIES.name, entries)
 
     def results(self) -> DataFrame:
-        return stores.live_entries(self.journal.read(ENTRIES))
+        return stores.live_entries(ENTRIES.read(self.journal))
 
 
 class LatestValueJob(StoreJob):
@@ -43,7 +47,7 @@ class LatestValueJob(StoreJob):
     drops_copies = False
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        commit.upsert(ENTRIES, stores.latest_entries(stores.puts(records)))
+        ENTRIES.upsert(commit, stores.latest_entries(stores.puts(records)))
 
 
 class ErrorStoreJob(StoreJob):
@@ -55,63 +59,96 @@ class ErrorStoreJob(StoreJob):
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         failed = stop_on_fatal(self.call(records)).where(F.col("outcome") == RECOVERABLE)
-        commit.upsert(ENTRIES, stores.latest_entries(stores.puts(failed)))
+        ENTRIES.upsert(commit, stores.latest_entries(stores.puts(failed)))
 
 
 class RecoveryJob(StoreJob):
     """Recovers failures into an error store, taking each partition alone and in offset order.
 
-    A partition's first record lists and empties its store. A fatal call ends the partition's run
-    and leaves none of that record's writes; the record and those after it are kept as unreached.
-    A job with the next ``start_no`` is a fresh start: it takes those up first, and drains again.
+    A partition's first record of a start lists and empties its store. A fatal call stops the partition
+    and leaves none of that record's writes; the record and those after it wait in a backlog.
+
+    Each job object is one *start*, numbered in the job's folder. It begins by working off the backlog, whether
+    or not there is new input. The call finds in ``calls`` how often a record has been called, this time included.
+
+    The calls of a batch run in parallel, so some are made beyond a record that proves fatal. Their outcomes
+    wait in the backlog with them: only a call that stopped its partition is ever made again.
     """
 
-    def __init__(self, folder: Folder, call: Call, start_no: int = 1):
+    def __init__(self, folder: Folder, call: Call):
         super().__init__(folder)
         self.call = call
-        self.started, self.stopped = f"started_{start_no}", f"stopped_{start_no}"
-        self.unreached, self.left_over = f"unreached_{start_no}", f"unreached_{start_no - 1}"
+        self.start_no: int | None = None
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        started = self.journal.find(self.started)
-        if started is None:
-            records = plus(records, self.journal.find(self.left_over))
-        handled = self._call_until_stopped(records, commit)
-
-        starting = handled.groupBy("partition_id").agg(F.min("record_offset").alias("drain_offset"))
-        if started is not None:
-            starting = starting.join(started, "partition_id", "left_anti")
-        commit.append(self.started, starting)
-
-        changes = recovered_entries(handled)
-        if (entries := self.journal.find(ENTRIES)) is not None:
-            drained = commit.share(starting.join(stores.live_entries(entries), "partition_id"))
-            commit.append("drained", drained)
-            changes = plus(changes, drained.select(*stores.STORE_KEY, F.col("drain_offset").alias("source_offset")))
-        commit.upsert(ENTRIES, stores.latest_entries(changes))
+        commit.marks["start"] = self.start_no
+        unknown = dict.fromkeys(OUTCOME_COLUMNS, F.lit(None).cast("string"))
+        new = records.withColumns({"calls": F.lit(1), **unknown})
+        commit.append("waiting", self._advance(new, self.journal.find("partitions"), commit))
 
     def drained(self) -> DataFrame:
-        """The entries that were listed and deleted, each with the offset before which that happened."""
+        """The entries that were listed and deleted, each with the ``start_no`` and the offset of that drain."""
         return self.journal.read("drained")
 
     def stops(self) -> DataFrame:
-        """The fatal record that ended each stopped partition's run."""
-        return self.journal.read(self.stopped)
-
-    def _call_until_stopped(self, records: DataFrame, commit: Commit) -> DataFrame:
-        waiting = None
-        if (stopped := self.journal.find(self.stopped)) is not None:
-            waiting = records.join(stopped, "partition_id", "left_semi")
-            records = records.join(stopped, "partition_id", "left_anti")
+        """The fatal record at which each stopped partition stands."""
+        return self.journal.read("partitions").dropna(subset="stop_offset").drop("drain_offset")
+
+    def waiting(self) -> DataFrame:
+        """The records that the next start will take up."""
+        return self.journal.read("waiting").drop("calls", *OUTCOME_COLUMNS)
+
+    def resume(self) -> None:
+        """Begin this start by working off the backlog. Running the job does so by itself, and only once."""
+        if self.start_no is None:
+            start_no = self.journal.marks().get("start", 0) + 1
+            if (backlog := self.journal.find("waiting")) is not None:
+                with self.journal.commit(start=start_no) as commit:
+                    commit.replace("waiting", self._advance(backlog, None, commit))
+            self.start_no = start_no
+
+    def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
+        self.resume()
+        return super()._start(records, **trigger)
+
+    def _advance(self, records: DataFrame, earlier: DataFrame | None, commit: Commit) -> DataFrame:
+        """Handle records up to each partition's stop and return the others. ``earlier`` has this start's partitions."""
+        called = self._call_due(records, earlier)
+        offset, stop = F.col("record_offset"), F.col("stop_offset")
+        firsts = called.groupBy("partition_id").agg(F.min(offset).alias("drain_offset"))
+        met = plus(firsts.join(fatal_stops(called), "partition_id", "left").withColumn("new", F.lit(True)), earlier)
+        partitions = met.groupBy("partition_id").agg(
+            *(F.min(name).alias(name) for name in ("drain_offset", "stop_offset", "error_class", "error_message")),
+            F.every(F.col("new").isNotNull()).alias("new"),
+        )
+        partitions = broadcast_if_small(partitions)
+        commit.replace("partitions", partitions.drop("new"))
+        if stopped := partitions.where(stop.isNotNull()).count():
+            log.error("%d partitions stand at a fatal call; see %s", stopped, self.journal.folder.uri)
+
+        bounded = called.join(partitions.select("partition_id", "stop_offset"), "partition_id")
+        changes = recovered_entries(bounded.where(stop.isNull() | (offset < stop)))
+        drains = partitions.where(F.col("new") & ~stop.eqNullSafe(F.col("drain_offset")))
+        drains = drains.select("partition_id", F.lit(commit.marks["start"]).alias("start_no"), "drain_offset")
+        entries = plus(changes.limit(0), self.journal.find(ENTRIES.name)).join(drains, "partition_id", "left_semi")
+        drained = commit.share(stores.live_entries(stores.latest_entries(entries)).join(drains, "partition_id"))
+        commit.append("drained", drained)
+        deletions = drained.select(*stores.STORE_KEY, F.col("drain_offset").alias("source_offset"))
+        ENTRIES.upsert(commit, stores.latest_entries(plus(changes, deletions)))
+
+        outcome, stopped_here = F.col("outcome"), offset == stop
+        next_call = {"calls": F.col("calls") + stopped_here.cast("int"), "outcome": F.when(~stopped_here, outcome)}
+        return bounded.where((offset >= stop) | outcome.isNull()).withColumns(next_call).select(records.columns)
+
+    def _call_due(self, records: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Call the records that have no outcome yet, except in partitions that stopped in an earlier batch."""
+        due, marked = F.col("outcome").isNull(), records
+        if earlier is not None:
+            stops = broadcast_if_small(earlier.select("partition_id", "stop_offset"))
+            due, marked = due & F.col("stop_offset").isNull(), records.join(stops, "partition_id", "left")
+        called = self.call(marked.where(due).drop("stop_offset", *OUTCOME_COLUMNS))
         # A cache would call again after an executor loss, and the tables could then disagree about an outcome.
-        called = cut_lineage(self.call(records))
-        stops = commit.share(fatal_stops(called))
-        if stop_count := stops.count():
-            log.error("%d partitions stopped on a fatal call; see table %s", stop_count, self.stopped)
-        marked = with_reached(called, stops)
-        commit.append(self.stopped, stops)
-        commit.append(self.unreached, plus(marked.where(~F.col("reached")).select(records.columns), waiting))
-        return marked.where("reached")
+        return cut_lineage(plus(called, marked.where(~due)).select(records.columns))
 
 
 class StoreSizeJob(StreamJob):
@@ -119,15 +156,15 @@ class StoreSizeJob(StreamJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         presence = F.when(F.col("record_value").isNotNull(), "").alias("record_value")
-        return records.select(*POSITION, "record_key", presence)
+        return narrowed(records, *POSITION, "record_key", presence)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        entries, sizes = self.journal.find(ENTRIES), self.journal.find("last_sizes")
+        entries, sizes = ENTRIES.lookup(self.journal, stores.puts(records)), self.journal.find("last_sizes")
         changes = commit.share(stores.size_changes(records, None if entries is None else stores.live_entries(entries)))
         growth = plus(changes.select("partition_id", F.col("size_change").alias("store_size")), sizes)
         commit.append(RESULTS, stores.store_sizes(changes, sizes).select(*POSITION, "store_size"))
         commit.replace("last_sizes", growth.groupBy("partition_id").agg(F.sum("store_size").alias("store_size")))
-        commit.upsert(ENTRIES, stores.latest_entries(stores.puts(records)))
+        ENTRIES.upsert(commit, stores.latest_entries(stores.puts(records)))
 
 
 class CounterJob(QuarantiningJob):
@@ -142,7 +179,7 @@ class CounterJob(QuarantiningJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         unusable = F.col("record_key").isNull() | F.col("fields").isNull()
-        return with_fields(records, CATEGORY_FIELD).select(*POSITION, *KEY_AND_VALUE, unusable.alias("malformed"))
+        return narrowed(with_fields(records, CATEGORY_FIELD), *POSITION, *KEY_AND_VALUE, unusable.alias("malformed"))
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         usable = records.where(~F.col("malformed"))

@@ -1,13 +1,18 @@
 """Stream jobs that turn one topic into another."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirline.operators.payloads import keeping_original_key
 from weirline.operators.transforms import first_sends, map_values, select_key
+from weirline.plans.groups import map_sorted_groups
+from weirline.plans.joins import likely_matches
+from weirline.records import POSITION_KEY, further_identity
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
@@ -56,7 +61,7 @@ class ResendFilterJob(StreamJob):
             # Copies share their record time, so files of older sends need not be opened.
             oldest = commit.share(sends).agg(F.min(F.unix_micros("created_at"))).first()[0]
             recent = kept.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-            sends = sends.join(recent.select("send_id"), "send_id", "left_anti")
+            sends = sends.join(likely_matches(recent.select("send_id"), sends, ["send_id"]), "send_id", "left_anti")
         commit.append(RESULTS, sends)
 
     def results(self) -> DataFrame:
@@ -64,14 +69,32 @@ class ResendFilterJob(StreamJob):
 
 
 class ForEachJob(StreamJob):
-    """Ends a stream in an action per record, on the executors. A batch that is retried acts again."""
+    """Ends a stream in an action per record, on the executors. A batch that is retried acts again.
 
-    def __init__(self, folder: Folder, action: Callable[[Row], None]):
+    The action gets a named tuple. If it is also a context manager, it is entered once per task, and must have made
+    its work durable when it is left. Each partition's records come in offset order, and so through one task per
+    batch; an action that needs no order should say ``ordered=False``, which spreads them over all tasks.
+    """
+
+    def __init__(self, folder: Folder, action: Callable[[Any], None], *, ordered: bool = True):
         super().__init__(folder)
         self.action = action
+        self.ordered = ordered
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        records.foreach(self.action)
+        action, order = self.action, ["record_offset", *further_identity(records.columns)]
+
+        def act(_key: tuple, members: Iterable) -> tuple:
+            for record in members:
+                action(record)
+            return ()
+
+        def per_task() -> AbstractContextManager:
+            return action if isinstance(action, AbstractContextManager) else nullcontext()
+
+        keys = ["partition_id"] if self.ordered else POSITION_KEY
+        nothing = map_sorted_groups(records, keys, order, records.columns, act, records.select(*keys).schema, per_task)
+        nothing.write.format("noop").mode("append").save()
 
 
 class PeekJob(StreamJob):

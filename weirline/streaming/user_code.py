@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.operators.user_code import HOT_SCOPE_ROWS, Processor, Transformer, outputs, run_code, states
+from weirline.operators import user_code
+from weirline.operators.user_code import HOT_SCOPE_ROWS, Processor, Transformer
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, Store
+from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
+from weirline.streaming.state import Store
 
 
 class UserCodeJob(StreamJob):
@@ -19,18 +21,27 @@ class UserCodeJob(StreamJob):
         super().__init__(folder)
         self.code = code
         self.hot_rows = hot_rows
-        self.store = Store("states", self._newest_states)
+        self.store = Store("states", code.scope, self._newest_states)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        results = run_code(records, self.code, self.journal.find(self.store), self.hot_rows, commit.share)
+        earlier = self.store.lookup(self.journal, records)
+        results = user_code.run_code(records, self.code, earlier, self.hot_rows, commit.share)
         if isinstance(self.code, Transformer):
             results = commit.share(results)
-            commit.append(RESULTS, outputs(results))
-        commit.upsert(self.store, states(results, self.code).withColumn("revision", F.lit(commit.number)))
+            commit.append(RESULTS, user_code.outputs(results))
+            # Two writes side by side could each compute a block that is not cached yet, and so run the code twice.
+            commit.flush()
+        self.store.upsert(commit, user_code.states(results, self.code).withColumn("revision", F.lit(commit.number)))
+        if self.code.timer_ms is not None:
+            latest = F.greatest(F.max(user_code.timer_tick(self.code)), F.lit(commit.marks.get("tick")))
+            commit.marks["tick"] = records.agg(latest).first()[0]
 
     def states(self) -> DataFrame:
-        """The current state of every scope, one column per entry."""
-        return self.journal.read(self.store).select(*self.code.scope, "state.*")
+        """The state of every scope, one column per entry, after all firings that any record's arrival has made due."""
+        saved = self.store.read(self.journal)
+        if (tick := self.journal.marks().get("tick")) is not None:
+            saved = user_code.states_at(saved, self.code, tick)
+        return saved.select(*self.code.scope, "state.*")
 
     def _newest_states(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("state", "tick", "revision"), "revision").alias("newest")

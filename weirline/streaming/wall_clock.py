@@ -1,77 +1,101 @@
-"""Tickets from Spark's processing-time timers, which also fire while no records arrive."""
+"""Timers on the wall clock, which fire while input is being read and also while none arrives."""
 
-from collections.abc import Iterable, Iterator
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from weirline.functions.times import SECOND_MS
+from weirline.plans.shapes import plus
 from weirline.sources.folders import Folder
-from weirline.streaming.job import start_query, wait_until
+from weirline.sources.journal import Commit
+from weirline.streaming.job import RESULTS, StreamJob, finished_batches, wait_until
 from weirline.streaming.timers import TICKET_PERIOD_MS
 
-TIMER_CHECK_MS = 500
-_TICKET_SCHEMA = "category string, fired_ms bigint, cnt bigint"
+STORE = "store"
 
 
-class WallClockTicketJob:
-    """Holds a count per category and turns it into a ticket at the next multiple of a wall-clock period.
+@dataclass(frozen=True)
+class Firing:
+    """What a timer's action did: the rows that it emits, and the store as it leaves it."""
 
-    The input is a stream of partial counts, ``category`` and ``cnt``, so that a hot category reaches
-    its single timer as one row per batch. With small state and one output, the job needs no journal:
-    Spark's keyed state and file sink write each ticket exactly once.
+    output: DataFrame
+    store: DataFrame
+
+
+def count_by(keys: Sequence[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """An ``update`` that keeps the ``cnt`` of records for each value of the keys."""
+
+    def update(store: DataFrame | None, records: DataFrame) -> DataFrame:
+        return plus(records.select(*keys, F.lit(1).alias("cnt")), store).groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
+
+    return update
+
+
+def raise_tickets(fired_ms: int, store: DataFrame) -> Firing:
+    """An ``action`` that turns every count into a ticket and starts again from nothing."""
+    return Firing(output=store, store=store.limit(0))
+
+
+class WallClockJob(StreamJob):
+    """Keeps a store, and runs an action on it at every multiple of a wall-clock period.
+
+    ``update(store, records)`` gives the store after a batch; at first the store is None. ``action(fired_ms, store)``
+    sees the whole store, idle partitions included. Its output goes to the results with a column ``fired_ms``.
+
+    A heartbeat source keeps batches coming without input. The timer fires between batches and commits with
+    them, so a long batch makes it late, and firings that are missed altogether are skipped.
     """
 
-    def __init__(self, folder: Folder, period_ms: int = TICKET_PERIOD_MS):
-        self.checkpoint = folder / "checkpoint"
-        self.tickets = folder / "tickets"
+    def __init__(
+        self,
+        folder: Folder,
+        update: Callable[[DataFrame | None, DataFrame], DataFrame],
+        action: Callable[[int, DataFrame], Firing],
+        period_ms: int = TICKET_PERIOD_MS,
+    ):
+        super().__init__(folder)
+        self.update = update
+        self.action = action
         self.period_ms = period_ms
+        self._fired_in: deque[int] = deque(maxlen=100)
 
-    def start(self, counts: DataFrame, every_ms: int = TIMER_CHECK_MS) -> StreamingQuery:
-        """Keep running in the background, looking for new counts and due timers ``every_ms``."""
-        tickets = counts.groupBy("category").applyInPandasWithState(
-            partial(_count_until_firing, self.period_ms),
-            _TICKET_SCHEMA,
-            "due_ms bigint, cnt bigint",
-            "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
-        )
-        writer = tickets.writeStream.format("parquet").option("path", self.tickets.uri)
-        # One row per category fits Spark's default in-memory state, so RocksDB is not asked for.
-        return start_query(writer.trigger(processingTime=f"{every_ms} milliseconds"), self.checkpoint, defaults={})
+    def prepare(self, records: DataFrame) -> DataFrame:
+        heartbeat = records.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return plus(records, heartbeat.where(F.lit(False)).select())
 
-    def run(self, counts: DataFrame) -> None:
-        """Take what the stream has gained, and stop once the timers have turned all of it into tickets."""
-        query = self.start(counts)
+    def process(self, records: DataFrame, commit: Commit) -> None:
+        due_ms = int(time.time() * SECOND_MS) // self.period_ms * self.period_ms
+        store = self.journal.find(STORE)
+        if due_ms > commit.marks.setdefault("timer_ms", due_ms):
+            firing = self.action(due_ms, store)
+            commit.append(RESULTS, firing.output.withColumn("fired_ms", F.lit(due_ms).cast("bigint")))
+            store, commit.marks["timer_ms"] = firing.store, due_ms
+            self._fired_in.append(commit.marks["batch"])
+        commit.replace(STORE, self.update(store, records))
+
+    def run_until_idle(self, deliveries: Iterable[DataFrame], firings: int = 1) -> None:
+        """Run live while ``deliveries`` fills a topic, and stop after so many firings that found all input counted."""
+        query = None
         try:
-            wait_until(query, partial(_holds_no_state, query))
+            for topic in deliveries:
+                query = query or self.start(topic, self.period_ms)
+                # A batch that is running now may have looked for input before this delivery.
+                first = self.next_batch() + bool(query.recentProgress and query.status["isTriggerActive"])
+                wait_until(query, partial(finished_batches, query, first))
+            wait_until(query, lambda: self._idle_firings(query, first) >= firings)
         finally:
-            query.stop()
-
-    def results(self) -> DataFrame:
-        """The tickets raised so far."""
-        return self.tickets.spark.read.schema(_TICKET_SCHEMA).parquet(self.tickets.uri)
-
-
-def _holds_no_state(query: StreamingQuery) -> bool:
-    progress = query.lastProgress
-    return progress is not None and not any(state.numRowsTotal for state in progress.stateOperators)
-
-
-def _count_until_firing(
-    period_ms: int, key: tuple, counts: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    now = state.getCurrentProcessingTimeMs()
-    due, count = state.getOption or (now, 0)
-    if due <= now:
-        if count:
-            yield pd.DataFrame({"category": key, "fired_ms": [due], "cnt": [count]})
-        due, count = (now // period_ms + 1) * period_ms, 0
-    count += sum(int(part["cnt"].sum()) for part in counts)
-    if count:
-        state.update((due, count))
-        state.setTimeoutDuration(due - now)
-    else:
-        state.remove()
+            if query is not None:
+                query.stop()
+
+    def _idle_firings(self, query: StreamingQuery, first: int) -> int:
+        """Batches from ``first`` on in which the timer fired and no source but the heartbeat moved."""
+        return sum(
+            batch.batchId in self._fired_in and all(one.startOffset == one.endOffset for one in batch.sources[:-1])
+            for batch in finished_batches(query, first)
+        )

@@ -9,18 +9,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.functions.times import DAY_MS
 from weirline.operators import holds
 from weirline.operators import windows as windowing
 from weirline.operators.payloads import categorized, with_category
+from weirline.operators.transforms import narrowed
 from weirline.operators.windows import HOLD_MS, WINDOW_KEY, Windows
 from weirline.plans.ordering import Ordering, offset_order, time_order
-from weirline.records import POSITION
+from weirline.records import PER_FETCH, POSITION, further_identity
 from weirline.sources.folders import Folder
-from weirline.sources.journal import Commit, aggregating
+from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import CategoryJob
+from weirline.streaming.state import aggregating
 
 OPEN = "open_windows"
+# From the first instant of the year 1 until the epoch.
+MS_BEFORE_EPOCH = 719_162 * DAY_MS
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,8 @@ class StreamTimeJob(CategoryJob):
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         used = records.where(F.col("category").isNotNull()).drop("malformed")
+        if used.schema["arrived_at"].metadata.get(PER_FETCH):
+            used = commit.share(windowing.interleave_partitions(used))
         earlier, order = self.journal.find("clocks"), time_order(used)
         clocks = windowing.final_clocks(used, self.windows, earlier)
         commit.replace("clocks", clocks)
@@ -84,6 +91,18 @@ class SuppressedCountJob(StreamTimeJob):
         commit.replace(OPEN, counts.where(~due).drop("stream_time_ms"))
 
 
+class ReleasedCountJob(SuppressedCountJob):
+    """Emits the same counts, each with the scope of its clock and the stream time that released it."""
+
+    def emit(self, batch: TimedBatch, commit: Commit) -> None:
+        timed, due = commit.share(batch.records), F.col("first_ms") + self.hold_ms
+        counts = windowing.timely_counts(timed, self.windows, self.journal.find(OPEN))
+        counts = commit.share(windowing.with_time_reached(counts, timed, self.windows, due, "released_at_ms"))
+        released = F.col("released_at_ms").isNotNull()
+        commit.append(RESULTS, counts.where(released).select("*", self.windows.end()).drop("first_ms"))
+        commit.replace(OPEN, counts.where(~released).drop("released_at_ms"))
+
+
 class EarlyCountJob(StreamTimeJob):
     """Emits a window's current count whenever a hold of any length runs out."""
 
@@ -134,20 +153,23 @@ class WatermarkCountJob(StreamJob):
     def __init__(self, folder: Folder, windows: Windows = Windows()):
         super().__init__(folder)
         self.windows = windows
+        # Spark's watermark starts at the epoch, so all times are moved beyond it, by a whole number of windows.
+        self.shift_ms = (MS_BEFORE_EPOCH // windows.size_ms + 1) * windows.size_ms
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        window = F.window("created_at", f"{self.windows.size_ms} milliseconds")
+        window = F.window("shifted_at", f"{self.windows.size_ms} milliseconds")
         # State is a set of offsets per block, which counts copies once and spreads a hot window over tasks.
         return (
             offset_order()
             .with_block(categorized(records, *POSITION, "created_at"))
-            .withWatermark("created_at", f"{self.windows.grace_ms} milliseconds")
-            .groupBy("category", window, "partition_id", "block")
+            .withColumn("shifted_at", F.timestamp_millis(F.unix_millis("created_at") + self.shift_ms))
+            .withWatermark("shifted_at", f"{self.windows.grace_ms} milliseconds")
+            .groupBy("category", window, "partition_id", "block", *further_identity(records.columns))
             .agg(F.array_size(F.collect_set("record_offset")).alias("cnt"))
         )
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        start = F.unix_millis("window.start").alias("window_start_ms")
+        start = (F.unix_millis("window.start") - self.shift_ms).alias("window_start_ms")
         counts = records.groupBy("category", start).agg(F.sum("cnt").alias("cnt"))
         commit.append(RESULTS, counts.select(*WINDOW_KEY, self.windows.end(), "cnt"))
 
@@ -166,11 +188,22 @@ class CountTableJob(StreamJob):
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         changed = windowing.count_windows(records, self.windows)
-        if (stored := self.journal.find(self.COUNTS)) is not None:
+        if (stored := self.COUNTS.lookup(self.journal, records.select("category", self.windows.start()))) is not None:
             both = changed.join(stored.withColumnRenamed("cnt", "stored"), list(WINDOW_KEY), "left")
             changed = both.select(*WINDOW_KEY, (F.col("cnt") + F.coalesce("stored", F.lit(0))).alias("cnt"))
-        commit.upsert(self.COUNTS, changed)
+        self.COUNTS.upsert(commit, changed)
 
     def results(self) -> DataFrame:
         """The current count of every window."""
-        return self.journal.read(self.COUNTS).select(*WINDOW_KEY, self.windows.end(), "cnt")
+        return self.COUNTS.read(self.journal).select(*WINDOW_KEY, self.windows.end(), "cnt")
+
+
+class KeyCountJob(CountTableJob):
+    """Keeps such a table by the records' current keys, whatever their values. Null keys are dropped."""
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        keyed = records.where(F.col("record_key").isNotNull())
+        return narrowed(keyed, *POSITION, "created_at", F.col("record_key").alias("category"))
+
+    def results(self) -> DataFrame:
+        return super().results().withColumnRenamed("category", "record_key")
