@@ -134,6 +134,23 @@ def test_a_split_fold_equals_the_whole_fold(spark, odd_dir):
     assert_matches_sql(folded, user_code_sql.CUSTOM_FOLD, odd_dir)
 
 
+def test_a_hot_fold_is_split_and_steps_once_per_member(spark):
+    steps, combinations = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def step(total, member):
+        steps.add(1)
+        return total + member.record_value
+
+    def combine(earlier, later, later_count):
+        combinations.add(1)
+        return earlier + later
+
+    records = frame(spark, [record(n, value=str(n % 10)) for n in range(50)])
+    folded = fold_groups(records, ["record_key"], Fold("", step, "string", ["record_value"], combine), hot_rows=6)
+    assert rows(folded, "total") == {("0123456789" * 5,): 1}
+    assert steps.value == 50 and combinations.value > 1
+
+
 def test_a_fold_without_combine_gets_a_fresh_start_per_group_and_members_in_order(spark):
     def append(values, member):
         values.append(member.record_value)

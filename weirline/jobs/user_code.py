@@ -120,14 +120,13 @@ class LetterTally(Processor):
     def initial_state(self) -> dict:
         return {"letter_count": 0, "cause_count": 0, "last_cause": None}
 
-    def summarize(self, record: Any, state: dict) -> None:
+    def process(self, record: Any, state: dict) -> None:
         state["letter_count"] += 1
         for cause in _header_texts(record, CAUSE_HEADER):
             state["cause_count"] += 1
             state["last_cause"] = cause or ""
 
-    def process(self, record: Any, state: dict) -> None:
-        self.summarize(record, state)
+    summarize = process
 
     def merge(self, earlier: dict, later: dict) -> dict:
         return {

@@ -48,6 +48,8 @@ class _Folding(Processor):
         state["member_count"] += 1
         state["total"] = self.fold.step(state["total"], record)
 
+    summarize = process
+
     def _combine(self, earlier: dict, later: dict) -> dict:
         total = self.fold.combine(earlier["total"], later["total"], later["member_count"])
         return {"member_count": earlier["member_count"] + later["member_count"], "total": total}

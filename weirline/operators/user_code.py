@@ -46,7 +46,10 @@ class Processor:
     timer_ms: int | None = None
     """The period of ``on_timer`` on the ``arrived_at`` clock, counted from the epoch."""
     summarize: Callable[[Any, dict], None] | None = None
-    """Optional: change the state as ``process`` would for a record, and do nothing else."""
+    """Optional: change the state as ``process`` would for a record, and do nothing else.
+
+    A processor whose ``process`` is like that itself may say ``summarize = process``, and saves a pass.
+    """
     merge: Callable[[dict, dict], dict] | None = None
     """Optional: the state after two stretches of records, given the state after each on its own."""
 
@@ -179,9 +182,11 @@ def _run_split(
         summaries.select(*block_key, "state", "tick").schema,
         partial(_opened, code),
     )
-    chained = keep(chained)
-    processed = _run_groups(plus(blocked, chained.where(F.col("block").isNotNull())), code, block_key)
-    results = plus(_run_groups(plus(cold_rows, cold_saved), code, code.scope), processed.where(F.col("state").isNull()))
+    results = _run_groups(plus(cold_rows, cold_saved), code, code.scope)
+    if isinstance(code, Transformer) or code.summarize != code.process:
+        chained = keep(chained)
+        processed = _run_groups(plus(blocked, chained.where(F.col("block").isNotNull())), code, block_key)
+        results = plus(results, processed.where(F.col("state").isNull()))
     return plus(results, chained.where(F.col("block").isNull())).drop("block")
 
 
