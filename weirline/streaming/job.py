@@ -136,7 +136,7 @@ def wait_until(query: StreamingQuery, done: Callable[[], object]) -> None:
                 raise RuntimeError("the stream was stopped before its work was done")
 
 
-def finished_batches(query: StreamingQuery, first: int) -> list:
+def finished_batches(query: StreamingQuery, first: int = 0) -> list:
     """The recent progress reports of batches from ``first`` on that are done.
 
     Spark also reports progress while it idles before a batch, but then without a time for running it.

@@ -4,11 +4,13 @@ import time
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from weirline.functions.times import SECOND_MS
 from weirline.plans.shapes import plus
@@ -18,6 +20,7 @@ from weirline.streaming.job import RESULTS, StreamJob, finished_batches, wait_un
 from weirline.streaming.timers import TICKET_PERIOD_MS
 
 STORE = "store"
+_PROGRESS_TIME = "%Y-%m-%dT%H:%M:%S.%f%z"
 
 
 @dataclass(frozen=True)
@@ -84,18 +87,19 @@ class WallClockJob(StreamJob):
         query = None
         try:
             for topic in deliveries:
+                delivered = datetime.now(timezone.utc)
                 query = query or self.start(topic, self.period_ms)
-                # A batch that is running now may have looked for input before this delivery.
-                first = self.next_batch() + bool(query.recentProgress and query.status["isTriggerActive"])
-                wait_until(query, partial(finished_batches, query, first))
-            wait_until(query, lambda: self._idle_firings(query, first) >= firings)
+                wait_until(query, partial(_batches_since, query, delivered))
+            wait_until(query, lambda: sum(map(self._fired_idle, _batches_since(query, delivered))) >= firings)
         finally:
             if query is not None:
                 query.stop()
 
-    def _idle_firings(self, query: StreamingQuery, first: int) -> int:
-        """Batches from ``first`` on in which the timer fired and no source but the heartbeat moved."""
-        return sum(
-            batch.batchId in self._fired_in and all(one.startOffset == one.endOffset for one in batch.sources[:-1])
-            for batch in finished_batches(query, first)
-        )
+    def _fired_idle(self, batch: StreamingQueryProgress) -> bool:
+        """Whether the timer fired in a batch in which no source but the last, the heartbeat, moved."""
+        return batch.batchId in self._fired_in and all(one.startOffset == one.endOffset for one in batch.sources[:-1])
+
+
+def _batches_since(query: StreamingQuery, moment: datetime) -> list[StreamingQueryProgress]:
+    """The finished batches that began to look for input after that moment."""
+    return [batch for batch in finished_batches(query) if datetime.strptime(batch.timestamp, _PROGRESS_TIME) > moment]
