@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.text import prefixed
-from weirline.operators.calls import OK, RECOVERABLE
+from weirline.operators.calls import FATAL, OK, RECOVERABLE
 from weirline.operators.routing import stop_on_fatal
 from weirline.operators.stores import STORE_KEY, puts
 from weirline.plans.joins import broadcast_if_small
@@ -38,6 +38,25 @@ def recovered_entries(called: DataFrame, prefix: str = RECOVERED_PREFIX) -> Data
     return puts(failed, prefixed(prefix, "record_key"), prefixed(prefix, "record_value"))
 
 
+def progress_of_partitions(called: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per partition of one start, its first record as ``drain_offset`` and its first fatal call, if any.
+
+    That is ``stop_offset``, ``error_class`` and ``error_message``. ``new`` marks partitions that ``earlier`` lacks.
+    """
+    offset, stop = F.col("record_offset"), F.struct("stop_offset", "error_class", "error_message")
+    met = called.withColumns({"drain_offset": offset, "stop_offset": F.when(F.col("outcome") == FATAL, offset)})
+    return (
+        plus(met, earlier)
+        .groupBy("partition_id")
+        .agg(
+            F.min("drain_offset").alias("drain_offset"),
+            F.min(F.when(F.col("stop_offset").isNotNull(), stop)).alias("stop"),
+            F.every(offset.isNotNull()).alias("new"),
+        )
+        .select("partition_id", "drain_offset", "stop.*", "new")
+    )
+
+
 def rollback_markers(records: DataFrame, fatal_calls: DataFrame, prefix: str = ROLLED_BACK_PREFIX) -> DataFrame:
     """The entry that each fatal call wrote and its rollback removed."""
     return fatal_calls.join(records, list(POSITION)).select(

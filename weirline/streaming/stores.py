@@ -10,8 +10,8 @@ from weirline.operators import stores
 from weirline.operators.calls import OUTCOME_COLUMNS, RECOVERABLE, Call
 from weirline.operators.counter import CounterRules, count_records, key_sets
 from weirline.operators.payloads import with_fields
-from weirline.operators.recovery import recovered_entries
-from weirline.operators.routing import fatal_stops, stop_on_fatal
+from weirline.operators.recovery import progress_of_partitions, recovered_entries
+from weirline.operators.routing import stop_on_fatal
 from weirline.operators.transforms import narrowed
 from weirline.plans.joins import broadcast_if_small
 from weirline.plans.shapes import cut_lineage, plus
@@ -115,31 +115,31 @@ class RecoveryJob(StoreJob):
         """Handle records up to each partition's stop and return the others. ``earlier`` has this start's partitions."""
         called = self._call_due(records, earlier)
         offset, stop = F.col("record_offset"), F.col("stop_offset")
-        firsts = called.groupBy("partition_id").agg(F.min(offset).alias("drain_offset"))
-        met = plus(firsts.join(fatal_stops(called), "partition_id", "left").withColumn("new", F.lit(True)), earlier)
-        partitions = met.groupBy("partition_id").agg(
-            *(F.min(name).alias(name) for name in ("drain_offset", "stop_offset", "error_class", "error_message")),
-            F.every(F.col("new").isNotNull()).alias("new"),
-        )
-        partitions = broadcast_if_small(partitions)
+        partitions = broadcast_if_small(progress_of_partitions(called, earlier))
         commit.replace("partitions", partitions.drop("new"))
-        if stopped := partitions.where(stop.isNotNull()).count():
+        stopped, starting = partitions.agg(F.count(stop), F.count_if("new")).first()
+        if stopped:
             log.error("%d partitions stand at a fatal call; see %s", stopped, self.journal.folder.uri)
 
         bounded = called.join(partitions.select("partition_id", "stop_offset"), "partition_id")
         changes = recovered_entries(bounded.where(stop.isNull() | (offset < stop)))
-        drains = partitions.where(F.col("new") & ~stop.eqNullSafe(F.col("drain_offset")))
-        drains = drains.select("partition_id", F.lit(commit.marks["start"]).alias("start_no"), "drain_offset")
-        entries = plus(changes.limit(0), self.journal.find(ENTRIES.name)).join(drains, "partition_id", "left_semi")
-        drained = commit.share(stores.live_entries(stores.latest_entries(entries)).join(drains, "partition_id"))
-        commit.append("drained", drained)
-        deletions = drained.select(*stores.STORE_KEY, F.col("drain_offset").alias("source_offset"))
-        ENTRIES.upsert(commit, stores.latest_entries(plus(changes, deletions)))
+        if starting or earlier is None:
+            changes = plus(changes, self._drain(partitions.where("new"), changes.limit(0), commit))
+        ENTRIES.upsert(commit, stores.latest_entries(changes))
 
         outcome, stopped_here = F.col("outcome"), offset == stop
         next_call = {"calls": F.col("calls") + stopped_here.cast("int"), "outcome": F.when(~stopped_here, outcome)}
         return bounded.where((offset >= stop) | outcome.isNull()).withColumns(next_call).select(records.columns)
 
+    def _drain(self, starting: DataFrame, no_entries: DataFrame, commit: Commit) -> DataFrame:
+        """List the stores of the partitions that get past their first record, and return the deletions."""
+        drains = starting.where(~F.col("stop_offset").eqNullSafe(F.col("drain_offset")))
+        drains = drains.select("partition_id", F.lit(commit.marks["start"]).alias("start_no"), "drain_offset")
+        entries = plus(no_entries, self.journal.find(ENTRIES.name)).join(drains, "partition_id", "left_semi")
+        drained = commit.share(stores.live_entries(stores.latest_entries(entries)).join(drains, "partition_id"))
+        commit.append("drained", drained)
+        return drained.select(*stores.STORE_KEY, F.col("drain_offset").alias("source_offset"))
+
     def _call_due(self, records: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """Call the records that have no outcome yet, except in partitions that stopped in an earlier batch."""
         due, marked = F.col("outcome").isNull(), records
