@@ -26,22 +26,30 @@ def running(
     *,
     exclusive: bool = False,
     start: DataFrame | None = None,
+    finals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add each aggregate over the rows of the same scope up to this row.
 
     ``exclusive`` leaves the row itself out. ``start`` has the scope columns and the aggregates'
     names, and holds what came before all rows, such as the state left by the last micro-batch.
+    ``finals`` names further columns, each with the aggregate whose value after the scope's last row it holds.
     """
     blocked = order.with_block(_with_terms(rows, aggregates), "_block")
-    carried = _carried_in(blocked, scope, order, aggregates, start)
-    return _within_blocks(blocked, carried, scope, order, aggregates, exclusive)
+    carried = _carried_in(blocked, scope, order, aggregates, start, finals)
+    return _within_blocks(blocked, carried, scope, order, aggregates, exclusive, passed_on=list(finals or ()))
 
 
 def numbered(
-    rows: DataFrame, scope: Sequence[str], order: Ordering, name: str, start: DataFrame | None = None
+    rows: DataFrame,
+    scope: Sequence[str],
+    order: Ordering,
+    name: str,
+    start: DataFrame | None = None,
+    last: str | None = None,
 ) -> DataFrame:
-    """Number each scope's rows from 1, or onwards from its ``name`` in ``start``."""
-    return running(rows, scope, order, {name: (F.sum, F.lit(1).cast("bigint"))}, start=start)
+    """Number each scope's rows from 1, or onwards from its ``name`` in ``start``. ``last`` gets the highest number."""
+    counting = {name: (F.sum, F.lit(1).cast("bigint"))}
+    return running(rows, scope, order, counting, start=start, finals=last and {last: name})
 
 
 def running_at(
@@ -72,7 +80,12 @@ def _accumulate(rows: DataFrame, aggregates: Aggregates, window: WindowSpec, exc
 
 
 def _carried_in(
-    blocked: DataFrame, scope: Sequence[str], order: Ordering, aggregates: Aggregates, start: DataFrame | None = None
+    blocked: DataFrame,
+    scope: Sequence[str],
+    order: Ordering,
+    aggregates: Aggregates,
+    start: DataFrame | None = None,
+    finals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Per block, the aggregates of all earlier blocks. A start row has no block, so it sorts first."""
     totals = blocked.groupBy(*scope, "_block").agg(
@@ -80,8 +93,10 @@ def _carried_in(
     )
     if start is not None:
         totals = plus(totals, start.select(*scope, *aggregates))
-    carried = _accumulate(totals, aggregates, Window.partitionBy(*scope).orderBy(*order.directed("_block")), True)
-    return carried.where(F.col("_block").isNotNull()).dropna(how="all", subset=list(aggregates))
+    whole_scope = Window.partitionBy(*scope)
+    ends = {final: aggregates[name][0](name).over(whole_scope) for final, name in (finals or {}).items()}
+    carried = _accumulate(totals.withColumns(ends), aggregates, whole_scope.orderBy(*order.directed("_block")), True)
+    return carried.where(F.col("_block").isNotNull()).dropna(how="all", subset=[*aggregates, *ends])
 
 
 def _within_blocks(
@@ -92,7 +107,10 @@ def _within_blocks(
     aggregates: Aggregates,
     exclusive: bool = False,
     last_keys: Sequence[str] = (),
+    passed_on: Sequence[str] = (),
 ) -> DataFrame:
     rows = plus(blocked.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False)))
     window = Window.partitionBy(*scope, "_block").orderBy("_own", *order.directed(*order.keys), *last_keys)
-    return _accumulate(rows, aggregates, window, exclusive).where("_own").drop("_block", "_own")
+    from_carried = {name: F.first(name).over(window.rowsBetween(Window.unboundedPreceding, 0)) for name in passed_on}
+    finished = _accumulate(rows, aggregates, window, exclusive).withColumns(from_carried)
+    return finished.where("_own").drop("_block", "_own")

@@ -28,6 +28,8 @@ class BufferedClusterJob(QuarantiningJob):
     continue in the next micro-batch. Input must be delivered in arrival order.
     """
 
+    spans_continue = True
+
     def __init__(self, folder: Folder, batch_ms: int = BATCH_MS, *, strict: bool = False):
         super().__init__(folder, strict=strict)
         self.batch_start = clusters.batch_start(batch_ms)
@@ -37,18 +39,27 @@ class BufferedClusterJob(QuarantiningJob):
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         members = records.where(~F.col("malformed")).drop("malformed")
+        span = F.col("batch_start_ms")
+        first_span, last_span = members.agg(F.min(span), F.max(span)).first()
         if (earlier := self.journal.find(CLUSTER_SIZES.name)) is not None:
-            first_batch = members.agg(F.min("batch_start_ms")).first()[0]
-            continued = CLUSTER_SIZES.merge(earlier.where(F.col("batch_start_ms") >= first_batch))
-            earlier = continued.withColumnRenamed("cluster_size", "member_no")
-        in_order = numbered(members, CLUSTER_KEY, time_order(members), "member_no", earlier)
-        commit.append(RESULTS, map_values(in_order, keeping_original_key))
+            earlier = CLUSTER_SIZES.merge(earlier.where(span >= first_span))
+            earlier = earlier.withColumnRenamed("cluster_size", "member_no")
+        in_order = numbered(members, CLUSTER_KEY, time_order(members), "member_no", earlier, last="cluster_size")
+        may_grow = (span.eqNullSafe(last_span) & F.lit(self.spans_continue)).cast("int")
+        tagged = map_values(in_order, keeping_original_key)
+        commit.append(RESULTS, tagged.withColumn("may_grow", may_grow), ["may_grow"])
         CLUSTER_SIZES.upsert(commit, clusters.size_clusters(members))
         BATCH_SIZES.upsert(commit, records.groupBy("batch_start_ms").agg(F.count("*").alias("batch_size")))
 
     def results(self) -> DataFrame:
-        """Every member with its ``member_no`` and the size of its cluster."""
-        return join_summaries(super().results(), CLUSTER_SIZES.read(self.journal), CLUSTER_KEY, "cluster_size")
+        """Every member with its ``member_no`` and the size of its cluster.
+
+        Only the clusters in a micro-batch's last span could grow after they were written, so only they are joined.
+        """
+        members = super().results()
+        growing = members.where("may_grow = 1").drop("cluster_size")
+        resized = join_summaries(growing, CLUSTER_SIZES.read(self.journal), CLUSTER_KEY, "cluster_size")
+        return members.where("may_grow = 0").unionByName(resized).drop("may_grow")
 
     def batch_sizes(self) -> DataFrame:
         """How many records each batch received, malformed ones included."""
@@ -58,6 +69,8 @@ class BufferedClusterJob(QuarantiningJob):
 class LiveClusterJob(BufferedClusterJob):
     """The same with the wall clock: each micro-batch is one batch, named by the time it was cut."""
 
+    spans_continue = False
+
     def __init__(self, folder: Folder, *, strict: bool = False):
         super().__init__(folder, strict=strict)
         self.batch_start = F.unix_millis(F.current_timestamp()).alias("batch_start_ms")
