@@ -29,7 +29,8 @@ def word_count() -> Column:
 
 def document_key() -> Column:
     """``doc``: the id with a hash of the text. Unlike the id alone, it joins rightly when ids are null or reused."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    # A nullable hash gives the key the type that it has once stored, so joining the two needs no cast and reshuffle.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")).alias("doc")
 
 
 def in_fold(remainder: int, folds: int) -> Column:

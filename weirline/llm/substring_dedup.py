@@ -106,18 +106,23 @@ def _match_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         )
 
 
-def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], most: int, folder: Folder) -> DataFrame:
-    """The spans (``doc``, ``start``, ``end``) of repeated windows in ``texts`` (``doc``, ``text``, ``copies``)."""
+def _shared_places(texts: DataFrame, window: int, anchor_length: int, folder: Folder) -> DataFrame:
+    """Where the phrases lie whose anchor occurs more than once, kept in ``folder``."""
     schema = (
         f"doc {column_type(texts, 'doc')}, copies bigint, anchor bigint, digest bigint, "
         "start int, length int, periodic boolean"
     )
-    cut = partial(_cut_phrases, window=window, anchor_length=anchor_lengths[0])
-    places = stored(texts.mapInArrow(cut, schema), folder / "places")
+    cut = partial(_cut_phrases, window=window, anchor_length=anchor_length)
     uses = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("uses")
-    shared = places.groupBy("anchor").agg(uses).where(F.col("uses") > 1).select("anchor")
-    places = stored(places.join(broadcast_if_small(shared), "anchor", "left_semi"), folder / "shared")
+    with scratch_folder(texts.sparkSession, "phrases") as scratch:
+        places = stored(texts.mapInArrow(cut, schema), scratch / "places")
+        shared = stored(places.groupBy("anchor").agg(uses).where(F.col("uses") > 1), scratch / "anchors")
+        return stored(places.join(shared, "anchor", "left_semi"), folder)
+
 
+def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], most: int, folder: Folder) -> DataFrame:
+    """The spans (``doc``, ``start``, ``end``) of repeated windows in ``texts`` (``doc``, ``text``, ``copies``)."""
+    places = _shared_places(texts, window, anchor_lengths[0], folder / "places")
     example = F.min(F.struct("doc", "start", "length")).alias("example")
     different = places.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), example)
     located = different.select("*", "example.*").join(texts.select("doc", "text").dropDuplicates(["doc"]), "doc")
