@@ -69,15 +69,23 @@ def test_only_the_seed_changes_the_draw(docs):
     assert drawn(docs, 0) == drawn(docs.repartition(7), 0) != drawn(docs, 1)
 
 
-def test_drawn_texts_hold_exactly_the_planned_words(odd_docs):
-    planned, drawn = Counter(), Counter()
-    for row in plan_mix(odd_docs, cyclic_weights(odd_docs)).collect():
-        planned.update((row.doc_id, word) for word in (3 * words_of(row.text))[: row.taken])
-    mixed = draw_mix(odd_docs, cyclic_weights(odd_docs))
+@pytest.mark.parametrize("table", ["docs", "odd_docs"])
+def test_drawn_texts_hold_exactly_the_planned_words(request, table):
+    rows, planned, drawn = request.getfixturevalue(table), Counter(), Counter()
+    words = {(row.doc_id, len(words_of(row.text))): words_of(row.text) for row in rows.collect()}
+    for row in plan_mix(rows, cyclic_weights(rows)).collect():
+        planned.update((row.doc_id, word) for word in (3 * words[row.doc_id, row.size])[: row.taken])
+    mixed = draw_mix(rows, cyclic_weights(rows))
     for row in mixed.collect():
         drawn.update((row.doc_id, word) for word in words_of(row.text))
     assert drawn == planned
-    assert mixed.columns == odd_docs.columns
+    assert mixed.columns == rows.columns
+
+
+@pytest.mark.parametrize(("budget", "expected"), [(0, []), (5, ["a b", "a b", "a"]), (8, ["a b"] * 4)])
+def test_a_budget_may_end_among_repeated_rows(spark, budget, expected):
+    docs = spark.createDataFrame([(1, "a b", "en", "web")] * 4, DOCUMENTS)
+    assert bag(draw_mix(docs, cyclic_weights(docs), budget), "text") == Counter((text,) for text in expected)
 
 
 def test_a_small_source_repeats_and_its_last_copy_is_cut(spark):

@@ -3,6 +3,7 @@
 A seeded hash puts the documents of each source in a random order. The source is read in that order, epoch
 after epoch, until its budget is spent. The order is cut into about sqrt(n) ranges of the hash, so a prefix sum
 over n documents is one sum within each range and one over the ranges, and no task sorts a whole source.
+Only keys and sizes are shuffled; the texts stay where they are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,9 +41,24 @@ def _sum_before(size: str, order: Window) -> Column:
     return F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
 
 
-def _plan(docs: DataFrame, weights: DataFrame, budget: int | None, max_epochs: int, seed: int) -> DataFrame:
-    entry = [F.col("source"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), word_count().alias("size")]
-    entries = cut_lineage(docs.select(*entry))
+def _key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
+
+
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0
+) -> DataFrame:
+    """Decide how many words the mix takes from each document. ``budget`` defaults to all words of the corpus.
+
+    ``docs`` has a ``source``, where null is a source too, and ``weights`` gives sources a ``weight``. A source
+    with none, or none above zero, gives nothing; of several the largest counts.
+
+    Gives ``doc_id``, ``source``, the random ``key``, ``size`` in words, the source's ``source_size`` and ``target``,
+    ``words_before`` in the source's order, and ``taken``, with repeats counted. A source's ``taken`` adds up to
+    its rounded target. Repeated rows follow each other in the order and each count. The plan depends on the
+    rows and the seed, not on their layout.
+    """
+    entries = cut_lineage(docs.select("doc_id", "source", _key(seed), word_count().alias("size")))
     totals = entries.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("ranges")
     )
@@ -50,36 +66,27 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: int | None, max_epochs: i
     weighted = join_null_safe(totals, stated, ["source"], "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
     sources = broadcast_if_small(_with_targets(weighted, budget, max_epochs))
 
-    def in_ranges(rows: DataFrame) -> DataFrame:
-        key_range = F.floor(F.col("key") / 2.0**64 * F.col("ranges"))
-        return join_null_safe(rows, sources, ["source"]).withColumn("range", F.struct("source", key_range))
-
-    range_sizes = in_ranges(entries).groupBy("range").agg(F.sum("size").alias("size"))
-    range_start = _sum_before("size", Window.partitionBy("range.source").orderBy("range"))
-    range_starts = range_sizes.select("range", range_start.alias("range_start"))
-    before = F.col("range_start") + _sum_before("size", Window.partitionBy("range").orderBy("key", "size"))
-    rows = in_ranges(packed(docs, *entry)).join(range_starts, "range").withColumn("words_before", before)
+    key_range = F.struct("source", F.floor(F.col("key") / 2.0**64 * F.col("ranges")))
+    rows = join_null_safe(entries, sources, ["source"]).withColumn("range", key_range)
+    range_sizes = rows.groupBy("range").agg(F.sum("size").alias("size"))
+    range_start = _sum_before("size", Window.partitionBy("range.source").orderBy("range")).alias("range_start")
+    before = F.col("range_start") + _sum_before("size", Window.partitionBy("range").orderBy("key"))
+    rows = rows.join(range_sizes.select("range", range_start), "range").withColumn("words_before", before)
 
     words, epoch = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
     last_epoch = F.least(F.greatest(words % epoch - F.col("words_before"), F.lit(0)), "size")
-    taken = F.call_function("div", words, epoch) * F.col("size") + last_epoch
-    return rows.withColumn("taken", taken)
-
-
-def plan_mix(
-    docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0
-) -> DataFrame:
-    """Decide how many words the mix takes from each document. ``budget`` defaults to all words of the corpus.
+    taken = (F.call_function("div", words, epoch) * F.col("size") + last_epoch).alias("taken")
+    return rows.select(*entries.columns, "source_size", "target", "words_before", taken)
 
-    ``docs`` has a ``source``, where null is a source too, and ``weights`` gives sources a ``weight``. A source
-    with none, or none above zero, gives nothing; of several the largest counts.
 
-    Adds ``size`` in words, the source's ``source_size`` and ``target``, ``words_before`` in the source's order,
-    and ``taken``, with repeats counted. A source's ``taken`` adds up to its rounded target. Repeated rows follow
-    each other in the order and each count. The plan depends on the rows and the seed, not on their layout.
-    """
-    plan = _plan(docs, weights, budget, max_epochs, seed)
-    return unpacked(plan, "size", "source_size", "target", "words_before", "taken")
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Per source its whole ``epochs``, the ``cut_key`` at which the next ends, and the ``cut_words`` taken there."""
+    words = F.round("target").cast("bigint")
+    filled = plan.where(F.col("size") > 0).withColumn("rest", words % F.greatest("source_size", F.lit(1)))
+    reached = filled.where(F.col("words_before") <= F.col("rest"))
+    cut = F.struct(F.col("key").alias("cut_key"), F.expr("rest - words_before AS cut_words"), "size")
+    epochs = F.max(F.call_function("div", words, F.col("source_size"))).alias("epochs")
+    return reached.groupBy("source").agg(epochs, F.max(cut).alias("cut")).select("source", "epochs", "cut.*")
 
 
 def draw_mix(
@@ -90,9 +97,14 @@ def draw_mix(
     The one text per source in which the budget ends is cut there, after a word, and its ``n_chars`` follows if
     there is such a column. Documents without words are never drawn.
     """
-    drawn = _plan(docs, weights, budget, max_epochs, seed).where(F.col("taken") > 0)
-    copies = drawn.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
-    first_words = F.format_string(rf"\A(?:{SPACE}*+{WORD}+){{%d}}+", "left")
-    copies = copies.withColumn("cut", F.when(F.col("left") < F.col("size"), F.regexp_substr("row.text", first_words)))
+    cuts = broadcast_if_small(_cuts(plan_mix(docs, weights, budget, max_epochs, seed)))
+    rows = join_null_safe(packed(docs.where(F.col("text").rlike(WORD)), F.col("source"), _key(seed)), cuts, ["source"])
+    copies = F.col("epochs").cast("int") + (F.col("key") < F.col("cut_key")).cast("int")
+    whole = rows.withColumn("epoch", F.explode(F.array_repeat(F.lit(0), copies)))
+
+    at_cut = rows.where(F.col("key") == F.col("cut_key")).dropDuplicates(["source"])
+    left = F.explode(F.when(F.col("cut_words") > 0, F.sequence("cut_words", F.lit(1), -F.col("size"))))
+    first_words = F.regexp_substr("row.text", F.format_string(rf"\A(?:{SPACE}*+{WORD}+){{%d}}+", "left"))
+    last = at_cut.withColumn("left", left).withColumn("cut", F.when(F.col("left") < F.col("size"), first_words))
     lengths = {"n_chars": F.coalesce(F.length("cut"), "row.n_chars")} if "n_chars" in docs.columns else {}
-    return unpacked(copies, text=F.coalesce("cut", "row.text"), **lengths)
+    return unpacked(whole).union(unpacked(last, text=F.coalesce("cut", "row.text"), **lengths))
