@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from weirline.llm.arrays import LOW_BYTES, Texts, expand, mix, run_starts, text_chunks, whole_groups
 from weirline.llm.corpus import column_type, document_key, merge_spans, packed, stored, unpacked, whole_text
 from weirline.llm.run_length_index import RunLengthIndex
-from weirline.plans.joins import broadcast_if_small
+from weirline.plans.joins import broadcast_if_small, join_summaries
 from weirline.plans.shapes import cut_lineage, with_once
 from weirline.sources.folders import Folder, scratch_folder
 
@@ -33,6 +33,7 @@ ANCHOR_PHRASES = 2048
 SHARD_PHRASES = 768
 # Cutting keeps several 64-bit numbers per byte, so it takes smaller pieces of text than other steps.
 CUT_BYTES = 64 * 1024
+STRETCH_WINDOWS = 256 * 1024
 
 
 def _substring_hashes(texts: Texts, length: int) -> np.ndarray:
@@ -83,7 +84,7 @@ def _cut_phrases(batches: Iterator[pa.RecordBatch], window: int, anchor_length:
                 "copies": chunk["copies"].take(owners),
                 "anchor": anchors[starts].view(np.int64),
                 "digest": mix(parts).sum(axis=0).view(np.int64),
-                "start": (starts - text_starts[owners]).astype(np.int32),
+                "start": (starts - text_starts[owners] + chunk["offset"].to_numpy()[owners]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "periodic": recurrences.searchsorted(starts) < recurrences.searchsorted(ends - window),
             }
@@ -100,12 +101,20 @@ def _match_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             {
                 "anchor": shard["anchor"].take(owners),
                 "digest": shard["digest"].take(owners),
+                "copies": shard["copies"].take(owners),
                 "start": (starts - texts.bounds[owners]).astype(np.int32),
                 "end": (stops + window - 1 - texts.bounds[owners]).astype(np.int32),
             }
         )
 
 
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The texts in overlapping stretches of bounded size, each with its ``offset``. Every window is in exactly one."""
+    last_window = F.greatest(F.length("text") - window, F.lit(0))
+    offsets = texts.withColumn("offset", F.explode(F.sequence(F.lit(0), last_window, F.lit(STRETCH_WINDOWS))))
+    return offsets.withColumn("text", F.substring("text", F.col("offset") + 1, STRETCH_WINDOWS + window - 1))
+
+
 def _shared_places(texts: DataFrame, window: int, anchor_length: int, folder: Folder) -> DataFrame:
     """Where the phrases lie whose anchor occurs more than once, kept in ``folder``."""
     schema = (
@@ -115,9 +124,9 @@ def _shared_places(texts: DataFrame, window: int, anchor_length: int, folder: Fo
     cut = partial(_cut_phrases, window=window, anchor_length=anchor_length)
     uses = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("uses")
     with scratch_folder(texts.sparkSession, "phrases") as scratch:
-        places = stored(texts.mapInArrow(cut, schema), scratch / "places")
+        places = stored(_stretches(texts, window).mapInArrow(cut, schema), scratch / "places")
         shared = stored(places.groupBy("anchor").agg(uses).where(F.col("uses") > 1), scratch / "anchors")
-        return stored(places.join(shared, "anchor", "left_semi"), folder)
+        return stored(join_summaries(places, shared, ["anchor"], "uses").drop("uses", "periodic"), folder)
 
 
 def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], most: int, folder: Folder) -> DataFrame:
@@ -131,15 +140,19 @@ def _repeats(texts: DataFrame, window: int, anchor_lengths: Sequence[int], most:
 
     crowded = broadcast_if_small(phrases.groupBy("anchor").count().where(F.col("count") > most).select("anchor"))
     shards = phrases.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(partial(_match_shards, window=window), "anchor bigint, digest bigint, start int, end int")
+    schema = "anchor bigint, digest bigint, copies bigint, start int, end int"
+    found = shards.mapInArrow(partial(_match_shards, window=window), schema)
     if not crowded.isEmpty():
-        as_texts = [F.struct("anchor", "digest").alias("doc"), "text", "copies"]
+        as_texts = [F.struct("anchor", "digest", "copies").alias("doc"), "text", "copies"]
         crowd = phrases.join(crowded, "anchor", "left_semi").select(*as_texts).hint("rebalance", "doc")
         in_crowd = _repeats(crowd, window, anchor_lengths[1:], most, folder / "crowded")
         found = found.unionByName(in_crowd.select("doc.*", "start", "end"))
 
-    found = stored(found, folder / "found")
-    placed = places.withColumnRenamed("start", "offset").join(found, ["anchor", "digest"])
+    # A phrase is shorter than two windows, so all repeats in it overlap and form one span.
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    found = stored(found.groupBy("anchor", "digest", "copies").agg(*extent), folder / "found")
+    offsets = places.select("doc", "anchor", "digest", F.col("start").alias("offset"))
+    placed = join_summaries(offsets, found, ["anchor", "digest"], "copies")
     return placed.select("doc", *((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")))
 
 
