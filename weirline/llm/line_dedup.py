@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.corpus import WORD, document_key, merge_spans, packed, stored, unpacked, whole_text
-from weirline.plans.joins import broadcast_if_small, join_summaries
+from weirline.plans.joins import join_summaries
 from weirline.plans.shapes import cut_lineage, with_once
 from weirline.sources.folders import scratch_folder
 
@@ -63,8 +63,8 @@ def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
         raise ValueError("min_run must be positive")
     with scratch_folder(docs.sparkSession, "winnowing") as scratch:
         positions = stored(winnow(docs, min_run), scratch / "positions")
-        shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-        matched = positions.join(broadcast_if_small(shared), "fingerprint", "left_semi")
+        shared = stored(positions.groupBy("fingerprint").count().where(F.col("count") > 1), scratch / "shared")
+        matched = join_summaries(positions, shared, ["fingerprint"], "count")
         runs = stored(_extend(matched, min_run), scratch / "runs")
         earliest = runs.groupBy("run").agg(F.min("place").alias("earliest"), F.count("*").alias("places"))
         repeated = stored(earliest.where(F.col("places") > 1), scratch / "repeated")
