@@ -34,7 +34,8 @@ def grouped(docs) -> list[tuple]:
     """Per row: id, fingerprint and the lowest id of its group."""
     rows = sorted(docs.collect(), key=lambda row: (row.doc_id is None, row.doc_id or 0))
     keys = np.array([fingerprint_of(row.text) for row in rows], np.uint64)
-    return [(row.doc_id, int(key), rows[first].doc_id) for row, key, first in zip(rows, keys, lowest_reachable(keys, 4))]
+    firsts = lowest_reachable(keys, 4)
+    return [(row.doc_id, int(key), rows[first].doc_id) for row, key, first in zip(rows, keys, firsts)]
 
 
 def wandering_keys(count: int, seed: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.plans.joins import broadcast_if_small
+from weirline.plans.joins import join_summaries
 from weirline.plans.shapes import cut_lineage
 
 
@@ -12,20 +12,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves are not listed. Edges point downwards. In each pass a node hands its other parents over to
     its lowest one, and every edge skips one generation, until only stars are left. No component is ever
-    gathered: the edges to a popular parent meet only in a plain join, which Spark can split.
+    gathered, and the edges of the best-connected nodes stay spread over the tasks.
     """
     downwards = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
     edges = cut_lineage(downwards.where(F.col("node") != F.col("parent")).distinct())
     while True:
-        lowest = broadcast_if_small(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+        ends = edges.select("node", "parent").union(edges.select("parent", F.lit(None)))
+        nodes = cut_lineage(ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree")))
         handed_over = F.col("parent") != F.col("lowest")
-        hooked = edges.join(lowest, "node").select(
+        hooked = join_summaries(edges, nodes, ["node"], "degree").select(
             F.when(handed_over, F.col("parent")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("parent"),
             handed_over.alias("moved"),
         )
         edges = cut_lineage(
-            hooked.join(lowest.toDF("parent", "grandparent"), "parent", "left")
+            join_summaries(hooked, nodes.toDF("parent", "grandparent", "degree"), ["parent"], "degree")
             .groupBy("node", F.coalesce("grandparent", "parent").alias("parent"))
             .agg(F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("moved"))
         )
