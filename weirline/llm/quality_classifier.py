@@ -123,5 +123,5 @@ def fit(
         unseen_margins[held_back] = fit_machine(rows, signs * ~held_back, cost).margins(rows)[held_back]
     slope, shift = _fit_sigmoid(unseen_margins, marks)
     machine = fit_machine(rows, signs, cost)
-    # Too few labels can suggest a falling sigmoid, which would turn the ranking round.
+    # Too few labels can suggest a falling sigmoid, which would reverse the ranking.
     return Classifier(ngrams, terms, replace(machine, slope=slope, shift=shift) if slope > 0 else machine)

@@ -48,13 +48,12 @@ def words_and_stems(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Training:
     """The number of factors, and the course of training on the logistic loss.
 
-    Each stage admits up to ``new_terms`` terms whose score statistic against the remaining errors exceeds
-    ``evidence``, and then fits all admitted terms again. Other terms get no parameters at all: their noise
+    Terms whose score statistic against the remaining errors exceeds ``evidence`` are admitted ``new_terms`` at a
+    time, with a new fit after each, until none is left. Other terms get no parameters at all: their noise
     would add up over a long text and drown its few toxic words.
     """
 
     factors: int = 4
-    stages: int = 8
     new_terms: int = 400
     evidence: float = 3.0
     steps: int = 300
@@ -112,18 +111,17 @@ def fit_machine(rows: Indicators, labels: np.ndarray, training: Training = Train
     random, admitted = np.random.default_rng(training.seed), np.zeros(0, np.int64)
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + PRIOR_CLEAN_TEXTS))
     machine, narrow = Machine(prior, np.zeros((1 + training.factors, 0))), rows.only(admitted)
-    for _ in range(training.stages):
+    while True:
         chances = machine(narrow)
         evidence = rows.column_sums(chances - labels) ** 2 / (rows.column_sums(chances * (1 - chances)) + 1)
         evidence[admitted] = 0
         new = np.argsort(-evidence, kind="stable")[: min(training.new_terms, (evidence > training.evidence).sum())]
         if not len(new):
-            break
+            return admitted, machine
         widened = np.hstack((machine.parameters, random.normal(0, 0.05, (1 + training.factors, len(new)))))
         admitted, order = np.unique(np.append(admitted, new), return_index=True)
         narrow = rows.only(admitted)
         machine = _descend(Machine(machine.bias, widened[:, order]), narrow, labels, training)
-    return admitted, machine
 
 
 def fit(
