@@ -5,11 +5,14 @@ last return the columns they were given, whatever those are. An empty table stay
 count as copies of each other, and the mix draws none of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.llm import decontamination, mixing, sharding, simhash, toxicity
 from weirline.llm.corpus import read_corpus_table, stored
 from weirline.llm.queries import toxicity_classifier
+from weirline.session import build_session
 from weirline.sources.folders import run_folder
 
 
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder, which gets one folder per shard")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
