@@ -23,7 +23,6 @@ from weirline.llm.arrays import NON_SPACE, gathered, lower_words, offsets, run_s
 from weirline.llm.corpus import column_type, document_key, stored
 from weirline.llm.gru import END, Network, Shape
 from weirline.plans.shapes import cut_lineage
-from weirline.session import shuffle_partitions
 from weirline.sources.folders import Folder, scratch_folder
 
 RARE = 1
@@ -131,19 +130,16 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
         yield pa.record_batch({"draw": chunk["draw"], "tokens": packed})
 
 
-def _train_replicas(shares: DataFrame, start: Network, settings: Settings, rate: float) -> DataFrame:
-    shape, parameters = start.shape, start.flat
-
-    def learn(share: pa.Table) -> pa.Table:
-        tokens = np.frombuffer(b"".join(share.sort_by("draw")["tokens"].to_pylist()), "<u2")
+def _train_replica(
+    batches: Iterator[pa.RecordBatch], shape: Shape, parameters: np.ndarray, settings: Settings, rate: float
+) -> Iterator[pa.RecordBatch]:
+    if held := list(filter(len, batches)):
+        share = pa.concat_batches(held).sort_by("draw")
+        tokens = np.frombuffer(b"".join(share["tokens"].to_pylist()), "<u2")
         network = Network(shape, parameters.copy())
         network.train(tokens, settings.window, settings.updates, rate)
         learned = network.flat.tobytes()
-        return pa.table({"replica": share["replica"][:1], "weight": [len(tokens)], "parameters": [learned]})
-
-    # A share is few bytes for much work, so Spark must not merge partitions by their size.
-    spread = shares.repartition(shuffle_partitions(shares.sparkSession), "replica")
-    return spread.groupBy("replica").applyInArrow(learn, REPLICA_SCHEMA)
+        yield pa.record_batch({"replica": share["replica"][:1], "weight": [len(tokens)], "parameters": [learned]})
 
 
 def _average(replicas: pa.Table) -> pa.Table:
@@ -158,9 +154,11 @@ def _train(encoded: DataFrame, tokens: int, network: Network, settings: Settings
     replicas = max(1, math.ceil(tokens / settings.waves / settings.replica_tokens))
     replica = F.pmod(F.shiftright("draw", 16), F.lit(replicas))
     for wave in range(settings.waves):
-        shares = encoded.where(F.pmod("draw", F.lit(settings.waves)) == wave).withColumn("replica", replica)
+        texts = encoded.where(F.pmod("draw", F.lit(settings.waves)) == wave).withColumn("replica", replica)
+        shares = texts.repartitionById(replicas, F.col("replica").cast("int"))
         rate = settings.rate * (1 - wave / settings.waves)
-        trained, count = _train_replicas(shares, network, settings, rate), replicas
+        learn = partial(_train_replica, shape=network.shape, parameters=network.flat, settings=settings, rate=rate)
+        trained, count = shares.mapInArrow(learn, REPLICA_SCHEMA), replicas
         while count > FAN_IN:
             trained = trained.groupBy(F.floor(F.col("replica") / FAN_IN)).applyInArrow(_average, REPLICA_SCHEMA)
             count = math.ceil(count / FAN_IN)
