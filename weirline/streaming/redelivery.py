@@ -26,10 +26,11 @@ def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
     bitmaps = aggregating(SEEN, [*partition, "word"], F.bit_or)
     records = commit.share(batch.dropDuplicates([*POSITION_KEY, *further_identity(batch.columns)]))
     bits = records.select(*partition, _word(), _bit().alias("bits"))
-    bitmaps.upsert(commit, bitmaps.merge(bits))
     if not _reaches_back(records, partition, commit):
+        commit.append(SEEN, bitmaps.merge(bits))
         return records
 
+    bitmaps.upsert(commit, bitmaps.merge(bits))
     marked = records.select("*", _word()).join(bitmaps.lookup(commit.journal, bits), bitmaps.keys, "left")
     return commit.share(marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0).select(batch.columns))
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from weirline.operators.payloads import keeping_original_key
 from weirline.operators.transforms import first_sends, map_values, select_key
 from weirline.plans.groups import map_sorted_groups
-from weirline.plans.joins import likely_matches
 from weirline.records import POSITION_KEY, further_identity
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
 from weirline.streaming.quarantine import QuarantiningJob
+from weirline.streaming.state import Store
 
 log = logging.getLogger(__name__)
 
@@ -54,18 +54,18 @@ class ResendFilterJob(StreamJob):
     """Passes on the first arrival of each send, however much later its copies come."""
 
     drops_copies = False
+    # No send is stored twice, so there is nothing to merge.
+    SENT = Store("sent", ["send_id"], lambda rows: rows)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        sends = first_sends(records)
-        if (kept := self.journal.find(RESULTS)) is not None:
+        sends = commit.share(first_sends(records))
+        if (sent := self.SENT.lookup(self.journal, sends)) is not None:
             # Copies share their record time, so files of older sends need not be opened.
-            oldest = commit.share(sends).agg(F.min(F.unix_micros("created_at"))).first()[0]
-            recent = kept.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-            sends = sends.join(likely_matches(recent.select("send_id"), sends, ["send_id"]), "send_id", "left_anti")
-        commit.append(RESULTS, sends)
-
-    def results(self) -> DataFrame:
-        return super().results().drop("send_id")
+            oldest = sends.agg(F.min(F.unix_micros("created_at"))).first()[0]
+            recent = sent.where(F.col("created_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+            sends = commit.share(sends.join(recent.select("send_id"), "send_id", "left_anti"))
+        commit.append(RESULTS, sends.drop("send_id"))
+        self.SENT.upsert(commit, sends.select("send_id", "created_at"))
 
 
 class ForEachJob(StreamJob):
