@@ -14,6 +14,7 @@ from tests.models import EPOCH
 from tests.odd_tables import write_tables
 from weirline.jobs.consumers import start_positions
 from weirline.jobs.topics import publish_records
+from weirline.jobs.user_code import custom_record_action
 from weirline.operators.calls import python_call
 from weirline.records import POSITION
 from weirline.sources.tables import read_table
@@ -73,6 +74,20 @@ def test_resends_are_remembered_across_restarts_and_nulls_stay_distinct_from_tex
     assert rows(job.results(), "record_offset") == Counter((offset,) for offset in range(4))
 
 
+def test_one_job_can_follow_the_results_of_another(folder):
+    feed, upstream, downstream = Feed(folder), TransformJob(folder / "up"), TransformJob(folder / "down")
+    for offset in range(2):
+        downstream.run(feed.run(upstream, [record(offset)]).follow_results())
+    assert rows(downstream.results(), "record_offset") == Counter([(0,), (1,)])
+
+
+def test_the_record_log_spells_nulls_and_keeps_texts_as_they_are(spark, tmp_path):
+    records = [record(0, None, " a\nb {} "), record(1, "", None), record(1, "", None), record(2, "", None)]
+    lines = custom_record_action(spark, write_tables(tmp_path, input_records=records))
+    empty_key = "GOT KEY  and VALUE null"
+    assert rows(lines) == Counter([(0, 0, "GOT KEY null and VALUE  a\nb {} "), (0, 1, empty_key), (0, 2, empty_key)])
+
+
 def test_peeking_measures_each_batch_and_changes_no_row(spark, folder):
     records = [record(0), record(0), record(1, None, None)]
     job = PeekJob(folder, {"rows": F.count("*"), "key": F.max("record_key")})

@@ -137,7 +137,7 @@ class LetterTally(Processor):
 
 
 class RecordLog:
-    """An action that writes each record's position and log line to Parquet files in a shared folder."""
+    """An action that writes each record's position and log line to Parquet, in a shared folder that PyArrow reaches."""
 
     SCHEMA = "partition_id bigint, record_offset bigint, log_line string"
 
@@ -245,10 +245,10 @@ def custom_header_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
 def custom_record_action(spark: SparkSession, sf_dir: str) -> DataFrame:
     """End the stream in an action that logs every record, across a restart, and read back what it wrote."""
     folder = run_folder(spark, "record-log")
-    log = RecordLog((folder / "lines").create().uri)
+    lines = (folder / "lines").create()
     topic = replay_table(spark, sf_dir, "input_records", (*POSITION, *KEY_AND_VALUE), by_offset, restarts=1)
-    ForEachJob(folder, log).run_after_each(topic)
-    return spark.read.schema(log.SCHEMA).parquet(log.uri).dropDuplicates(list(POSITION_KEY))
+    ForEachJob(folder, RecordLog(lines.full_uri())).run_after_each(topic)
+    return spark.read.schema(RecordLog.SCHEMA).parquet(lines.uri).dropDuplicates(list(POSITION_KEY))
 
 
 def custom_stage_chain(spark: SparkSession, sf_dir: str) -> DataFrame:

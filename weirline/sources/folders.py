@@ -42,6 +42,10 @@ class Folder:
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def full_uri(self) -> str:
+        """The address with its scheme and whole path, for code that does not go through Spark."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
