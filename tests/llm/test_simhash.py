@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ascii_lower, bag, documents, words_of
-from weirline.llm import queries
+from weirline.llm import corpus, queries
 from weirline.llm.components import connected_components
 from weirline.llm.corpus import read_corpus_table
 from weirline.llm.hamming_trie import Tries
@@ -70,7 +70,9 @@ def test_dividing_a_crowded_subtrie_loses_no_link(spark, subtrie_keys):
     assert [roots.get(key, key) for key in keys.tolist()] == keys[lowest_reachable(keys.view(np.uint64), 4)].tolist()
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_components_of_a_long_path_and_a_hub(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     path = random.Random(4).sample(range(200), 200)
     links = [*zip(path, path[1:]), *((5000, n) for n in range(1000, 1500)), (7000, 7000)]
     roots = connected_components(spark.createDataFrame(links, "left bigint, right bigint")).collect()

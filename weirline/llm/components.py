@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.plans.joins import join_summaries
+from weirline.llm.corpus import with_summaries
 from weirline.plans.shapes import cut_lineage
 
 
@@ -20,13 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.select("node", "parent").union(edges.select("parent", F.lit(None)))
         nodes = cut_lineage(ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree")))
         handed_over = F.col("parent") != F.col("lowest")
-        hooked = join_summaries(edges, nodes, ["node"], "degree").select(
+        hooked = with_summaries(edges, nodes, ["node"], "degree").select(
             F.when(handed_over, F.col("parent")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("parent"),
             handed_over.alias("moved"),
         )
         edges = cut_lineage(
-            join_summaries(hooked, nodes.toDF("parent", "grandparent", "degree"), ["parent"], "degree")
+            with_summaries(hooked, nodes.toDF("parent", "grandparent", "degree"), ["parent"], "degree")
             .groupBy("node", F.coalesce("grandparent", "parent").alias("parent"))
             .agg(F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("moved"))
         )

@@ -1,9 +1,11 @@
 """Columns and plan steps that the corpus operators share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirline.plans.joins import broadcast_if_small
+from weirline.plans.joins import BROADCAST_ROWS, broadcast_if_small, join_summaries
 from weirline.session import defaulting
 from weirline.sources.folders import Folder
 from weirline.sources.tables import table_location
@@ -61,6 +63,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return unpacked(packed(docs, document_key()).join(keys, "doc", "left_anti"))
 
 
+def with_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """``join_summaries`` on keys that are never null, in one step if a count proves the stored summaries few."""
+    if summaries.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summaries), list(keys))
+    return join_summaries(rows, summaries, keys, size)
+
+
 def stored(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
     """Write a new table and return it as stored. The shuffle files behind it are freed at once."""
     spark = rows.sparkSession

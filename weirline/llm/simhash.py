@@ -20,9 +20,9 @@ from xxhash import xxh64_intdigest
 
 from weirline.llm.arrays import NON_SPACE, Texts, expand, offsets, text_chunks, whole_groups
 from weirline.llm.components import connected_components
-from weirline.llm.corpus import column_type, document_key, packed, unpacked, without
+from weirline.llm.corpus import column_type, document_key, packed, unpacked, with_summaries, without
 from weirline.llm.hamming_trie import Tries
-from weirline.plans.joins import broadcast_if_small, join_summaries
+from weirline.plans.joins import broadcast_if_small
 from weirline.plans.shapes import cut_lineage, with_once
 
 SHINGLE_WORDS = 4
@@ -137,8 +137,8 @@ def near_duplicate_groups(
     roots = connected_components(link_fingerprints(keys, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = cut_lineage(keys.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     groups = cut_lineage(rooted.groupBy("root").agg(F.min("rank")["doc"].alias("leader"), F.count("*").alias("keys")))
-    led = cut_lineage(join_summaries(rooted, groups, ["root"], "keys").select("fingerprint", "rows", "leader"))
-    return join_summaries(printed, led, ["fingerprint"], "rows").select("doc", "fingerprint", "leader")
+    led = cut_lineage(with_summaries(rooted, groups, ["root"], "keys").select("fingerprint", "rows", "leader"))
+    return with_summaries(printed, led, ["fingerprint"], "rows").select("doc", "fingerprint", "leader")
 
 
 def drop_near_duplicates(
