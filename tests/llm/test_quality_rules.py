@@ -72,15 +72,17 @@ def test_true_false_rejection_is_within_the_limit_in_every_stratum(spark):
 def test_more_strata_need_more_evidence(spark):
     # 59 good documents without a rejection refute a rate of 5% at the level 0.05, but not at half that level.
     alone = [("a", 0.1, 1)] * 59 + [("a", 0.9, 0)]
-    assert bag(calibrate(*labelled_noise(spark, alone), ONE_RULE), "cutoff") == {(0.1,): 1}
+    assert bag(calibrate(*labelled_noise(spark, alone), ONE_RULE), "cutoff") == {(0.5,): 1}
     assert calibrate(*labelled_noise(spark, [*alone, ("b", 0.1, 1)]), ONE_RULE).isEmpty()
 
 
 def test_cutoffs_hold_in_their_own_stratum_and_ties_pass(spark):
     rows = [(None, 0.2, 1)] * 200 + [(None, 0.5, 0), (None, None, None), ("few", 0.2, 1), ("few", 0.5, 0)]
+    rows += [(None, 0.35, None), (None, 0.351, None)]
     measures, labels = labelled_noise(spark, rows)
     verdicts = apply_cutoffs(measures, calibrate(measures, labels.union(labels), ONE_RULE), ONE_RULE)
-    assert bag(verdicts.where("not kept"), "stratum", "noise", "failed_rules") == {(None, 0.5, "noise"): 1}
+    rejected = bag(verdicts.where("not kept"), "stratum", "noise", "failed_rules")
+    assert rejected == {(None, 0.351, "noise"): 1, (None, 0.5, "noise"): 1}
 
 
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])

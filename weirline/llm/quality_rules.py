@@ -134,8 +134,8 @@ def calibrate(
     drawn at random from their stratum. Null labels are ignored and repeated rows count once.
 
     Gives a row per stratum and rule: ``cutoff``, ``n_good``, ``allowed``, ``good_rejected`` and ``bad_rejected``.
-    Of equally useful cutoffs the most lenient wins. There is no row where labels are too few to certify a
-    cutoff, or where none rejects more bad documents than good ones.
+    A cutoff lies midway between two observed signals, and of equally useful ones the most lenient wins. There is
+    no row where labels are too few to certify a cutoff, or where none rejects more bad documents than good ones.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection must lie between 0 and 1, and confidence between 0.5 and 1")
@@ -152,9 +152,11 @@ def calibrate(
 
     above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
     good_rejected, bad_rejected = (F.sum(name).over(above) - F.col(name) for name in ("good", "bad"))
+    # All cutoffs between two observed signals sort the labels alike, and the middle one leaves a margin to both.
+    middle = F.floor((F.col("step") + F.lag("step", default=GRID_STEPS).over(above)) / 2)
     candidate = F.struct(
         (bad_rejected - good_rejected).alias("gain"),
-        (F.col("step") / GRID_STEPS).alias("cutoff"),
+        (middle / GRID_STEPS).alias("cutoff"),
         good_rejected.alias("good_rejected"),
         bad_rejected.alias("bad_rejected"),
     )
