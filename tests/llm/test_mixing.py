@@ -7,12 +7,16 @@ from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import DOCUMENTS, bag, documents, prose, words_of
+from tests.llm.corpora import DOCUMENTS, bag, documents, plan_of, prose, words_of
 from weirline.llm import queries
 from weirline.llm.mixing import cyclic_weights, draw_mix, plan_mix
+from weirline.plans import shapes
+from weirline.session import defaulting
 
 WEIGHTS = "source string, weight double"
+SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def shared_targets(sizes: dict) -> dict:
@@ -88,6 +92,27 @@ def test_a_budget_may_end_among_repeated_rows(spark, budget, expected):
     assert bag(draw_mix(docs, cyclic_weights(docs), budget), "text") == Counter((text,) for text in expected)
 
 
+def test_repeats_of_one_row_stay_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "RANGE_CHUNK", 100)
+    docs = spark.range(9000).selectExpr("1L AS doc_id", "'a b' AS text", "'web' AS source")
+    with defaulting(spark, SEPARATE_TASKS):
+        plan, mixed = (step(docs, cyclic_weights(docs), budget=12_001) for step in (plan_mix, draw_mix))
+        assert bag(plan, "taken") == {(2,): 6000, (1,): 1, (0,): 2999}
+        assert bag(mixed, "text") == {("a b",): 6000, ("a",): 1}
+        for rows in plan, mixed:
+            per_task = bag(rows.select(F.spark_partition_id()))
+            assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_many_sources_are_ranked_in_parallel(spark):
+    sources = [*sorted(f"host{n}" for n in range(1000)), None]
+    docs = spark.createDataFrame([(source,) for source in reversed(sources * 2)], "source string")
+    with defaulting(spark, SEPARATE_TASKS):
+        weights = cyclic_weights(docs)
+        assert bag(weights) == Counter(zip(sources, cycle([1, 2, 3])))
+    assert "SinglePartition" not in plan_of(weights)
+
+
 def test_a_small_source_repeats_and_its_last_copy_is_cut(spark):
     docs = documents(spark, [" one\ttwo  three "]).selectExpr("*", "length(text) AS n_chars")
     mixed = draw_mix(docs, cyclic_weights(docs), budget=8)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, documents, prose
@@ -17,12 +18,15 @@ PLACED = ["doc_id", "shard", "shard_bytes", "oversized"]
 def split_one_by_one(docs, limit) -> Counter:
     def split(entries, bits):
         total = sum(size for _, _, size in entries)
-        if total <= limit or len({hashed for _, hashed, _ in entries}) == 1:
+        if total <= limit or len(entries) == 1:
             return [(doc_id, f"b{bits}", total, total > limit) for doc_id, _, _ in entries]
         halves = {bits + bit: [entry for entry in entries if entry[1].startswith(bits + bit)] for bit in "01"}
         return [placed for prefix, half in halves.items() for placed in split(half, prefix)]
 
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text"), "text").collect()
+    repeats, plain = Window.partitionBy("doc_id", "text"), F.xxhash64("doc_id", "text")
+    crowded = (F.count("*").over(repeats) > 1) & (F.sum(F.octet_length("text")).over(repeats) > limit)
+    copy = F.row_number().over(repeats.orderBy("doc_id")).cast("bigint")
+    rows = docs.select("doc_id", F.when(crowded, F.xxhash64(plain, copy)).otherwise(plain), "text").collect()
     return Counter(split([(n, f"{hashed % 2**64:064b}", len((text or "").encode())) for n, hashed, text in rows], ""))
 
 
@@ -41,6 +45,16 @@ def test_a_bucket_of_exactly_the_limit_is_not_split(spark):
     assert bag(assign_shards(documents(spark, ["é", "abc"]), 5), "shard", "shard_bytes") == {("b", 5): 2}
 
 
+def test_repeats_of_one_row_are_dealt_to_shards_that_fit(spark, docs):
+    repeats = spark.range(40_000).selectExpr("7L", "'again'", "string(id)", "'web'")
+    corpus = docs.union(repeats)
+    placed = assign_shards(corpus, 30_000).cache()
+    sizes = placed.groupBy("shard", "shard_bytes").agg(F.sum(F.octet_length("text"))).collect()
+    assert all(stated == size <= 30_000 for _, stated, size in sizes)
+    assert bag(placed, *docs.columns) == bag(corpus)
+    assert bag(placed, *PLACED) == bag(assign_shards(corpus.repartition(5), 30_000), *PLACED)
+
+
 def test_growth_moves_documents_only_into_children_of_their_shard(docs):
     before = dict(assign_shards(docs.where("doc_id < 1000"), 3000).select("doc_id", "shard").collect())
     after = dict(assign_shards(docs, 3000).select("doc_id", "shard").collect())

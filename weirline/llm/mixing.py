@@ -3,23 +3,30 @@
 A seeded hash puts the documents of each source in a random order. The source is read in that order, epoch
 after epoch, until its budget is spent. The order is cut into about sqrt(n) ranges of the hash, so a prefix sum
 over n documents is one sum within each range and one over the ranges, and no task sorts a whole source.
-Only keys and sizes are shuffled; the texts stay where they are.
+Only keys and sizes are shuffled, and the repeats of a row as one; the texts stay where they are.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.llm.corpus import SPACE, WORD, packed, unpacked, word_count
 from weirline.plans.joins import broadcast_if_small, join_null_safe
-from weirline.plans.shapes import cut_lineage
+from weirline.plans.shapes import cut_lineage, explode_range
 
 MAX_EPOCHS = 3
 
 
 def cyclic_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     """The weights 1, 2, ..., ``period``, repeating, for the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return docs.select("source").distinct().withColumn("weight", (place - 1) % period + 1)
+    in_order = F.asc_nulls_last("source")
+    ranged = docs.select("source").distinct().repartitionByRange(in_order)
+    sources = cut_lineage(ranged.withColumn("range", F.spark_partition_id()))
+    sizes = dict(sources.groupBy("range").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    place = F.get(F.lit(starts), "range") + F.row_number().over(Window.partitionBy("range").orderBy(in_order))
+    return sources.select("source", ((place - 1) % period + 1).alias("weight"))
 
 
 def _with_targets(sources: DataFrame, budget: int | None, max_epochs: int) -> DataFrame:
@@ -45,6 +52,12 @@ def _key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
 
 
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Each row ``copies`` times, with a ``copy`` number from 0. Many copies are made by many tasks."""
+    bounds = {"first_copy": F.lit(0).cast("bigint"), "last_copy": F.col("copies") - 1}
+    return explode_range(rows.where(F.col("copies") > 0).withColumns(bounds), *bounds, "copy").drop(*bounds)
+
+
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
@@ -58,9 +71,10 @@ def plan_mix(
     its rounded target. Repeated rows follow each other in the order and each count. The plan depends on the
     rows and the seed, not on their layout.
     """
-    entries = cut_lineage(docs.select("doc_id", "source", _key(seed), word_count().alias("size")))
+    sized = docs.select("doc_id", "source", _key(seed), word_count().alias("size"))
+    entries = cut_lineage(sized.groupBy(sized.columns).agg(F.count("*").alias("copies"), F.sum("size").alias("words")))
     totals = entries.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("ranges")
+        F.sum("words").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("ranges")
     )
     stated = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     weighted = join_null_safe(totals, stated, ["source"], "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
@@ -68,15 +82,17 @@ def plan_mix(
 
     key_range = F.struct("source", F.floor(F.col("key") / 2.0**64 * F.col("ranges")))
     rows = join_null_safe(entries, sources, ["source"]).withColumn("range", key_range)
-    range_sizes = rows.groupBy("range").agg(F.sum("size").alias("size"))
-    range_start = _sum_before("size", Window.partitionBy("range.source").orderBy("range")).alias("range_start")
-    before = F.col("range_start") + _sum_before("size", Window.partitionBy("range").orderBy("key"))
-    rows = rows.join(range_sizes.select("range", range_start), "range").withColumn("words_before", before)
+    range_sizes = rows.groupBy("range").agg(F.sum("words").alias("words"))
+    range_start = _sum_before("words", Window.partitionBy("range.source").orderBy("range")).alias("range_start")
+    start = F.col("range_start") + _sum_before("words", Window.partitionBy("range").orderBy("key"))
+    rows = rows.join(range_sizes.select("range", range_start), "range")
+    rows = _each_copy(rows.select(*sized.columns, "source_size", "target", "copies", start.alias("start")))
+    rows = rows.withColumn("words_before", F.col("start") + F.col("copy") * F.col("size"))
 
     words, epoch = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
     last_epoch = F.least(F.greatest(words % epoch - F.col("words_before"), F.lit(0)), "size")
     taken = (F.call_function("div", words, epoch) * F.col("size") + last_epoch).alias("taken")
-    return rows.select(*entries.columns, "source_size", "target", "words_before", taken)
+    return rows.select(*sized.columns, "source_size", "target", "words_before", taken)
 
 
 def _cuts(plan: DataFrame) -> DataFrame:
@@ -103,7 +119,8 @@ def draw_mix(
     whole = rows.withColumn("epoch", F.explode(F.array_repeat(F.lit(0), copies)))
 
     at_cut = rows.where(F.col("key") == F.col("cut_key")).dropDuplicates(["source"])
-    left = F.explode(F.when(F.col("cut_words") > 0, F.sequence("cut_words", F.lit(1), -F.col("size"))))
+    at_cut = _each_copy(at_cut.withColumn("copies", F.expr("(cut_words + size - 1) div size")))
+    left = F.col("cut_words") - F.col("copy") * F.col("size")
     first_words = F.regexp_substr("row.text", F.format_string(rf"\A(?:{SPACE}*+{WORD}+){{%d}}+", "left"))
     last = at_cut.withColumn("left", left).withColumn("cut", F.when(F.col("left") < F.col("size"), first_words))
     lengths = {"n_chars": F.coalesce(F.length("cut"), "row.n_chars")} if "n_chars" in docs.columns else {}

@@ -3,6 +3,9 @@
 A shard holds the documents whose hash starts with its bits, and is named ``b`` followed by those bits. A
 bucket splits on the next bit only while it is too large. A grown corpus therefore keeps every shard that
 still fits, and no document moves except into a child of its old shard.
+
+No bit can divide the repeats of one row. Once they alone would overfill a shard, they are numbered and hashed
+with their numbers, which deals them to all shards.
 """
 
 from functools import reduce
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 from weirline.llm.corpus import packed, unpacked, whole_text
 from weirline.plans.joins import broadcast_if_small
+from weirline.plans.ordering import number_order
+from weirline.plans.scans import numbered
 from weirline.plans.shapes import cut_lineage
 from weirline.sources.folders import Folder
 from weirline.sources.tables import write_table
@@ -50,17 +55,23 @@ def _paths(entries: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """One row per shard that has documents: ``depth``, ``shard``, ``shard_bytes``, ``shard_docs``, ``oversized``.
+def _hashed(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The packed rows with their ``hash`` and ``n_bytes``, and those two columns alone as stored entries."""
+    rows, entries = packed(docs, *_entry()), cut_lineage(docs.select(*_entry()))
+    overfull = (F.col("count") > 1) & (F.col("count") * F.col("n_bytes") > max_bytes)
+    crowded = broadcast_if_small(entries.groupBy("hash", "n_bytes").count().where(overfull).select("hash"))
+    if crowded.isEmpty():
+        return rows, entries
+    repeats = cut_lineage(rows.join(crowded, "hash", "left_semi").withColumn("serial", F.monotonically_increasing_id()))
+    apart = numbered(repeats, ["hash"], number_order("serial"), "copy").withColumn("hash", F.xxhash64("hash", "copy"))
+    rows = rows.join(crowded, "hash", "left_anti").unionByName(apart.select(rows.columns))
+    return rows, cut_lineage(rows.select(entries.columns))
 
-    Sizes are UTF-8 bytes of text, 0 for null, and a shard of exactly ``max_bytes`` fits. No bit can divide
-    one document, or repeats of one row. If those alone exceed the limit, they get an ``oversized`` shard.
-    """
-    if max_bytes < 1:
-        raise ValueError("max_bytes must be positive")
-    entries, leaves = docs.select(*_entry()), []
+
+def _directory(entries: DataFrame, max_bytes: int) -> DataFrame:
+    """One row per shard that has documents: ``depth``, ``shard``, ``shard_bytes``, ``shard_docs``, ``oversized``."""
+    leaves = []
     for depth in range(0, HASH_BITS, BITS_PER_PASS):
-        entries = cut_lineage(entries)
         final = F.when((F.col("leaf.shard_bytes") <= max_bytes) | F.col("indivisible"), F.col("leaf"))
         cells = cut_lineage(_paths(entries, depth).groupBy("cell").agg(F.min(final).alias("leaf")))
         leaves.append(cells.where(F.col("leaf").isNotNull()).select("leaf.*"))
@@ -68,17 +79,24 @@ def build_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         if too_large.isEmpty():
             break
         in_cell = _bucket("hash", F.lit(depth + BITS_PER_PASS)) == F.col("cell")
-        entries = entries.join(broadcast_if_small(too_large), in_cell, "left_semi")
+        entries = cut_lineage(entries.join(broadcast_if_small(too_large), in_cell, "left_semi"))
     directory = reduce(DataFrame.unionByName, leaves).distinct()
     return cut_lineage(directory.withColumn("oversized", F.col("shard_bytes") > max_bytes))
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The documents with their ``n_bytes`` and the directory's row for their shard."""
-    directory = build_directory(docs, max_bytes)
+    """Add ``n_bytes``, the ``shard``, and that shard's ``depth``, ``shard_bytes``, ``shard_docs`` and ``oversized``.
+
+    Sizes are UTF-8 bytes of text, 0 for null, and a shard of exactly ``max_bytes`` fits. Only a document that
+    exceeds the limit by itself gets an ``oversized`` shard, which holds nothing else. Repeated rows all stay.
+    """
+    if max_bytes < 1:
+        raise ValueError("max_bytes must be positive")
+    rows, entries = _hashed(docs, max_bytes)
+    directory = _directory(entries, max_bytes)
     depths = [row.depth for row in directory.select("depth").distinct().collect()] or [0]
     prefixes = F.explode(F.array(*(_bucket("hash", F.lit(depth)) for depth in depths)))
-    found = packed(docs, *_entry()).withColumn("shard", prefixes).join(broadcast_if_small(directory), "shard")
+    found = rows.withColumn("shard", prefixes).join(broadcast_if_small(directory), "shard")
     return unpacked(found, "n_bytes", *directory.columns)
 
 
