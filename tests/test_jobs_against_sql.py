@@ -67,7 +67,6 @@ STATED_JOBS = {
     routing.retry_until_settled: routing_sql.RETRY_UNTIL_SETTLED,
     routing.retry_costs: routing_sql.RETRY_COSTS,
     routing.publish_route_monitor: routing_sql.PUBLISH_ROUTE_MONITOR,
-    routing.broker_topic_routing: routing_sql.ERROR_ROUTING,
     routing.failure_rate_windows: routing_sql.FAILURE_RATE_WINDOWS,
     routing.failures_by_ancestor: routing_sql.FAILURES_BY_ANCESTOR,
     dead_letters.dead_letter_monitor: dead_letters_sql.DEAD_LETTER_MONITOR,

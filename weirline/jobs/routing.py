@@ -12,14 +12,13 @@ from weirline.operators.call_log import CallLog, StreamedCalls
 from weirline.operators.calls import OK, RECOVERABLE
 from weirline.operators.payloads import with_category, with_message
 from weirline.operators.routing import Routes, fatal_stops, raise_if_stopped, route, with_reached
-from weirline.records import DEAD_LETTER_TOPIC, INPUT_TOPIC, KEY_AND_VALUE, POSITION, POSITION_KEY, SUCCESS_TOPIC
+from weirline.records import DEAD_LETTER_TOPIC, KEY_AND_VALUE, POSITION, POSITION_KEY, SUCCESS_TOPIC
 from weirline.sources.folders import run_folder
 from weirline.sources.replay import by_offset, replay_table
 from weirline.sources.tables import read_records, read_table, write_table
-from weirline.sources.topics import FolderTopics
 from weirline.stops import StoppedAtRecord
 from weirline.streaming.deployment import Deployment
-from weirline.streaming.routing import BrokerRoutingJob, FailureRateJob, RoutingJob
+from weirline.streaming.routing import FailureRateJob, RoutingJob
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +50,7 @@ def error_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
         RoutingJob(folder, calls.first_call),
         RoutingJob(folder, calls.first_non_fatal_call),
     )
-    return _routing_report(routed)
+    return routing_report(routed)
 
 
 def poison_record_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -142,20 +141,6 @@ def publish_route_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reported.select("message_id", "topic", "record_key", "category", "message_text", "cause")
 
 
-def broker_topic_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Subscribe at the latest offsets, then route everything sent afterwards between topics, headers included.
-
-    This runs on ``FolderTopics`` and so needs no broker. For a live one, give the same job ``KafkaTopics``.
-    """
-    calls, folder = streamed_calls(spark, sf_dir), run_folder(spark, "topic-routing")
-    topics = FolderTopics(folder / "topics")
-    job = BrokerRoutingJob(folder / "router", topics, calls.first_non_fatal_call)
-    subscription = topics.subscribe([INPUT_TOPIC], "router", "latest")
-    topics.send(read_table(spark, sf_dir, "input_records").withColumn("topic", F.lit(INPUT_TOPIC)))
-    job.run(subscription)
-    return _routing_report(topics.read(SUCCESS_TOPIC, DEAD_LETTER_TOPIC))
-
-
 def failure_rate_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each category's share of failed first calls per minute of record time."""
     job = FailureRateJob(run_folder(spark, "failure-rates"), streamed_calls(spark, sf_dir).first_call, inputs=())
@@ -199,7 +184,8 @@ def _route_with_restart(deliveries: Iterable[DataFrame], first: RoutingJob, rest
     return job.results()
 
 
-def _routing_report(routed: DataFrame) -> DataFrame:
+def routing_report(routed: DataFrame) -> DataFrame:
+    """Each routed record with its topic, its number of headers and, for a dead letter, its last cause."""
     return routed.select(
         *POSITION,
         "topic",
