@@ -3,15 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import Feed, record, report, rows
 from tests.odd_tables import write_tables
 from weirline.cli import available_jobs
 from weirline.jobs import alerts, clusters, consumers, dead_letters, estimates, payloads, routing, topics, windows
 from weirline.operators.counter import CounterRules, count_records, key_sets
 from weirline.operators.payloads import categorized, digested
 from weirline.plans import ordering
+from weirline.session import defaulting
+from weirline.sources import replay
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table
+from weirline.streaming.topics import RekeyJob, TransformJob
 
 LAZY_JOBS = [
     alerts.count_spikes,
@@ -32,9 +37,9 @@ LAZY_JOBS = [
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
+    def explain(result) -> str:
         capsys.readouterr()
-        rows.explain("formatted")
+        result.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -76,6 +81,32 @@ def test_counting_jobs_stage_no_well_formed_payload(spark, sample_dir):
     assert staged.where("malformed_value is not null and not malformed").isEmpty()
 
 
+def test_payloads_of_a_single_file_are_parsed_in_many_tasks(spark, folder):
+    class Traced(RekeyJob):
+        def enrich(self, records):
+            return super().enrich(records).withColumn("task", F.spark_partition_id())
+
+    with defaulting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job = Feed(folder).run(Traced(folder), [record(offset % 50, value=report("one")) for offset in range(60)])
+    tasks = rows(job.results(), "task")
+    assert len(tasks) == 4 and tasks.total() == 50
+
+
+@pytest.mark.parametrize("restarts", [0, 1])
+@pytest.mark.parametrize("row_group_bytes, dealt", [(replay.ROW_GROUP_BYTES, True), (1, False)])
+def test_only_a_small_table_is_dealt_out(spark, sample_dir, folder, monkeypatch, restarts, row_group_bytes, dealt):
+    def traced(records):
+        return records.select("partition_id", "record_offset", "arrived_at", F.spark_partition_id().alias("task"))
+
+    monkeypatch.setattr(replay, "PARSED_BYTES_PER_TASK", 1024)
+    monkeypatch.setattr(replay, "ROW_GROUP_BYTES", row_group_bytes)
+    job = TransformJob(folder)
+    job.run_after_each(replay_table(spark, sample_dir, "input_records", traced, restarts=restarts))
+    positions = traced(read_table(spark, sample_dir, "input_records")).drop("task").distinct()
+    assert rows(job.results().drop("task")) == rows(positions)
+    assert (len(rows(job.results(), "task")) > 1) == dealt
+
+
 def test_time_blocks_follow_the_number_of_rows(spark, monkeypatch):
     monkeypatch.setattr(ordering, "TIME_BLOCK_ROWS", 100)
     instants = spark.range(30_000).selectExpr("timestamp_seconds(id) AS arrived_at")

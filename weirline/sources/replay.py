@@ -12,6 +12,9 @@ from weirline.sources.folders import scratch_folder
 from weirline.sources.tables import micro_batch_bytes, read_table, stream_table, table_location
 
 LEAST_RECORDS_PER_FILE = 16_000
+# Parquet's default row group, which only one task can read, and how much of it is worth a task of its own to parse.
+ROW_GROUP_BYTES = 128 * 2**20
+PARSED_BYTES_PER_TASK = 512 * 1024
 
 # Adds an ``instalment`` to rows, given the records that they stand for, the number of those, and of instalments.
 Cut = Callable[[DataFrame, DataFrame, int, int], DataFrame]
@@ -45,14 +48,25 @@ def replay_table(
     Only ``columns`` are copied, or what a function in their place makes of the records. A table that
     needs only one instalment is streamed in place, since jobs sort within a batch.
     """
-    narrow = columns if callable(columns) else methodcaller("select", *columns)
-    instalments = 1 + max(restarts, table_location(spark, data_dir, name).size() // micro_batch_bytes(spark))
+    size = table_location(spark, data_dir, name).size()
+    narrow = _on_all_cores(columns, size) if callable(columns) else methodcaller("select", *columns)
+    instalments = 1 + max(restarts, size // micro_batch_bytes(spark))
     if instalments == 1:
         yield narrow(stream_table(spark, data_dir, name))
     else:
         yield from replay(read_table(spark, data_dir, name), cut, instalments, narrow)
 
 
+def _on_all_cores(parse: Callable[[DataFrame], DataFrame], size: int) -> Callable[[DataFrame], DataFrame]:
+    """Deal out a table that may be a single row group before parsing it. A larger one is parsed where it is read."""
+
+    def dealt_and_parsed(records: DataFrame) -> DataFrame:
+        tasks = min(size // PARSED_BYTES_PER_TASK, records.sparkSession.sparkContext.defaultParallelism)
+        return parse(records.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else records)
+
+    return dealt_and_parsed
+
+
 def replay(
     records: DataFrame, cut: Cut, instalments: int, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> Iterator[DataFrame]:

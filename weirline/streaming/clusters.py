@@ -35,7 +35,7 @@ class BufferedClusterJob(QuarantiningJob):
         self.batch_start = clusters.batch_start(batch_ms)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return with_category(narrowed(records, *ARRIVAL_ORDER, *KEY_AND_VALUE, self.batch_start))
+        return narrowed(records, *ARRIVAL_ORDER, *KEY_AND_VALUE, self.batch_start)
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         members = records.where(~F.col("malformed")).drop("malformed")
@@ -82,7 +82,7 @@ class PolledClusterJob(QuarantiningJob):
     drops_copies = False
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return with_category(unbatch(records.withColumn("poll_size", F.array_size("polled_records")), "polled_records"))
+        return unbatch(records.withColumn("poll_size", F.array_size("polled_records")), "polled_records")
 
     def process(self, records: DataFrame, commit: Commit) -> None:
         super().process(commit.share(records), commit)

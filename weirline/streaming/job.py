@@ -59,6 +59,13 @@ class StreamJob:
         """
         return records
 
+    def enrich(self, records: DataFrame) -> DataFrame:
+        """Add costly columns to a batch, where that would not make its rows narrower.
+
+        This follows the shuffle that drops copies, so it uses all cores however few partitions the source has.
+        """
+        return records
+
     def process(self, records: DataFrame, commit: Commit) -> None:
         """Turn the new records of one micro-batch into writes."""
         raise NotImplementedError
@@ -103,7 +110,7 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
             return
         with self.journal.commit(batch=number) as commit:
-            self.process(new_records(batch, commit) if self.drops_copies else batch, commit)
+            self.process(new_records(batch, commit, self.enrich) if self.drops_copies else self.enrich(batch), commit)
 
     def _start(self, records: DataFrame, **trigger) -> StreamingQuery:
         prepared = reduce(self._pass_through, (*self.stages, self.prepare), records)

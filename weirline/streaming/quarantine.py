@@ -17,8 +17,8 @@ class QuarantiningJob(StreamJob):
         super().__init__(folder)
         self.strict = strict
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        """Must add the boolean ``malformed``."""
+    def enrich(self, records: DataFrame) -> DataFrame:
+        """Must leave the records with the boolean ``malformed``."""
         return with_category(records)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
@@ -42,3 +42,6 @@ class CategoryJob(QuarantiningJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return digested(records).withColumnRenamed("malformed_value", "record_value")
+
+    def enrich(self, records: DataFrame) -> DataFrame:
+        return records

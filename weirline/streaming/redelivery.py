@@ -5,6 +5,8 @@ slow records. Offsets are dense, so a bit per record is enough here. Even those
 a batch that lies above each partition's highest offset so far cannot repeat anything.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,14 @@ SEEN = "seen_offsets"
 HIGHEST = "highest_offsets"
 
 
-def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
-    """The batch without copies and without records of earlier commits, cached for the commit.
+def new_records(batch: DataFrame, commit: Commit, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The batch without copies and without records of earlier commits, enriched and cached for the commit.
 
     The values that one record was expanded into come in one batch, so they share its bit.
     """
     partition = [name for name in ("topic", "partition_id") if name in batch.columns]
     bitmaps = aggregating(SEEN, [*partition, "word"], F.bit_or)
-    records = commit.share(batch.dropDuplicates([*POSITION_KEY, *further_identity(batch.columns)]))
+    records = commit.share(enrich(batch.dropDuplicates([*POSITION_KEY, *further_identity(batch.columns)])))
     bits = records.select(*partition, _word(), _bit().alias("bits"))
     if not _reaches_back(records, partition, commit):
         commit.append(SEEN, bitmaps.merge(bits))
@@ -32,7 +34,7 @@ def new_records(batch: DataFrame, commit: Commit) -> DataFrame:
 
     bitmaps.upsert(commit, bitmaps.merge(bits))
     marked = records.select("*", _word()).join(bitmaps.lookup(commit.journal, bits), bitmaps.keys, "left")
-    return commit.share(marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0).select(batch.columns))
+    return commit.share(marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_bit()) == 0).select(records.columns))
 
 
 def _reaches_back(records: DataFrame, partition: list[str], commit: Commit) -> bool:

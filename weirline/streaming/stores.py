@@ -178,8 +178,11 @@ class CounterJob(QuarantiningJob):
         self.rules = rules
 
     def prepare(self, records: DataFrame) -> DataFrame:
+        return narrowed(records, *POSITION, *KEY_AND_VALUE)
+
+    def enrich(self, records: DataFrame) -> DataFrame:
         unusable = F.col("record_key").isNull() | F.col("fields").isNull()
-        return narrowed(with_fields(records, CATEGORY_FIELD), *POSITION, *KEY_AND_VALUE, unusable.alias("malformed"))
+        return with_fields(records, CATEGORY_FIELD).withColumn("malformed", unusable).drop("fields")
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         usable = records.where(~F.col("malformed"))
