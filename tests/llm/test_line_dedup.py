@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ def searched(docs, min_run) -> Counter:
     for doc_id, text in dict.fromkeys(map(tuple, rows)):
         lines, gone = (text or "").split("\n"), set()
         worded = [number for number, line in enumerate(lines) if words_of(line)]
-        for numbers in zip(*(worded[skip:] for skip in range(min_run))):
+        stretches = combinations(range(len(worded) + 1), 2)
+        for numbers in (worded[start:end] for start, end in stretches if end - start >= min_run):
             run = tuple(lines[number] for number in numbers)
             if run in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
@@ -30,9 +32,21 @@ def searched(docs, min_run) -> Counter:
     return Counter(results[tuple(row)] for row in rows)
 
 
-def test_the_first_run_stays_and_shorter_repeats_stay(spark):
+def test_repeats_of_one_or_two_lines_go_from_texts_of_any_length(spark):
+    docs = documents(spark, ["a", "a", "b\nc", "x\nb\n\nc\ny", "z\na\nw\nz", "c\n\nb\nv"])
+    assert sorted(bag(remove_repeated_runs(docs), *RESULT)) == [
+        (0, "a", 0, 0),
+        (1, "", 1, 1),
+        (2, "b\nc", 0, 0),
+        (3, "x\ny", 3, 1),
+        (4, "z\nw", 2, 2),
+        (5, "\nv", 2, 2),
+    ]
+
+
+def test_the_first_run_stays_and_repeats_below_a_given_length_stay(spark):
     docs = documents(spark, ["a\nb\nc\nd", "x\n\nb\n \nc\nd\n\ny", "a\nb\nz", "q\nq\nq\nq"])
-    assert sorted(bag(remove_repeated_runs(docs), *RESULT, "n_lines")) == [
+    assert sorted(bag(remove_repeated_runs(docs, min_run=3), *RESULT, "n_lines")) == [
         (0, "a\nb\nc\nd", 0, 0, 4),
         (1, "x\n\n\ny", 4, 1, 8),
         (2, "a\nb\nz", 0, 0, 3),
@@ -40,7 +54,7 @@ def test_the_first_run_stays_and_shorter_repeats_stay(spark):
     ]
 
 
-@pytest.mark.parametrize("min_run", [1, 3, 6])
+@pytest.mark.parametrize("min_run", [1, 2, 3, 6])
 def test_no_repeated_run_is_missed(spark, min_run):
     rng = random.Random(min_run)
     docs = documents(spark, ["\n".join(rng.choices([*"abcde", "", " "], k=rng.randrange(40))) for _ in range(150)])
@@ -56,7 +70,8 @@ def test_only_window_minima_are_selected(spark):
 def test_odd_and_empty_tables(request, table):
     docs = request.getfixturevalue(table)
     result = remove_repeated_runs(docs)
-    assert bag(result, *RESULT) == searched(docs, 3)
+    assert bag(result, *RESULT) == searched(docs, 1)
+    assert bag(remove_repeated_runs(docs, min_run=3), *RESULT) == searched(docs, 3)
     assert bag(result, "lang", "lines", "spans", "row") == bag(docs, "lang", "lines", "spans", "row")
 
 

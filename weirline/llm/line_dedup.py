@@ -1,8 +1,9 @@
 """Delete runs of lines that occurred earlier in the corpus, found by winnowing (Schleimer et al., 2003).
 
-Of every ``min_run`` consecutive line hashes the lowest is a fingerprint. Two equal runs of that length choose
+Of every ``window`` consecutive line hashes the lowest is a fingerprint. Two equal runs of that length choose
 the same line, so none is missed. Positions that share a fingerprint are then extended to the left and right.
 They are grouped by each extension rather than paired, so a line in a third of all documents costs linear work.
+A shorter run need not hold a fingerprint, so a second pass looks those up from every line, in texts of any length.
 Lines are compared by 64-bit hashes.
 """
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from weirline.llm.corpus import WORD, document_key, merge_spans, packed, stored, unpacked, whole_text
 from weirline.plans.joins import join_summaries
 from weirline.plans.shapes import cut_lineage, with_once
-from weirline.sources.folders import scratch_folder
+from weirline.sources.folders import Folder, scratch_folder
 
-MIN_RUN = 3
+WINDOW = 3
 
 
 def _lowest(window: Column) -> Column:
@@ -22,58 +23,89 @@ def _lowest(window: Column) -> Column:
     return F.array_position(window, F.array_min(window)).cast("int") - 1
 
 
-def winnow(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """One row per selected line: its ``doc``, its ``fingerprint`` and its neighbourhood.
-
-    That is up to ``min_run - 1`` lines on either side, as their ``hashes`` and their numbers ``lines``.
-    The selected line has the index ``centre`` in both.
-    """
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """Each ``doc`` with ``worded``: the ``hash`` and the number ``line`` of its lines that have a word."""
 
     def described(line: Column, number: Column) -> Column:
         return F.when(line.rlike(WORD), F.struct(F.xxhash64(line).alias("hash"), number.alias("line")))
 
     rows = docs.select(document_key(), whole_text().alias("text"))
-    rows = with_once(rows, "worded", F.array_compact(F.transform(F.split("text", "\n"), described)))
-    rows = rows.where(F.size("worded") >= min_run)
-    starts = F.sequence(F.lit(0), F.size("worded") - min_run)
-    minima = F.transform(starts, lambda start: start + _lowest(F.slice("worded", start + 1, min_run)["hash"]))
+    return with_once(rows, "worded", F.array_compact(F.transform(F.split("text", "\n"), described)))
+
+
+def winnow(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """One row per selected line: its ``doc``, its ``fingerprint`` and its neighbourhood.
+
+    That is up to ``window - 1`` lines on either side, as their ``hashes`` and their numbers ``lines``.
+    The selected line has the index ``centre`` in both.
+    """
+    rows = _worded_lines(docs).where(F.size("worded") >= window)
+    starts = F.sequence(F.lit(0), F.size("worded") - window)
+    minima = F.transform(starts, lambda start: start + _lowest(F.slice("worded", start + 1, window)["hash"]))
 
     def neighbourhood(chosen: Column) -> Column:
-        centre = F.least(chosen, F.lit(min_run - 1))
-        near = F.slice("worded", chosen - centre + 1, centre + min_run)
+        centre = F.least(chosen, F.lit(window - 1))
+        near = F.slice("worded", chosen - centre + 1, centre + window)
         return F.struct(near["hash"].alias("hashes"), near["line"].alias("lines"), centre.alias("centre"))
 
     selected = rows.select("doc", F.inline(F.transform(F.array_distinct(minima), neighbourhood)))
     return selected.withColumn("fingerprint", F.col("hashes")[F.col("centre")])
 
 
-def _extend(positions: DataFrame, min_run: int) -> DataFrame:
-    """Grow each fingerprint both ways into every ``run`` of ``min_run`` lines that selects it."""
+def _extend(positions: DataFrame, window: int) -> DataFrame:
+    """Grow each fingerprint both ways into every ``run`` of ``window`` lines that selects it."""
     first = F.col("first")
-    grown = positions.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("hashes") - min_run)))
-    grown = grown.withColumn("run", F.slice("hashes", first + 1, min_run))
-    start, last = F.col("lines")[first], F.col("lines")[first + min_run - 1]
+    grown = positions.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("hashes") - window)))
+    grown = grown.withColumn("run", F.slice("hashes", first + 1, window))
+    start, last = F.col("lines")[first], F.col("lines")[first + window - 1]
     place = F.struct("doc", start.alias("start"), (last + 1).alias("end"))
     return grown.where(first + _lowest(F.col("run")) == F.col("centre")).select("run", place.alias("place"))
 
 
-def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def _every_line(docs: DataFrame) -> DataFrame:
+    """Each worded line as a ``fingerprint``, with the ``hashes`` and ``lines`` of the longest short run it starts."""
+
+    def onward(line: Column, index: Column) -> Column:
+        run = F.slice("worded", index + 1, WINDOW - 1)
+        return F.struct(line["hash"].alias("fingerprint"), run["hash"].alias("hashes"), run["line"].alias("lines"))
+
+    return _worded_lines(docs).select("doc", F.inline(F.transform("worded", onward)))
+
+
+def _short_runs(positions: DataFrame, min_run: int) -> DataFrame:
+    """Every ``run`` from these lines on that has at least ``min_run`` lines and does not fill a window."""
+    length = F.col("length")
+    grown = positions.withColumn("length", F.explode(F.lit(list(range(min_run, WINDOW)))))
+    place = F.struct("doc", F.col("lines")[0].alias("start"), (F.get("lines", length - 1) + 1).alias("end"))
+    run = F.slice("hashes", 1, length)
+    return grown.where(length <= F.size("hashes")).select(run.alias("run"), place.alias("place"))
+
+
+def _recurring(positions: DataFrame, folder: Folder) -> DataFrame:
+    """The positions whose fingerprint occurs more than once."""
+    positions = stored(positions, folder / "positions")
+    shared = stored(positions.groupBy("fingerprint").count().where(F.col("count") > 1), folder / "shared")
+    return join_summaries(positions, shared, ["fingerprint"], "count")
+
+
+def find_repeated_runs(docs: DataFrame, min_run: int = 1) -> DataFrame:
     """The line numbers to delete, as ``merge_spans`` gives them, for the documents that have any."""
     if min_run < 1:
         raise ValueError("min_run must be positive")
     with scratch_folder(docs.sparkSession, "winnowing") as scratch:
-        positions = stored(winnow(docs, min_run), scratch / "positions")
-        shared = stored(positions.groupBy("fingerprint").count().where(F.col("count") > 1), scratch / "shared")
-        matched = join_summaries(positions, shared, ["fingerprint"], "count")
-        runs = stored(_extend(matched, min_run), scratch / "runs")
+        window = max(min_run, WINDOW)
+        runs = _extend(_recurring(winnow(docs, window), scratch / "long"), window)
+        if min_run < WINDOW:
+            runs = runs.unionByName(_short_runs(_recurring(_every_line(docs), scratch / "short"), min_run))
+        runs = stored(runs, scratch / "runs")
         earliest = runs.groupBy("run").agg(F.min("place").alias("earliest"), F.count("*").alias("places"))
         repeated = stored(earliest.where(F.col("places") > 1), scratch / "repeated")
         later = join_summaries(runs, repeated, ["run"], "places").where(F.col("place") > F.col("earliest"))
         return cut_lineage(merge_spans(later.select("place.*")))
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """The documents without every run of ``min_run`` or more lines that also starts earlier.
+def remove_repeated_runs(docs: DataFrame, min_run: int = 1) -> DataFrame:
+    """The documents without every run of ``min_run`` or more lines that also starts earlier: by default, all.
 
     Earlier is a lower ``doc_id``, null first, or an earlier line of the same text; the hash of the text settles
     equal ids. Rows equal in id and text are one document and get one result. Lines end at a line feed. Those

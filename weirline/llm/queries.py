@@ -72,7 +72,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of three or more lines that came earlier in the corpus."""
+    """Every text without the lines and runs of lines that came earlier in the corpus."""
     return line_dedup.remove_repeated_runs(_texts(spark, data_dir))
 
 

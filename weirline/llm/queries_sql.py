@@ -3,12 +3,16 @@
 DEDUPLICATED_LINES = r"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents WHERE text <> ''),
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split),
-runs AS (
-    SELECT doc_id, number AS first_line, lead(number, 2) OVER in_text AS last_line,
-           [line, lead(line) OVER in_text, lead(line, 2) OVER in_text] AS run
+worded AS (
+    SELECT doc_id, [number, lead(number) OVER in_text, lead(number, 2) OVER in_text] AS numbers,
+           [line, lead(line) OVER in_text, lead(line, 2) OVER in_text] AS ahead
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY number)
 ),
+runs AS (
+    SELECT doc_id, numbers[1] AS first_line, numbers[width] AS last_line, ahead[1:width] AS run
+    FROM worded, (VALUES (1), (2), (3)) AS widths(width)
+),
 later AS (
     SELECT * FROM runs WHERE last_line IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
