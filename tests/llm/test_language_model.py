@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -87,6 +88,19 @@ def test_averaged_replicas_learn_what_lies_several_words_back(spark, folder):
     assert min(scores[:2]) > -1 and max(scores[2:]) < min(scores[:2]) - 1
 
 
+def test_the_order_of_words_without_a_token_of_their_own_is_learned(spark, folder):
+    texts = ["x cat x purrs", "x dog x barks", "x purrs x cat", "x cat x barks", "x unseen x purrs"]
+    settings = Settings(network_words=1, waves=1, window=8, updates=300, rate=0.05)
+
+    def scores(name, chosen):
+        model = fit(documents(spark, texts[:2] * 2000), folder / name, chosen)
+        return [row.score for row in sorted(score(documents(spark, texts), model).collect())]
+
+    sent = scores("sent", settings)
+    assert min(sent[:2]) > -1 and max(sent[2:]) < min(sent[:2]) - 1
+    assert scores("joined", replace(settings, sent_words=1)) == pytest.approx(sent, rel=1e-5)
+
+
 def test_an_untrained_network_gives_the_unigram_score_for_every_kind_of_word(odd_docs, folder):
     training = odd_docs.where("doc_id in (1, 5, 6)")
     model = fit(training, folder, Settings(network_words=4, sent_words=50, waves=1, rate=0.0))

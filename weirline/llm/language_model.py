@@ -1,8 +1,9 @@
 """Score whole documents with a gated recurrent language model that is trained on the corpus itself.
 
 The tokens of a text are its words, with A-Z in lower case, and then one end. The network predicts a class and
-then a token within it. The most frequent words are tokens of their own. All others form one *rare* class, whose
-probability they share by their counts in the whole training text, so every word has a probability of its own.
+then a token within it. The most frequent words are tokens of their own. All others are dealt by their hashes to
+many *tail* tokens, which the network reads and predicts like any other. The words of one tail token share its
+probability by their counts in the whole training text, so every word has a probability of its own.
 
 Training reads every training document once, in a few waves. In each wave replicas of the network learn from
 bounded shares of the text by truncated backpropagation, and their parameters are averaged up a tree.
@@ -19,17 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import NON_SPACE, gathered, lower_words, offsets, run_starts, text_chunks
+from weirline.llm.arrays import NON_SPACE, expand, gathered, lower_words, offsets, run_starts, slices, text_chunks
 from weirline.llm.corpus import column_type, document_key, stored
 from weirline.llm.gru import END, Network, Shape
 from weirline.plans.shapes import cut_lineage
 from weirline.sources.folders import Folder, scratch_folder
 
+# The first tail token, which also stands for the unknown word. The others follow the network's words.
 RARE = 1
 FIRST_WORD = 2
 SMOOTHING = 0.5
-# Tokens that a task counts together before the shuffle, and that it scores in step.
+# Tokens that a task counts together before the shuffle, that it unpacks together, and that it scores in step.
 COUNTED_AT_ONCE = 3_000_000
+UNPACKED_AT_ONCE = 250_000
 SCORED_AT_ONCE = 8_000_000
 # A lane takes about as much memory as this many tokens.
 LANE_TOKENS = 200
@@ -44,6 +47,8 @@ class Settings:
 
     width: int = 16
     network_words: int = 4096
+    tail_tokens: int = 4096
+    # The network's words and the tail tokens each get so many classes.
     classes: int = 32
     waves: int = 4
     replica_tokens: int = 1_000_000
@@ -55,22 +60,35 @@ class Settings:
     sent_words: int = 2**20
 
     def __post_init__(self):
-        if not self.network_words <= min(self.sent_words, 2**16 - FIRST_WORD):
-            raise ValueError("network_words must fit 16 bits and must not exceed sent_words")
+        if self.tail_tokens < 1:
+            raise ValueError("tail_tokens must be positive")
+        if not self.network_words <= min(self.sent_words, 2**16 - FIRST_WORD - self.tail_tokens):
+            raise ValueError("network_words must fit 16 bits beside tail_tokens and must not exceed sent_words")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes and counts of the most frequent words, in falling order. The network knows the first ones."""
+    """The hashes and counts of the most frequent words, in falling order. The first ones are tokens of their own.
+
+    ``tail_masses`` has the smoothed counts of all other words, summed by the remainder of their hash. Each remainder
+    with any mass is a token. The unknown word counts under the remainder 0.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     network_words: int
+    tail_masses: np.ndarray
 
-    def tokens(self, ranks: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """The network's tokens for texts whose words have these ranks, -1 for an unlisted word."""
-        words = np.where((ranks >= 0) & (ranks < self.network_words), ranks + FIRST_WORD, RARE)
-        return np.insert(words.astype("<u2"), np.cumsum(word_counts), END)
+    def tokens(self, words: np.ndarray, ranks: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        """The network's tokens for texts whose words have these hashes and ranks, -1 for an unlisted word."""
+        further = FIRST_WORD + self.network_words + np.cumsum(self.tail_masses[1:] > 0) - 1
+        tail = np.append(RARE, further)[words % len(self.tail_masses)]
+        tokens = np.where((ranks >= 0) & (ranks < self.network_words), ranks + FIRST_WORD, tail)
+        return np.insert(tokens.astype("<u2"), np.cumsum(word_counts), END)
+
+    def tail_frequencies(self) -> np.ndarray:
+        """The mass of each tail token."""
+        return self.tail_masses[self.tail_masses > 0]
 
 
 @dataclass(frozen=True)
@@ -84,7 +102,6 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct_tokens: int
-    rare_mass: float
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +113,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words[starts], "count": np.diff(starts, append=len(words))})
 
 
+def _tail_masses(counts: DataFrame, own: pa.Table, size: int) -> np.ndarray:
+    """Per remainder of the hash, the smoothed counts of all words but those that have their ``own`` token."""
+    remainder = F.pmod("word", F.lit(size)).alias("remainder")
+    sums = counts.groupBy(remainder).agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
+    masses = np.zeros(size)
+    masses[sums["remainder"].to_numpy()] = sums["mass"].to_numpy()
+    masses[0] += SMOOTHING
+    return masses - np.bincount(own["word"].to_numpy() % size, own["count"].to_numpy() + SMOOTHING, size)
+
+
 def _frequent_words(counts: DataFrame, settings: Settings) -> Vocabulary:
     """The network's words, and as many further ones as a histogram of the counts proves to fit ``sent_words``."""
     band = F.floor(4 * F.log2("count"))
@@ -110,24 +137,33 @@ def _frequent_words(counts: DataFrame, settings: Settings) -> Vocabulary:
     else:
         frequent = counts.orderBy(F.desc("count"), "word").limit(settings.network_words)
     table = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return Vocabulary(table["word"].to_numpy(), table["count"].to_numpy(), min(len(table), settings.network_words))
+    own = table.slice(0, settings.network_words)
+    masses = _tail_masses(counts, own, settings.tail_tokens)
+    return Vocabulary(table["word"].to_numpy(), table["count"].to_numpy(), len(own), masses)
+
+
+def _class_bounds(known: np.ndarray, tail: np.ndarray, classes: int) -> tuple[int, ...]:
+    """The end, ``RARE``, then words and the further tail in classes with equal sums of root counts."""
+    bounds, first = [END, RARE], FIRST_WORD
+    for mass in np.sqrt(known), np.sqrt(tail[1:]):
+        token_classes = ((np.cumsum(mass) - mass) * classes / max(mass.sum(), 1)).astype(int)
+        bounds += (first + run_starts(token_classes)).tolist()
+        first += len(mass)
+    return (*bounds, first)
 
 
-def _class_bounds(counts: np.ndarray, classes: int) -> tuple[int, ...]:
-    """The end, the rare words, then classes with equal sums of root counts: frequent words get small classes."""
-    mass = np.sqrt(counts)
-    word_classes = ((np.cumsum(mass) - mass) * classes / max(mass.sum(), 1)).astype(int)
-    return (END, RARE, *(FIRST_WORD + run_starts(word_classes)).tolist(), FIRST_WORD + len(counts))
+def _pack(tokens: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The tokens of each text as one binary value."""
+    bounds = (offsets(lengths) * tokens.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     index = pd.Index(vocabulary.words)
     for chunk in text_chunks(batches):
         words, counts = lower_words(chunk["text"], NON_SPACE)
-        tokens = vocabulary.tokens(index.get_indexer(words), counts)
-        bounds = (offsets(counts + 1) * tokens.itemsize).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(chunk), [None, pa.py_buffer(bounds), pa.py_buffer(tokens)])
-        yield pa.record_batch({"draw": chunk["draw"], "tokens": packed})
+        tokens = vocabulary.tokens(words, index.get_indexer(words), counts)
+        yield pa.record_batch({"draw": chunk["draw"], "tokens": _pack(tokens, counts + 1)})
 
 
 def _train_replica(
@@ -177,47 +213,60 @@ def fit(docs: DataFrame, folder: Folder, settings: Settings = Settings()) -> Lan
     words, distinct_words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     texts, vocabulary = docs.count(), _frequent_words(counts, settings)
 
-    known = vocabulary.counts[: vocabulary.network_words]
-    rare_mass = float(words - known.sum() + SMOOTHING * (distinct_words - len(known) + 1))
-    shape = Shape(settings.width, _class_bounds(known, settings.classes))
-    frequencies = np.concatenate(([texts + SMOOTHING, rare_mass], known + SMOOTHING))
+    known, tail = vocabulary.counts[: vocabulary.network_words], vocabulary.tail_frequencies()
+    shape = Shape(settings.width, _class_bounds(known, tail, settings.classes))
+    frequencies = np.concatenate(([texts + SMOOTHING, tail[0]], known + SMOOTHING, tail[1:]))
     with scratch_folder(docs.sparkSession, "tokens") as scratch:
         drawn = docs.select(F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("draw"), "text")
         encoded = drawn.mapInArrow(partial(_encode, vocabulary=vocabulary), "draw bigint, tokens binary")
         untrained = Network.from_frequencies(shape, frequencies, settings.seed)
         parameters = _train(stored(encoded, scratch / "tokens"), words + texts, untrained, settings)
     distinct_tokens = distinct_words + (texts > 0)
-    return LanguageModel(counts, vocabulary, shape, parameters, texts, words + texts, distinct_tokens, rare_mass)
+    return LanguageModel(counts, vocabulary, shape, parameters, texts, words + texts, distinct_tokens)
 
 
-def _read_texts(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shape: Shape, parameters: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Per text: the network's log10 probability, sums over the counts at hand, and the words that are ``unlisted``."""
-    index, network = pd.Index(vocabulary.words), Network(shape, parameters)
+def _read_texts(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Per text: its ``tokens``, sums over the counts at hand, and the ``unlisted`` words with their ``places``."""
+    index = pd.Index(vocabulary.words)
     log_counts = np.append(np.log10(vocabulary.counts / SMOOTHING + 1), 0)
-
-    def look_up(chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    for chunk in text_chunks(batches):
         words, counts = lower_words(chunk["text"], NON_SPACE)
-        ranks, owners = index.get_indexer(words), np.repeat(np.arange(len(chunk)), counts)
+        ranks, (owners, places) = index.get_indexer(words), expand(counts)
         gains, unlisted = log_counts[ranks], np.flatnonzero(ranks < 0)
         bounds = np.searchsorted(unlisted, offsets(counts)).astype(np.int32)
         sums = {
             "doc": chunk["doc"].take(np.arange(len(chunk))),
             "n_tokens": counts + 1,
-            "n_rare": np.bincount(owners[(ranks < 0) | (ranks >= vocabulary.network_words)], minlength=len(chunk)),
             "gain": np.bincount(owners, gains, len(chunk)).astype(float),
-            "rare_gain": np.bincount(owners, gains * (ranks >= vocabulary.network_words), len(chunk)).astype(float),
+            "tail_gain": np.bincount(owners, gains * (ranks >= vocabulary.network_words), len(chunk)).astype(float),
             "unlisted": pa.ListArray.from_arrays(bounds, words[unlisted]),
+            "places": pa.ListArray.from_arrays(bounds, places[unlisted].astype(np.int32)),
+            "tokens": _pack(vocabulary.tokens(words, ranks, counts), counts + 1),
         }
-        return vocabulary.tokens(ranks, counts), pa.record_batch(sums)
+        yield pa.record_batch(sums)
 
-    looked_up = map(look_up, text_chunks(batches))
-    for parts in gathered(looked_up, lambda part: len(part[0]) + LANE_TOKENS * len(part[1]), SCORED_AT_ONCE):
-        tokens, sums = zip(*parts)
-        batch = pa.concat_batches(sums)
+
+def _run_network(
+    batches: Iterator[pa.RecordBatch], shape: Shape, parameters: np.ndarray, network_words: int, tail: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Turn ``tokens`` and the places that are ``unknown`` into ``network_score``, which lacks the tail's gains."""
+    network = Network(shape, parameters)
+    log_shares = np.log10(np.concatenate(([1, SMOOTHING / tail[0]], np.ones(network_words), SMOOTHING / tail[1:])))
+
+    def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+        tokens = np.frombuffer(bytearray().join(batch["tokens"].to_pylist()), "<u2")
+        starts, unknown = offsets(batch["n_tokens"].to_numpy())[:-1], batch["unknown"]
+        places = np.repeat(starts, unknown.value_lengths().fill_null(0).to_numpy()) + unknown.flatten().to_numpy()
+        tokens[places] = RARE
+        rest = batch.drop_columns(["tokens", "unknown"]).take(np.arange(len(batch)))
+        return tokens, np.add.reduceat(log_shares[tokens], starts), rest
+
+    pieces = (batch[part] for batch in batches for part in slices(batch["n_tokens"].to_numpy(), UNPACKED_AT_ONCE))
+    for parts in gathered(map(unpack, pieces), lambda part: len(part[0]) + LANE_TOKENS * len(part[1]), SCORED_AT_ONCE):
+        tokens, shares, rest = zip(*parts)
+        batch = pa.concat_batches(rest)
         log_p = network.log_likelihoods(np.concatenate(tokens), batch["n_tokens"].to_numpy())
-        yield batch.append_column("network_score", pa.array(log_p / math.log(10)))
+        yield batch.append_column("network_score", pa.array(log_p / math.log(10) + np.concatenate(shares)))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -228,27 +277,34 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     # A word's *gain* is the log10 of how much likelier its count makes it than an unknown word.
     keyed = docs.select(document_key(), "text")
-    schema = (
-        f"doc {column_type(keyed, 'doc')}, n_tokens bigint, n_rare bigint, gain double, rare_gain double, "
-        "unlisted array<bigint>, network_score double"
-    )
-    read = partial(_read_texts, vocabulary=model.vocabulary, shape=model.shape, parameters=model.parameters)
-    sums = cut_lineage(keyed.mapInArrow(read, schema))
+    shared = f"doc {column_type(keyed, 'doc')}, n_tokens bigint, gain double, tail_gain double"
+    read = partial(_read_texts, vocabulary=model.vocabulary)
+    sums = cut_lineage(keyed.mapInArrow(read, f"{shared}, unlisted array<bigint>, places array<int>, tokens binary"))
 
-    unlisted = sums.select("doc", "unlisted").dropDuplicates(["doc"]).select("doc", F.explode("unlisted").alias("word"))
+    # Only the join tells an unlisted word from an unknown one, so the network runs after it.
+    unlisted = sums.select("doc", "unlisted", "places").dropDuplicates(["doc"])
     joined = (
-        unlisted.join(model.counts, "word")
+        unlisted.select("doc", F.inline(F.arrays_zip("unlisted", "places")).alias("word", "place"))
+        .join(model.counts, "word", "left")
         .groupBy("doc")
-        .agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("joined_gain"))
+        .agg(
+            F.count("count").alias("n_joined"),
+            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("joined_gain"),
+            F.collect_list(F.when(F.col("count").isNull(), F.col("place"))).alias("unknown"),
+        )
     )
     rows = sums.join(joined, "doc", "left").fillna(0, ["n_joined", "joined_gain"])
+    gains = ((F.col(name) + F.col("joined_gain")).alias(name) for name in ("gain", "tail_gain"))
+    n_known = F.col("n_tokens") - F.size("unlisted") + F.col("n_joined") - int(model.texts == 0)
+    rows = rows.select("doc", "n_tokens", *gains, n_known.alias("n_known"), "tokens", "unknown")
+    own, tail = model.vocabulary.network_words, model.vocabulary.tail_frequencies()
+    run = partial(_run_network, shape=model.shape, parameters=model.parameters, network_words=own, tail=tail)
     unknown = math.log10(SMOOTHING / (model.tokens + SMOOTHING * (model.distinct_tokens + 1)))
     end_gain = math.log10(model.texts / SMOOTHING + 1)
-    within_rare = F.col("n_rare") * math.log10(SMOOTHING / model.rare_mass) + F.col("rare_gain") + F.col("joined_gain")
-    return rows.select(
+    return rows.mapInArrow(run, f"{shared}, n_known bigint, network_score double").select(
         "doc.doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.size("unlisted") + F.col("n_joined") - int(model.texts == 0)).alias("n_known"),
-        (F.col("n_tokens") * unknown + F.col("gain") + F.col("joined_gain") + end_gain).alias("base_score"),
-        (F.col("network_score") + within_rare).alias("score"),
+        "n_known",
+        (F.col("n_tokens") * unknown + F.col("gain") + end_gain).alias("base_score"),
+        (F.col("network_score") + F.col("tail_gain")).alias("score"),
     )
