@@ -1,7 +1,7 @@
 """Both classifiers are judged on labels they did not see. The texts are made up, and so are their "insults"."""
 
 import random
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -77,6 +77,33 @@ def test_only_factors_learn_that_an_insult_is_toxic_beside_its_own_group(spark):
     assert max(additive[2:]) >= min(additive[:2])
 
 
+def test_terms_that_are_neutral_alone_are_learned_as_pairs(spark):
+    # Every word is in as many toxic texts as clean ones.
+    marks = {"blorf elves": 1, "drell trolls": 1, "blorf trolls": 0, "drell elves": 0}
+    rng = random.Random(4)
+    fillers = [prose(rng, 10, 300) for _ in range(150)]
+    docs = documents(spark, [f"{pair} {filler}" for filler in fillers for pair in marks])
+    labels = labels_of(spark, enumerate(list(marks.values()) * len(fillers)))
+    scores = scores_of(spark, toxicity.fit(docs, labels), list(marks))
+    assert min(scores[:2]) > 0.8 and max(scores[2:]) < 0.2
+
+
+@pytest.mark.parametrize("least", [0.5, 3, 8])
+def test_pair_evidence_equals_a_search_of_all_pairs(least):
+    rng = np.random.default_rng(5)
+    dense, chances = rng.random((200, 30)) < np.geomspace(0.6, 0.005, 30), rng.uniform(0.2, 0.8, 200)
+    errors, variances = chances - (dense[:, 0] ^ dense[:, 1]), chances * (1 - chances)
+    expected = np.zeros(30)
+    for pair in map(list, combinations(range(30), 2)):
+        a, b = dense[:, pair].T
+        cells = np.array([a & b, a & ~b, ~a & b, ~a & ~b])
+        sums, spreads = cells @ errors, cells @ variances + 1
+        found = min(sums[0] ** 2 / spreads[0], (sums / spreads @ [1, -1, -1, 1]) ** 2 / (1 / spreads).sum())
+        expected[pair] = np.maximum(expected[pair], found * (found > least))
+    assert expected.any()
+    assert toxicity.pair_evidence(indicators(dense), errors, variances, least) == pytest.approx(expected)
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     docs = documents(spark, [f"a b c{n % 7}" for n in range(100)])
     labels = labels_of(spark, [(n, n % 2) for n in range(500)])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import ALPHANUMERIC, Texts
+from weirline.llm.arrays import ALPHANUMERIC, Texts, offsets
 from weirline.llm.classifiers import (
     SAMPLE_ROWS,
     SAMPLE_TERMS,
@@ -49,8 +49,9 @@ class Training:
     """The number of factors, and the course of training on the logistic loss.
 
     Terms whose score statistic against the remaining errors exceeds ``evidence`` are admitted ``new_terms`` at a
-    time, with a new fit after each, until none is left. Other terms get no parameters at all: their noise
-    would add up over a long text and drown its few toxic words.
+    time, with a new fit after each, until none is left. So are both terms of a pair whose statistic exceeds
+    ``evidence`` by twice the log of the number of pairs, which is about what the best of them reaches by chance.
+    Other terms get no parameters at all: their noise would add up over a long text and drown its few toxic words.
     """
 
     factors: int = 4
@@ -106,16 +107,64 @@ def _descend(machine: Machine, rows: Indicators, labels: np.ndarray, training: T
     return machine
 
 
+def pair_evidence(rows: Indicators, errors: np.ndarray, variances: np.ndarray, least: float) -> np.ndarray:
+    """Per column, the highest statistic above ``least`` of any pair that it is in, or 0.
+
+    A pair's statistic is the lower of two: that of the texts with both terms, and that of the interaction, which is
+    what the two terms alone leave unexplained. So a word gains nothing by standing beside one that is toxic anyway.
+    """
+    # A pair is in some of its term's texts. Where no choice of those can reach ``least``, the term is skipped.
+    possible = np.zeros(rows.width, bool)
+    for side in np.maximum(errors, 0), np.minimum(errors, 0):
+        squared, standardized = rows.column_sums(side) ** 2, rows.column_sums(side**2 / (variances + 1e-12))
+        possible |= squared * standardized > least * (squared + standardized)
+    candidates = np.flatnonzero(possible)
+    narrow, best = rows.only(candidates), np.zeros(len(candidates))
+    owners = np.repeat(np.arange(len(errors)), narrow.sizes())
+    columns = np.sort(owners << 32 | narrow.columns) & 0xFFFFFFFF
+    by_column, bounds = np.argsort(columns, kind="stable"), offsets(np.bincount(columns))
+    values = np.array([errors, variances])
+    alone, total = np.array([narrow.column_sums(value) for value in values]), values.sum(axis=1, keepdims=True)
+
+    for term in range(narrow.width):
+        cells = by_column[bounds[term] : bounds[term + 1]]
+        texts = owners[cells]
+        sizes = narrow.bounds[texts + 1] - cells - 1
+        starts = offsets(sizes)
+        later = columns[np.repeat(cells + 1 - starts[:-1], sizes) + np.arange(starts[-1])]
+        both = np.array([Indicators(starts, later, narrow.width).column_sums(value[texts]) for value in values])
+        together = both[0] ** 2 / (both[1] + 1)
+        partners = np.flatnonzero(together > least)
+        both, first, second = both[:, partners], alone[:, [term]], alone[:, partners]
+        table = np.array([both, first - both, second - both, total - first - second + both])
+        contrast = np.array([1, -1, -1, 1]) @ (table[:, 0] / (table[:, 1] + 1))
+        found = np.minimum(together[partners], contrast**2 / (1 / (table[:, 1] + 1)).sum(axis=0))
+        best[partners] = np.maximum(best[partners], found)
+        best[term] = found.max(initial=best[term])
+    evidence = np.zeros(rows.width)
+    evidence[candidates] = best * (best > least)
+    return evidence
+
+
+def _strongest(evidence: np.ndarray, admitted: np.ndarray, training: Training) -> np.ndarray:
+    """The next columns to admit on this evidence."""
+    evidence[admitted] = 0
+    return np.argsort(-evidence, kind="stable")[: min(training.new_terms, (evidence > training.evidence).sum())]
+
+
 def fit_machine(rows: Indicators, labels: np.ndarray, training: Training = Training()) -> tuple[np.ndarray, Machine]:
     """The admitted columns, in rising order, and the machine over them."""
     random, admitted = np.random.default_rng(training.seed), np.zeros(0, np.int64)
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + PRIOR_CLEAN_TEXTS))
     machine, narrow = Machine(prior, np.zeros((1 + training.factors, 0))), rows.only(admitted)
+    least_for_pairs = training.evidence + 2 * np.log(max(rows.width * (rows.width - 1) / 2, 1))
     while True:
         chances = machine(narrow)
-        evidence = rows.column_sums(chances - labels) ** 2 / (rows.column_sums(chances * (1 - chances)) + 1)
-        evidence[admitted] = 0
-        new = np.argsort(-evidence, kind="stable")[: min(training.new_terms, (evidence > training.evidence).sum())]
+        errors, variances = chances - labels, chances * (1 - chances)
+        new = _strongest(rows.column_sums(errors) ** 2 / (rows.column_sums(variances) + 1), admitted, training)
+        if training.factors:
+            paired = pair_evidence(rows, errors, variances, least_for_pairs)
+            new = np.append(new, _strongest(paired, np.append(admitted, new), training))
         if not len(new):
             return admitted, machine
         widened = np.hstack((machine.parameters, random.normal(0, 0.05, (1 + training.factors, len(new)))))
