@@ -4,24 +4,33 @@ The model is tables, trained by counting and applied by joining, so neither the
 the long tail of categories has to fit on one machine. It keeps every word of every category.
 
 A common word occurs in nearly all categories, so scoring each message against each of them would be quadratic.
-The few *leading* categories are scored from one short vector per word. The *others* are looked at only
-for the messages where an upper bound on all their scores does not rule them out.
+The few *leading* categories are scored from one short vector per word. The *others* form *tiers* of similar size,
+and a tier is searched only for the messages where an upper bound on its scores does not rule it out.
+
+That search runs in *tiles*: a block of messages meets a shard of the tier's categories, both of bounded size,
+and only each message's winner leaves the task. A pair of message and category never becomes a row.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from weirline.learning.features import wording_id, words
-from weirline.plans.joins import join_salted, join_summaries
+from weirline.plans.joins import broadcast_if_small, join_salted, join_summaries
 from weirline.plans.shapes import cut_lineage, plus
 
 SMOOTHING = 0.1
 # How many categories are scored for every message. No prediction depends on it.
 LEADING_CATEGORIES = 96
+# About how many words of messages, and how many of categories, meet in a tile. No prediction depends on it either.
+TILE_WORDS = 200_000
 # Bounds and scores are summed in different orders, and may differ by rounding.
 ROUNDING = 1e-6
+SCORE_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -29,14 +38,15 @@ class CategoryModel:
     """A message's score for a category is its prior, plus ``log_unseen`` per known word, plus those words' gains."""
 
     leading: list[Row]
-    """The commonest categories, commonest first, and after them the commonest of the others, if there is one."""
-    leading_count: int
+    """The commonest categories, commonest first."""
+    tiers: list[Row]
+    """Per ``tier`` of the others, its highest ``log_prior`` and ``log_unseen``. Sizes double from tier to tier."""
     word_vectors: DataFrame
-    """Per word its ``uses``, its ``gains`` in the leading categories, and the most it adds to any other's score."""
+    """Per word its ``uses``, its ``gains`` in the leading categories, and the most it adds to a score in each tier."""
     other_evidence: DataFrame
-    """Per word and other category that has it, the terms of the score."""
+    """Per word and other category that has it, the tier and the terms of the score."""
 
-    def predict(self, messages: DataFrame) -> DataFrame:
+    def predict(self, messages: DataFrame, tile_words: int = TILE_WORDS) -> DataFrame:
         """Add ``predicted_category``: the best that shares a word with the message, or else the commonest.
 
         Messages with the same words are scored once.
@@ -46,35 +56,79 @@ class CategoryModel:
         worded = cut_lineage(messages.withColumn("words", words("message")).withColumn("wording", wording_id()))
         wordings = cut_lineage(worded.groupBy("wording", "words").count())
         scored = cut_lineage(wordings.join(self._score_leading(wordings), "wording", "left"))
-        candidates = plus(scored.select("wording", "count", "best"), self._score_others(scored))
+        others = self._score_others(scored, tile_words) if self.tiers else None
+        candidates = plus(scored.select("wording", "count", "best"), others)
         guess = F.coalesce(F.max("best")["category"], F.lit(self.leading[0].category)).alias("predicted_category")
         predicted = cut_lineage(candidates.groupBy("wording").agg(F.max("count").alias("count"), guess))
         return join_summaries(worded, predicted, ["wording"], "count").select(*messages.columns, "predicted_category")
 
     def _score_leading(self, wordings: DataFrame) -> DataFrame:
-        """Each wording's ``length`` in known words, its ``best`` leading category, and the others' ``bound``."""
-        leaders = self.leading[: self.leading_count]
+        """Each wording's ``length`` in known words, its ``best`` leading category, and the tiers' ``bounds``."""
         uses = wordings.select("wording", F.explode("words").alias("word"))
+        bounds = (F.sum(F.col("most_added")[place]) + tier.log_prior for place, tier in enumerate(self.tiers))
         sums = join_summaries(uses, self.word_vectors, ["word"], "uses").groupBy("wording")
         sums = sums.agg(
             F.count("*").alias("length"),
-            F.array(*(F.sum(F.col("gains")[place]) for place in range(len(leaders)))).alias("gains"),
-            (F.sum("most_added") + self.leading[-1].log_prior).alias("bound"),
+            F.array(*(F.sum(F.col("gains")[place]) for place in range(len(self.leading)))).alias("gains"),
+            F.array(*bounds).alias("bounds"),
         )
-        names, priors, unseen = (F.lit(list(values)) for values in zip(*leaders))
+        names, priors, unseen = (F.lit(list(values)) for values in zip(*self.leading))
         scores = F.transform("gains", lambda gain, i: _scored(names[i], priors[i] + F.col("length") * unseen[i] + gain))
-        return sums.select("wording", "length", "bound", F.array_max(scores).alias("best"))
-
-    def _score_others(self, scored: DataFrame) -> DataFrame:
-        undecided = scored.where(F.col("bound") + ROUNDING >= F.coalesce("best.score", "bound"))
-        uses = undecided.select("wording", "length", F.explode("words").alias("word"))
-        score = F.max(F.col("log_prior") + F.col("length") * F.col("log_unseen")) + F.sum("log_gain")
-        pairs = join_salted(uses, self.other_evidence, "word").groupBy("wording", "category")
-        return pairs.agg(_scored(F.col("category"), score).alias("best")).drop("category")
+        return sums.select("wording", "length", "bounds", F.array_max(scores).alias("best"))
+
+    def _score_others(self, scored: DataFrame, tile_words: int) -> DataFrame:
+        """Each wording's ``best`` category in every shard of the tiers that might beat its best leading one."""
+
+        def parts(rows: DataFrame, keys: list[str], size: Column, name: str) -> DataFrame:
+            return broadcast_if_small(rows.groupBy(*keys).agg(F.ceil(F.sum(size) / tile_words).alias(name)))
+
+        bounded = scored.select("*", F.posexplode("bounds").alias("place", "bound"))
+        undecided = bounded.where(F.col("bound") + ROUNDING >= F.coalesce("best.score", "bound"))
+        tier = F.lit([one.tier for one in self.tiers])[F.col("place")].alias("tier")
+        undecided = undecided.select("wording", "length", "words", tier)
+        asked = undecided.join(parts(undecided, ["tier"], F.size("words"), "blocks"), "tier")
+        asked = asked.withColumn("block", F.pmod(F.xxhash64("wording"), "blocks"))
+
+        # A block gets the evidence of its own words only, in as many shards as that takes.
+        block, tile, key = ["tier", "block"], ["tier", "block", "shard"], F.struct("tier", "word").alias("key")
+        needed = cut_lineage(asked.withColumn("word", F.explode("words")).select(key, "block").distinct())
+        evidence = self.other_evidence.select(key, "category", "log_prior", "log_unseen", "log_gain")
+        sizes = needed.join(evidence.groupBy("key").count(), "key").select("key.tier", "block", "count")
+        shards = parts(sizes, block, F.col("count"), "shards")
+        terms = join_salted(evidence, needed, "key").select("*", "key.*").join(shards, block)
+        terms = terms.withColumn("shard", F.pmod(F.xxhash64("category"), "shards")).drop("key", "shards")
+        asked = asked.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+
+        tiles = asked.drop("blocks", "shards").groupBy(*tile).cogroup(terms.groupBy(*tile))
+        winners = tiles.applyInArrow(_winners, "wording binary, category string, score double")
+        return winners.select("wording", _scored(F.col("category"), F.col("score")).alias("best"))
+
+
+def _winners(wordings: pa.Table, terms: pa.Table) -> pa.Table:
+    """Per wording of a tile, the best category that shares a word with it, if any. The greatest name wins a tie."""
+    names, vocabulary = terms["category"].unique().sort("descending"), terms["word"].unique()
+    firsts = terms.take(pc.index_in(names, terms["category"]))
+    priors, unseen = firsts["log_prior"].to_numpy(), firsts["log_unseen"].to_numpy()
+    word_of = pc.index_in(terms["word"], vocabulary).to_numpy()
+    by_word, ends = np.argsort(word_of, kind="stable"), np.cumsum(np.bincount(word_of))
+    holders = np.split(pc.index_in(terms["category"], names).to_numpy().astype(np.intp)[by_word], ends)
+    gains = np.split(terms["log_gain"].to_numpy()[by_word], ends)
+    number_of = {word: number for number, word in enumerate(vocabulary.to_pylist())}
+
+    best, best_score = np.zeros(len(wordings), np.intp), np.full(len(wordings), -np.inf)
+    for row, (used, length) in enumerate(zip(wordings["words"].to_numpy(), wordings["length"].to_numpy())):
+        if shared := [number_of[word] for word in used if word in number_of]:
+            places, weights = (np.concatenate([column[word] for word in shared]) for column in (holders, gains))
+            gained = np.bincount(places, weights, len(names))
+            scores = np.where(gained > 0, priors + length * unseen + gained, -np.inf)
+            best[row] = scores.round(SCORE_DIGITS).argmax()
+            best_score[row] = scores[best[row]]
+    found = pa.table({"wording": wordings["wording"], "category": names.take(best), "score": best_score})
+    return found.filter(np.isfinite(best_score))
 
 
 def _scored(category: Column, score: Column) -> Column:
-    return F.when(score.isNotNull(), F.struct(F.round(score, 9).alias("score"), category.alias("category")))
+    return F.when(score.isNotNull(), F.struct(F.round(score, SCORE_DIGITS).alias("score"), category.alias("category")))
 
 
 def train_categories(examples: DataFrame, leading_count: int = LEADING_CATEGORIES) -> CategoryModel:
@@ -90,22 +144,25 @@ def train_categories(examples: DataFrame, leading_count: int = LEADING_CATEGORIE
             F.log(SMOOTHING / (F.sum(F.when(is_word, count)) + SMOOTHING * vocabulary)).alias("log_unseen"),
         )
     )
-    leading = categories.orderBy(F.desc("log_prior"), "category").take(leading_count + 1)
-    names = [one.category for one in leading[:leading_count]]
+    leading = categories.orderBy(F.desc("log_prior"), "category").take(leading_count)
+    names = [one.category for one in leading]
     is_other = ~F.col("category").isin(names)
-    best_unseen = categories.where(is_other).agg(F.max("log_unseen")).first()[0]
+    categories = categories.withColumn("tier", F.when(is_other, (F.col("log_prior") / F.log(F.lit(2))).cast("int")))
+    highest = (F.max(name).alias(name) for name in ("log_prior", "log_unseen"))
+    tiers = categories.dropna(subset=["tier", "log_unseen"]).groupBy("tier").agg(*highest).collect()
 
     gains = counts.where(is_word).withColumn("log_gain", F.log1p(count / SMOOTHING))
     evidence = cut_lineage(join_summaries(gains, categories, ["category"], "log_prior"))
-    added = F.when(is_other, F.col("log_unseen") + F.col("log_gain"))
+    added = F.col("log_unseen") + F.col("log_gain")
+    most_added = (F.greatest(F.max(F.when(F.col("tier") == one.tier, added)), F.lit(one.log_unseen)) for one in tiers)
     per_word = evidence.groupBy("word").agg(
         F.sum(count).alias("uses"),
         F.map_from_entries(F.collect_list(F.when(~is_other, F.struct("category", "log_gain")))).alias("gains"),
-        F.greatest(F.max(added), F.lit(best_unseen)).alias("most_added"),
+        F.array(*most_added).alias("most_added"),
     )
     in_order = F.transform(F.lit(names).cast("array<string>"), lambda name: F.col("gains")[name])
     word_vectors = cut_lineage(per_word.withColumn("gains", in_order))
-    return CategoryModel(leading, leading_count, word_vectors, evidence.where(is_other))
+    return CategoryModel(leading, tiers, word_vectors, evidence.where(is_other))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
