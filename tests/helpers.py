@@ -53,6 +53,20 @@ def rows_scanned(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def most_rows(computed: DataFrame) -> int:
+    """The most rows that any step of a computed DataFrame returned."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.metrics().contains("numOutputRows") else 0
+        return max([own, *(below(node.children().apply(n)) for n in range(node.children().size()))])
+
+    return below(computed._jdf.queryExecution().executedPlan())
+
+
 def split(items: list, parts: int) -> list[list]:
     return [items[len(items) * part // parts : len(items) * (part + 1) // parts] for part in range(parts)]
 

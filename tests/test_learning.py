@@ -4,17 +4,19 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 from string import ascii_lowercase
 
 import pytest
 
 from tests.comparison import sql_rows
-from tests.helpers import record, report, rows
+from tests.helpers import most_rows, record, report, rows
 from tests.models import EPOCH, category_of, in_arrival_order, json_object, load_records
 from tests.odd_tables import write_tables
 from weirline.jobs.learning import learn_error_groups, learn_failure_risk, learn_missing_category
 from weirline.learning.categories import SMOOTHING, train_categories
 from weirline.learning.risk import ranking_quality
+from weirline.plans.shapes import cut_lineage
 
 
 def at_cutoff(data_dir: str) -> tuple[list, list]:
@@ -80,6 +82,33 @@ def test_predictions_equal_those_from_scoring_every_category(spark, leading):
     assert all(expected == guess for expected, guess in found) and ("rare", "rare") in found
 
 
+def rare_categories(spark, count: int):
+    """Made-up messages, each with a category and a word of its own, and one word that they all share."""
+    names = ["".join(letters) for letters in product(ascii_lowercase, repeat=2)][:count]
+    return spark.createDataFrame([(f"{name} failed", name) for name in names], "message string, category string")
+
+
+def test_a_shared_word_does_not_pair_every_message_with_every_category(spark, monkeypatch):
+    steps, examples = [], rare_categories(spark, 400)
+
+    def measured(step):
+        kept = cut_lineage(step)
+        steps.append(most_rows(step))
+        return kept
+
+    monkeypatch.setattr("weirline.learning.categories.cut_lineage", measured)
+    predicted = train_categories(examples, 2).predict(examples)
+    assert rows(predicted, "message", "predicted_category") == rows(examples)
+    assert 400 <= max(steps) <= 10 * 400
+
+
+def test_tiny_tiles_with_empty_shards_find_the_same_winners_and_break_ties_by_name(spark):
+    examples = rare_categories(spark, 26)
+    asked = examples.union(spark.createDataFrame([("failed", "az"), ("unheard", "aa")], examples.schema))
+    predicted = train_categories(examples, 2).predict(asked, tile_words=2)
+    assert rows(predicted, "message", "predicted_category") == rows(asked)
+
+
 def test_every_record_after_the_cutoff_gets_its_label_and_a_probability(spark, data_dir):
     failed = set(sql_rows("SELECT partition_id, record_offset FROM call_failures WHERE attempt = 1", data_dir))
     scores = learn_failure_risk(spark, data_dir).collect()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from weirline.learning.features import wording_id, words
 from weirline.plans.joins import broadcast_if_small, join_salted, join_summaries
 from weirline.plans.shapes import cut_lineage, plus
+from weirline.session import shuffle_partitions
 
 SMOOTHING = 0.1
 # How many categories are scored for every message. No prediction depends on it.
@@ -99,13 +100,17 @@ class CategoryModel:
         terms = terms.withColumn("shard", F.pmod(F.xxhash64("category"), "shards")).drop("key", "shards")
         asked = asked.join(shards, block).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
 
-        tiles = asked.drop("blocks", "shards").groupBy(*tile).cogroup(terms.groupBy(*tile))
-        winners = tiles.applyInArrow(_winners, "wording binary, category string, score double")
+        # A tile is much work in few bytes. Without a stated number of tasks, Spark would pack many tiles into one.
+        tasks, sides = shuffle_partitions(scored.sparkSession), (asked.drop("blocks", "shards"), terms)
+        left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
+        winners = left.cogroup(right).applyInArrow(_winners, "wording binary, category string, score double")
         return winners.select("wording", _scored(F.col("category"), F.col("score")).alias("best"))
 
 
 def _winners(wordings: pa.Table, terms: pa.Table) -> pa.Table:
     """Per wording of a tile, the best category that shares a word with it, if any. The greatest name wins a tie."""
+    if not len(terms):
+        return pa.table({"wording": wordings["wording"][:0], "category": terms["category"], "score": np.empty(0)})
     names, vocabulary = terms["category"].unique().sort("descending"), terms["word"].unique()
     firsts = terms.take(pc.index_in(names, terms["category"]))
     priors, unseen = firsts["log_prior"].to_numpy(), firsts["log_unseen"].to_numpy()
