@@ -2,9 +2,11 @@
 
 import json
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tests.models import EPOCH
 from tests.odd_tables import write_tables
 from weirline.jobs.consumers import start_positions
 from weirline.jobs.topics import publish_records
-from weirline.jobs.user_code import custom_record_action
+from weirline.jobs.user_code import RecordLog, custom_record_action
 from weirline.operators.calls import python_call
 from weirline.records import POSITION
 from weirline.sources.tables import read_table
@@ -88,6 +90,35 @@ def test_the_record_log_spells_nulls_and_keeps_texts_as_they_are(spark, tmp_path
     assert rows(lines) == Counter([(0, 0, "GOT KEY null and VALUE  a\nb {} "), (0, 1, empty_key), (0, 2, empty_key)])
 
 
+def test_the_record_log_needs_no_more_memory_for_more_records(tmp_path):
+    def peak(offsets):
+        tracemalloc.start()
+        try:
+            with RecordLog(tmp_path.as_uri()) as log:
+                for offset in offsets:
+                    log(record(offset, value="v" * 200))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    # The first write also loads modules.
+    peak([0])
+    few, many = peak(range(1, 10_000)), peak(range(10_000, 110_000))
+    assert many < 1.5 * few
+    assert sorted(pq.read_table(tmp_path)["record_offset"].to_pylist()) == list(range(110_000))
+
+
+def test_a_long_record_log_shows_only_whole_files_and_loses_no_line(tmp_path):
+    value = "é" * 2**20
+    with RecordLog(tmp_path.as_uri()) as log:
+        for offset in range(40):
+            log(record(offset, value=value))
+        assert pq.read_table(tmp_path)["record_offset"].to_pylist() == list(range(32))
+    written = pq.read_table(tmp_path)
+    assert sorted(written["record_offset"].to_pylist()) == list(range(40))
+    assert written["log_line"].unique().to_pylist() == [f"GOT KEY k and VALUE {value}"]
+
+
 def test_peeking_measures_each_batch_and_changes_no_row(spark, folder):
     records = [record(0), record(0), record(1, None, None)]
     job = PeekJob(folder, {"rows": F.count("*"), "key": F.max("record_key")})

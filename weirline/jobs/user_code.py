@@ -35,7 +35,9 @@ CHECKSUM_BASE = 31
 CHECKSUM_MODULUS = 1_000_000_007
 # The log line of a record: its key and its value.
 RECORD_LOG_FORMAT = "GOT KEY {} and VALUE {}"
-LOG_FILE_CHARACTERS = 32 * 2**20
+# How much of the log a task holds before it writes a row group, and how many of those make a file.
+LOG_GROUP_CHARACTERS = 2**20
+LOG_FILE_GROUPS = 32
 
 
 def first_number(value: str | None) -> int:
@@ -137,14 +139,21 @@ class LetterTally(Processor):
 
 
 class RecordLog:
-    """An action that writes each record's position and log line to Parquet, in a shared folder that PyArrow reaches."""
+    """An action that writes each record's position and log line to Parquet, in a shared folder that PyArrow reaches.
+
+    Lines go to the open file in small row groups, so a task's memory does not grow with its number of records.
+    """
 
     SCHEMA = "partition_id bigint, record_offset bigint, log_line string"
+    ARROW_SCHEMA = pa.schema({"partition_id": pa.int64(), "record_offset": pa.int64(), "log_line": pa.string()})
 
     def __init__(self, uri: str):
         self.uri = uri
         self.lines: list[tuple] = []
         self.characters = 0
+        self.writer: pq.ParquetWriter | None = None
+        self.name = ""
+        self.groups = 0
 
     def __enter__(self) -> "RecordLog":
         return self
@@ -154,20 +163,32 @@ class RecordLog:
         line = RECORD_LOG_FORMAT.format(*texts)
         self.lines.append((record.partition_id, record.record_offset, line))
         self.characters += len(line)
-        if self.characters >= LOG_FILE_CHARACTERS:
+        if self.characters >= LOG_GROUP_CHARACTERS:
             self._write()
+            if self.groups >= LOG_FILE_GROUPS:
+                self._finish_file()
 
     def __exit__(self, *failure: Any) -> None:
         if self.lines:
             self._write()
+        if self.writer is not None:
+            self._finish_file()
 
     def _write(self) -> None:
+        if self.writer is None:
+            files, folder = FileSystem.from_uri(self.uri)
+            self.name = f"{uuid.uuid4().hex}.parquet"
+            self.writer = pq.ParquetWriter(f"{folder}/_{self.name}", self.ARROW_SCHEMA, files, use_dictionary=False)
+        self.writer.write_table(pa.table(list(zip(*self.lines)), schema=self.ARROW_SCHEMA))
+        self.lines, self.characters = [], 0
+        self.groups += 1
+
+    def _finish_file(self) -> None:
         """Readers skip names that start with an underscore, so they never meet half a file."""
+        self.writer.close()
         files, folder = FileSystem.from_uri(self.uri)
-        name, table = f"{uuid.uuid4().hex}.parquet", pa.table(list(zip(*self.lines)), [*POSITION, "log_line"])
-        pq.write_table(table, f"{folder}/_{name}", filesystem=files)
-        files.move(f"{folder}/_{name}", f"{folder}/{name}")
-        self.lines, self.characters = [], 0
+        files.move(f"{folder}/_{self.name}", f"{folder}/{self.name}")
+        self.writer, self.groups = None, 0
 
 
 def cause_header(error_class: str | None, error_message: str | None) -> list[tuple[str, bytes]]:
