@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import sql_rows
-from tests.helpers import Feed, record, report, rows, split
+from tests.helpers import Feed, frame, record, report, rows, split
 from tests.models import WindowModel, in_arrival_order, load_records, partition_of
 from tests.odd_tables import odd_records
 from weirline.jobs import windows as jobs
 from weirline.jobs.windows_sql import WATERMARK_COUNT_BOUNDS
+from weirline.operators import windows as windowing
+from weirline.operators.payloads import digested
 from weirline.operators.transforms import flat_map_values
 from weirline.operators.windows import Windows
-from weirline.records import POSITION
+from weirline.plans.ordering import time_order
+from weirline.plans.shapes import cut_lineage
+from weirline.records import ARRIVAL_ORDER, POSITION
 from weirline.sources.topics import from_broker
 from weirline.streaming.clusters import ClusterSizeJob
 from weirline.streaming.corrections import CorrectableCounts
@@ -46,7 +50,7 @@ DELIVERIES = [part + TRAFFIC[:9] for part in split(TRAFFIC, 3)]
 
 
 def model(windows: Windows, hold_ms: int = 4_000) -> WindowModel:
-    return WindowModel(TRAFFIC, windows.size_ms, windows.grace_ms, hold_ms, windows.shared_clock)
+    return WindowModel(TRAFFIC, windows.size_ms, windows.grace_ms, hold_ms, windows.shared_clock, windows.partitions)
 
 
 def test_example_windows_close_when_stream_time_reaches_their_end(folder):
@@ -144,6 +148,46 @@ def test_example_a_category_moves_only_the_clock_of_its_own_partition(folder):
     assert released == Counter([(mate, 0, 1, 105_000), (stranger, 1, 2, 104_000)])
 
 
+@pytest.mark.parametrize("windows", [Windows(partitions=3), *WINDOWS[1:]])
+def test_released_counts_match_the_model(folder, windows):
+    job = Feed(folder).run(ReleasedCountJob(folder, windows, windows.lifetime_ms), *DELIVERIES)
+    assert rows(job.results(), *RELEASE[:4], "released_at_ms") == Counter(model(windows, windows.lifetime_ms).released)
+
+
+def test_counts_stay_held_through_batches_that_move_no_clock(folder):
+    first, same, older, mover = (record(n, None, report(""), at=at) for n, at in [(0, 2), (4, 2), (5, 1), (6, 7)])
+    # The damaged payloads are made up for the test.
+    unusable = [record(n, value=value, at=999) for n, value in enumerate([None, "{", report(None)], 1)]
+    job = ReleasedCountJob(folder, Windows(partitions=2))
+    Feed(folder).run(job, [first, first], [], unusable, [first, same, older], [mover])
+    assert rows(job.results(), *COUNT, "released_at_ms") == {("", 0, 3, 7_000): 1}
+    assert job.quarantine().columns == [*ARRIVAL_ORDER, "created_at", "record_value"]
+    assert rows(job.quarantine(), "record_value") == Counter([(None,), ("{",)])
+
+
+def test_a_category_is_hashed_once_per_record_and_once_per_window(spark, folder, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(windowing, "murmur2", F.udf(lambda category: hashed.add(1) or 0, "bigint"))
+    records = [record(n, value=report("one"), at=100 + n) for n in range(12)]
+    job = Feed(folder).run(ReleasedCountJob(folder, Windows(partitions=2)), records)
+    assert rows(job.results(), "cnt") == {(4,): 2} and hashed.value == len(records) + 3
+
+
+def test_times_ahead_of_the_clock_are_found_with_fewer_shuffles(spark, capsys):
+    times = [100, 100, 103, 101, 103, 109]
+    records = digested(frame(spark, [record(n, value=report("one"), at=at) for n, at in enumerate(times)]))
+    timed = cut_lineage(windowing.with_stream_time(records, Windows(), time_order(records)))
+    waiting = spark.range(99, 111).selectExpr("'one' AS category", "id * 1000 AS due")
+    expected = [100_000] * 2 + [103_000] * 3 + [109_000] * 6 + [None]
+    shuffles = {}
+    for ahead in (False, True):
+        found = windowing.with_time_reached(waiting, timed, Windows(), F.col("due"), "reached", ahead=ahead)
+        found.explain()
+        shuffles[ahead] = capsys.readouterr().out.count("Exchange")
+        assert [row.reached for row in sorted(found.collect())] == expected
+    assert shuffles[True] < shuffles[False]
+
+
 def test_counts_on_partition_clocks_of_a_whole_table(spark, data_dir):
     records = load_records(data_dir)
     expected = WindowModel(records, partitions=len({one.partition_id for one in records})).released

partition_clock_window_counts: work out each batch's results once

Symptom: Counting on partition clocks spent about half of its CPU time on hashes and aggregates that it repeated within each batch.
Evidence: Three stages per batch hashed every record's category. The search for release times ran the window counts and a distinct over stream times twice each, and the two writes raced to fill the same caches.
Fix: Cache a record's clock with the batch, and checkpoint the window counts where two readers need them. Take release times from the records that move a clock, which have no repeats to drop.
Effect: at 1 GB of input CPU 1287 -> 1176 s, shuffle 1.56 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 5.39 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5797 -> 3882 s, shuffle 8.43 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 43.62 -> 32.91 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1523 -> 1060 s, shuffle 1.56 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.38 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -156,10 +156,19 @@ def timely_and_late_counts(timed: DataFrame, windows: Windows) -> DataFrame:
     return timed.groupBy(*WINDOW_KEY).agg(F.count_if(~late).alias("cnt"), F.count_if(late).alias("late_cnt"))
 
 
-def with_time_reached(rows: DataFrame, timed: DataFrame, windows: Windows, due: Column, name: str) -> DataFrame:
-    """Add the first stream time in ``timed`` at or after ``due``; null if it was never reached."""
-    scope = windows.clock_scope
-    times = timed.select(*scope, F.col("stream_time_ms").alias("_reached")).distinct()
+def with_time_reached(
+    rows: DataFrame, timed: DataFrame, windows: Windows, due: Column, name: str, *, ahead: bool = False
+) -> DataFrame:
+    """Add the first stream time in ``timed`` at or after ``due``; null if it was never reached. Both are read twice.
+
+    If ``due`` always lies ``ahead`` of the time that its clock had before ``timed``, only a record that moves
+    the clock can reach it. Those have each time once, so no shuffle is needed to drop the repeats.
+    """
+    scope, reached = windows.clock_scope, F.col("stream_time_ms").alias("_reached")
+    if ahead:
+        times = timed.where(~F.col("stream_time_ms").eqNullSafe(F.col("prior_time_ms"))).select(*scope, reached)
+    else:
+        times = timed.select(*scope, reached).distinct()
     timeline = plus(windows.with_clock_scope(rows).withColumn("_due", due), times.withColumn("_due", F.col("_reached")))
     backwards = Ordering(("_due", "_is_time"), descending=True)
     timeline = timeline.withColumn("_is_time", F.col("_reached").isNotNull())

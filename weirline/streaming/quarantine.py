@@ -13,6 +13,9 @@ from weirline.streaming.job import StreamJob
 class QuarantiningJob(StreamJob):
     """A job on parsed payloads. Malformed records are quarantined or, if ``strict``, stop the job."""
 
+    derived = ("malformed", "category")
+    """The columns that the job works out from a payload, which the quarantine leaves out."""
+
     def __init__(self, folder: Folder, *, strict: bool = False):
         super().__init__(folder)
         self.strict = strict
@@ -22,7 +25,7 @@ class QuarantiningJob(StreamJob):
         return with_category(records)
 
     def process(self, records: DataFrame, commit: Commit) -> None:
-        malformed = records.where("malformed").drop("malformed", "category")
+        malformed = records.where("malformed").drop(*self.derived)
         if self.strict:
             malformed = malformed.withColumn("record_value", stop_here(F.lit("malformed record")).cast("string"))
         commit.append("quarantine", malformed)

@@ -16,6 +16,7 @@ from weirline.operators.payloads import categorized, with_category
 from weirline.operators.transforms import narrowed
 from weirline.operators.windows import HOLD_MS, WINDOW_KEY, Windows
 from weirline.plans.ordering import Ordering, offset_order, time_order
+from weirline.plans.shapes import cut_lineage
 from weirline.records import PER_FETCH, POSITION, further_identity
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
@@ -94,10 +95,19 @@ class SuppressedCountJob(StreamTimeJob):
 class ReleasedCountJob(SuppressedCountJob):
     """Emits the same counts, each with the scope of its clock and the stream time that released it."""
 
+    derived = (*SuppressedCountJob.derived, "new_partition")
+
+    def enrich(self, records: DataFrame) -> DataFrame:
+        """Hashing a category is costly, so its clock is cached with the batch instead of found in every pass."""
+        return self.windows.with_clock_scope(records)
+
     def emit(self, batch: TimedBatch, commit: Commit) -> None:
-        timed, due = commit.share(batch.records), F.col("first_ms") + self.hold_ms
+        timed = commit.share(batch.records.drop("created_at", "record_value"))
         counts = windowing.timely_counts(timed, self.windows, self.journal.find(OPEN))
-        counts = commit.share(windowing.with_time_reached(counts, timed, self.windows, due, "released_at_ms"))
+        held = cut_lineage(self.windows.with_clock_scope(counts))
+        # A hold outlasts its window, which was open at its first record, so the clock has yet to reach this.
+        due = F.col("first_ms") + self.hold_ms
+        counts = cut_lineage(windowing.with_time_reached(held, timed, self.windows, due, "released_at_ms", ahead=True))
         released = F.col("released_at_ms").isNotNull()
         commit.append(RESULTS, counts.where(released).select("*", self.windows.end()).drop("first_ms"))
         commit.replace(OPEN, counts.where(~released).drop("released_at_ms"))
