@@ -67,6 +67,18 @@ def most_rows(computed: DataFrame) -> int:
     return below(computed._jdf.queryExecution().executedPlan())
 
 
+def shuffled_columns(collected: DataFrame) -> list[list[str]]:
+    """The columns of each shuffle that a collected DataFrame ran, except of those behind a cache."""
+
+    def below(node) -> list[list[str]]:
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        own = [list(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        return own + [one for n in range(node.children().size()) for one in below(node.children().apply(n))]
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def split(items: list, parts: int) -> list[list]:
     return [items[len(items) * part // parts : len(items) * (part + 1) // parts] for part in range(parts)]
 

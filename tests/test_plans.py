@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import Feed, record, report, rows
+from tests.helpers import Feed, record, report, rows, shuffled_columns
 from tests.odd_tables import write_tables
 from weirline.cli import available_jobs
 from weirline.jobs import alerts, clusters, consumers, dead_letters, estimates, payloads, routing, topics, windows
@@ -16,6 +16,7 @@ from weirline.session import defaulting
 from weirline.sources import replay
 from weirline.sources.replay import replay_table
 from weirline.sources.tables import read_table
+from weirline.streaming.stores import CounterJob
 from weirline.streaming.topics import RekeyJob, TransformJob
 
 LAZY_JOBS = [
@@ -74,6 +75,43 @@ def test_the_counter_sends_no_payload_to_python(spark, sample_dir, plan_of):
     assert len(inputs) == 3 and not any("record_value" in columns for columns in inputs)
 
 
+def test_the_counter_shuffles_payloads_only_to_drop_copies(spark, folder):
+    shuffles = []
+
+    def traced(result):
+        result.collect()
+        shuffles.append(shuffled_columns(result))
+
+    class Traced(CounterJob):
+        def enrich(self, records):
+            traced(super().enrich(records))
+            return super().enrich(records)
+
+        def process_checked(self, records, commit):
+            traced(count_records(records, key_sets(records, self.rules), self.rules))
+
+    with defaulting(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        Feed(folder).run(Traced(folder), [record(offset % 50, value=report("one")) for offset in range(60)])
+    dropping_copies, counting = shuffles
+    assert len(dropping_copies) == 1 and counting and not any("record_value" in columns for columns in counting)
+
+
+def test_the_counter_parses_a_batch_once_before_its_parallel_writes(spark, folder):
+    parsed, before_writes = spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda key: parsed.add(1) or key)
+
+    class Traced(CounterJob):
+        def enrich(self, records):
+            return super().enrich(records).withColumn("record_key", counted("record_key"))
+
+        def process(self, records, commit):
+            super().process(records, commit)
+            before_writes.append(parsed.value)
+
+    Feed(folder).run(Traced(folder), [record(offset, value=report("one")) for offset in range(20)])
+    assert before_writes == [20] and parsed.value == 20
+
+
 def test_counting_jobs_stage_no_well_formed_payload(spark, sample_dir):
     for topic in replay_table(spark, sample_dir, "input_records", digested, restarts=1):
         assert "record_value" not in topic.columns

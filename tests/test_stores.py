@@ -135,5 +135,14 @@ def test_the_counter_matches_the_model_across_blocks_and_batches(folder, odd_dir
     assert rows(job.quarantine(), "partition_id", "record_offset") == Counter(unusable)
 
 
+def test_the_key_set_outlasts_batches_that_have_nothing_to_count(folder):
+    first, empty_key, last = (record(n, key, report("one")) for n, key in [(0, "a"), (4, ""), (5, "a")])
+    # The damaged payloads are made up for the test.
+    unusable = [record(1, None, report("one")), record(2, "b", None), record(3, "c", "{")]
+    job = Feed(folder).run(CounterJob(folder), [], [first, first], unusable * 2, [first, empty_key, last])
+    assert rows(job.results(), "record_offset", "counter") == Counter([(0, "1"), (4, "2"), (5, "2")])
+    assert rows(job.quarantine()) == Counter((*one[:2], one.record_key, one.record_value) for one in unusable)
+
+
 def test_the_counter_of_a_whole_table_survives_its_crash(spark, data_dir):
     assert emitted(stateful_counter(spark, data_dir)) == counter_output(load_records(data_dir))

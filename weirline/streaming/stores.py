@@ -15,7 +15,8 @@ from weirline.operators.routing import stop_on_fatal
 from weirline.operators.transforms import narrowed
 from weirline.plans.joins import broadcast_if_small
 from weirline.plans.shapes import cut_lineage, plus
-from weirline.records import CATEGORY_FIELD, KEY_AND_VALUE, POSITION
+from weirline.records import CATEGORY_FIELD, KEY_AND_VALUE, POSITION, POSITION_KEY, further_identity
+from weirline.session import shuffle_partitions
 from weirline.sources.folders import Folder
 from weirline.sources.journal import Commit
 from weirline.streaming.job import RESULTS, StreamJob
@@ -182,10 +183,15 @@ class CounterJob(QuarantiningJob):
 
     def enrich(self, records: DataFrame) -> DataFrame:
         unusable = F.col("record_key").isNull() | F.col("fields").isNull()
-        return with_fields(records, CATEGORY_FIELD).withColumn("malformed", unusable).drop("fields")
+        checked = with_fields(records, CATEGORY_FIELD).withColumn("malformed", unusable).drop("fields")
+        # Dropping copies left the batch partitioned like this, so it adds no shuffle. Were the partitions
+        # coalesced, the join with the sizes would have to shuffle every payload again.
+        identity = [*POSITION_KEY, *further_identity(records.columns)]
+        return checked.repartition(shuffle_partitions(records.sparkSession), *identity)
 
     def process_checked(self, records: DataFrame, commit: Commit) -> None:
         usable = records.where(~F.col("malformed"))
-        sets = commit.share(key_sets(usable, self.rules, self.journal.find("key_sets")))
+        # This also fills the batch's cache, which the commit's parallel writes would otherwise each compute.
+        sets = cut_lineage(key_sets(usable, self.rules, self.journal.find("key_sets")))
         commit.append(RESULTS, count_records(usable, sets, self.rules))
         commit.replace("key_sets", sets.where(F.col("block").isNull()))
