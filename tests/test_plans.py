@@ -75,6 +75,13 @@ def test_the_counter_sends_no_payload_to_python(spark, sample_dir, plan_of):
     assert len(inputs) == 3 and not any("record_value" in columns for columns in inputs)
 
 
+def test_the_counter_sends_no_list_to_python_with_each_record(spark, sample_dir, plan_of):
+    records, rules = read_table(spark, sample_dir, "input_records"), CounterRules()
+    plan = plan_of(count_records(records, key_sets(records, rules), rules))
+    per_record = re.findall(r"\) MapInArrow\nInput .*record_key.*", plan)
+    assert per_record and not any("held" in columns for columns in per_record)
+
+
 def test_the_counter_shuffles_payloads_only_to_drop_copies(spark, folder):
     shuffles = []
 

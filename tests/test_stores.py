@@ -13,6 +13,7 @@ from weirline.jobs.stores import stateful_counter
 from weirline.operators.calls import python_call
 from weirline.operators.counter import CounterRules
 from weirline.operators.stores import saved_store
+from weirline.plans.ordering import BLOCK_BITS
 from weirline.sources.tables import read_table
 from weirline.stops import StoppedAtRecord
 from weirline.streaming.stores import CounterJob, ErrorStoreJob, LatestValueJob, RecoveryJob, StoreSizeJob
@@ -135,6 +136,12 @@ def test_the_counter_matches_the_model_across_blocks_and_batches(folder, odd_dir
     assert rows(job.quarantine(), "partition_id", "record_offset") == Counter(unusable)
 
 
+def test_a_block_starts_with_the_keys_that_the_last_one_left_or_with_none(folder):
+    records = [record(n << BLOCK_BITS, key, report("one")) for n, key in enumerate(["a", "", "a", "b", "", ""])]
+    job = Feed(folder).run(CounterJob(folder, CounterRules(flush_at=3)), records * 2)
+    assert [row.counter for row in sorted(job.results().collect())] == ["1", "2", "2", None, "1", "1"]
+
+
 def test_the_key_set_outlasts_batches_that_have_nothing_to_count(folder):
     first, empty_key, last = (record(n, key, report("one")) for n, key in [(0, "a"), (4, ""), (5, "a")])
     # The damaged payloads are made up for the test.

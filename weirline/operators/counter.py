@@ -68,11 +68,13 @@ def count_records(records: DataFrame, sets: DataFrame, rules: CounterRules) -> D
     Only identities and keys go to Python. The sizes that come back are joined to the payloads.
     """
     identity = [*POSITION_KEY, *further_identity(records.columns)]
+    # A row per held key: Spark's Arrow writer walks a run of null lists anew for every row that it adds.
+    starting = sets.dropna(subset="block").select(*_BLOCK, F.explode("held").alias("record_key"))
     sizes = map_sorted_groups(
-        plus(offset_order().with_block(records), sets),
+        plus(offset_order().with_block(records), starting),
         _BLOCK,
         identity,
-        [*identity, "record_key", "held"],
+        [*identity, "record_key"],
         partial(_size_block, rules.flush_at, attrgetter(*identity)),
         records.select(*identity, F.lit(0).alias("store_size")).schema.toNullable(),
     )
@@ -131,10 +133,12 @@ def _chain_blocks(flush_at: int, partition: tuple, summaries: Iterable) -> Itera
 
 
 def _size_block(flush_at: int, identity_of: Callable, _block: tuple, rows: Iterator) -> Iterator[tuple]:
-    """The block's starting set has no offset, so it sorts ahead of the records."""
-    held = set(next(rows).held)
-    for record in rows:
-        held.add(record.record_key)
-        yield *identity_of(record), len(held)
+    """The keys that the block starts with have no offset, so they sort ahead of the records."""
+    held = set()
+    for row in rows:
+        held.add(row.record_key)
+        if row.record_offset is None:
+            continue
+        yield *identity_of(row), len(held)
         if len(held) == flush_at:
             held.clear()
