@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.helpers import Feed, frame, record, rows, rows_scanned
 from tests.odd_tables import CLASSES
 from weirline.jobs.routing import fail_fast_stop, recorded_calls, stand_in_call
+from weirline.operators import call_log
 from weirline.operators.call_log import CallLog, StreamedCalls
-from weirline.operators.calls import FATAL, OK, RECOVERABLE, python_call, repeating, try_map
+from weirline.operators.calls import FATAL, OK, OUTCOME_COLUMNS, RECOVERABLE, python_call, repeating, try_map
 from weirline.operators.dead_letters import cause_lines
 from weirline.operators.hierarchy import ancestors
 from weirline.operators.routing import Routes, fatal_stops, raise_if_stopped
+from weirline.plans.joins import likely_matches
 from weirline.records import KEY_AND_VALUE, POSITION
 from weirline.sources.tables import read_records, read_table
 from weirline.stops import StoppedAtRecord
@@ -110,6 +112,34 @@ def test_a_batch_reads_only_its_own_part_of_the_failure_log(spark, folder):
     assert 2_700 <= rows_scanned(called) < 2 * 2_700
 
 
+@pytest.mark.parametrize("run", [2_000, 20_000])
+def test_a_batch_of_any_size_picks_its_failures_by_few_keys(spark, folder, monkeypatch, run):
+    sizes = {}
+
+    def traced(failures, wanted, keys):
+        matches = likely_matches(failures, wanted, keys)
+        sizes.update(keys=wanted.select(*keys).distinct().count(), matches=matches.count())
+        return matches
+
+    monkeypatch.setattr(call_log, "likely_matches", traced)
+    # The partitions share one range, which then covers the whole log.
+    monkeypatch.setattr(call_log, "PUSHED_RANGES", 1)
+    log = spark.range(9 * run).selectExpr("id % 3 AS partition_id", "id div 3 AS record_offset", "1 AS attempt")
+    log = log.selectExpr("*", "'Busy' AS error_class", "'' AS error_message", f"'{RECOVERABLE}' AS outcome")
+    batch = spark.range(3 * run).selectExpr(f"id div {run} AS partition_id", "id AS record_offset")
+    assert rows(StreamedCalls(CallLog(log), folder / "log").first_call(batch), "outcome") == {(RECOVERABLE,): 3 * run}
+    assert sizes["keys"] < 200 and sizes["matches"] < 1.1 * 3 * run
+
+
+@pytest.mark.parametrize("wanted", ["true", "record_offset % 2 = 0", "false"])
+def test_a_batch_with_repeats_nulls_or_gaps_gets_the_outcomes_of_the_whole_log(spark, folder, odd_dir, wanted):
+    log, records = recorded_calls(spark, odd_dir), read_table(spark, odd_dir, "input_records")
+    streamed, batch = StreamedCalls(log, folder / "log"), records.where(wanted).select(*POSITION, *KEY_AND_VALUE)
+    compared = (*batch.columns, *OUTCOME_COLUMNS)
+    assert rows(streamed.first_call(batch), *compared) == rows(log.first_call(batch), *compared)
+    assert rows(streamed.first_non_fatal_call(batch)) == rows(log.first_non_fatal_call(batch))
+
+
 def test_a_stop_of_routing_is_logged_and_in_strict_mode_raised(spark, odd_dir, caplog):
     with pytest.raises(StoppedAtRecord) as stop:
         fail_fast_stop(spark, odd_dir, strict=True)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from weirline.operators.calls import FATAL, OK, RECOVERABLE
@@ -18,6 +18,8 @@ RECOVERABLE_BASES = ("IllegalStateException",)
 PAGE_ROWS = 256
 # The most offset ranges that a batch hands to the scan. More partitions than that share ranges.
 PUSHED_RANGES = 256
+# A batch picks its failures by spans of offsets. An average partition's run is cut into up to so many.
+SPANS_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class StreamedCalls:
     """The same calls for a stream job, which calls a record again only after a fatal failure.
 
     The log is settled once and stored in ``folder``, sorted by position. A batch then reads only the pages
-    within its own offset ranges, and shuffles only the failures of its own records.
+    within its own offset ranges, and shuffles only the failures in the spans of offsets that it touches.
     """
 
     def __init__(self, log: CallLog, folder: Folder):
@@ -90,10 +92,23 @@ class StreamedCalls:
 
     def _of(self, records: DataFrame) -> DataFrame:
         extremes = (extreme(name) for name in POSITION for extreme in (F.min, F.max))
-        ranges = records.groupBy(F.pmod("partition_id", F.lit(PUSHED_RANGES))).agg(*extremes).collect()
+        ranges = records.groupBy(F.pmod("partition_id", F.lit(PUSHED_RANGES))).agg(*extremes, F.count("*")).collect()
         within = "partition_id BETWEEN {1} AND {2} AND record_offset BETWEEN {3} AND {4}"
         bounds = F.expr(_any_of([within.format(*one) for one in ranges]))
-        return likely_matches(self.failures.where(bounds), records, POSITION)
+        span = _offset_span(ranges)
+        failures, wanted = self.failures.where(bounds).withColumn("_span", span), records.withColumn("_span", span)
+        return likely_matches(failures, wanted, ["partition_id", "_span"]).drop("_span")
+
+
+def _offset_span(ranges: Sequence[Row]) -> Column:
+    """A record's span of offsets, which widens with the batch. In a small batch each offset is its own span.
+
+    A topic delivers runs of offsets, so a few spans describe a batch almost as closely as all its positions.
+    """
+    records = sum(count for *_, count in ranges)
+    partitions = sum((last - first) // PUSHED_RANGES + 1 for _, first, last, *_ in ranges)
+    per_span = records // max(1, partitions * SPANS_PER_PARTITION)
+    return F.shiftright("record_offset", per_span.bit_length())
 
 
 def _any_of(conditions: Sequence[str]) -> str:
